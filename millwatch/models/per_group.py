@@ -1,0 +1,143 @@
+"""One boosted-tree model per group and target.
+
+Most groups are small, and thousands of cluster-wide fits would spend their time on scheduling, so each is
+fitted within one task. A group too large for that gets a cluster-wide fit of its own.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from millwatch.models.boosting import BoostingSettings, fit_targets
+from millwatch.models.scoring import score_targets
+from millwatch.models.trees import PATIENCE, Node
+from millwatch.operators.features import numbers
+from millwatch.operators.splits import TRAIN
+from millwatch.session import block_rows, checkpoint, concurrently, small_frame
+from millwatch.sources.tables import TREE_NODES
+
+MIN_TRAIN_ROWS = 100
+SMALL_MODEL = BoostingSettings(max_trees=150, learning_rate=0.1, trees_per_stage=10, max_depth=3, unvalidated_trees=50)
+
+_BLOCKS_PER_TASK = 4
+_LEAF_PENALTY = 1.0
+
+
+@dataclass(frozen=True)
+class GroupModels:
+    """The ``trees`` and ``predictions`` of all groups, by group and ``target_name``."""
+
+    trees: DataFrame
+    predictions: DataFrame
+
+
+def _best_split(bins: np.ndarray, residuals: np.ndarray, settings: BoostingSettings) -> tuple[int, int] | None:
+    """Return the line of ``bins`` and the last bin on the left that lower the squared error most, if any does."""
+    shape = len(bins), settings.max_bins
+    cells = (bins + (np.arange(len(bins)) * settings.max_bins)[:, None]).ravel()
+    count = np.bincount(cells, minlength=np.prod(shape)).reshape(shape).cumsum(axis=1)
+    total = np.bincount(cells, np.tile(residuals, len(bins)), np.prod(shape)).reshape(shape).cumsum(axis=1)
+    n, whole = len(residuals), residuals.sum()
+    score = total**2 / (count + _LEAF_PENALTY) + (whole - total) ** 2 / (n - count + _LEAF_PENALTY)
+    score[np.minimum(count, n - count) < settings.min_leaf_rows] = 0
+    return divmod(int(score.argmax()), settings.max_bins) if score.max() > whole**2 / (n + _LEAF_PENALTY) else None
+
+
+def _boost(
+    values: np.ndarray, features: Sequence[str], actual: np.ndarray, split: np.ndarray, settings: BoostingSettings
+) -> tuple[list[list[Node]], np.ndarray]:
+    """Fit one model on a group's feature lines. Return its trees and its predictions for all the group's rows."""
+    is_train, is_val = split == "train", split == "val"
+    ranks = np.arange(1, settings.max_bins) * is_train.sum() // settings.max_bins
+    thresholds = np.sort(values[:, is_train], axis=1)[:, ranks]
+    bins = np.array([np.searchsorted(cuts, line) for cuts, line in zip(thresholds, values)], dtype=np.uint16)
+    random, n_tried = np.random.default_rng(settings.seed), max(round(settings.feature_share * len(features)), 1)
+    predicted = np.full(len(actual), actual[is_train].mean())
+
+    def grow(rows: np.ndarray, position: int, depth: int) -> list[Node]:
+        learning = rows[is_train[rows]]
+        residuals, tried = actual[learning] - predicted[learning], random.permutation(len(features))[:n_tried]
+        found = _best_split(bins[tried][:, learning], residuals, settings) if depth < settings.max_depth else None
+        if found is None:
+            step = settings.learning_rate * residuals.sum() / (len(residuals) + _LEAF_PENALTY)
+            predicted[rows] += step
+            return [Node(leaf_value=step)]
+        feature, last_left = tried[found[0]], found[1]
+        goes_left = bins[feature, rows] <= last_left
+        left = grow(rows[goes_left], position + 1, depth + 1)
+        right = grow(rows[~goes_left], position + 1 + len(left), depth + 1)
+        test = Node(features[feature], thresholds[feature, last_left], True, position + 1, position + 1 + len(left))
+        return [test, *left, *right]
+
+    trees = [[Node(leaf_value=predicted[0])]]
+    best_size, best_error, best_predicted = 1, np.inf, predicted.copy()
+    limit = settings.max_trees if is_val.any() else min(settings.max_trees, settings.unvalidated_trees + 1)
+    while len(trees) < min(limit, best_size + PATIENCE):
+        trees.append(grow(np.arange(len(actual)), 0, 0))
+        error = np.square(actual - predicted)[is_val].sum()
+        if error < best_error or not is_val.any() or len(trees) <= settings.trees_per_stage + 1:
+            best_size, best_error, best_predicted = len(trees), error, predicted.copy()
+    return trees[:best_size], best_predicted
+
+
+def _fit_in_tasks(
+    rows: DataFrame, group: str, row_id: str, features: Sequence[str], targets: Sequence[str], settings: BoostingSettings
+) -> tuple[DataFrame, DataFrame]:
+    per_row = f"{row_id} array<bigint>, split array<string>, actual array<double>, predicted array<double>"
+    fitted = StructType.fromDDL(f"target_name string, trees array<{TREE_NODES}>, {per_row}")
+    schema = StructType([rows.schema[group], *fitted]).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def fit(table: pa.Table) -> pa.Table:
+        table, models = table.sort_by(row_id), []
+        ids, split = table[row_id].to_numpy(), table["split"].to_numpy()
+        values = np.array([numbers(table[name]) for name in features])
+        for target in targets:
+            actual = numbers(table[target])
+            trees, predicted = _boost(values, features, actual, split, settings)
+            models.append(dict(zip(arrow_schema.names, (table[group][0].as_py(), target, trees, ids, split, actual, predicted))))
+        return pa.Table.from_pylist(models, arrow_schema)
+
+    needed = rows.selectExpr(group, row_id, "split", *targets, *features)
+    models = checkpoint(needed.groupBy(group).applyInArrow(fit, schema))
+    return (
+        models.selectExpr(group, "target_name", "posexplode(trees) AS (tree_no, nodes)"),
+        models.selectExpr(group, "target_name", f"inline(arrays_zip({row_id}, split, actual, predicted))"),
+    )
+
+
+def fit_per_group(
+    rows: DataFrame,
+    group: str,
+    row_id: str,
+    features: Sequence[str],
+    targets: Sequence[str],
+    settings: BoostingSettings = SMALL_MODEL,
+) -> GroupModels:
+    """Train on stored, complete rows that have a column ``split``, skipping groups with too few train rows."""
+    spark = rows.sparkSession
+    sizes = checkpoint(rows.groupBy(group).agg(F.expr("count(*) AS n_rows"), F.expr(f"count_if({TRAIN}) AS n_train")))
+    trainable, fits_task = sizes.where(f"n_train >= {MIN_TRAIN_ROWS}"), f"n_rows <= {_BLOCKS_PER_TASK * block_rows(spark)}"
+
+    def fit_large(key: object) -> tuple[DataFrame, DataFrame]:
+        own = rows.where(F.col(group) == key)
+        models = fit_targets(own, features, targets, settings)
+        trees = [(key, target, number, tree) for target, model in models.items() for number, tree in enumerate(model.trees)]
+        schema = f"{group} {dict(rows.dtypes)[group]}, target_name string, tree_no int, nodes {TREE_NODES}"
+        predictions = score_targets(own, models, [group, row_id, "split"]).drop("run_id", "residual")
+        return small_frame(spark, trees, schema), predictions
+
+    small = rows.join(trainable.where(fits_task), group, "left_semi")
+    fits = [partial(_fit_in_tasks, small, group, row_id, features, targets, settings)]
+    fits += [partial(fit_large, key) for (key,) in trainable.where(f"NOT {fits_task}").select(group).collect()]
+    trees, predictions = (reduce(DataFrame.unionByName, parts) for parts in zip(*concurrently(spark, *fits)))
+    return GroupModels(trees, predictions)
