@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwatch.columns import MEASURES, READING_KEYS
 from millwatch.operators.features import FeatureConfig, build_features
 from millwatch.operators.layers import SILVER_COLUMNS, Layers
+from millwatch.operators.series import SeriesSpec
 from millwatch.session import checkpoint
 from millwatch.sources import exports
 from millwatch.sources.arrivals import DEFAULT_BATCHES, arrival_batches
@@ -91,5 +91,5 @@ def exports_to_gold(
     layers = Layers(output)
     layers.append_bronze(EXPORT_LINES.read(spark, data_dir))
     layers.upsert_silver(layers.bronze.read())
-    readings = layers.silver.read().withColumn("reading_id", F.expr("xxhash64(circuit_id, ts)"))
-    return output.daily("export_gold", "ts").replace(build_features(readings.select(*READING_KEYS, *MEASURES), config))
+    features = build_features(layers.silver.read(), config, SeriesSpec(("circuit_id",), ("ts",)))
+    return output.daily("export_gold", "ts").replace(features)

@@ -51,7 +51,8 @@ class FreshLabels(StreamJob):
             lambda: self.output.table("fresh_labels").append(labels, label),
             lambda: self.output.table("out_of_order").append(judged.where("NOT accepted").select(batch.columns), label),
         )
-        last = f"struct({', '.join(batch.columns)}, false AS is_new, IF(is_fresh, 0, n_accepted - at_last_label) AS weight)"
+        since_label = "IF(is_fresh, 0, n_accepted - nvl(at_last_label, 0))"
+        last = f"struct({', '.join(batch.columns)}, false AS is_new, {since_label} AS weight)"
         latest = judged.where("accepted").groupBy("circuit_id").agg(F.expr(f"max_by({last}, {POS}) AS last"))
         carried.replace(latest.select("last.*"), label)
 
