@@ -27,7 +27,7 @@ def double(value: float) -> str:
 
 def finite(value: str) -> str:
     """The value, or null if it is NaN or infinite. Spark orders NaN above infinity."""
-    return f"CASE WHEN abs({value}) < double('inf') THEN {value} END"
+    return f"IF(abs({value}) < double('inf'), {value}, NULL)"
 
 
 def rounded(value: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -10,34 +11,54 @@ from pyspark.sql import DataFrame
 
 from millwatch.functions.scalars import quoted
 from millwatch.operators.features import numbers
+from millwatch.session import checkpoint
 
 
-def sum_over_tasks(
-    rows: DataFrame, columns: Sequence[str], contribution: Callable[[Iterator[np.ndarray]], np.ndarray]
-) -> np.ndarray:
-    """Add up the vector that each task makes of its batches, which it gets as matrices of the ``columns``."""
+@dataclass(frozen=True)
+class Examples:
+    """Complete rows packed as one matrix per Arrow batch, inputs first, so that a pass over them converts nothing."""
 
-    def contribute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vector = contribution(np.column_stack([numbers(column) for column in batch.columns]) for batch in batches)
-        yield pa.record_batch({"index": np.arange(len(vector)), "value": vector})
+    matrices: DataFrame
+    n_inputs: int
+    n_targets: int
 
-    parts = rows.selectExpr(*map(quoted, columns)).mapInArrow(contribute, "index bigint, value double")
-    return parts.groupBy("index").sum("value").toArrow().sort_by("index")[1].to_numpy()
+    @classmethod
+    def of(cls, rows: DataFrame, inputs: Sequence[str], targets: Sequence[str]) -> Examples:
+        """Pack and store the rows."""
 
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.record_batch({"matrix": [np.column_stack([numbers(each) for each in batch.columns]).tobytes()]})
 
-def fit_ridge(rows: DataFrame, inputs: Sequence[str], targets: Sequence[str], penalty: float = 1.0) -> np.ndarray:
-    """Minimise the squared errors plus ``penalty`` times the squared weights, over at least one complete row.
+        packed = rows.selectExpr(*map(quoted, [*inputs, *targets])).mapInArrow(pack, "matrix binary")
+        return cls(checkpoint(packed), len(inputs), len(targets))
+
+    def total(self, contribution: Callable[[Iterator[list[np.ndarray]]], np.ndarray]) -> np.ndarray:
+        """Add up the vector that each task makes of its pairs of an input and a target matrix."""
+        n_inputs, width = self.n_inputs, self.n_inputs + self.n_targets
+
+        def contribute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            cells = (np.frombuffer(matrix.as_py()) for batch in batches for matrix in batch["matrix"])
+            vector = contribution(np.hsplit(each.reshape(-1, width), [n_inputs]) for each in cells)
+            yield pa.record_batch({"index": np.arange(len(vector)), "value": vector})
+
+        parts = self.matrices.mapInArrow(contribute, "index bigint, value double")
+        return parts.groupBy("index").sum("value").toArrow().sort_by("index")[1].to_numpy()
+
+
+def fit_ridge(examples: Examples, penalty: float = 1.0) -> np.ndarray:
+    """Minimise the squared errors plus ``penalty`` times the squared weights, over at least one example.
 
     Returns one column per target: the intercept, which isn't penalised, and then a weight per input.
     """
-    width = 1 + len(inputs)
+    width, n_targets = 1 + examples.n_inputs, examples.n_targets
 
-    def products(matrices: Iterator[np.ndarray]) -> np.ndarray:
-        total = np.zeros((width, width + len(targets)))
-        for matrix in matrices:
-            padded = np.column_stack([np.ones(len(matrix)), matrix])
+    def products(matrices: Iterator[list[np.ndarray]]) -> np.ndarray:
+        total = np.zeros((width, width + n_targets))
+        for inputs, actual in matrices:
+            padded = np.column_stack([np.ones(len(inputs)), inputs, actual])
             total += padded[:, :width].T @ padded
         return total.ravel()
 
-    sums = sum_over_tasks(rows, [*inputs, *targets], products).reshape(width, -1)
-    return np.linalg.solve(sums[:, :width] + np.diag([0.0] + [penalty] * len(inputs)), sums[:, width:])
+    sums = examples.total(products).reshape(width, -1)
+    return np.linalg.solve(sums[:, :width] + np.diag([0.0] + [penalty] * examples.n_inputs), sums[:, width:])

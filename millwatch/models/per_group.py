@@ -26,9 +26,10 @@ from millwatch.session import block_rows, checkpoint, concurrently, small_frame
 from millwatch.sources.tables import TREE_NODES
 
 MIN_TRAIN_ROWS = 100
-SMALL_MODEL = BoostingSettings(max_trees=150, learning_rate=0.1, trees_per_stage=10, max_depth=3, unvalidated_trees=50)
+SMALL_MODEL = BoostingSettings(max_trees=61, learning_rate=0.1, trees_per_stage=10, max_depth=3, feature_share=0.1)
 
 _BLOCKS_PER_TASK = 4
+_GROUPS_PER_TASK = 2
 _LEAF_PENALTY = 1.0
 
 
@@ -90,7 +91,13 @@ def _boost(
 
 
 def _fit_in_tasks(
-    rows: DataFrame, group: str, row_id: str, features: Sequence[str], targets: Sequence[str], settings: BoostingSettings
+    rows: DataFrame,
+    group: str,
+    row_id: str,
+    features: Sequence[str],
+    targets: Sequence[str],
+    settings: BoostingSettings,
+    tasks: int,
 ) -> tuple[DataFrame, DataFrame]:
     per_row = f"{row_id} array<bigint>, split array<string>, actual array<double>, predicted array<double>"
     fitted = StructType.fromDDL(f"target_name string, trees array<{TREE_NODES}>, {per_row}")
@@ -108,7 +115,7 @@ def _fit_in_tasks(
         return pa.Table.from_pylist(models, arrow_schema)
 
     needed = rows.selectExpr(group, row_id, "split", *targets, *features)
-    models = checkpoint(needed.groupBy(group).applyInArrow(fit, schema))
+    models = checkpoint(needed.repartition(tasks, group).groupBy(group).applyInArrow(fit, schema))
     return (
         models.selectExpr(group, "target_name", "posexplode(trees) AS (tree_no, nodes)"),
         models.selectExpr(group, "target_name", f"inline(arrays_zip({row_id}, split, actual, predicted))"),
@@ -137,7 +144,9 @@ def fit_per_group(
         return small_frame(spark, trees, schema), predictions
 
     small = rows.join(trainable.where(fits_task), group, "left_semi")
-    fits = [partial(_fit_in_tasks, small, group, row_id, features, targets, settings)]
+    # A fit costs far more than a task's start, so tasks are kept small for the sake of balance.
+    tasks = trainable.count() // _GROUPS_PER_TASK + 1
+    fits = [partial(_fit_in_tasks, small, group, row_id, features, targets, settings, tasks)]
     fits += [partial(fit_large, key) for (key,) in trainable.where(f"NOT {fits_task}").select(group).collect()]
     trees, predictions = (reduce(DataFrame.unionByName, parts) for parts in zip(*concurrently(spark, *fits)))
     return GroupModels(trees, predictions)

@@ -50,19 +50,17 @@ def predict_by(key: str, models: Mapping[Hashable, Model], inputs: Inputs) -> Co
     names = features_of(models.values())
 
     @F.arrow_udf(DoubleType())
-    def predict(batch: pa.Array) -> pa.Array:
-        keys, *fields = batch.flatten()
+    def predict(keys: pa.Array, *fields: pa.Array) -> pa.Array:
         columns = {name: numbers(field) for name, field in zip(names, fields)}
         columns = {name: np.where(np.isinf(values), np.nan, values) for name, values in columns.items()}
-        encoded, predicted = keys.dictionary_encode(null_encoding="encode"), np.full(len(batch), np.nan)
+        encoded, predicted = keys.dictionary_encode(null_encoding="encode"), np.full(len(keys), np.nan)
         for code, choice in enumerate(encoded.dictionary.to_pylist()):
             if model := models.get(choice):
                 rows = np.flatnonzero(encoded.indices.to_numpy() == code)
                 predicted[rows] = model.evaluate({name: columns[name][rows] for name in model.features}, len(rows))
         return nullable(predicted)
 
-    arguments = [key, *(f"double({inputs.get(name, NULL_DOUBLE)})" for name in names)]
-    return predict(F.expr(f"struct({', '.join(f'{sql} AS f{index}' for index, sql in enumerate(arguments))})"))
+    return predict(F.expr(key), *(F.expr(f"double({inputs.get(name, NULL_DOUBLE)})") for name in names))
 
 
 def score_targets(rows: DataFrame, models: Mapping[str, Model], keep: Iterable[str]) -> DataFrame:

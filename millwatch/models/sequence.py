@@ -12,15 +12,15 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from millwatch.models.evaluation import split_scores
-from millwatch.models.linear import fit_ridge, sum_over_tasks
-from millwatch.models.scoring import Model, score_targets
+from millwatch.models.linear import Examples, fit_ridge
+from millwatch.models.scoring import Model
 from millwatch.operators.features import Feature, add_features
 from millwatch.operators.series import POS, Series
 from millwatch.operators.splits import TRAIN, VAL
-from millwatch.session import checkpoint, small_frame, task_count
+from millwatch.session import small_frame, task_count
+from millwatch.sources.tables import nullify_non_finite
 
 
 @dataclass(frozen=True)
@@ -31,7 +31,7 @@ class SequenceSettings:
     spans: tuple[int, ...] = (1, 30, 90, 180)
     hidden_units: int = 32
     weight_decay: float = 0.01
-    learning_rate: float = 0.002
+    learning_rate: float = 0.02
     batch_rows: int = 128
     max_passes: int = 30
     patience: int = 6
@@ -105,17 +105,16 @@ class _Head(Model):
         return self.network.forward(inputs, self.network.parameters)[0][:, self.index]
 
 
-def _train_pass(network: Network, train: DataFrame, settings: SequenceSettings, number: int) -> tuple[Network, float]:
+def _train_pass(network: Network, train: Examples, settings: SequenceSettings, number: int) -> tuple[Network, float]:
     """Return the network after one pass over the train windows, and the pass's mean squared error."""
 
-    def descend(matrices: Iterator[np.ndarray]) -> np.ndarray:
+    def descend(matrices: Iterator[list[np.ndarray]]) -> np.ndarray:
         parameters, n_rows, squares = network.parameters.copy(), 0, 0.0
         layers, random = network.layers(parameters), np.random.default_rng([settings.seed, number])
-        for matrix in matrices:
-            for rows in np.array_split(random.permutation(matrix), max(len(matrix) // settings.batch_rows, 1)):
-                inputs, actual = np.hsplit(rows, [len(network.features)])
-                predicted, units, padded = network.forward(inputs, parameters)
-                error = predicted - actual
+        for inputs, actual in matrices:
+            for rows in np.array_split(random.permutation(len(inputs)), max(len(inputs) // settings.batch_rows, 1)):
+                predicted, units, padded = network.forward(inputs[rows], parameters)
+                error = predicted - actual[rows]
                 gradients = padded.T @ error, padded.T @ (error @ layers[2].T * (1 - units**2)), units.T @ error
                 for layer, gradient in zip(layers, gradients):
                     layer -= settings.learning_rate * np.clip(gradient / len(rows), -1, 1)
@@ -123,39 +122,56 @@ def _train_pass(network: Network, train: DataFrame, settings: SequenceSettings,
                 n_rows, squares = n_rows + len(rows), squares + np.square(error).mean(axis=1).sum()
         return np.concatenate([[n_rows, squares], n_rows * parameters])
 
-    totals = sum_over_tasks(train, [*network.features, *network.targets], descend)
+    totals = train.total(descend)
     return replace(network, parameters=totals[2:] / totals[0]), float(totals[1] / totals[0])
 
 
+def _validate(network: Network, val: Examples) -> np.ndarray:
+    """Return each target's RMSE, MAE and R2, one line per target."""
+
+    def error_sums(matrices: Iterator[list[np.ndarray]]) -> np.ndarray:
+        sums = np.zeros((5, len(network.targets)))
+        for inputs, actual in matrices:
+            error = actual - network.forward(inputs, network.parameters)[0]
+            centred = actual - network.layers(network.parameters)[0][0]
+            sums += np.sum([np.ones_like(error), error**2, np.abs(error), centred, centred**2], axis=1)
+        return sums.ravel()
+
+    sums = val.total(error_sums).reshape(5, -1)
+    squared, absolute, mean, mean_square = sums[1:] / sums[0]
+    variance = np.where(np.isclose(mean_square, mean**2, rtol=1e-12, atol=0), np.nan, mean_square - mean**2)
+    return np.column_stack([np.sqrt(squared), absolute, 1 - squared / variance])
+
+
 def fit_network(
     windows: DataFrame, features: Sequence[str], targets: Sequence[str], settings: SequenceSettings = SequenceSettings()
 ) -> tuple[Network | None, int, DataFrame]:
     """Train on pooled windows that have a column ``split``, keeping the pass with the lowest validation RMSE.
 
     Returns the network (none without train windows), the number of that pass, and each pass's metrics.
+    Without validation windows the train loss decides.
     """
     spark, history = windows.sparkSession, []
     schema = "pass_no int, train_loss double, target_name string, val_rmse double, val_mae double, val_r2 double"
-    train = windows.where(TRAIN).select(*features, *targets)
-    n_train = train.count()
+    ((n_train, n_val),) = windows.selectExpr(f"count_if({TRAIN})", f"count_if({VAL})").collect()
     if not n_train:
         return None, 0, small_frame(spark, history, schema)
 
     # Mixing the windows gives every task a like sample of all circuits, without which averaging works badly.
-    train = checkpoint(train.repartition(task_count(spark, n_train)))
-    linear = fit_ridge(train, features, targets, penalty=settings.weight_decay * n_train)
+    train = Examples.of(windows.where(TRAIN).repartition(task_count(spark, n_train)), features, targets)
+    val = Examples.of(windows.where(VAL), features, targets)
+    linear = fit_ridge(train, penalty=settings.weight_decay * n_train)
     hidden = np.random.default_rng(settings.seed).normal(0, len(linear) ** -0.5, len(linear) * settings.hidden_units)
     parameters = np.concatenate([linear.ravel(), hidden, np.zeros(settings.hidden_units * len(targets))])
     network = best = Network(tuple(features), tuple(targets), settings.hidden_units, parameters)
     best_pass, best_error = 0, np.inf
-    unvalidated = [Row(target_name=target, rmse=None, mae=None, r2=None) for target in targets]
     for number in range(1, settings.max_passes + 1):
         network, loss = _train_pass(network, train, settings, number)
-        scores = split_scores(score_targets(windows.where(VAL), network.heads(), ["split"])).collect()
-        history += [(number, loss, row.target_name, row.rmse, row.mae, row.r2) for row in scores or unvalidated]
-        error = np.sqrt(np.mean([row.rmse**2 for row in scores] or [loss]))
+        scores = _validate(network, val) if n_val else np.full((len(targets), 3), np.nan)
+        history += [(number, loss, target, *row) for target, row in zip(targets, scores)]
+        error = np.square(scores[:, 0]).mean() if n_val else loss
         if error < best_error:
             best, best_pass, best_error = network, number, error
         elif number - best_pass >= settings.patience:
             break
-    return best, best_pass, small_frame(spark, history, schema)
+    return best, best_pass, nullify_non_finite(small_frame(spark, history, schema))

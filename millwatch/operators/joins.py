@@ -12,18 +12,20 @@ from millwatch.functions.scalars import quoted, text
 MAX_BROADCAST_ROWS = 200_000
 
 
+def broadcast_if_small(facts: DataFrame, max_rows: int | None) -> DataFrame:
+    """Broadcast a frame of narrow rows if a counted bound on them allows it; otherwise leave its joins to shuffle."""
+    return F.broadcast(facts) if max_rows is not None and max_rows <= MAX_BROADCAST_ROWS else facts
+
+
 def attach(
     rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner", max_facts: int | None = None
 ) -> DataFrame:
     """Add the columns of ``facts`` to the rows of the same group; null is a group like any other.
 
-    ``max_facts`` is an upper bound on the rows of ``facts`` that the caller has counted. Under
-    ``MAX_BROADCAST_ROWS`` they are broadcast; otherwise the join is left to shuffle.
+    ``max_facts`` is an upper bound on the rows of ``facts`` that the caller has counted, if it has one.
     """
     renamed = {name: f"_fact_{index}" for index, name in enumerate(on)}
-    facts = facts.withColumnsRenamed(renamed)
-    if max_facts is not None and max_facts <= MAX_BROADCAST_ROWS:
-        facts = F.broadcast(facts)
+    facts = broadcast_if_small(facts.withColumnsRenamed(renamed), max_facts)
     same_group = " AND ".join(f"{quoted(name)} <=> {other}" for name, other in renamed.items())
     return rows.join(facts, F.expr(same_group), how).drop(*renamed.values())
 

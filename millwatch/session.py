@@ -21,6 +21,14 @@ DEFAULT_BLOCK_ROWS = 32_768
 MIN_TASK_ROWS = 2_000
 MAX_TASK_ROWS = 1_000_000
 
+# Settings that change how fast the jobs run, never what any query returns.
+TUNING = {
+    # The JVM never compiles a longer method, and projections of two dozen measures easily generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A day-partitioned table has more folders than the 32 above which Spark starts a job just to list them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+}
+
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session suited to the jobs; they also run on any session made elsewhere."""
@@ -35,6 +43,14 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def tuned(spark: SparkSession) -> SparkSession:
+    """Fill in those of the ``TUNING`` settings that the session leaves unset."""
+    for key, value in TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the scratch folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext

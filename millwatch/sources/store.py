@@ -14,7 +14,7 @@ from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +22,7 @@ from millwatch.session import concurrently, scratch_path, small_frame
 
 _MARKER = "_schema.json"
 _DAY = "stored_day"
+_WIDE_TABLE_COLUMNS = 100
 
 
 class _Write(NamedTuple):
@@ -33,6 +34,11 @@ class _Write(NamedTuple):
     label: str
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    # Hundreds of derived features hardly ever repeat a value, and trying dictionaries on them doubles the time.
+    return rows.write.option("parquet.enable.dictionary", len(rows.columns) < _WIDE_TABLE_COLUMNS)
+
+
 class Table:
     """A table that is appended to or rewritten as a whole."""
 
@@ -117,7 +123,7 @@ class Table:
             stream.close()
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet(folder)
+        _writer(rows).parquet(folder)
 
     def _write(self, rows: DataFrame, mode: str, label: str) -> None:
         if not all(character.isalnum() or character in "-_." for character in label):
@@ -179,7 +185,7 @@ class DailyTable(Table):
     def _save(self, rows: DataFrame, folder: str) -> None:
         # Rebalancing gathers each day into few files, yet lets Spark split a day that is too large for one task.
         dated = rows.withColumn(_DAY, F.to_date(self.time)).hint("rebalance", _DAY)
-        dated.write.partitionBy(_DAY).parquet(folder)
+        _writer(dated).partitionBy(_DAY).parquet(folder)
 
 
 class Output:

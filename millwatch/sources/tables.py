@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millwatch.columns import KEY_SENSORS, MEASURES, PREDICTED, READING_KEYS, TARGETS
 from millwatch.functions.scalars import finite, quoted
 from millwatch.functions.times import interval
+from millwatch.session import tuned
 
 # A reading that takes longer than this to arrive is late.
 LATENESS = timedelta(hours=2)
@@ -38,7 +39,7 @@ class Source:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read every stored row, copies included."""
-        return nullify_non_finite(spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet"))
+        return nullify_non_finite(tuned(spark).read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet"))
 
 
 def _doubles(*names: str) -> str:
