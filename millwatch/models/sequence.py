@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millwatch.models.linear import Examples, fit_ridge
 from millwatch.models.scoring import Model
 from millwatch.operators.features import Feature, add_features
-from millwatch.operators.series import POS, Series
+from millwatch.operators.series import POS, Series, SeriesSpec
 from millwatch.operators.splits import TRAIN, VAL
 from millwatch.session import small_frame, task_count
 from millwatch.sources.tables import nullify_non_finite
@@ -46,10 +46,10 @@ class SequenceSettings:
         return [Feature(name, "mean", span) for span in self.spans for name in inputs]
 
 
-def pooled_windows(series: Series, inputs: Sequence[str], settings: SequenceSettings) -> DataFrame:
+def pooled_windows(rows: DataFrame, spec: SeriesSpec, inputs: Sequence[str], settings: SequenceSettings) -> DataFrame:
     """Return the last row of every full window, with the window's pooled inputs."""
     last = settings.length - 1
-    return add_features(series.blocks(halo=last), settings.pooled(inputs), where=f"{POS} >= {last}")
+    return add_features(Series.of(rows, spec, distinct=True, halo=last), settings.pooled(inputs), where=f"{POS} >= {last}")
 
 
 @dataclass(frozen=True, eq=False)

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-from millwatch.functions.scalars import double, quoted, text
+from millwatch.functions.scalars import double, finite, quoted, text
 from millwatch.operators.joins import attach, stack
 from millwatch.operators.limits import Baseline, with_limits
 from millwatch.operators.recurrences import AT_REST, RULES, STATE, Chart, advance
-from millwatch.operators.series import BLOCK, CIRCUIT, POS, Series, SeriesSpec
+from millwatch.operators.series import BLOCK, CIRCUIT, Series, SeriesSpec
 from millwatch.operators.tracks import Tracks
 
 SHEWHART = (*RULES, "any_violation")
@@ -212,12 +212,13 @@ def annotate(
     ``limits`` is a fixed center and sigma, or the baseline to fit them on in each series. Pass
     ``SHEWHART``, ``CUSUM`` or ``EWMA`` as ``columns`` for one chart. A series too short to fit gets nulls.
     """
-    series = Series.of(rows, spec).reusable()
-    tracks = Tracks.of(series.with_rows(series.rows.select(*spec.keys, POS, BLOCK, measure)), [measure], [POS], label="_of")
+    place = [*spec.keys, *spec.order]
+    values = rows.selectExpr(*map(quoted, place), f"{finite(f'double({quoted(measure)})')} AS _measure")
+    tracks = Tracks.of(Series.of(values, spec, distinct=True), ["_measure"], keep=spec.order, label="_of")
     if isinstance(limits, Baseline):
         tracks = with_limits(tracks, limits)
     else:
         tracks = tracks.with_columns(center=double(limits[0]), sigma=double(limits[1]))
     points = chart_points(start_charts(tracks, settings), columns)
-    named = points.selectExpr(*spec.keys, POS, *(f"{name} AS {quoted(f'{measure}_{name}')}" for name in columns))
-    return attach(series.rows, named.hint("merge"), [*spec.keys, POS], "left").drop(POS, BLOCK)
+    named = points.selectExpr(*place, *(f"{name} AS {quoted(f'{measure}_{name}')}" for name in columns))
+    return attach(rows, named.hint("merge"), place, "left")

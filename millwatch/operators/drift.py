@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from millwatch.functions.drift import bin_of, has_drifted, ks_p_value, psi, psi_band, psi_term, smoothed_shares
 from millwatch.functions.scalars import quoted, rounded
 from millwatch.operators.features import numeric_columns
-from millwatch.operators.joins import attach, melt
+from millwatch.operators.joins import attach, count_cells
 from millwatch.operators.quantiles import by_value, quantile
 from millwatch.operators.series import BEFORE, WHOLE, Running, Series
 from millwatch.session import checkpoint
@@ -28,10 +28,12 @@ _ENOUGH = f"n_ref >= {MIN_VALUES} AND n_cur >= {MIN_VALUES}"
 _SIZES = ("max(n_ref) AS n_ref", "max(n_cur) AS n_cur")
 
 
-def value_counts(values: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Count each group's distinct values as ``on_ref`` and ``on_cur``, by the column ``is_ref``."""
-    sides = (F.expr("count_if(is_ref) AS on_ref"), F.expr("count_if(NOT is_ref) AS on_cur"))
-    return checkpoint(values.groupBy(*groups, "value").agg(*sides))
+def value_counts(
+    rows: DataFrame, columns: Sequence[str], groups: Sequence[str] = (), label: str = "measure_name"
+) -> DataFrame:
+    """Count each distinct ``value`` per group and column as ``on_ref`` and ``on_cur``, by the column ``is_ref``."""
+    counts = count_cells(rows, groups, columns, label, "count_if(is_ref) AS on_ref", "count_if(NOT is_ref) AS on_cur")
+    return checkpoint(counts.where("value IS NOT NULL"))
 
 
 def column_counts(reference: DataFrame, current: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -42,7 +44,7 @@ def column_counts(reference: DataFrame, current: DataFrame, columns: Sequence[st
         raise ValueError("The two tables share no column to compare.")
     doubles = [f"double({quoted(name)}) AS {quoted(name)}" for name in names]
     both = reference.selectExpr("true AS is_ref", *doubles).union(current.selectExpr("false AS is_ref", *doubles))
-    return value_counts(melt(nullify_non_finite(both), ["is_ref"], names, "measure_name"), ["measure_name"])
+    return value_counts(nullify_non_finite(both), names)
 
 
 def _distributions(counts: DataFrame, groups: Sequence[str], **more: Running) -> Series:
@@ -137,35 +139,39 @@ def _profiles(ranked: DataFrame, label: str, bins: int) -> DataFrame:
     return binned.groupBy(label, "edges").agg(F.expr(f"{bin_counts('on_ref', bins)} AS ref_bins"))
 
 
-def reference_profiles(values: DataFrame, label: str, bins: int = PSI_BINS) -> DataFrame:
+def reference_profiles(reference: DataFrame, columns: Sequence[str], label: str, bins: int = PSI_BINS) -> DataFrame:
     """Return the ``edges`` and counts ``ref_bins`` of each column's reference values, for later samples to meet."""
-    counts = value_counts(values.withColumn("is_ref", F.lit(True)), [label])
+    counts = value_counts(reference.withColumn("is_ref", F.lit(True)), columns, label=label)
     return _profiles(_distributions(counts, [label]).rows, label, bins)
 
 
 def compare_with_shared(
-    reference: DataFrame, current: DataFrame, label: str, groups: Sequence[str], bins: int = PSI_BINS
+    reference: DataFrame,
+    current: DataFrame,
+    columns: Sequence[str],
+    groups: Sequence[str],
+    label: str,
+    bins: int = PSI_BINS,
 ) -> DataFrame:
     """Test many groups of current values against one reference per column, without copying it for each group.
 
-    Both inputs hold a column's name in ``label`` and a ``value``. The largest gap between two distribution
-    functions lies at or just before a current value, so each of these only looks up its rank in the reference.
+    The largest gap between two distribution functions lies at or just before a current value, so each of
+    these only looks up its rank in the reference.
     """
     keys = [*groups, label]
-    sample = checkpoint(current.groupBy(*keys, "value").agg(F.expr("count(*) AS on_cur")))
-    both = reference.selectExpr(label, "value", "true AS is_ref").union(sample.selectExpr(label, "value", "false"))
-    ranks = _distributions(value_counts(both, [label]), [label]).rows
+    sample = checkpoint(count_cells(current, groups, columns, label, "count(*) AS on_cur").where("value IS NOT NULL"))
+    both = reference.selectExpr(*columns, "true AS is_ref").union(current.selectExpr(*columns, "false"))
+    ranks = _distributions(value_counts(both, columns, label=label), [label]).rows
     ranks = checkpoint(ranks.select(label, "value", "on_ref", "ref_up_to", "n_ref"))
     profiles = checkpoint(_profiles(ranks, label, bins))
-    n_profiles = profiles.count()
 
     ranked = by_value(sample, keys).running(cur_up_to=Running("sum", "on_cur"), n_cur=Running("sum", "on_cur", WHOLE))
     located = ranked.rows.join(ranks, [label, "value"]).where(_ENOUGH)
-    located = attach(located, profiles.select(label, "edges"), [label], max_facts=n_profiles)
+    located = attach(located, profiles.select(label, "edges"), [label], max_facts=len(columns))
     at, before = "ref_up_to / n_ref - cur_up_to / n_cur", "(ref_up_to - on_ref) / n_ref - (cur_up_to - on_cur) / n_cur"
     tallies = (*_SIZES, f"max(greatest(abs({at}), abs({before}))) AS ks_stat", f"{bin_counts('on_cur', bins)} AS cur_bins")
     binned = located.withColumn("bin", F.expr(bin_of("value", "edges", bins))).groupBy(*keys).agg(*map(F.expr, tallies))
-    return _with_verdict(attach(binned, profiles, [label], max_facts=n_profiles))
+    return _with_verdict(attach(binned, profiles, [label], max_facts=len(columns)))
 
 
 def compare_with_past(values: DataFrame, period: str, label: str) -> DataFrame:

@@ -17,7 +17,7 @@ from millwatch.columns import FEEDS, SENSORS
 from millwatch.functions.scalars import quoted
 from millwatch.functions.times import calendar
 from millwatch.operators.rolling import SlidingWindow, shifted
-from millwatch.operators.series import BLOCK, CIRCUIT, POS, Blocks, Series, SeriesSpec
+from millwatch.operators.series import CIRCUIT, POS, Series, SeriesSpec
 
 ROLLING_STATS = ("mean", "std", "min", "max")
 CALENDAR = tuple(calendar("ts"))
@@ -106,26 +106,28 @@ def block_features(block: pa.Table, features: Iterable[Feature]) -> Iterator[tup
             yield feature.name, shifted(values, rows) if feature.stat == "lag" else getattr(window, feature.stat)()
 
 
-def add_features(blocks: Blocks, features: Sequence[Feature], where: str = "true") -> DataFrame:
-    """Add the features to the rows that meet ``where``; all rows count as history. The halo must reach them.
+def add_features(series: Series, features: Sequence[Feature], where: str = "true") -> DataFrame:
+    """Add the features to the rows that meet ``where``; all rows count as history.
 
     Lags alone are plain window functions. Rolling statistics take one Arrow pass over each block.
     """
+    if reach(features) > series.halo:
+        raise ValueError(f"The features look {reach(features)} rows back, beyond the halo of {series.halo}.")
     if all(feature.stat == "lag" for feature in features):
-        lags = {feature.name: blocks.lag(f"double({quoted(feature.column)})", feature.rows) for feature in features}
-        return blocks.with_columns(lags).own_rows().where(where)
+        lags = {feature.name: series.lag(f"double({quoted(feature.column)})", feature.rows) for feature in features}
+        return series.with_columns(lags).rows.where(where)
 
     names = [feature.name for feature in features]
-    schema = StructType([*blocks.rows.schema.toNullable(), *(StructField(name, DoubleType()) for name in names)])
-    columns = schema.names
+    given = series.rows.columns
+    schema = StructType([*series.rows.schema.toNullable(), *(StructField(name, DoubleType()) for name in names)])
 
     def extend(block: pa.Table, n_halo: int) -> pa.Table:
         wanted = np.flatnonzero(block["_wanted"].to_numpy()[n_halo:]) + n_halo
         derived = {name: nullable(values[wanted]) for name, values in block_features(block, features)}
-        own = block.drop_columns("_wanted").take(wanted)
-        return pa.table([*own.columns, *(derived[name] for name in names)], names=columns)
+        own = block.select(given).take(wanted)
+        return pa.table([*own.columns, *(derived[name] for name in names)], names=given + names)
 
-    return blocks.with_columns({"_wanted": f"({where}) IS TRUE"}).map(extend, schema)
+    return series.with_columns({"_wanted": f"({where}) IS TRUE"}).map_blocks(extend, schema)
 
 
 def add_calendar(rows: DataFrame, time: str = "ts") -> DataFrame:
@@ -137,8 +139,7 @@ def build_features(rows: DataFrame, config: FeatureConfig = FeatureConfig(), spe
     """Add all configured features to a table of series. Rows that tie in the order count once."""
     derived = config.derived()
     rows = rows if config.include_feeds else rows.drop(*config.feeds)
-    blocks = Series.of(rows, spec, distinct=True).blocks(halo=reach(derived))
-    featured = add_features(blocks, derived).drop(POS, BLOCK)
+    featured = add_features(Series.of(rows, spec, distinct=True, halo=reach(derived)), derived).drop(POS)
     return add_calendar(featured, spec.order[0]) if config.calendar else featured
 
 

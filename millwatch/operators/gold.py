@@ -10,7 +10,7 @@ from millwatch.columns import FEEDS, MEASURES, READING_KEYS, SENSORS, TARGETS
 from millwatch.functions.scalars import all_present
 from millwatch.operators.features import CALENDAR, Feature, FeatureConfig, add_calendar, add_features, reach
 from millwatch.operators.labels import is_fresh
-from millwatch.operators.series import CIRCUIT, Blocks, Series
+from millwatch.operators.series import CIRCUIT, Series
 from millwatch.operators.splits import Cuts, Fractions
 from millwatch.session import checkpoint, concurrently
 
@@ -35,30 +35,28 @@ def measures_behind(names: Iterable[str]) -> list[str]:
 
 
 def gold_series(readings: DataFrame, features: Iterable[str] = FEATURES) -> Series:
-    """Order timed readings by circuit, shuffling only the measures behind ``features``.
+    """Order timed readings by circuit with the history that features need, and add ``is_fresh`` and ``is_complete``.
 
-    Two flags stand in for the other measures, so that completeness can still be judged on all of them.
+    Only the measures behind ``features`` are shuffled; two flags stand in for the rest. A rolling feature is
+    present whenever its sensor is, so a row has all 309 features exactly if it has all inputs and the rows
+    that its lags point at have all sensors.
     """
     flags = [f"{all_present(SENSORS)} AS _has_sensors", f"{all_present(FEEDS)} AS _has_feeds"]
     others = [name for name in readings.columns if name not in MEASURES]
-    return Series.of(readings.selectExpr(*others, *measures_behind(features), *flags), CIRCUIT, distinct=True)
+    narrow = readings.selectExpr(*others, *measures_behind(features), *flags)
+    series = Series.of(narrow, CIRCUIT, distinct=True, halo=HISTORY_ROWS)
+    present = ["_has_sensors", "_has_feeds", *(series.lag("_has_sensors", steps) for steps in STANDARD.lags)]
+    return series.with_columns({"is_fresh": is_fresh(series), "is_complete": f"({' AND '.join(present)}) IS TRUE"})
 
 
-def gold_blocks(series: Series) -> Blocks:
-    """Gather a :func:`gold_series` with the history that features need, and add ``is_fresh`` and ``is_complete``.
-
-    A rolling feature is present whenever its sensor is, so a row has all 309 features exactly if it has all
-    inputs and the rows that its lags point at have all sensors.
-    """
-    blocks = series.blocks(halo=HISTORY_ROWS)
-    present = ["_has_sensors", "_has_feeds", *(blocks.lag("_has_sensors", steps) for steps in STANDARD.lags)]
-    return blocks.with_columns({"is_fresh": is_fresh(blocks), "is_complete": f"({' AND '.join(present)}) IS TRUE"})
+def with_gold_features(series: Series, features: Iterable[str] = FEATURES, where: str = "true") -> DataFrame:
+    """Return the rows of a :func:`gold_series` that meet ``where``, with those of ``features`` that exist."""
+    return add_calendar(add_features(series, derived_among(features), where))
 
 
 def gold_rows(readings: DataFrame, features: Sequence[str] = FEATURES, where: str = "true") -> DataFrame:
-    """Return the distinct readings that meet ``where``, with the flags and those of ``features`` that exist."""
-    blocks = gold_blocks(gold_series(readings, features))
-    return add_calendar(add_features(blocks, derived_among(features), where))
+    """Return the distinct readings that meet ``where``, with both flags and those of ``features`` that exist."""
+    return with_gold_features(gold_series(readings, features), features, where)
 
 
 def usable_rows(
@@ -73,8 +71,8 @@ def usable_rows(
 
 def fresh_flags(readings: DataFrame) -> DataFrame:
     """Return each distinct timed reading's keys and targets, with ``is_fresh``."""
-    blocks = Series.of(readings.select(*READING_KEYS, *TARGETS), CIRCUIT, distinct=True).blocks(halo=1)
-    return blocks.with_columns({"is_fresh": is_fresh(blocks)}).own_rows()
+    series = Series.of(readings.select(*READING_KEYS, *TARGETS), CIRCUIT, distinct=True, halo=1)
+    return series.with_columns({"is_fresh": is_fresh(series)}).rows
 
 
 def fresh_rows(readings: DataFrame, features: Sequence[str] = FEATURES, fractions: Fractions = Fractions()) -> DataFrame:

@@ -53,7 +53,22 @@ def stack(rows: DataFrame, keep: Iterable[str], label: str, cases: Mapping[str,
     return rows.selectExpr(*map(quoted, keep), f"stack({len(cases)}, {cells}) AS ({label}, {', '.join(columns)})")
 
 
-def melt(rows: DataFrame, keep: Iterable[str], columns: Iterable[str], label: str) -> DataFrame:
+def melt(rows: DataFrame, keep: Iterable[str], columns: Sequence[str], label: str) -> DataFrame:
     """Give one row per non-null cell of the numeric columns: its column's name in ``label``, and ``value``."""
-    cases = {name: {"value": f"double({quoted(name)})"} for name in columns}
-    return stack(rows, keep, label, cases).where("value IS NOT NULL")
+    cells = _cells(rows, columns).where("value IS NOT NULL")
+    return cells.selectExpr(*map(quoted, keep), _column_name(columns, label), "value")
+
+
+def count_cells(rows: DataFrame, groups: Sequence[str], columns: Sequence[str], label: str, *counts: str) -> DataFrame:
+    """Aggregate ``counts`` per group, numeric column (named in ``label``) and distinct ``value``, null included."""
+    counted = _cells(rows, columns).groupBy(*groups, "_column", "value").agg(*map(F.expr, counts))
+    return counted.selectExpr("*", _column_name(columns, label)).drop("_column")
+
+
+def _cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    cells = f"posexplode(array({', '.join(f'double({quoted(name)})' for name in columns)})) AS (_column, value)"
+    return rows.selectExpr(*(quoted(name) for name in rows.columns if name not in columns), cells)
+
+
+def _column_name(columns: Sequence[str], label: str) -> str:
+    return f"array({', '.join(map(text, columns))})[_column] AS {label}"

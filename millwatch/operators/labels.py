@@ -11,7 +11,7 @@ from millwatch.columns import ACTUAL, TARGETS
 from millwatch.functions.scalars import double, quoted
 from millwatch.functions.times import floor_time, interval, micros
 from millwatch.operators.asof import asof_join
-from millwatch.operators.series import POS, Blocks, Running, Series, SeriesSpec
+from millwatch.operators.series import POS, Running, Series, SeriesSpec
 
 LABEL_TOLERANCE = 1e-9
 LABEL_VALIDITY = timedelta(hours=1)
@@ -20,10 +20,10 @@ ASSAY_ORDER = SeriesSpec(("circuit_id",), ("sampled_at", "reported_at", "assay_i
 PREDICTION_ORDER = SeriesSpec(("circuit_id",), ("prediction_time", "prediction_id"))
 
 
-def is_fresh(blocks: Blocks, targets: Iterable[str] = TARGETS) -> str:
-    """SQL for whether a row starts its series or changes a target; null shows no change. Needs a halo of 1."""
-    present = [quoted(target) for target in targets if target in blocks.rows.columns]
-    changes = [f"abs({target} - {blocks.lag(target)}) > {double(LABEL_TOLERANCE)}" for target in present]
+def is_fresh(series: Series, targets: Iterable[str] = TARGETS) -> str:
+    """SQL for whether a row starts its series or changes a target; null shows no change."""
+    present = [quoted(target) for target in targets if target in series.padded.columns]
+    changes = [f"abs({target} - {series.lag(target)}) > {double(LABEL_TOLERANCE)}" for target in present]
     return f"({' OR '.join([f'{POS} = 0', *changes])}) IS TRUE"
 
 

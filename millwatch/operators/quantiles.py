@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.functions.scalars import double
+from millwatch.operators.joins import count_cells
 from millwatch.operators.series import WHOLE, Running, Series, SeriesSpec
 from millwatch.session import checkpoint
 
@@ -31,9 +32,12 @@ def quantile(q: float, up_to: str, total: str) -> str:
     return f"({below} + ({above} - {below}) * ({position} - floor({position})))"
 
 
-def describe(values: DataFrame, groups: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
-    """Give each group's count, mean, sample deviation, extremes and the named exact quantiles of ``value``."""
-    counts = checkpoint(values.groupBy(*groups, "value").agg(F.expr("count(*) AS n")))
+def describe(
+    rows: DataFrame, columns: Sequence[str], quantiles: Mapping[str, float], groups: Sequence[str] = ()
+) -> DataFrame:
+    """Give the count, mean, sample deviation, extremes and named exact quantiles per group and ``measure_name``."""
+    counts = checkpoint(count_cells(rows, groups, columns, "measure_name", "count(*) AS n"))
+    groups = [*groups, "measure_name"]
     weight = "IF(value IS NULL, 0L, n)"
     ranked = by_value(counts, groups).running(
         up_to=Running("sum", weight), total=Running("sum", weight, WHOLE), amount=Running("sum", "n * value", WHOLE)

@@ -88,8 +88,8 @@ class Chart:
             "length": len(self.value),
             "rise": np.nan_to_num(up.sum(), nan=-np.inf),
             "fall": np.nan_to_num(down.sum(), nan=-np.inf),
-            "cu": cusum(up)[-1:].sum(),
-            "cl": cusum(down)[-1:].sum(),
+            "cu": np.fmax.reduce(np.cumsum(up[::-1]), initial=0.0),
+            "cl": np.fmax.reduce(np.cumsum(down[::-1]), initial=0.0),
             "decay": (1 - self.weight) ** len(self.value),
             "drift": ewma(self.value - self.center, self.weight)[-1:].sum(),
             "recent": self.value[-RULE_MEMORY:],

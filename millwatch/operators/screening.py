@@ -21,7 +21,7 @@ from millwatch.functions.scalars import rounded
 from millwatch.operators.drift import MIN_VALUES, PSI_BINS
 from millwatch.operators.features import Feature, block_features, numbers
 from millwatch.operators.joins import attach
-from millwatch.operators.series import Blocks
+from millwatch.operators.series import POS, Series
 from millwatch.session import small_frame
 
 SCREENING_DECIMALS = 6
@@ -49,7 +49,7 @@ def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
     return pa.table([pa.array([row[i] for row in rows], field.type) for i, field in enumerate(schema)], schema=schema)
 
 
-def correlations(blocks: Blocks, stored: Sequence[str], derived: Sequence[Feature], targets: Sequence[str]) -> DataFrame:
+def correlations(series: Series, stored: Sequence[str], derived: Sequence[Feature], targets: Sequence[str]) -> DataFrame:
     """Give the Pearson correlation of each feature with each target over the rows that have both.
 
     Pairs with a constant side give no row.
@@ -74,7 +74,7 @@ def correlations(blocks: Blocks, stored: Sequence[str], derived: Sequence[Featur
         return _table(rows, arrow_schema)
 
     pair = "OVER (PARTITION BY target_name, feature)"
-    parts = blocks.map(co_moments, schema).withColumns({side: F.expr(f"{side} - min({side}) {pair}") for side in "xy"})
+    parts = series.map_blocks(co_moments, schema).withColumns({side: F.expr(f"{side} - min({side}) {pair}") for side in "xy"})
     pooled = [f"sum({a}{b} + n * {a} * {b}) - sum(n * {a}) * sum(n * {b}) / sum(n) AS {a}{b}" for a, b in ("xx", "yy", "xy")]
     totals = parts.groupBy("target_name", "feature").agg(F.expr("sum(n) AS n_pairs"), *map(F.expr, pooled))
     correlation = "greatest(-1D, least(1D, xy / sqrt(xx * yy))) AS correlation"
@@ -144,7 +144,7 @@ def _profile_sketches(sketches: DataFrame, n_blocks: int, bins: int) -> DataFram
 
 
 def approximate_drift(
-    blocks: Blocks, stored: Sequence[str], derived: Sequence[Feature], bins: int = PSI_BINS
+    series: Series, stored: Sequence[str], derived: Sequence[Feature], bins: int = PSI_BINS
 ) -> DataFrame:
     """Screen features for drift between the rows where ``is_ref`` is true and those where it is false.
 
@@ -154,7 +154,7 @@ def approximate_drift(
     sketch_schema = to_arrow_schema(StructType.fromDDL(_SKETCH))
     tally_ddl = "feature string, is_ref boolean, counts array<bigint>"
     tally_schema = to_arrow_schema(StructType.fromDDL(tally_ddl))
-    blocks = blocks.with_columns({"_origin": f"xxhash64({', '.join(blocks.series.within_block.keys)})"})
+    series = series.with_columns({"_origin": f"xxhash64({', '.join([*series.spec.keys, POS])})"})
 
     def sketch(block: pa.Table, n_halo: int) -> pa.Table:
         origin, rows = block["_origin"][0].as_py(), []
@@ -164,7 +164,7 @@ def approximate_drift(
             rows.append((feature, side, origin, len(values), values[0], values[-1], points))
         return _table(rows, sketch_schema)
 
-    profiled = _profile_sketches(blocks.map(sketch, _SKETCH), blocks.series.n_blocks, bins)
+    profiled = _profile_sketches(series.map_blocks(sketch, _SKETCH), series.n_blocks, bins)
     profiles = profiled.collect()
     edges_of = {row.feature: np.array(row.edges) for row in profiles}
 
@@ -180,7 +180,7 @@ def approximate_drift(
         f"array({', '.join(f'sum(IF({side}, nvl(get(counts, {index}), 0), 0))' for index in range(bins))}) AS {name}"
         for name, side in (("ref_bins", "is_ref"), ("cur_bins", "NOT is_ref"))
     ]
-    tallies = blocks.map(tally, tally_ddl).groupBy("feature").agg(*map(F.expr, totals))
+    tallies = series.map_blocks(tally, tally_ddl).groupBy("feature").agg(*map(F.expr, totals))
     facts = small_frame(tallies.sparkSession, profiles, profiled.schema)
     scored = attach(tallies, facts, ["feature"], max_facts=len(profiles))
     scored = scored.selectExpr(*profiled.columns, f"{psi('ref_bins', 'cur_bins', 'edges')} AS psi")

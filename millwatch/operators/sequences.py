@@ -10,11 +10,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from millwatch.functions.scalars import double, quoted
+from millwatch.columns import INPUTS, MEASURES
+from millwatch.functions.scalars import all_present, double, quoted
 from millwatch.operators.features import nullable, numbers
-from millwatch.operators.series import POS, Series
+from millwatch.operators.series import CIRCUIT, POS, Series, SeriesSpec
+from millwatch.operators.splits import Cuts
 from millwatch.session import small_frame
 
+CIRCUIT_AND_SPLIT = SeriesSpec(("circuit_id", "split"), CIRCUIT.order)
 MIN_SCALE = 1e-9
 
 # Spectral bands, each ending at a frequency in cycles per reading.
@@ -62,6 +65,14 @@ class Scaler:
         return rows.selectExpr(*(scaled.get(name, quoted(name)) for name in rows.columns))
 
 
+def standardise(readings: DataFrame) -> tuple[DataFrame, Scaler]:
+    """Return the complete timed readings with their ``split``, scaled by the train rows alone, and that scaler."""
+    cuts, complete = Cuts.of(readings), readings.where(all_present(MEASURES))
+    scaler = Scaler.fit(complete.where(cuts.train).distinct(), INPUTS)
+    scaled = scaler.transform(cuts.label(complete))
+    return scaled if scaler.n_rows else scaled.limit(0), scaler
+
+
 @dataclass(frozen=True)
 class Windowing:
     """Windows of ``length`` rows that end at a series' row number ``length`` and every ``stride`` rows after."""
@@ -73,6 +84,10 @@ class Windowing:
         if self.length < 1 or self.stride < 1:
             raise ValueError(f"Length and stride must be at least 1: {self}")
 
+    def order(self, rows: DataFrame, spec: SeriesSpec) -> Series:
+        """Order rows, copies counting once, so that each sees the window that it ends."""
+        return Series.of(rows, spec, distinct=True, halo=self.length - 1)
+
     def rows_in(self, block: pa.Table, n_halo: int) -> np.ndarray:
         """Return the row indices of the windows that end in a block, one window per line."""
         past_first = block[POS].to_numpy()[n_halo:] - (self.length - 1)
@@ -81,13 +96,13 @@ class Windowing:
 
 
 def sequence_windows(
-    series: Series, inputs: Sequence[str], at_end: Sequence[str], row_id: str, windowing: Windowing = Windowing()
+    rows: DataFrame, spec: SeriesSpec, inputs: Sequence[str], at_end: Sequence[str], windowing: Windowing = Windowing()
 ) -> DataFrame:
     """Give one row per window: the ``at_end`` columns of its last row, its first id, and the matrix ``inputs``.
 
-    A series shorter than a window gives none.
+    The id is the spec's last order column. A series shorter than a window gives none.
     """
-    fields = series.rows.schema.toNullable()
+    series, fields, row_id = windowing.order(rows, spec), rows.schema.toNullable(), spec.order[-1]
     first_id = StructField(f"first_{row_id}", fields[row_id].dataType)
     schema = StructType([*(fields[name] for name in at_end), first_id, *StructType.fromDDL("inputs array<array<float>>")])
     names = schema.names
@@ -101,7 +116,7 @@ def sequence_windows(
         last_rows = block.select(list(at_end)).take(windows[:, -1])
         return pa.table([*last_rows.columns, block[row_id].take(windows[:, 0]), nested], names=names)
 
-    return series.blocks(halo=windowing.length - 1).map(cut, schema)
+    return series.map_blocks(cut, schema)
 
 
 def _spectrum_features(windows: np.ndarray, seconds_per_row: np.ndarray) -> dict[str, np.ndarray]:
@@ -130,7 +145,9 @@ def _spectrum_features(windows: np.ndarray, seconds_per_row: np.ndarray) -> dict
     }
 
 
-def spectra(series: Series, sensors: Sequence[str], at_end: Sequence[str], windowing: Windowing) -> DataFrame:
+def spectra(
+    rows: DataFrame, spec: SeriesSpec, sensors: Sequence[str], at_end: Sequence[str], windowing: Windowing = Windowing()
+) -> DataFrame:
     """Describe each sensor's spectrum in every window that has nine in ten of its values.
 
     An oscillating control loop shows as a high ``peak_share`` and a low ``spectral_entropy``. Missing values
@@ -138,7 +155,7 @@ def spectra(series: Series, sensors: Sequence[str], at_end: Sequence[str], windo
     """
     if windowing.length < 8:
         raise ValueError("A spectrum needs windows of at least 8 rows.")
-    time, fields = series.spec.order[0], series.rows.schema.toNullable()
+    series, fields, time = windowing.order(rows, spec), rows.schema.toNullable(), spec.order[0]
     described = _spectrum_features(np.zeros((1, windowing.length)), np.ones(1))
     computed = StructType.fromDDL(", ".join(["sensor string, n_values int", *(f"{name} double" for name in described)]))
     schema = StructType([*(fields[name] for name in at_end), *computed])
@@ -159,4 +176,4 @@ def spectra(series: Series, sensors: Sequence[str], at_end: Sequence[str], windo
             tables.append(pa.table([*last_rows.columns, *labels, *features], names=names))
         return pa.concat_tables(tables)
 
-    return series.blocks(halo=windowing.length - 1).map(analyse, schema)
+    return series.map_blocks(analyse, schema)

@@ -1,18 +1,18 @@
 """Ordered series of any length.
 
-``Window.partitionBy(key)`` hands a whole series to one task, which fails when one circuit holds a third
-of the rows or when there is no key at all. Here a series is numbered and cut into blocks of bounded
-length. Work on a block sees its predecessors in one of two ways:
+``Window.partitionBy(key)`` hands a whole series to one task, which fails when one circuit holds a third of
+the rows or when there is no key at all. Here long series are cut into pieces first, and work on a piece sees
+the earlier ones in one of two ways:
 
-* through a *halo*, copies of the last rows before it (:meth:`Series.blocks`), for lags and rolling windows;
-* through a *carry*, one row that sums up all earlier blocks (:meth:`Series.running`), for running totals.
+* through a *halo*, copies of the last rows before it, for lags and rolling windows;
+* through a *carry*, one row that sums up all earlier pieces, for running totals and forward fills.
 
-The series are measured first, and where each fits in a block the plan is one shuffle and a plain window.
+Either way the rows are shuffled once. Where all series are short, the plan is a plain window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -24,15 +24,20 @@ from pyspark.sql.types import StructType
 
 from millwatch.functions.scalars import quoted
 from millwatch.operators.joins import attach
+from millwatch.operators.pieces import CUT_LENGTH, MAX_PIECES, PIECE, START, cut_into_pieces, leave_whole
 from millwatch.session import block_rows, checkpoint, task_count
 
+# A row's position in its series, from 0.
 POS = "_pos"
+# The position of the first row of a block, the stretch of a series that Python gets to see at one time.
 BLOCK = "_block"
 
 SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
+_PIECES_PER_TASK = 8
+
 
 @dataclass(frozen=True)
 class SeriesSpec:
@@ -51,6 +56,20 @@ class SeriesSpec:
 CIRCUIT = SeriesSpec(keys=("circuit_id",), order=("ts", "reading_id"))
 
 
+class Sizes(NamedTuple):
+    """How many series there are, their rows together, and the rows of the longest; copies included."""
+
+    n_series: int
+    total: int
+    longest: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> Sizes:
+        """Count them."""
+        lengths = rows.groupBy(*keys).agg(F.expr("count(*) AS _length"))
+        return cls(*lengths.selectExpr("count(*)", "nvl(sum(_length), 0)", "nvl(max(_length), 0)").collect()[0])
+
+
 class Running(NamedTuple):
     """An aggregate along a series: ``sum``, ``min``, ``max`` or ``last`` of the non-null ``value`` in a frame."""
 
@@ -58,165 +77,127 @@ class Running(NamedTuple):
     value: str
     frame: str = SO_FAR
 
-    def of_block(self, column: str) -> str:
-        """SQL that aggregates a whole block, in any order."""
-        if self.function == "last":
-            return f"max_by({column}, {POS}) FILTER (WHERE {column} IS NOT NULL)"
-        return f"{self.function}({column})"
+    def along(self, value: str, over: str) -> str:
+        """SQL that aggregates a window."""
+        return f"{self.function}({value}){' IGNORE NULLS' if self.function == 'last' else ''} {over}"
 
-    def along(self, column: str, spec: SeriesSpec, frame: str) -> str:
-        """SQL that aggregates a frame of ordered rows."""
-        nulls = " IGNORE NULLS" if self.function == "last" else ""
-        return f"{self.function}({column}){nulls} {spec.over(frame)}"
+    def continued(self, own: str, carried: str) -> str:
+        """SQL that joins the aggregate within a piece to what is carried into it."""
+        if self.frame == WHOLE:
+            return f"coalesce({carried}, {own})"
+        if self.function == "sum":
+            return f"coalesce({carried} + {own}, {carried}, {own})"
+        return {"min": "least", "max": "greatest", "last": "coalesce"}[self.function] + f"({own}, {carried})"
 
 
 @dataclass(frozen=True)
 class Series:
-    """Rows with their position in their series (``POS``, from 0) and the block that it falls in (``BLOCK``).
+    """Rows in the order of their series, each with its position ``POS``.
 
-    ``split`` tells whether a series may span several blocks, ``by_key`` whether the rows lie partitioned by
-    series, and ``stored`` whether they come from a checkpoint. ``n_blocks`` bounds the number of all blocks.
+    ``padded`` holds them together with the halo copies. ``split`` tells whether a series may span several
+    pieces or blocks; ``n_pieces`` bounds the pieces of the series that were cut, and ``n_blocks`` all blocks.
     """
 
-    rows: DataFrame
+    padded: DataFrame
     spec: SeriesSpec
-    block_rows: int
+    halo: int
+    split: bool
+    n_pieces: int
     n_blocks: int
     tasks: int
-    split: bool
-    by_key: bool = False
-    stored: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, spec: SeriesSpec, distinct: bool = False) -> Series:
-        """Measure and number the series. With ``distinct``, rows that tie in the order count once.
+    def of(
+        cls, rows: DataFrame, spec: SeriesSpec, distinct: bool = False, halo: int = 0, sizes: Sizes | None = None
+    ) -> Series:
+        """Order rows so that each can look ``halo`` rows back. With ``distinct``, rows that tie count once.
 
-        The input is read more than once, so checkpoint one that is costly to compute.
+        The key and order columns are read more than once, so checkpoint an input that is costly to compute.
+        A caller that has counted the series already can pass their ``sizes``.
         """
-        spark = rows.sparkSession
-        lengths = rows.groupBy(*spec.keys).agg(F.expr("count(*) AS _length"))
-        ((n_series, total, longest),) = lengths.selectExpr(
-            "count(*)", "nvl(sum(_length), 0)", "nvl(max(_length), 0)"
-        ).collect()
-        size, tasks = block_rows(spark), task_count(spark, total)
-        by_key = bool(spec.keys) and longest <= max(size, total // max(tasks, spark.sparkContext.defaultParallelism))
-        if by_key:
-            numbered = _number_by_key(rows, spec, tasks, distinct)
-        else:
-            numbered = _number_by_range(rows, spec, tasks, distinct, n_series)
-        numbered = numbered.withColumn(BLOCK, F.expr(f"{POS} div {size}"))
-        split = longest > size or not by_key
-        return cls(numbered, spec, size, n_series + total // size, tasks, split, by_key, stored=not by_key)
+        n_series, total, longest = sizes or Sizes.of(rows, spec.keys)
+        size, tasks, n_pieces = block_rows(rows.sparkSession), task_count(rows.sparkSession, total), 0
+        piece_rows = max(total // min(_PIECES_PER_TASK * tasks, MAX_PIECES), size // 4, 2 * halo, 1)
+        split = longest > size or not spec.keys
+        if longest > 2 * max(piece_rows, size):
+            rows, n_pieces = cut_into_pieces(rows, spec.keys, spec.order, piece_rows, halo, distinct)
+        elif split:
+            rows = leave_whole(rows, spec.keys)
+        rows = rows.repartitionById(tasks, PIECE) if split else rows.repartition(tasks, *spec.keys)
+        return cls(rows, spec, halo, split, n_pieces, n_series + n_pieces + total // size, tasks)._numbered(distinct)
 
     @property
-    def within_block(self) -> SeriesSpec:
-        """The window on one block. Unsplit series keep their own, which lets Spark reuse their sort."""
-        return SeriesSpec((*self.spec.keys, BLOCK), (POS,)) if self.split else self.spec
-
-    def with_rows(self, rows: DataFrame) -> Series:
-        """Return the same series with other columns."""
-        return replace(self, rows=rows)
-
-    def with_columns(self, **columns: str) -> Series:
-        """Add columns given as SQL on one row."""
-        return self.with_rows(self.rows.withColumns({name: F.expr(sql) for name, sql in columns.items()}))
-
-    def reusable(self) -> Series:
-        """Return the series stored, for plans that read it repeatedly."""
-        return self if self.stored else replace(self, rows=checkpoint(self.rows), by_key=False, stored=True)
-
-    def running(self, **aggregates: Running) -> Series:
-        """Add running aggregates over whole series, one column per keyword."""
-        rows = (self.reusable() if self.split else self).rows
-        rows = rows.withColumns({name: F.expr(each.value) for name, each in aggregates.items()})
-        results = {name: each.along(name, self.within_block, each.frame) for name, each in aggregates.items()}
-        if not self.split:
-            return self.with_rows(rows.withColumns({name: F.expr(sql) for name, sql in results.items()}))
-
-        # Each block is led by an extra row that stands for all earlier blocks, or for the whole series.
-        keys, across = self.spec.keys, SeriesSpec(self.spec.keys, (BLOCK,))
-        totals = [F.expr(f"{each.of_block(name)} AS {name}") for name, each in aggregates.items()]
-        carried = []
-        for name, each in aggregates.items():
-            carried.append(f"{each.along(name, across, WHOLE if each.frame == WHOLE else BEFORE)} AS {name}")
-            if each.frame == WHOLE:
-                results[name] = f"first({name}) {self.within_block.over(SO_FAR)}"
-        leaders = rows.groupBy(*keys, BLOCK).agg(*totals)
-        leaders = leaders.selectExpr(*map(quoted, keys), BLOCK, f"-1L AS {POS}", *carried)
-        led = rows.unionByName(leaders, allowMissingColumns=True).repartition(self.tasks, *keys, BLOCK)
-        rows = led.withColumns({name: F.expr(sql) for name, sql in results.items()}).where(f"{POS} >= 0")
-        return replace(self, rows=rows, by_key=False, stored=False)
-
-    def blocks(self, halo: int = 0) -> Blocks:
-        """Gather each block, together with copies of the ``halo`` rows before it."""
-        rows = self.rows
-        if self.split and halo:
-            reached = f"sequence({BLOCK}, ({POS} + {halo}) div {self.block_rows})"
-            rows = rows.withColumn(BLOCK, F.expr(f"explode({reached})"))
-        if not self.by_key:
-            rows = rows.repartition(self.tasks, *self.within_block.keys)
-        return Blocks(rows, self)
+    def rows(self) -> DataFrame:
+        """Every row once, with ``POS``."""
+        return self.padded.where(f"{POS} >= {START}").drop(PIECE, START, CUT_LENGTH) if self.split else self.padded
 
-
-@dataclass(frozen=True)
-class Blocks:
-    """The blocks of a series with their halos. Any number of steps can follow without another shuffle."""
-
-    rows: DataFrame
-    series: Series
+    def over(self, frame: str = "") -> str:
+        """The ``OVER`` clause of a window on one piece and its halo."""
+        return SeriesSpec(self._piece_keys, self.spec.order).over(frame)
 
     def lag(self, value: str, steps: int = 1) -> str:
-        """SQL for a value some rows earlier; the halo must reach that far."""
-        return f"lag({value}, {steps}) {self.series.within_block.over()}"
+        """SQL for a value some rows earlier."""
+        if steps > self.halo:
+            raise ValueError(f"Looking {steps} rows back needs a halo of as many, not of {self.halo}.")
+        return f"lag({value}, {steps}) {self.over()}"
 
-    def with_columns(self, columns: Mapping[str, str]) -> Blocks:
-        """Add columns given as SQL, which may use :meth:`lag`."""
-        return replace(self, rows=self.rows.withColumns({name: F.expr(sql) for name, sql in columns.items()}))
+    def length(self) -> str:
+        """SQL for the number of rows in a row's series."""
+        uncut = f"(max({POS}) {self.over(WHOLE)} + 1)"
+        return f"coalesce({CUT_LENGTH}, {uncut})" if self.split else uncut
 
-    def own_rows(self) -> DataFrame:
-        """Return every row once, without the halo copies."""
-        if not self.series.split:
-            return self.rows
-        return self.rows.where(f"{POS} >= {BLOCK} * {self.series.block_rows}")
+    def with_columns(self, columns: Mapping[str, str]) -> Series:
+        """Add columns given as SQL, which may use :meth:`lag` and :meth:`length`."""
+        return replace(self, padded=self.padded.withColumns({name: F.expr(sql) for name, sql in columns.items()}))
 
-    def map(self, work: Callable[[pa.Table, int], pa.Table], schema: StructType | str) -> DataFrame:
-        """Call ``work(rows, n_halo)`` on each block: an ordered Arrow table whose first rows are the halo."""
-        size = self.series.block_rows
+    def running(self, **aggregates: Running) -> Series:
+        """Add running aggregates over whole series, one column per keyword."""
+        if self.halo:
+            raise ValueError("Running aggregates would count halo rows twice.")
+        own = {name: each.along(each.value, self.over(each.frame)) for name, each in aggregates.items()}
+        if not self.n_pieces:
+            return self.with_columns(own)
+
+        totals = {name: each.along(each.value, self.over(SO_FAR)) for name, each in aggregates.items()}
+        cut = replace(self, padded=self.padded.where(f"{PIECE} >= 0"))
+        ends = cut.with_columns(totals | {"_closes": f"lead(false, 1, true) {self.over()}"}).padded.where("_closes")
+        across = SeriesSpec(self.spec.keys, (PIECE,))
+        carried = [
+            f"{each.along(name, across.over(WHOLE if each.frame == WHOLE else BEFORE))} AS _carried_{name}"
+            for name, each in aggregates.items()
+        ]
+        carries = checkpoint(ends.selectExpr(*map(quoted, self._piece_keys), *carried))
+        joined = attach(self.with_columns(own).padded, carries, self._piece_keys, "left", self.n_pieces)
+        results = {name: F.expr(each.continued(name, f"_carried_{name}")) for name, each in aggregates.items()}
+        return replace(self, padded=joined.withColumns(results).drop(*(f"_carried_{name}" for name in aggregates)))
+
+    def map_blocks(self, work: Callable[[pa.Table, int], pa.Table], schema: StructType | str) -> DataFrame:
+        """Call ``work(rows, n_halo)`` on each block: an ordered Arrow table whose first rows are its halo.
+
+        The table has the columns of :attr:`rows` and ``BLOCK``. Blocks lie within pieces, so nothing is shuffled.
+        """
+        size, block = block_rows(self.padded.sparkSession), "0L"
+        if self.split:
+            first, last = (f"{START} + greatest({POS} + {reach} - {START}, 0) div {size} * {size}" for reach in (0, self.halo))
+            block = f"explode(sequence({first}, {last}, {size}))" if self.halo else first
+        rows = self.padded.withColumn(BLOCK, F.expr(block)).drop(START, CUT_LENGTH)
 
         def on_block(table: pa.Table) -> pa.Table:
             positions = table[POS].to_numpy()
             if np.any(positions[1:] < positions[:-1]):
                 table = table.take(np.argsort(positions))
-            return work(table, int(table[BLOCK][0].as_py() * size - positions.min()))
+            return work(table, int(table[BLOCK][0].as_py() - positions.min()))
 
-        return self.rows.groupBy(*self.series.spec.keys, BLOCK).applyInArrow(on_block, schema)
+        return rows.groupBy(*self._piece_keys, *([BLOCK] if self.split else [])).applyInArrow(on_block, schema)
 
-
-def _number_by_key(rows: DataFrame, spec: SeriesSpec, tasks: int, distinct: bool) -> DataFrame:
-    """Number series of which none is longer than a task's fair share of the rows."""
-    rows = rows.repartition(tasks, *spec.keys)
-    if not distinct:
-        return rows.selectExpr("*", f"row_number() {spec.over()} - 1L AS {POS}")
-    place = f"struct({', '.join(map(quoted, spec.order))})"
-    marked = rows.selectExpr(
-        "*", f"dense_rank() {spec.over()} - 1L AS {POS}", f"lag({place}) {spec.over()} <=> {place} AS _is_copy"
-    )
-    return marked.where("NOT _is_copy").drop("_is_copy")
-
-
-def _number_by_range(rows: DataFrame, spec: SeriesSpec, tasks: int, distinct: bool, n_series: int) -> DataFrame:
-    """Number series of any length: sort all rows into even slices, then shift each slice's own numbering.
-
-    The slices' bounds come from a sample, so they are fixed by a checkpoint before anything counts on them.
-    """
-    if distinct:
-        rows = rows.dropDuplicates([*spec.keys, *spec.order])
-    order = [F.asc_nulls_last(quoted(name)) for name in spec.keys + spec.order]
-    sliced = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-    sliced = checkpoint(sliced.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _n"))
-    piece = [*spec.keys, "_slice"]
-    pieces = sliced.groupBy(*piece).agg(F.expr("count(*) AS _length"), F.expr("min(_n) AS _first"))
-    rows_before = f"nvl(sum(_length) {SeriesSpec(spec.keys, ('_slice',)).over(BEFORE)}, 0)"
-    shifts = pieces.selectExpr(*map(quoted, piece), f"{rows_before} - _first AS _shift")
-    shifted = attach(sliced, checkpoint(shifts), piece, max_facts=n_series + tasks)
-    return shifted.withColumn(POS, F.expr("_n + _shift")).drop("_slice", "_n", "_shift")
+    @property
+    def _piece_keys(self) -> tuple[str, ...]:
+        return (*self.spec.keys, PIECE) if self.split else self.spec.keys
+
+    def _numbered(self, distinct: bool) -> Series:
+        first = f"greatest({START} - {self.halo}, 0)" if self.split else "0L"
+        if not distinct:
+            return self.with_columns({POS: f"{first} + row_number() {self.over()} - 1"})
+        ranked = self.with_columns({POS: f"{first} + dense_rank() {self.over()} - 1"})
+        marked = ranked.with_columns({"_is_copy": f"row_number() {self.over()} > rank() {self.over()}"})
+        return replace(self, padded=marked.padded.where("NOT _is_copy").drop("_is_copy"))

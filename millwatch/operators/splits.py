@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from dataclasses import dataclass
+from datetime import timedelta
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from millwatch.functions.scalars import double, quoted
-from millwatch.functions.times import from_micros, micros
-from millwatch.operators.series import CIRCUIT, POS, WHOLE, Running, Series, SeriesSpec
+from millwatch.functions.times import floor_time, from_micros, micros
+from millwatch.operators.series import CIRCUIT, POS, Series, SeriesSpec, Sizes
 
 TRAIN, VAL, TEST = "split = 'train'", "split = 'val'", "split = 'test'"
 
+_HOUR = timedelta(hours=1)
+
 
 @dataclass(frozen=True)
 class Fractions:
@@ -41,9 +44,8 @@ def _split(in_train: Column, before_test: Column) -> Column:
 
 def split_each(series: Series, fractions: Fractions = Fractions()) -> Series:
     """Add ``split`` by each row's position in its own series. Halves round to even."""
-    sized = series.running(_length=Running("sum", "1L", WHOLE))
-    before = [F.expr(f"{POS} < rint(_length * {double(end)})") for end in fractions.ends]
-    return sized.with_rows(sized.rows.withColumn("split", _split(*before)).drop("_length"))
+    in_train, before_test = (f"{POS} < rint({series.length()} * {double(end)})" for end in fractions.ends)
+    return series.with_columns({"split": f"CASE WHEN {in_train} THEN 'train' WHEN {before_test} THEN 'val' ELSE 'test' END"})
 
 
 @dataclass(frozen=True)
@@ -55,28 +57,31 @@ class Cuts:
     """
 
     order: tuple[str, ...]
-    first_val: Row | None
-    first_test: Row | None
+    first_val: Row | None = None
+    first_test: Row | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, fractions: Fractions = Fractions(), order: tuple[str, ...] = CIRCUIT.order) -> Cuts:
-        """Find the exact cuts, counting copies once. Daily counts locate them; only those days are sorted."""
-        places = rows.selectExpr(*map(quoted, order), f"date({quoted(order[0])}) AS _day")
-        days = sorted(places.distinct().groupBy("_day").count().collect())
-        starts = list(accumulate((count for _, count in days), initial=0))
-        wanted = []
-        for end in fractions.ends:
-            position = round(starts[-1] * end)
-            index = bisect_right(starts, position) - 1
-            wanted.append((days[index][0], position - starts[index]) if index < len(days) else None)
-        inside = [place for place in wanted if place]
-        if not inside:
-            return cls(order, None, None)
-        near = places.where(" OR ".join(f"_day = DATE '{day}'" for day, _ in inside))
-        numbered = Series.of(near, SeriesSpec(("_day",), order), distinct=True).rows
-        at_cut = " OR ".join(f"(_day = DATE '{day}' AND {POS} = {offset})" for day, offset in inside)
-        found = {(row["_day"], row[POS]): row for row in numbered.where(at_cut).collect()}
-        return cls(order, *(found.get(place) for place in wanted))
+        """Find the exact cuts, counting copies once. Hourly counts locate them; only those hours are sorted."""
+        time = quoted(order[0])
+        places = rows.selectExpr(*map(quoted, order), f"{floor_time(time, _HOUR)} AS _hour")
+        copies = places.groupBy(places.columns).agg(F.expr("count(*) AS _copies"))
+        hours = sorted(copies.groupBy("_hour").agg(F.count("*"), F.sum("_copies")).collect())
+        starts = list(accumulate((n_distinct for _, n_distinct, _ in hours), initial=0))
+        wanted, stored = [], {}
+        for position in (round(starts[-1] * end) for end in fractions.ends):
+            if position < starts[-1]:
+                index = bisect_right(starts, position) - 1
+                hour, _, stored[hour] = hours[index]
+                wanted.append((hour, position - starts[index]))
+        if not wanted:
+            return cls(order)
+        near = places.where(" OR ".join(f"{time} >= '{hour}' AND {time} < '{hour + _HOUR}'" for hour in stored))
+        sizes = Sizes(len(stored), sum(stored.values()), max(stored.values()))
+        numbered = Series.of(near, SeriesSpec(("_hour",), order), distinct=True, sizes=sizes).rows
+        at_cut = " OR ".join(f"_hour = '{hour}' AND {POS} = {offset}" for hour, offset in wanted)
+        found = {(row["_hour"], row[POS]): row for row in numbered.where(at_cut).collect()}
+        return cls(order, *(found[place] for place in wanted))
 
     @property
     def train(self) -> Column:
@@ -102,6 +107,11 @@ class Cuts:
         return before
 
 
+def train_period(rows: DataFrame) -> DataFrame:
+    """Return each timed reading of the train period once."""
+    return rows.where(Cuts.of(rows).train).distinct()
+
+
 def split_approximately(
     rows: DataFrame, fractions: Fractions = Fractions(), time: str = "ts", accuracy: int = 10_000
 ) -> DataFrame:

@@ -22,7 +22,8 @@ from millwatch.operators.joins import attach, salted_join
 from millwatch.operators.series import BLOCK, Series, SeriesSpec
 from millwatch.session import checkpoint
 
-REQUESTS_PER_COPY = 32
+REQUESTS_PER_COPY = 16
+BLOCKS_PER_TASK = 256
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,7 @@ class Tracks:
         label: str = "sensor",
     ) -> Tracks:
         """Pack each measure of each series; the column ``label`` gets the measure's name."""
-        fields, place = series.rows.schema.toNullable(), [*series.spec.keys, BLOCK]
+        fields, place = series.rows.schema.toNullable().add(BLOCK, "long"), [*series.spec.keys, BLOCK]
         schema = StructType(
             [
                 *(fields[name] for name in place),
@@ -78,7 +79,7 @@ class Tracks:
             ]
             return pa.table(columns, names=names)
 
-        packed = series.blocks().map(pack, schema)
+        packed = series.map_blocks(pack, schema)
         packed = checkpoint(packed) if series.split else packed
         keys = (*series.spec.keys, label)
         return cls(packed, keys, tuple(keep), series.n_blocks * len(measures), series.tasks, series.split)
@@ -110,9 +111,13 @@ class Tracks:
     def for_requests(self, requests: DataFrame, key: str) -> Tracks:
         """Give each request its own copy of the track whose keys it names."""
         tracks = self.blocks if self.split else checkpoint(self.blocks)
-        blocks = salted_join(requests, tracks, self.keys, [key], REQUESTS_PER_COPY, self.tasks)
+        place = [*self.keys, BLOCK]
+        per_block = checkpoint(requests.join(tracks.select(*place), list(self.keys)))
+        n_blocks = per_block.count()
+        tasks = max(self.tasks, n_blocks // BLOCKS_PER_TASK)
+        blocks = salted_join(per_block, tracks, place, [key], REQUESTS_PER_COPY, tasks)
         blocks = checkpoint(blocks) if self.split else blocks
-        return replace(self, blocks=blocks, keys=(key,), n_blocks=blocks.count() if self.split else self.n_blocks)
+        return replace(self, blocks=blocks, keys=(key,), n_blocks=n_blocks)
 
     def map(
         self,

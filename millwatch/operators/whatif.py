@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from millwatch.functions.scalars import double, quoted, text
 from millwatch.operators.asof import asof_join
 from millwatch.operators.features import Feature, add_calendar
-from millwatch.operators.gold import HISTORY_ROWS, gold_blocks
+from millwatch.operators.gold import HISTORY_ROWS
 from millwatch.operators.joins import attach, salted_join
-from millwatch.operators.series import BLOCK, POS, WHOLE, Series, SeriesSpec
+from millwatch.operators.series import POS, WHOLE, Series, SeriesSpec
 from millwatch.session import checkpoint, task_count
 
 QUESTIONS_PER_COPY = 128
@@ -37,12 +37,11 @@ def recent_rows(series: Series, questions: DataFrame, length: int, spec: SeriesS
 
     Rows are grouped into stretches of that length, so a question meets two stretches and no other row.
     """
-    series = series.reusable()
-    anchored = asof_join(questions, spec, series.rows, series.spec, {"_anchor": POS})
+    rows = checkpoint(series.rows.withColumn("_stretch", F.expr(f"{POS} div {length}")))
+    anchored = asof_join(questions, spec, rows, series.spec, {"_anchor": POS})
     anchored = checkpoint(anchored.where("_anchor IS NOT NULL"))
     stretches = f"explode(sequence(greatest(_anchor - {length - 1}, 0) div {length}, _anchor div {length}))"
     asking = anchored.withColumn("_stretch", F.expr(stretches))
-    rows = series.rows.withColumn("_stretch", F.expr(f"{POS} div {length}"))
     tasks = task_count(rows.sparkSession, anchored.count() * length)
     joined = salted_join(asking, rows, [*spec.keys, "_stretch"], spec.order, QUESTIONS_PER_COPY, tasks)
     return joined.withColumn("rows_back", F.expr(f"int(_anchor - {POS})")).where(f"rows_back BETWEEN 0 AND {length - 1}")
@@ -50,17 +49,14 @@ def recent_rows(series: Series, questions: DataFrame, length: int, spec: SeriesS
 
 def last_complete_rows(series: Series) -> DataFrame:
     """Return each circuit's last complete gold row and its history, with ``rows_back`` and the count ``n_newer``."""
-    blocks, whole = gold_blocks(series), series.within_block.over(WHOLE)
-    marked = blocks.with_columns({"_anchor": f"max(IF(is_complete, {POS}, NULL)) {whole}", "_last": f"max({POS}) {whole}"})
-    rows = marked.rows.withColumn("rows_back", F.expr(f"int(_anchor - {POS})"))
-    in_history = f"rows_back BETWEEN 0 AND {HISTORY_ROWS}"
-    if series.split:
-        rows = checkpoint(rows.where(f"{in_history} OR {POS} = _last"))
-        ends = rows.groupBy(*series.spec.keys).agg(
-            F.expr(f"max(_anchor) div {series.block_rows} AS {BLOCK}"), F.expr("max(_last) AS _last")
-        )
-        rows = attach(rows.drop("_last"), ends, [*series.spec.keys, BLOCK], max_facts=series.n_blocks)
-    return rows.where(in_history).withColumn("n_newer", F.expr("_last - _anchor"))
+    marked = series.with_columns({"_anchor": f"max(IF(is_complete, {POS}, NULL)) {series.over(WHOLE)}"})
+    marked = marked.with_columns({"rows_back": f"int(_anchor - {POS})", "n_newer": f"{series.length()} - 1 - _anchor"})
+    history = marked.padded.where(f"rows_back BETWEEN 0 AND {HISTORY_ROWS}")
+    if not series.n_pieces:
+        return history
+    history = checkpoint(history)
+    last_anchors = history.groupBy(*series.spec.keys).agg(F.expr("max(_anchor) AS _anchor"))
+    return attach(history, last_anchors, last_anchors.columns, "left_semi", series.n_blocks)
 
 
 def _unheld(feature: Feature, aggregate: str) -> str:

@@ -27,7 +27,7 @@ def _train_and_test_counts(spark: SparkSession, data_dir: str, measures: Sequenc
     readings = timed_readings(spark, data_dir, tuple(measures))
     cuts = Cuts.of(readings)
     sides = readings.where(cuts.train | cuts.test).distinct().withColumn("is_ref", cuts.train)
-    return drift.value_counts(melt(sides, ["is_ref"], measures, "measure_name"), _BY_MEASURE)
+    return drift.value_counts(sides, measures)
 
 
 def drift_report(
@@ -60,7 +60,7 @@ def drift_by_circuit(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = ["circuit_id", "measure_name"]
     rows = split_each(Series.of(timed_readings(spark, data_dir), CIRCUIT, distinct=True)).rows
     sides = rows.where(f"NOT {VAL}").withColumn("is_ref", F.expr(TRAIN))
-    counts = drift.value_counts(melt(sides, ["circuit_id", "is_ref"], MEASURES, "measure_name"), groups)
+    counts = drift.value_counts(sides, MEASURES, ["circuit_id"])
     return drift.compare(counts, groups).select(*groups, "n_ref", "n_cur", "ks_stat", "ks_p", "psi", "band", "drift")
 
 
@@ -83,7 +83,7 @@ def target_drift_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_feature_drift_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen all 309 features for drift between the train and the test period, within a stated error."""
     readings = timed_readings(spark, data_dir)
-    series = Series.of(Cuts.of(readings).label(readings), CIRCUIT, distinct=True)
+    series = Series.of(Cuts.of(readings).label(readings), CIRCUIT, distinct=True, halo=HISTORY_ROWS)
     side = {"is_ref": f"CASE WHEN {TRAIN} THEN true WHEN {TEST} THEN false END"}
-    blocks = series.blocks(halo=HISTORY_ROWS).with_columns(calendar("ts") | side)
-    return screening.approximate_drift(blocks, [*INPUTS, *CALENDAR], list(DERIVED.values()))
+    series = series.with_columns(calendar("ts") | side)
+    return screening.approximate_drift(series, [*INPUTS, *CALENDAR], list(DERIVED.values()))

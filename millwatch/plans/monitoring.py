@@ -16,11 +16,11 @@ from millwatch.functions.times import interval
 from millwatch.operators import drift
 from millwatch.operators.charts import fitted_charts
 from millwatch.operators.episodes import persistent_episodes
-from millwatch.operators.joins import melt, stack
+from millwatch.operators.joins import stack
 from millwatch.operators.labels import LABEL_VALIDITY, PREDICTION_ORDER, label_predictions
 from millwatch.operators.profiling import approximate_quantiles
 from millwatch.operators.quantiles import describe
-from millwatch.operators.splits import Cuts
+from millwatch.operators.splits import train_period
 from millwatch.session import checkpoint, concurrently
 from millwatch.sources.arrivals import DEFAULT_BATCHES, arrival_batches, reached
 from millwatch.sources.store import Output
@@ -119,22 +119,16 @@ def retrain_triggers(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return episodes
 
 
-def training_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return the key sensors' values in the train period, by ``sensor``: what served inputs are compared with."""
-    readings = timed_readings(spark, data_dir, KEY_SENSORS)
-    return melt(readings.where(Cuts.of(readings).train).distinct(), [], KEY_SENSORS, "sensor")
-
-
-def _logged(spark: SparkSession, data_dir: str, columns: tuple[str, ...], label: str) -> DataFrame:
-    """Return the distinct predictions' values of some columns, by day and model version."""
+def _logged(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Return the distinct predictions' day, model version and some of their columns."""
     rows = PREDICTIONS.read(spark, data_dir)
-    rows = rows.selectExpr("prediction_id", "date(prediction_time) AS day", "model_version", *columns).distinct()
-    return melt(rows, _DAY_AND_VERSION, columns, label)
+    return rows.selectExpr("prediction_id", "date(prediction_time) AS day", "model_version", *columns).distinct()
 
 
 def _input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    served = _logged(spark, data_dir, KEY_SENSORS, "sensor")
-    compared = drift.compare_with_shared(training_inputs(spark, data_dir), served, "sensor", _DAY_AND_VERSION)
+    trained = train_period(timed_readings(spark, data_dir, KEY_SENSORS))
+    served = _logged(spark, data_dir, *KEY_SENSORS)
+    compared = drift.compare_with_shared(trained, served, KEY_SENSORS, _DAY_AND_VERSION, "sensor")
     return compared.select(*_DAY_AND_VERSION, "sensor", *drift.REPORT_COLUMNS)
 
 
@@ -153,7 +147,7 @@ def monitor_alerts(
     """Alert per day and model version when 95th percentile latency or input drift is over its limit. Writes ``alerts``."""
     latencies, drifts = concurrently(
         spark,
-        lambda: describe(_logged(spark, data_dir, ("latency_ms",), "subject"), _DAY_AND_VERSION, {"p95": 0.95}),
+        lambda: describe(_logged(spark, data_dir, "latency_ms"), ["latency_ms"], {"p95": 0.95}, _DAY_AND_VERSION),
         lambda: _input_drift(spark, data_dir),
     )
     checks = latencies.selectExpr(
@@ -171,11 +165,11 @@ def latency_percentiles_approx(spark: SparkSession, data_dir: str, limit_ms: flo
     """Report approximate latency percentiles and limit breaches per model version: daily and, with null day, overall."""
     statistics = (
         "count(*) AS n_predictions",
-        f"count_if(value > {double(limit_ms)}) AS n_over_limit",
-        f"{approximate_quantiles('value', (0.5, 0.95, 0.99))} AS ms",
-        "max(value) AS max_ms",
+        f"count_if(latency_ms > {double(limit_ms)}) AS n_over_limit",
+        f"{approximate_quantiles('latency_ms', (0.5, 0.95, 0.99))} AS ms",
+        "max(latency_ms) AS max_ms",
     )
-    latencies = _logged(spark, data_dir, ("latency_ms",), "subject")
+    latencies = _logged(spark, data_dir, "latency_ms").where("latency_ms IS NOT NULL")
     levels = latencies.groupingSets([["model_version", "day"], ["model_version"]], "model_version", "day")
     percentiles = ("ms[0] AS p50_ms", "ms[1] AS p95_ms", "ms[2] AS p99_ms")
     described = levels.agg(*map(F.expr, statistics))

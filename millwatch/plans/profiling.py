@@ -11,7 +11,6 @@ from millwatch.functions.times import calendar
 from millwatch.operators import profiling, screening
 from millwatch.operators.features import CALENDAR
 from millwatch.operators.gold import DERIVED, HISTORY_ROWS
-from millwatch.operators.joins import melt, stack
 from millwatch.operators.labels import is_fresh
 from millwatch.operators.quantiles import describe
 from millwatch.operators.series import CIRCUIT, Series
@@ -23,22 +22,21 @@ from millwatch.sources.tables import IS_LATE, READINGS, timed_readings
 
 def _with_steps(readings: DataFrame) -> DataFrame:
     """Return distinct readings with ``interval_s`` and ``is_fresh``, which both look one row back."""
-    blocks = Series.of(readings, CIRCUIT, distinct=True).blocks(halo=1)
-    return blocks.with_columns({"interval_s": profiling.interval_seconds(blocks), "is_fresh": is_fresh(blocks)}).own_rows()
+    series = Series.of(readings, CIRCUIT, distinct=True, halo=1)
+    return series.with_columns({"interval_s": profiling.interval_seconds(series), "is_fresh": is_fresh(series)}).rows
 
 
 def _measure_statistics(readings: DataFrame) -> DataFrame:
-    values = stack(readings, [], "measure_name", {name: {"value": name} for name in MEASURES})
     names = small_frame(readings.sparkSession, [(name,) for name in MEASURES], "measure_name string")
-    described = names.join(describe(values, ["measure_name"], {"median_value": 0.5}), "measure_name", "left")
+    described = names.join(describe(readings, MEASURES, {"median_value": 0.5}), "measure_name", "left")
     return described.fillna(0, ["n_values", "n_missing"])
 
 
 def _interval_statistics(steps: DataFrame) -> DataFrame:
-    intervals = melt(steps, ["circuit_id"], ["interval_s"], "measure_name")
-    described = describe(intervals, ["circuit_id"], {"p25_s": 0.25, "median_s": 0.5, "p75_s": 0.75})
+    quartiles = {"p25_s": 0.25, "median_s": 0.5, "p75_s": 0.75}
+    described = describe(steps.where("interval_s IS NOT NULL"), ["interval_s"], quartiles, ["circuit_id"])
     names = {f"{name}_value": f"{name}_s" for name in ("mean", "std", "min", "max")} | {"n_values": "n_intervals"}
-    return described.drop("n_missing").withColumnsRenamed(names)
+    return described.drop("measure_name", "n_missing").withColumnsRenamed(names)
 
 
 def eda_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -106,9 +104,9 @@ def sensor_histograms(spark: SparkSession, data_dir: str, bins: int = 40) -> Dat
 
 def top_correlated_features(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """List the gold features most strongly correlated with each target."""
-    blocks = Series.of(timed_readings(spark, data_dir), CIRCUIT, distinct=True).blocks(halo=HISTORY_ROWS)
+    series = Series.of(timed_readings(spark, data_dir), CIRCUIT, distinct=True, halo=HISTORY_ROWS)
     stored, derived = [*INPUTS, *CALENDAR], list(DERIVED.values())
-    return screening.strongest(screening.correlations(blocks.with_columns(calendar("ts")), stored, derived, TARGETS), count)
+    return screening.strongest(screening.correlations(series.with_columns(calendar("ts")), stored, derived, TARGETS), count)
 
 
 def naive_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

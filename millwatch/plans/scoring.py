@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwatch.columns import IRON, READING_KEYS, TARGETS
-from millwatch.functions.scalars import text
+from millwatch.functions.scalars import rounded, text
 from millwatch.functions.times import interval
 from millwatch.models.registry import FALLBACK, PRODUCTION, Registry, standard_targets
 from millwatch.models.scoring import Model, columns_of, features_of, predict_by, score_targets
@@ -124,7 +124,8 @@ def fallback_model_switch(spark: SparkSession, data_dir: str, target: str = IRON
     readings = timed_readings(spark, data_dir).where(F.lit(PRODUCTION in models))
     rows = gold_rows(readings, features_of(models.values()))
     answers = {alias: predict_by(text(alias), models, columns_of(rows)) for alias in (PRODUCTION, FALLBACK)}
-    scored = rows.withColumns(answers).selectExpr(*READING_KEYS, *answers, f"{target} - {PRODUCTION} AS residual")
+    residual = rounded(f"{target} - {PRODUCTION}")
+    scored = rows.withColumns(answers).selectExpr(*READING_KEYS, *answers, f"{residual} AS residual")
 
     kept = ["reading_id", "ts", *answers]
     started = fitted_charts(checkpoint(scored), ["residual"], keep=kept, baseline=Baseline(min_values=0))

@@ -163,9 +163,9 @@ def whatif_amina_history(spark: SparkSession, data_dir: str, factor: float = 1.1
     names = _gold_inputs(models)
     derived = gold.derived_among(names)
     changed = {f.name: f._replace(newest="more_amina") for f in derived if f.column == AMINA and f.stat != "lag"}
-    blocks = gold.gold_blocks(gold.gold_series(timed_readings(spark, data_dir), [*names, AMINA]))
-    blocks = blocks.with_columns({"more_amina": f"{double(factor)} * {AMINA}"})
-    rows = add_calendar(add_features(blocks, [*derived, *changed.values()], where="is_complete"))
+    series = gold.gold_series(timed_readings(spark, data_dir), [*names, AMINA])
+    series = series.with_columns({"more_amina": f"{double(factor)} * {AMINA}"})
+    rows = add_calendar(add_features(series, [*derived, *changed.values()], where="is_complete"))
 
     actual = columns_of(rows)
     altered = {**actual, AMINA: "more_amina", **{name: feature.name for name, feature in changed.items()}}

@@ -65,7 +65,7 @@ class ControlCharts(StreamJob):
         full = with_array_moments(circuits.where(f"size(baseline) = {self.baseline_values}"), "baseline")
         limits = full.selectExpr("circuit_id", "state", "n_lacking", *(f"{sql} AS {name}" for name, sql in FITTED.items()))
         tracks = Tracks.of(series, [self.sensor], keep=["reading_id"])
-        skipped = f"int(greatest(n_lacking - {BLOCK} * {series.block_rows}, 0))"
+        skipped = f"int(greatest(n_lacking - {BLOCK}, 0))"
         rest = {name: F.expr(f"slice({name}, {skipped} + 1, int(n_rows))") for name in ("value", "reading_id")}
         return tracks.with_blocks(checkpoint(tracks.blocks.join(limits, "circuit_id").withColumns(rest)))
 

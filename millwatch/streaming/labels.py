@@ -34,13 +34,13 @@ class FreshLabels(StreamJob):
         carried, arrived = self.output.table("last_accepted"), batch.selectExpr("*", "true AS is_new", "1L AS weight")
         rows = carried.read(empty_as=arrived.schema).unionByName(arrived)
         series = Series.of(rows, SeriesSpec(("circuit_id",), ("is_new", "received_at", "reading_id")))
-        series = series.running(newest=Running("max", "ts", BEFORE)).with_columns(accepted="nvl(ts >= newest, true)")
+        series = series.running(newest=Running("max", "ts", BEFORE)).with_columns({"accepted": "nvl(ts >= newest, true)"})
 
         changed = " OR ".join(f"abs({name} - previous.{name}) > {double(LABEL_TOLERANCE)}" for name in TARGETS)
         series = series.running(
             previous=Running("last", f"IF(accepted, struct({', '.join(TARGETS)}), NULL)", BEFORE),
             n_accepted=Running("sum", "IF(accepted, weight, 0L)"),
-        ).with_columns(is_fresh=f"is_new AND accepted AND (previous IS NULL OR {changed}) IS TRUE")
+        ).with_columns({"is_fresh": f"is_new AND accepted AND (previous IS NULL OR {changed}) IS TRUE"})
         at_label = "CASE WHEN NOT is_new THEN 0L WHEN is_fresh THEN n_accepted END"
         judged = checkpoint(series.running(at_last_label=Running("last", at_label, BEFORE)).rows)
 

@@ -12,9 +12,8 @@ from millwatch.functions.scalars import text
 from millwatch.functions.times import interval, timestamp
 from millwatch.models.registry import PRODUCTION, Registry, standard_targets
 from millwatch.models.scoring import columns_of, features_of, predict_by
-from millwatch.operators.features import add_calendar, add_features
-from millwatch.operators.gold import HISTORY_ROWS, derived_among, measures_behind
-from millwatch.operators.series import BLOCK, CIRCUIT, POS, WHOLE, Running, Series
+from millwatch.operators.gold import HISTORY_ROWS, gold_rows
+from millwatch.operators.series import POS
 from millwatch.session import concurrently
 from millwatch.sources.arrivals import DEFAULT_BATCHES
 from millwatch.sources.tables import IS_ON_TIME, LATENESS, READINGS
@@ -42,15 +41,16 @@ class LivePredictions(StreamJob):
         history, arrived = self.output.table("history"), batch.where(IS_ON_TIME).withColumn("is_scored", F.lit(False))
         clock = timestamp(batch.selectExpr("max(received_at)").first()[0] or datetime.min)
         rows = history.read(empty_as=arrived.schema).unionByName(arrived)
-        series = Series.of(rows, CIRCUIT).with_columns(is_final=f"{is_last} OR is_scored OR ts + {interval(LATENESS)} < {clock}")
-        series = series.running(n_final=Running("sum", "int(is_final)", WHOLE)).reusable()
+        is_final = f"({is_last} OR is_scored OR ts + {interval(LATENESS)} < {clock})"
         concurrently(
             self.spark,
-            lambda: self.output.table("predictions").append(self._predict(series), label),
+            lambda: self.output.table("predictions").append(self._predict(rows.where(is_final)), label),
             lambda: self.output.table("set_aside").append(batch.where(f"NOT {IS_ON_TIME}").hint("rebalance"), label),
         )
-        needed = series.rows.where(f"{POS} >= n_final - {HISTORY_ROWS}").withColumn("is_scored", F.col("is_final"))
-        history.replace(needed.selectExpr(*arrived.columns), label)
+        # Spark applies this limit in every task before it shuffles, so a busy circuit isn't gathered.
+        age = F.expr("row_number() OVER (PARTITION BY circuit_id ORDER BY ts DESC, reading_id DESC)")
+        recent = rows.where(is_final).withColumn("age", age).where(f"age <= {HISTORY_ROWS}").drop("age")
+        history.replace(recent.withColumn("is_scored", F.lit(True)).union(rows.where(f"NOT {is_final}")), label)
 
     def finish(self) -> None:
         self.store(self.no_rows(), closing_label(self.output.table("history")), is_last=True)
@@ -58,11 +58,8 @@ class LivePredictions(StreamJob):
     def result(self) -> DataFrame:
         return self.output.table("predictions").read().drop("run_ids")
 
-    def _predict(self, series: Series) -> DataFrame:
-        names = features_of(self.models.values())
-        final = series.rows.where("is_final").selectExpr(*READING_KEYS, POS, BLOCK, "is_scored", *measures_behind(names))
-        blocks = series.with_rows(final).blocks(halo=HISTORY_ROWS)
-        rows = add_calendar(add_features(blocks, derived_among(names), where="NOT is_scored"))
+    def _predict(self, final: DataFrame) -> DataFrame:
+        rows = gold_rows(final, features_of(self.models.values()), where="NOT is_scored")
         predicted = rows.withColumns({name: predict_by(text(t), self.models, columns_of(rows)) for t, name in PREDICTED.items()})
         runs = ", ".join(f"{text(target)}, {model.run_id}L" for target, model in self.models.items())
         notes = (f"{POS} >= {HISTORY_ROWS} AS warmed_up", f"CAST(map({runs}) AS map<string, bigint>) AS run_ids")

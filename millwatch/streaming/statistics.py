@@ -18,11 +18,11 @@ from millwatch.functions.times import floor_time, interval
 from millwatch.operators.drift import MIN_VALUES, PSI_BINS, bin_counts, reference_profiles
 from millwatch.operators.joins import attach, melt
 from millwatch.operators.moments import SAMPLE_DEVIATION, pool_moments
-from millwatch.plans.monitoring import training_inputs
+from millwatch.operators.splits import train_period
 from millwatch.session import checkpoint, concurrently
 from millwatch.sources.arrivals import DEFAULT_BATCHES
 from millwatch.sources.store import DailyTable
-from millwatch.sources.tables import IS_ON_TIME, PREDICTIONS, READINGS
+from millwatch.sources.tables import IS_ON_TIME, PREDICTIONS, READINGS, timed_readings
 from millwatch.streaming.job import StreamJob, without_repeats
 
 _EXTREMES = ("min(low) AS low", "max(high) AS high")
@@ -101,7 +101,8 @@ class InputDrift(StreamJob):
         """Profile the train period's readings, unless an earlier run did: stored counts depend on its bins."""
         stored = self.output.table("reference")
         if not stored.labels():
-            stored.replace(reference_profiles(training_inputs(self.spark, data_dir), "sensor"), "train")
+            trained = train_period(timed_readings(self.spark, data_dir, KEY_SENSORS))
+            stored.replace(reference_profiles(trained, KEY_SENSORS, "sensor"), "train")
         return self
 
     def transform(self, predictions: DataFrame) -> DataFrame:

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
+from pyspark.sql import SparkSession
+
+import millwatch
+from millwatch.catalog import jobs
 
 RELATIVE_TOLERANCE = 1e-8
 
@@ -54,3 +62,24 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             f"{field.name} differs in {len(wrong)} rows: {got[wrong[0]]} instead of {wanted[wrong[0]]} "
             f"in {actual.slice(wrong[0], 1).to_pylist()[0]}"
         )
+
+
+def sql_by_job() -> dict[str, str]:
+    """Return the SQL of every job that has some; the constant is named like the job, in capitals."""
+    root = Path(millwatch.__file__).parent
+    modules = [import_module(f"millwatch.{path.parent.name}.{path.stem}") for path in root.glob("*/*_sql.py")]
+    constants = {name: value for module in modules for name, value in vars(module).items()}
+    return {name: constants[name.upper()] for name in jobs() if name.upper() in constants}
+
+
+def run_ahead(request: pytest.FixtureRequest, spark: SparkSession, data_dir: str) -> Iterator[dict[str, Future]]:
+    """Run the jobs of all selected tests that use a fixture, several at a time, and yield their results by name."""
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    available = jobs()
+
+    def run(name: str) -> pa.Table:
+        return available[name](spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(5)
+    yield {name: pool.submit(run, name) for name in (item.callspec.params["name"] for item in users)}
+    pool.shutdown(cancel_futures=True)
