@@ -4,7 +4,7 @@ from __future__ import annotations
 
 
 def parse_object(body: str) -> str:
-    """The members of a JSON text that is exactly one object without repeated names, else null."""
+    """The members of a JSON text that is exactly one object, else null."""
     # Spark stops parsing after the first value; inside brackets, anything that follows is an error.
     values = f"try_cast(try_parse_json(concat('[', {body}, ']')) AS array<variant>)"
     return f"transform(array({values}), found -> CASE WHEN size(found) = 1 THEN {members('found[0]')} END)[0]"

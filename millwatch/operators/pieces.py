@@ -38,18 +38,16 @@ def cut_into_pieces(
     rows that tie in the order count as one, and a flood of such copies is combined before it is shuffled.
     """
     columns = [quoted(name) for name in rows.columns]
-    if not keys:
-        rows, keys = rows.withColumn("_only", F.lit(0)), ["_only"]
-    series = ", ".join(map(quoted, keys))
+    series = ", ".join(map(quoted, keys)) or "0"
     place = f"struct({', '.join(f'{quoted(name)} AS by_{index}' for index, name in enumerate(order))})"
     proposed = _propose(rows.selectExpr(f"struct({series}) AS _series", f"{place} AS first"), len(order), piece_rows)
     if not len(proposed):
-        return leave_whole(rows, keys).drop("_only"), 0
+        return leave_whole(rows, keys), 0
     if distinct and any(proposed["has_many_copies"].to_pylist()):
         rows = rows.dropDuplicates([*keys, *order])
 
-    plan = _measure(_locate(rows, order, proposed, "inner"), order, place, proposed, halo, distinct)
-    located = _locate(rows, order, plan, "left").withColumn("_entry", F.get(_constant(rows.sparkSession, plan), "_index"))
+    plan = _measure(_locate(rows, keys, order, proposed, "inner"), order, place, proposed, halo, distinct)
+    located = _locate(rows, keys, order, plan, "left").withColumn("_entry", F.get(_constant(rows.sparkSession, plan), "_index"))
     own = _home(f"nvl(_index, {_uncut_piece(keys)})", "nvl(_entry.start, 0)", "_entry.length")
     homes = F.array(own)
     if halo:
@@ -137,13 +135,16 @@ def _reached(place: Column, order: Sequence[str]) -> Column:
     return reached
 
 
-def _locate(rows: DataFrame, order: Sequence[str], entries: pa.Table, how: str) -> DataFrame:
+def _locate(rows: DataFrame, keys: Sequence[str], order: Sequence[str], entries: pa.Table, how: str) -> DataFrame:
     """Add ``_index``, the entry of each row's piece. A ``left`` join keeps the series that have no entries."""
     spark = rows.sparkSession
-    keys = [field.name for field in entries["_series"].type]
-    numbered = _frame(spark, series=entries["_series"], index=pa.array(range(len(entries)), pa.int32()))
-    bounds = (F.min("_index").alias("_low"), F.max("_index").alias("_high"))
-    ranges = numbered.selectExpr("series.*", "index AS _index").coalesce(1).groupBy(*map(quoted, keys)).agg(*bounds)
+    if keys:
+        numbered = _frame(spark, series=entries["_series"], _index=pa.array(range(len(entries)), pa.int32()))
+        by_series = numbered.select("series.*", "_index").coalesce(1).groupBy(*map(quoted, keys))
+        ranges = by_series.agg(F.min("_index").alias("_low"), F.max("_index").alias("_high"))
+        rows = attach(rows, ranges, keys, how, max_facts=len(entries))
+    else:
+        rows = rows.withColumns({"_low": F.lit(0), "_high": F.lit(len(entries) - 1)})
     steps = F.lit([2**bit for bit in reversed(range(len(entries).bit_length()))])
 
     def search(listed: Column) -> Column:
@@ -154,6 +155,5 @@ def _locate(rows: DataFrame, order: Sequence[str], entries: pa.Table, how: str)
         return F.aggregate(steps, "_low", advance)
 
     firsts = _constant(spark, pa.Table.from_struct_array(entries["first"]))
-    ranged = attach(rows, ranges, keys, how, max_facts=len(entries)).withColumn("_firsts", firsts)
     index = F.when(F.col("_low").isNotNull(), F.transform(F.array("_firsts"), search)[0])
-    return ranged.withColumn("_index", index).drop("_firsts")
+    return rows.withColumn("_firsts", firsts).withColumn("_index", index).drop("_firsts")

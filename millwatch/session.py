@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import math
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -29,6 +32,8 @@ TUNING = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
+_SETTING_LOCKS = defaultdict(threading.RLock)
+
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session suited to the jobs; they also run on any session made elsewhere."""
@@ -51,6 +56,18 @@ def tuned(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a session setting for the duration of a block, which threads enter one at a time."""
+    with _SETTING_LOCKS[key]:
+        before = spark.conf.get(key)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(key, before)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the scratch folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext

@@ -7,14 +7,20 @@ from pyspark.sql import DataFrame
 from millwatch.columns import TARGETS
 from millwatch.functions.json_values import as_text, elements, is_absent, members, number_map, parse_object
 from millwatch.functions.scalars import text
-from millwatch.session import checkpoint
+from millwatch.session import checkpoint, setting
 
 _TARGET = "message['target']"
 
 
 def _messages(requests: DataFrame, endpoint: str) -> DataFrame:
-    calls = requests.where(f"endpoint = {text(endpoint)}").select("request_id", "body").distinct()
-    return calls.selectExpr("*", f"{parse_object('body')} AS message")
+    calls = requests.where(f"endpoint = {text(endpoint)}").select("request_id", "body")
+    return calls.distinct().selectExpr("*", f"{parse_object('body')} AS message")
+
+
+def _parse_once(parsed: DataFrame) -> DataFrame:
+    """Store the parsed calls. Of repeated names in an object the last one counts."""
+    with setting(parsed.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        return checkpoint(parsed)
 
 
 def predict_requests(requests: DataFrame) -> DataFrame:
@@ -25,7 +31,7 @@ def predict_requests(requests: DataFrame) -> DataFrame:
     )
     valid = f"forall(feature_rows, item -> item IS NOT NULL) AND (target IS NOT NULL OR {is_absent(_TARGET)})"
     targets = f"IF(target <> '', array(target), array({', '.join(map(text, TARGETS))})) AS targets"
-    return checkpoint(parsed.selectExpr("request_id", "body", "feature_rows", targets, f"({valid}) IS TRUE AS is_valid"))
+    return _parse_once(parsed.selectExpr("request_id", "body", "feature_rows", targets, f"({valid}) IS TRUE AS is_valid"))
 
 
 def whatif_calls(requests: DataFrame) -> DataFrame:
@@ -36,4 +42,4 @@ def whatif_calls(requests: DataFrame) -> DataFrame:
         "overrides": number_map("message['overrides']"),
     }
     parsed = _messages(requests, "whatif").selectExpr("request_id", "body", *(f"{sql} AS {name}" for name, sql in parts.items()))
-    return checkpoint(parsed.selectExpr("*", " AND ".join(f"{name} IS NOT NULL" for name in parts) + " AS is_valid"))
+    return _parse_once(parsed.selectExpr("*", " AND ".join(f"{name} IS NOT NULL" for name in parts) + " AS is_valid"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millwatch.functions.times import micros
-from millwatch.session import checkpoint, concurrently, small_frame, tuned
+from millwatch.session import checkpoint, concurrently, setting, small_frame, tuned
 from millwatch.sources.arrivals import DEFAULT_BATCHES, arrival_batches, reached
 from millwatch.sources.store import Output, Table
 from millwatch.sources.tables import Source, nullify_non_finite
@@ -23,8 +23,6 @@ from millwatch.sources.tables import Source, nullify_non_finite
 # Copies share their arrival time and files come in order of it, so ids need be remembered only briefly.
 REPEAT_MEMORY = "1 hour"
 
-_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-
 
 def read_inbox(spark: SparkSession, source: Source, folder: str) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, with the source's declared schema."""
@@ -77,12 +75,8 @@ class StreamJob(ABC):
         writer = plan.writeStream.outputMode(self.output_mode).foreachBatch(on_batch)
         writer = writer.option("checkpointLocation", f"{self.output.folder}/stream_progress")
         # No job emits anything when only its watermark moves. A query keeps the settings that it starts with.
-        before = self.spark.conf.get(_EMPTY_BATCHES)
-        self.spark.conf.set(_EMPTY_BATCHES, "false")
-        try:
+        with setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
             return writer.trigger(**(trigger or {"availableNow": True})).start()
-        finally:
-            self.spark.conf.set(_EMPTY_BATCHES, before)
 
     def replay(self, data_dir: str, n_batches: int = DEFAULT_BATCHES, finish: bool = True) -> DataFrame:
         """Run stored tables through the job in their order of arrival, skipping what an earlier replay fed it."""

@@ -6,6 +6,7 @@ import pytest
 
 from millwatch.columns import PH
 from millwatch.functions import csv_text
+from millwatch.functions.scalars import finite
 from millwatch.operators.charts import SHEWHART, annotate
 from millwatch.operators.features import numeric_columns
 from millwatch.operators.series import SeriesSpec
@@ -37,6 +38,7 @@ def test_fields_follow_csv_quoting(spark):
         "a,,b,": ["a", "", "b", ""],
         '"1,5","say ""hi""",""': ["1,5", 'say "hi"', ""],
         'a,"never closed, at all': ["a", "never closed, at all"],
+        '"1,5"x,"","""",y': ["1,5x", "", '"', "y"],
         '5" pipe,b': ['5" pipe', "b"],
         '"' + 'x""' * 20_000 + '",end': ['x"' * 20_000, "end"],
     }
@@ -46,7 +48,8 @@ def test_fields_follow_csv_quoting(spark):
 def test_numbers_take_a_decimal_comma_or_point_and_nothing_else(spark):
     cases = {"55,2": 55.2, "-1.5E+2": -150.0, "+7": 7.0}
     cases |= dict.fromkeys(["1.234,5", "NaN", "1e999", "", "5.", ",5", "1d", "0x1", "٣", "1\n"])
-    assert evaluate(spark, csv_text.to_number, cases) == cases
+    assert evaluate(spark, lambda field: finite(csv_text.to_number(field)), cases) == cases
+    assert evaluate(spark, csv_text.is_number, cases) == {field: number is not None for field, number in cases.items()}
 
 
 def test_each_file_is_typed_by_its_own_header_and_stored_in_time_order(spark, exports, tmp_path):

@@ -38,6 +38,12 @@ def test_a_call_gets_both_targets_unless_it_names_one(spark):
     assert answers == [(0, IRON, 11.1), (0, SILICA, 11.1), (1, IRON, 11.1)]
 
 
+def test_the_last_of_repeated_names_counts(spark):
+    body = json.dumps({"rows": [{"features": {"first": 0.0, **FEATURES}}], "target": IRON}).replace("first", PH)
+    requests = small_frame(spark, [(0, at(0), "predict", body)], API_REQUESTS.schema)
+    assert SERVICE.predict(SERVICE.check_predict(predict_requests(requests))).first().predicted == pytest.approx(11.1)
+
+
 def test_a_whatif_call_gets_baseline_counterfactual_and_delta(spark):
     body = {"current_features": FEATURES, "overrides": {PH: 9.8, "unknown": 1}, "target": IRON}
     (answer,) = SERVICE.whatif(SERVICE.check_whatif(whatif_calls(calls(spark, "whatif", body)))).collect()
