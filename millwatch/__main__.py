@@ -34,7 +34,9 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job."""
     arguments = vars(build_parser().parse_args(argv))
-    job, save_as, spark = arguments.pop("job"), arguments.pop("save_as"), get_session()
+    job = arguments.pop("job")
+    save_as = arguments.pop("save_as")
+    spark = get_session()
     result = job(spark, **arguments)
     if save_as:
         Table(spark, save_as).replace(result)

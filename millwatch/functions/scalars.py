@@ -35,6 +35,11 @@ def rounded(value: str) -> str:
     return f"round({value}, {DECIMALS})"
 
 
+def is_among(value: str, choices: Iterable[str]) -> str:
+    """Whether a text equals one of the choices."""
+    return f"{value} IN ({', '.join(map(text, choices))})"
+
+
 def all_present(columns: Iterable[str]) -> str:
     """Whether none of the columns is null."""
     return "(" + (" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns) or "true") + ")"

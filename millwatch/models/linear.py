@@ -28,14 +28,17 @@ class Examples:
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield pa.record_batch({"matrix": [np.column_stack([numbers(each) for each in batch.columns]).tobytes()]})
+                yield pa.record_batch(
+                    {"matrix": [np.column_stack([numbers(each) for each in batch.columns]).tobytes()]}
+                )
 
         packed = rows.selectExpr(*map(quoted, [*inputs, *targets])).mapInArrow(pack, "matrix binary")
         return cls(checkpoint(packed), len(inputs), len(targets))
 
     def total(self, contribution: Callable[[Iterator[list[np.ndarray]]], np.ndarray]) -> np.ndarray:
         """Add up the vector that each task makes of its pairs of an input and a target matrix."""
-        n_inputs, width = self.n_inputs, self.n_inputs + self.n_targets
+        n_inputs = self.n_inputs
+        width = self.n_inputs + self.n_targets
 
         def contribute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cells = (np.frombuffer(matrix.as_py()) for batch in batches for matrix in batch["matrix"])
@@ -51,7 +54,8 @@ def fit_ridge(examples: Examples, penalty: float = 1.0) -> np.ndarray:
 
     Returns one column per target: the intercept, which isn't penalised, and then a weight per input.
     """
-    width, n_targets = 1 + examples.n_inputs, examples.n_targets
+    width = 1 + examples.n_inputs
+    n_targets = examples.n_targets
 
     def products(matrices: Iterator[list[np.ndarray]]) -> np.ndarray:
         total = np.zeros((width, width + n_targets))

@@ -61,12 +61,14 @@ def _boost(
     ranks = np.arange(1, settings.max_bins) * is_train.sum() // settings.max_bins
     thresholds = np.sort(values[:, is_train], axis=1)[:, ranks]
     bins = np.array([np.searchsorted(cuts, line) for cuts, line in zip(thresholds, values)], dtype=np.uint16)
-    random, n_tried = np.random.default_rng(settings.seed), max(round(settings.feature_share * len(features)), 1)
+    random = np.random.default_rng(settings.seed)
+    n_tried = max(round(settings.feature_share * len(features)), 1)
     predicted = np.full(len(actual), actual[is_train].mean())
 
     def grow(rows: np.ndarray, position: int, depth: int) -> list[Node]:
         learning = rows[is_train[rows]]
-        residuals, tried = actual[learning] - predicted[learning], random.permutation(len(features))[:n_tried]
+        residuals = actual[learning] - predicted[learning]
+        tried = random.permutation(len(features))[:n_tried]
         found = _best_split(bins[tried][:, learning], residuals, settings) if depth < settings.max_depth else None
         if found is None:
             step = settings.learning_rate * residuals.sum() / (len(residuals) + _LEAF_PENALTY)
@@ -80,13 +82,17 @@ def _boost(
         return [test, *left, *right]
 
     trees = [[Node(leaf_value=predicted[0])]]
-    best_size, best_error, best_predicted = 1, np.inf, predicted.copy()
+    best_size = 1
+    best_error = np.inf
+    best_predicted = predicted.copy()
     limit = settings.max_trees if is_val.any() else min(settings.max_trees, settings.unvalidated_trees + 1)
     while len(trees) < min(limit, best_size + PATIENCE):
         trees.append(grow(np.arange(len(actual)), 0, 0))
         error = np.square(actual - predicted)[is_val].sum()
         if error < best_error or not is_val.any() or len(trees) <= settings.trees_per_stage + 1:
-            best_size, best_error, best_predicted = len(trees), error, predicted.copy()
+            best_size = len(trees)
+            best_error = error
+            best_predicted = predicted.copy()
     return trees[:best_size], best_predicted
 
 
@@ -106,12 +112,15 @@ def _fit_in_tasks(
 
     def fit(table: pa.Table) -> pa.Table:
         table, models = table.sort_by(row_id), []
-        ids, split = table[row_id].to_numpy(), table["split"].to_numpy()
+        ids = table[row_id].to_numpy()
+        split = table["split"].to_numpy()
         values = np.array([numbers(table[name]) for name in features])
         for target in targets:
             actual = numbers(table[target])
             trees, predicted = _boost(values, features, actual, split, settings)
-            models.append(dict(zip(arrow_schema.names, (table[group][0].as_py(), target, trees, ids, split, actual, predicted))))
+            models.append(
+                dict(zip(arrow_schema.names, (table[group][0].as_py(), target, trees, ids, split, actual, predicted)))
+            )
         return pa.Table.from_pylist(models, arrow_schema)
 
     needed = rows.selectExpr(group, row_id, "split", *targets, *features)
@@ -133,12 +142,15 @@ def fit_per_group(
     """Train on stored, complete rows that have a column ``split``, skipping groups with too few train rows."""
     spark = rows.sparkSession
     sizes = checkpoint(rows.groupBy(group).agg(F.expr("count(*) AS n_rows"), F.expr(f"count_if({TRAIN}) AS n_train")))
-    trainable, fits_task = sizes.where(f"n_train >= {MIN_TRAIN_ROWS}"), f"n_rows <= {_BLOCKS_PER_TASK * block_rows(spark)}"
+    trainable = sizes.where(f"n_train >= {MIN_TRAIN_ROWS}")
+    fits_task = f"n_rows <= {_BLOCKS_PER_TASK * block_rows(spark)}"
 
     def fit_large(key: object) -> tuple[DataFrame, DataFrame]:
         own = rows.where(F.col(group) == key)
         models = fit_targets(own, features, targets, settings)
-        trees = [(key, target, number, tree) for target, model in models.items() for number, tree in enumerate(model.trees)]
+        trees = [
+            (key, target, number, tree) for target, model in models.items() for number, tree in enumerate(model.trees)
+        ]
         schema = f"{group} {dict(rows.dtypes)[group]}, target_name string, tree_no int, nodes {TREE_NODES}"
         predictions = score_targets(own, models, [group, row_id, "split"]).drop("run_id", "residual")
         return small_frame(spark, trees, schema), predictions

@@ -20,8 +20,11 @@ from millwatch.session import concurrently, small_frame
 from millwatch.sources.store import Output
 from millwatch.sources.tables import MODEL_ALIASES, MODEL_RUNS, MODEL_TREES
 
-PRODUCTION, STAGING, FALLBACK = "production", "staging", "fallback"
-ALL_ROWS_EXPERIMENT, FRESH_EXPERIMENT = "baseline", "baseline_fresh"
+PRODUCTION = "production"
+STAGING = "staging"
+FALLBACK = "fallback"
+ALL_ROWS_EXPERIMENT = "baseline"
+FRESH_EXPERIMENT = "baseline_fresh"
 
 # Models are sent to every task, so the trees loaded at one time are bounded.
 MAX_LOADED_TREES = 20_000
@@ -50,7 +53,9 @@ class Registry:
 
     def current_aliases(self) -> DataFrame:
         """Return each target's and alias's latest change. Its run is null if the alias was taken away."""
-        return self.aliases.groupBy("target_name", "alias_name").agg(*_newest("run_id", "set_at", by="set_at, change_id"))
+        return self.aliases.groupBy("target_name", "alias_name").agg(
+            *_newest("run_id", "set_at", by="set_at, change_id")
+        )
 
     def latest_runs(self, experiments: Sequence[str] = (FRESH_EXPERIMENT, ALL_ROWS_EXPERIMENT)) -> DataFrame:
         """Pick each target's newest model from the first of the experiments that has one."""
@@ -135,8 +140,8 @@ class Experiment:
 
     def run_id_sql(self, *subject: str) -> str:
         """SQL for :meth:`run_id` of a subject held in columns."""
-        name = f"concat_ws('/', {text(self.name)}, {text(self.label)}, {', '.join(f'string({part})' for part in subject)})"
-        return f"bigint(conv(left(sha2({name}, 256), 15), 16, 10))"
+        parts = ", ".join([text(self.name), text(self.label), *(f"string({part})" for part in subject)])
+        return f"bigint(conv(left(sha2(concat_ws('/', {parts}), 256), 15), 16, 10))"
 
 
 class RunStore:
@@ -192,16 +197,22 @@ class RunStore:
         )
         names = [name for name in scores.columns if name not in ("run_id", "split", *subject)]
         values = scores.selectExpr("run_id", "target_name", "split", *(f"double({name}) AS {name}" for name in names))
-        self.metrics.append(values.unpivot(["run_id", "target_name", "split"], names, "metric", "value"), experiment.label)
+        self.metrics.append(
+            values.unpivot(["run_id", "target_name", "split"], names, "metric", "value"), experiment.label
+        )
         self.runs.append(runs, experiment.label)
 
     def set_alias(self, experiment: Experiment, alias: str, run_ids: Mapping[str, int], at: datetime) -> None:
         """Point an alias of each target at a run. The change is dated so that it follows all earlier ones."""
         earlier = self.registry().aliases
         same_alias = f"alias_name = {text(alias)} AND target_name IN ({', '.join(map(text, run_ids))})"
-        ((last_id, last_at),) = earlier.selectExpr("nvl(max(change_id), 0)", f"max(IF({same_alias}, set_at, NULL))").collect()
+        ((last_id, last_at),) = earlier.selectExpr(
+            "nvl(max(change_id), 0)", f"max(IF({same_alias}, set_at, NULL))"
+        ).collect()
         changes = [
             (last_id + offset, target, alias, run_id, max(at, last_at or at))
             for offset, (target, run_id) in enumerate(run_ids.items(), start=1)
         ]
-        self.aliases.append(small_frame(self.spark, changes, MODEL_ALIASES.schema).coalesce(1), f"{experiment.label}_{alias}")
+        self.aliases.append(
+            small_frame(self.spark, changes, MODEL_ALIASES.schema).coalesce(1), f"{experiment.label}_{alias}"
+        )

@@ -53,7 +53,8 @@ def predict_by(key: str, models: Mapping[Hashable, Model], inputs: Inputs) -> Co
     def predict(keys: pa.Array, *fields: pa.Array) -> pa.Array:
         columns = {name: numbers(field) for name, field in zip(names, fields)}
         columns = {name: np.where(np.isinf(values), np.nan, values) for name, values in columns.items()}
-        encoded, predicted = keys.dictionary_encode(null_encoding="encode"), np.full(len(keys), np.nan)
+        encoded = keys.dictionary_encode(null_encoding="encode")
+        predicted = np.full(len(keys), np.nan)
         for code, choice in enumerate(encoded.dictionary.to_pylist()):
             if model := models.get(choice):
                 rows = np.flatnonzero(encoded.indices.to_numpy() == code)

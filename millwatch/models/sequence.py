@@ -49,7 +49,9 @@ class SequenceSettings:
 def pooled_windows(rows: DataFrame, spec: SeriesSpec, inputs: Sequence[str], settings: SequenceSettings) -> DataFrame:
     """Return the last row of every full window, with the window's pooled inputs."""
     last = settings.length - 1
-    return add_features(Series.of(rows, spec, distinct=True, halo=last), settings.pooled(inputs), where=f"{POS} >= {last}")
+    return add_features(
+        Series.of(rows, spec, distinct=True, halo=last), settings.pooled(inputs), where=f"{POS} >= {last}"
+    )
 
 
 @dataclass(frozen=True, eq=False)
@@ -75,7 +77,8 @@ class Network:
 
     def layers(self, parameters: np.ndarray) -> list[np.ndarray]:
         """View a parameter vector as the linear, hidden and output matrices; the first two begin with their bias."""
-        width, n_targets = len(self.features) + 1, len(self.targets)
+        width = len(self.features) + 1
+        n_targets = len(self.targets)
         linear, hidden, output = np.split(parameters, [width * n_targets, width * (n_targets + self.hidden_units)])
         return [linear.reshape(width, -1), hidden.reshape(width, -1), output.reshape(self.hidden_units, -1)]
 
@@ -109,8 +112,11 @@ def _train_pass(network: Network, train: Examples, settings: SequenceSettings, n
     """Return the network after one pass over the train windows, and the pass's mean squared error."""
 
     def descend(matrices: Iterator[list[np.ndarray]]) -> np.ndarray:
-        parameters, n_rows, squares = network.parameters.copy(), 0, 0.0
-        layers, random = network.layers(parameters), np.random.default_rng([settings.seed, number])
+        parameters = network.parameters.copy()
+        n_rows = 0
+        squares = 0.0
+        layers = network.layers(parameters)
+        random = np.random.default_rng([settings.seed, number])
         for inputs, actual in matrices:
             for rows in np.array_split(random.permutation(len(inputs)), max(len(inputs) // settings.batch_rows, 1)):
                 predicted, units, padded = network.forward(inputs[rows], parameters)
@@ -119,7 +125,8 @@ def _train_pass(network: Network, train: Examples, settings: SequenceSettings, n
                 for layer, gradient in zip(layers, gradients):
                     layer -= settings.learning_rate * np.clip(gradient / len(rows), -1, 1)
                     layer[1:] *= 1 - settings.learning_rate * settings.weight_decay
-                n_rows, squares = n_rows + len(rows), squares + np.square(error).mean(axis=1).sum()
+                n_rows = n_rows + len(rows)
+                squares = squares + np.square(error).mean(axis=1).sum()
         return np.concatenate([[n_rows, squares], n_rows * parameters])
 
     totals = train.total(descend)

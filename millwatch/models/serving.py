@@ -36,7 +36,9 @@ class Service:
         self.features = features_of(models.values())
         signatures = {target: model.features for target, model in models.items()} | dict(signatures or {})
         listed = [f"{text(target)}, array({', '.join(map(text, signatures[target]))})" for target in models]
-        runs = [f"{text(target)}, {'NULL' if model.run_id is None else model.run_id}" for target, model in models.items()]
+        runs = [
+            f"{text(target)}, {'NULL' if model.run_id is None else model.run_id}" for target, model in models.items()
+        ]
         self._signatures = f"CAST(map({', '.join(listed)}) AS map<string, array<string>>)"
         self._run_ids = f"CAST(map({', '.join(runs)}) AS map<string, bigint>)"
 

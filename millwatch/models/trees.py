@@ -84,9 +84,12 @@ def split_counts(trees: DataFrame, top: int = TOP_FEATURES) -> DataFrame:
 
 def error_curves(rows: DataFrame, models: Mapping[str, TreeModel], patience: int = PATIENCE) -> DataFrame:
     """Give each target's RMSE after every tree, and where ``patience`` trees without gain would stop training."""
-    names, inputs = features_of(models.values()), columns_of(rows)
+    names = features_of(models.values())
+    inputs = columns_of(rows)
     needed = list(dict.fromkeys([*models, *names]))
-    source = rows.selectExpr("0", *(f"double({inputs.get(name, NULL_DOUBLE)}) AS f{i}" for i, name in enumerate(needed)))
+    source = rows.selectExpr(
+        "0", *(f"double({inputs.get(name, NULL_DOUBLE)}) AS f{i}" for i, name in enumerate(needed))
+    )
 
     def squared_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,7 +104,9 @@ def error_curves(rows: DataFrame, models: Mapping[str, TreeModel], patience: int
                 yield pa.record_batch(labels | {"squares": squares})
 
     errors = source.mapInArrow(squared_errors, "target_name string, n_trees int, n bigint, squares double")
-    curve = errors.groupBy("target_name", "n_trees").agg(F.expr(f"{rounded('sqrt(sum(squares) / sum(n))')} AS val_rmse"))
+    curve = errors.groupBy("target_name", "n_trees").agg(
+        F.expr(f"{rounded('sqrt(sum(squares) / sum(n))')} AS val_rmse")
+    )
     over = SeriesSpec(("target_name",), ("n_trees",)).over
     steps = {
         "_improves": f"nvl(val_rmse < min(val_rmse) {over(BEFORE)}, true)",

@@ -53,7 +53,9 @@ def start_charts(tracks: Tracks, settings: ChartSettings = ChartSettings()) -> T
     """
     given = set(tracks.blocks.columns)
     defaults = {name: double(value) for name, value in asdict(settings).items()} | {"state": f"CAST(NULL AS {STATE})"}
-    tracks = tracks.with_columns(**{name: f"nvl({name}, {sql})" if name in given else sql for name, sql in defaults.items()})
+    tracks = tracks.with_columns(
+        **{name: f"nvl({name}, {sql})" if name in given else sql for name, sql in defaults.items()}
+    )
     if not tracks.split:
         return tracks
     entering = block_states(tracks).selectExpr(*tracks.keys, BLOCK, "entering AS state")
@@ -69,7 +71,8 @@ def block_states(tracks: Tracks) -> DataFrame:
     place = [*tracks.keys, BLOCK]
     effects = tracks.map(summarise, CHART_INPUTS, Chart.EFFECT, repeat=[BLOCK, "state"])
     schema = StructType([*effects.select(*place).schema, *StructType.fromDDL(f"entering {STATE}, leaving {STATE}")])
-    names, state_type = schema.names, to_arrow_type(schema["entering"].dataType)
+    names = schema.names
+    state_type = to_arrow_type(schema["entering"].dataType)
 
     def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = AT_REST
@@ -120,7 +123,11 @@ def signal_summary(charts: Tracks, methods: Mapping[str, str]) -> DataFrame:
         return {"method": list(methods), "n_signals": [int(chart.column(flag).sum()) for flag in methods.values()]}
 
     per_block = charts.map(count, CHART_INPUTS, "method string, n_signals bigint", repeat=["n_rows"])
-    totals = ("sum(n_rows) AS n_points", "sum(n_signals) AS n_signals", "100 * sum(n_signals) / sum(n_rows) AS signal_pct")
+    totals = (
+        "sum(n_rows) AS n_points",
+        "sum(n_signals) AS n_signals",
+        "100 * sum(n_signals) / sum(n_rows) AS signal_pct",
+    )
     return per_block.groupBy(*charts.keys, "method").agg(*map(F.expr, totals))
 
 
@@ -158,7 +165,8 @@ def sweep_settings(tracks: Tracks, grid: Mapping[str, tuple[Sequence[float], Seq
     )
 
     def count(block: dict[str, Any]) -> dict[str, Any]:
-        chart, (_, widths) = Chart(block), grid[block["chart_type"]]
+        chart = Chart(block)
+        _, widths = grid[block["chart_type"]]
         inside, after = [], []
         for width in widths:
             chart.width, chart.threshold = width, width * chart.sigma

@@ -85,7 +85,9 @@ def compare(counts: DataFrame, groups: Sequence[str], bins: int = PSI_BINS) -> D
     binned = attach(counts, profiles.select(*groups, "edges"), groups, max_facts=ranked.n_blocks)
     tallies = [f"{bin_counts(f'on_{side}', bins)} AS {side}_bins" for side in ("ref", "cur")]
     tallies += [f"sum(on_{side} * value) / sum(on_{side}) AS {side}_mean" for side in ("ref", "cur")]
-    binned = binned.withColumn("bin", F.expr(bin_of("value", "edges", bins))).groupBy(*groups).agg(*map(F.expr, tallies))
+    binned = (
+        binned.withColumn("bin", F.expr(bin_of("value", "edges", bins))).groupBy(*groups).agg(*map(F.expr, tallies))
+    )
     return _with_verdict(attach(binned, profiles, groups, max_facts=ranked.n_blocks))
 
 
@@ -128,7 +130,10 @@ def wasserstein(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
     area = "nvl(sum(abs((ref_up_to - on_ref) / n_ref - (cur_up_to - on_cur) / n_cur) * (value - previous)), 0D)"
     deviation = "sqrt(sum(on_ref * pow(value - ref_sum / n_ref, 2)) / max(n_ref))"
-    measures = (f"{area} AS distance", f"IF(count_if(on_ref > 0) > 1, try_divide({area}, {deviation}), NULL) AS scaled_distance")
+    measures = (
+        f"{area} AS distance",
+        f"IF(count_if(on_ref > 0) > 1, try_divide({area}, {deviation}), NULL) AS scaled_distance",
+    )
     return ranked.rows.where(_ENOUGH).groupBy(*groups).agg(*map(F.expr, _SIZES + measures))
 
 
@@ -168,8 +173,13 @@ def compare_with_shared(
     ranked = by_value(sample, keys).running(cur_up_to=Running("sum", "on_cur"), n_cur=Running("sum", "on_cur", WHOLE))
     located = ranked.rows.join(ranks, [label, "value"]).where(_ENOUGH)
     located = attach(located, profiles.select(label, "edges"), [label], max_facts=len(columns))
-    at, before = "ref_up_to / n_ref - cur_up_to / n_cur", "(ref_up_to - on_ref) / n_ref - (cur_up_to - on_cur) / n_cur"
-    tallies = (*_SIZES, f"max(greatest(abs({at}), abs({before}))) AS ks_stat", f"{bin_counts('on_cur', bins)} AS cur_bins")
+    at = "ref_up_to / n_ref - cur_up_to / n_cur"
+    before = "(ref_up_to - on_ref) / n_ref - (cur_up_to - on_cur) / n_cur"
+    tallies = (
+        *_SIZES,
+        f"max(greatest(abs({at}), abs({before}))) AS ks_stat",
+        f"{bin_counts('on_cur', bins)} AS cur_bins",
+    )
     binned = located.withColumn("bin", F.expr(bin_of("value", "edges", bins))).groupBy(*keys).agg(*map(F.expr, tallies))
     return _with_verdict(attach(binned, profiles, [label], max_facts=len(columns)))
 

@@ -75,7 +75,9 @@ def fresh_flags(readings: DataFrame) -> DataFrame:
     return series.with_columns({"is_fresh": is_fresh(series)}).rows
 
 
-def fresh_rows(readings: DataFrame, features: Sequence[str] = FEATURES, fractions: Fractions = Fractions()) -> DataFrame:
+def fresh_rows(
+    readings: DataFrame, features: Sequence[str] = FEATURES, fractions: Fractions = Fractions()
+) -> DataFrame:
     """Split the gold rows that carry a new lab value by time, then keep those that a model can learn from."""
     fresh = checkpoint(gold_rows(readings, features, where="is_fresh"))
     return Cuts.of(fresh, fractions).label(fresh).where(USABLE)

@@ -34,7 +34,9 @@ def label_predictions(predictions: DataFrame, assays: DataFrame) -> DataFrame:
     valid = f"_label.sampled_at > prediction_time - {interval(LABEL_VALIDITY)}"
     fields = {"assay_id": "assay_id", **ACTUAL}
     return matched.selectExpr(
-        *predictions.columns, *(f"CASE WHEN {valid} THEN _label.{field} END AS {name}" for field, name in fields.items())
+        *predictions.columns, *(
+            f"CASE WHEN {valid} THEN _label.{field} END AS {name}" for field, name in fields.items()
+        )
     )
 
 
@@ -62,6 +64,6 @@ def first_reported_assays(predictions: DataFrame, assays: DataFrame) -> DataFram
         on_both_passes(asking, "prediction_time", window_start, is_assay=False), allowMissingColumns=True
     )
     passes = SeriesSpec(("circuit_id", "direction", "hour"), ("place", "tie", "assay_id", "prediction_id"))
-    found = Series.of(merged, passes).running(assay=Running("min", "assay")).rows
+    found = Series.of(merged, passes, positions=False).running(assay=Running("min", "assay")).rows
     found = found.where("prediction_id IS NOT NULL AND assay IS NOT NULL")
     return found.groupBy("prediction_id").agg({"assay": "min"}).toDF("prediction_id", "assay")

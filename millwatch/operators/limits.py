@@ -54,7 +54,8 @@ def with_baseline(tracks: Tracks, baseline: Baseline = Baseline()) -> Tracks:
     """
     length = "n_rows" if baseline.by_rows else "n_values"
     if tracks.split:
-        total, before = f"sum({length}) {tracks.over(WHOLE)}", f"nvl(sum({length}) {tracks.over(BEFORE)}, 0)"
+        total = f"sum({length}) {tracks.over(WHOLE)}"
+        before = f"nvl(sum({length}) {tracks.over(BEFORE)}, 0)"
         places = tracks.blocks.selectExpr(*tracks.keys, BLOCK, f"{total} AS n_total", f"{before} AS _before")
         tracks = tracks.with_facts(places)
     else:
@@ -86,7 +87,9 @@ def with_limits(tracks: Tracks, baseline: Baseline = Baseline()) -> Tracks:
 def limits_table(tracks: Tracks) -> DataFrame:
     """Return one row per fitted track, with its limits at one, two and three sigma."""
     firsts = tracks.blocks.where(f"{BLOCK} = 0")
-    return firsts.selectExpr(*tracks.keys, "n_total AS n_values", "n_baseline", "center", "sigma", *limit_lines(1, 2, 3))
+    return firsts.selectExpr(
+        *tracks.keys, "n_total AS n_values", "n_baseline", "center", "sigma", *limit_lines(1, 2, 3)
+    )
 
 
 def trimmed_limits(tracks: Tracks, baseline: Baseline = Baseline()) -> DataFrame:
@@ -118,7 +121,8 @@ def _trim_across_blocks(values: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     counts = checkpoint(values.groupBy(*keys, "value").agg(F.expr("count(*) AS n")))
     opening = ("sum(n) AS n_baseline", "min(value) AS low", "max(value) AS high", "sum(n * value) / sum(n) AS origin")
     unsettled = counts.groupBy(*keys).agg(*map(F.expr, opening)).withColumn("n_rounds", F.lit(0))
-    shift, squares = "sum(n * (value - origin))", "sum(n * pow(value - origin, 2))"
+    shift = "sum(n * (value - origin))"
+    squares = "sum(n * pow(value - origin, 2))"
     deviation = f"sqrt(try_divide(greatest({squares} - pow({shift}, 2) / sum(n), 0D), sum(n) - 1))"
     refit = (
         "sum(n) AS n_kept",
@@ -127,7 +131,8 @@ def _trim_across_blocks(values: DataFrame, keys: tuple[str, ...]) -> DataFrame:
         f"{rounded(f'origin + {shift} / sum(n)')} AS center",
         f"IF(min(value) = max(value), 0D, {rounded(deviation)}) AS sigma",
     )
-    lower, upper = f"center - {TRIM_SIGMAS} * sigma", f"center + {TRIM_SIGMAS} * sigma"
+    lower = f"center - {TRIM_SIGMAS} * sigma"
+    upper = f"center + {TRIM_SIGMAS} * sigma"
     removes = f"sigma > 0 AND (low < {lower} OR high > {upper})"
     settled, n_unsettled = None, None
     while n_unsettled != 0:

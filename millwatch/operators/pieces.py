@@ -1,14 +1,16 @@
 """Cutting long series into pieces that different tasks can take.
 
-Only the key and order columns are read to plan the cuts: a sample proposes them, and one exact pass counts
-each piece. The plan has a bounded number of entries, and every row finds its piece in it by binary search.
-The full rows are then shuffled once, already knowing where in their series they stand. Spark's own range
-partitioning can't serve here, because a later window wouldn't know of it and would shuffle again.
+Only the key and order columns are read to plan the cuts: a sample proposes them and, where positions matter,
+one exact pass counts each piece. The plan has a bounded number of entries, and every row finds its piece in
+it by binary search. The full rows are then shuffled once, already knowing where in their series they stand.
+Spark's own range partitioning can't serve here, because a later window wouldn't know of it and would shuffle
+again. The sample decides only how even the pieces are, never a result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,97 +24,151 @@ from millwatch.operators.joins import attach
 PIECE = "_piece"
 # The position of the piece's first row in its series.
 START = "_start"
-# The length of a series that was cut; null for the others.
+# The length of a series that was cut and counted; null for the others.
 CUT_LENGTH = "_cut_length"
 
 MAX_PIECES = 100_000
 SAMPLES_PER_PIECE = 32
 
 
-def cut_into_pieces(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], piece_rows: int, halo: int, distinct: bool
-) -> tuple[DataFrame, int]:
-    """Add ``PIECE``, ``START`` and ``CUT_LENGTH``, and copy the last ``halo`` rows of each piece into the next.
+@dataclass(frozen=True)
+class CutPlan:
+    """Where long series are cut. ``entries`` has one row per piece, each series' pieces together and in order.
 
-    Series well over ``piece_rows`` are cut; the number of their pieces is returned too. With ``distinct``,
-    rows that tie in the order count as one, and a flood of such copies is combined before it is shuffled.
+    An entry holds the piece's ``_series``, the order values of its ``first`` row, its ``start`` and the
+    series' ``length``. In a counted plan it also says from which row on the next piece needs a copy.
     """
-    columns = [quoted(name) for name in rows.columns]
-    series = ", ".join(map(quoted, keys)) or "0"
-    place = f"struct({', '.join(f'{quoted(name)} AS by_{index}' for index, name in enumerate(order))})"
-    proposed = _propose(rows.selectExpr(f"struct({series}) AS _series", f"{place} AS first"), len(order), piece_rows)
-    if not len(proposed):
-        return leave_whole(rows, keys), 0
-    if distinct and any(proposed["has_many_copies"].to_pylist()):
-        rows = rows.dropDuplicates([*keys, *order])
-
-    plan = _measure(_locate(rows, keys, order, proposed, "inner"), order, place, proposed, halo, distinct)
-    located = _locate(rows, keys, order, plan, "left").withColumn("_entry", F.get(_constant(rows.sparkSession, plan), "_index"))
-    own = _home(f"nvl(_index, {_uncut_piece(keys)})", "nvl(_entry.start, 0)", "_entry.length")
-    homes = F.array(own)
-    if halo:
-        is_lent = F.expr("_entry.halo_from IS NOT NULL") & _reached(F.col("_entry.halo_from"), order)
-        following = _home("_index + 1", "_entry.next_start", "_entry.length")
-        homes = F.when(is_lent, F.array(own, following)).otherwise(homes)
-    return located.select(*columns, F.inline(homes)), len(plan)
+
+    keys: tuple[str, ...]
+    order: tuple[str, ...]
+    entries: pa.Table
+    halo: int = 0
+
+    @classmethod
+    def sampled(cls, rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], piece_rows: int) -> CutPlan:
+        """Propose pieces of about ``piece_rows`` for the series that are well over that length."""
+        places = rows.selectExpr(f"struct({_listed(keys)}) AS _series", f"{_place(order)} AS first")
+        sample = places.sample(min(SAMPLES_PER_PIECE / piece_rows, 1.0), seed=0).groupBy("_series", "first").count()
+        in_order = ", ".join(f"first.by_{index} NULLS LAST" for index in range(len(order)))
+        ranked = sample.selectExpr(
+            "_series",
+            "first",
+            "0L AS start",
+            "bigint(NULL) AS length",
+            f"row_number() OVER (PARTITION BY _series ORDER BY {in_order}) - 1 AS rank",
+            f"count(*) OVER (PARTITION BY _series) > {1.5 * SAMPLES_PER_PIECE} AS is_long",
+            f"max(count) OVER (PARTITION BY _series) >= {SAMPLES_PER_PIECE} AS has_many_copies",
+        )
+        firsts = ranked.where(f"(is_long OR has_many_copies) AND rank % {SAMPLES_PER_PIECE} = 0")
+        return cls(keys, order, _fetch(firsts.sortWithinPartitions("_series", "rank")))
+
+    @property
+    def has_many_copies(self) -> bool:
+        """Whether the sample met one row so often that its copies alone would fill a piece."""
+        return any(self.entries["has_many_copies"].to_pylist())
+
+    def counted(self, rows: DataFrame, halo: int, distinct: bool, tasks: int) -> CutPlan:
+        """Count the pieces exactly. One that is too short to lend a full halo is merged with the next."""
+        located = self._locate(rows, "inner")
+        if distinct or halo:
+            backwards = ", ".join(f"{quoted(name)} DESC NULLS FIRST" for name in self.order)
+            over = f"OVER (PARTITION BY _index ORDER BY {backwards})"
+            ranked = located.repartitionById(tasks, "_index").selectExpr(
+                "_index",
+                f"{_place(self.order)} AS place",
+                f"dense_rank() {over} AS from_end",
+                f"lead(false, 1, true) {over} AS is_first",
+            )
+            marks = ("bigint(max(from_end)) AS n", f"max(IF(from_end = {halo}, place, NULL)) AS lends_from")
+            pieces = ranked.where(f"is_first OR from_end = {halo}").groupBy("_index").agg(*map(F.expr, marks))
+        else:
+            pieces = located.groupBy("_index").agg(F.expr("count(*) AS n"), F.expr("int(NULL) AS lends_from"))
+
+        along = "OVER (PARTITION BY _series ORDER BY _index)"
+        entry = F.get(_constant(rows.sparkSession, self.entries), "_index")
+        placed = pieces.withColumns({"_series": entry["_series"], "first": entry["first"]}).selectExpr(
+            "*",
+            f"sum(n) {along} - n AS start",
+            "sum(n) OVER (PARTITION BY _series) AS length",
+            f"lag(lends_from) {along} AS borrows_from",
+            f"nvl(lag(n) {along} >= {halo}, true) AS stays",
+        )
+        following = (f"lead(start) {along} AS next_start", f"lead(borrows_from) {along} AS lends_from")
+        entries = placed.where("stays").selectExpr("_series", "first", "start", "length", *following)
+        return replace(self, entries=_fetch(entries.sortWithinPartitions("_series", "start")), halo=halo)
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add ``PIECE``, ``START`` and ``CUT_LENGTH``, and copy the last ``halo`` rows of each piece into the next."""
+        entry = F.get(_constant(rows.sparkSession, self.entries), "_index")
+        own = _home(f"nvl(_index, {_uncut_piece(self.keys)})", "nvl(_entry.start, 0)", "_entry.length")
+        homes = F.array(own)
+        if self.halo:
+            is_lent = F.expr("_entry.lends_from IS NOT NULL") & self._has_reached(F.col("_entry.lends_from"))
+            following = _home("_index + 1", "_entry.next_start", "_entry.length")
+            homes = F.when(is_lent, F.array(own, following)).otherwise(homes)
+        return (
+            self._locate(rows, "left").withColumn("_entry", entry).select(*map(quoted, rows.columns), F.inline(homes))
+        )
+
+    def _has_reached(self, place: Column) -> Column:
+        """Whether a row is at or after a place. Comparing field by field is many times faster than as structs."""
+        reached = F.lit(True)
+        for index, name in reversed(list(enumerate(self.order))):
+            bound = place[f"by_{index}"]
+            value = F.col(quoted(name))
+            reached = F.when(bound.eqNullSafe(value), reached).otherwise(F.coalesce(bound < value, value.isNull()))
+        return reached
+
+    def _locate(self, rows: DataFrame, how: str) -> DataFrame:
+        """Add ``_index``, the entry of each row's piece. A ``left`` join keeps the series that have no entries."""
+        spark, n_entries = rows.sparkSession, len(self.entries)
+        if self.keys:
+            numbered = _frame(spark, series=self.entries["_series"], _index=pa.array(range(n_entries), pa.int32()))
+            by_series = numbered.select("series.*", "_index").coalesce(1).groupBy(*map(quoted, self.keys))
+            ranges = by_series.agg(F.min("_index").alias("_low"), F.max("_index").alias("_high"))
+            rows = attach(rows, ranges, self.keys, how, max_facts=n_entries)
+        else:
+            rows = rows.withColumns({"_low": F.lit(0), "_high": F.lit(n_entries - 1)})
+
+        def search(firsts: Column) -> Column:
+            def advance(index: Column, step: Column) -> Column:
+                further = index + step
+                return F.when(
+                    (further <= F.col("_high")) & self._has_reached(firsts[further]), further
+                ).otherwise(index)
+
+            return F.aggregate(F.lit([2**bit for bit in reversed(range(n_entries.bit_length()))]), "_low", advance)
+
+        # A subquery can't be written inside the search. Catalyst moves it there, so no row carries the array.
+        rows = rows.withColumn("_firsts", _constant(spark, pa.Table.from_struct_array(self.entries["first"])))
+        index = F.when(F.col("_low").isNotNull(), F.transform(F.array("_firsts"), search)[0])
+        return rows.withColumn("_index", index).drop("_firsts")
 
 
 def leave_whole(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the columns of :func:`cut_into_pieces` without cutting any series."""
+    """Add the columns of :meth:`CutPlan.apply` without cutting any series."""
     return rows.select("*", F.inline(F.array(_home(_uncut_piece(keys), "0L", "bigint(NULL)"))))
 
 
+def _listed(keys: Sequence[str]) -> str:
+    return ", ".join(map(quoted, keys)) or "0"
+
+
+def _place(order: Sequence[str]) -> str:
+    return f"struct({', '.join(f'{quoted(name)} AS by_{index}' for index, name in enumerate(order))})"
+
+
 def _uncut_piece(keys: Sequence[str]) -> str:
-    return f"-1 - pmod(hash({', '.join(map(quoted, keys)) or 0}), {2**30})"
+    return f"-1 - pmod(hash({_listed(keys)}), {2**30})"
 
 
 def _home(piece: str, start: str, length: str) -> Column:
     return F.expr(f"struct({piece} AS {PIECE}, {start} AS {START}, {length} AS {CUT_LENGTH})")
 
 
-def _propose(places: DataFrame, n_order: int, piece_rows: int) -> pa.Table:
-    """Return the ``_series`` and the ``first`` place of each piece, from a sample of the rows' places."""
-    sample = places.sample(min(SAMPLES_PER_PIECE / piece_rows, 1.0), seed=0).groupBy("_series", "first").count()
-    in_order = ", ".join(f"first.by_{index} NULLS LAST" for index in range(n_order))
-    ranked = sample.selectExpr(
-        "_series",
-        "first",
-        f"row_number() OVER (PARTITION BY _series ORDER BY {in_order}) - 1 AS rank",
-        f"count(*) OVER (PARTITION BY _series) > {1.5 * SAMPLES_PER_PIECE} AS is_long",
-        f"max(count) OVER (PARTITION BY _series) >= {SAMPLES_PER_PIECE} AS has_many_copies",
-    )
-    return _gather(ranked.where(f"(is_long OR has_many_copies) AND rank % {SAMPLES_PER_PIECE} = 0"), "rank")
-
-
-def _measure(
-    located: DataFrame, order: Sequence[str], place: str, proposed: pa.Table, halo: int, distinct: bool
-) -> pa.Table:
-    """Count the proposed pieces exactly. One that is too short to lend a full halo is merged with the next."""
-    if distinct or halo:
-        over = f"OVER (PARTITION BY _index ORDER BY {', '.join(f'{quoted(name)} DESC NULLS FIRST' for name in order)})"
-        ranked = located.selectExpr("*", f"dense_rank() {over} AS _rank", f"lead(false, 1, true) {over} AS _opens")
-        marks = ("bigint(max(_rank)) AS n", f"max(IF(_rank = {halo}, {place}, NULL)) AS halo_from")
-        pieces = ranked.where(f"_opens OR _rank = {halo}").groupBy("_index").agg(*map(F.expr, marks))
-    else:
-        pieces = located.groupBy("_index").agg(F.expr("count(*) AS n"), F.expr("int(NULL) AS halo_from"))
-
-    along = "OVER (PARTITION BY _series ORDER BY _index)"
-    entry = F.get(_constant(located.sparkSession, proposed), "_index")
-    placed = pieces.withColumns({"_series": entry["_series"], "first": entry["first"]}).selectExpr(
-        "*",
-        f"sum(n) {along} - n AS start",
-        "sum(n) OVER (PARTITION BY _series) AS length",
-        f"lag(halo_from) {along} AS borrows_from",
-        f"nvl(lag(n) {along} >= {halo}, true) AS stays",
-    )
-    following = (f"lead(start) {along} AS next_start", f"lead(borrows_from) {along} AS halo_from")
-    return _gather(placed.where("stays").selectExpr("_series", "first", "start", "length", *following), "start")
-
-
-def _gather(entries: DataFrame, along: str) -> pa.Table:
-    """Fetch the entries, one per piece, in the order of their series and of the column ``along``."""
-    nullable = entries.select(F.struct("*").cast(entries.schema.toNullable()).alias("entry")).select("entry.*")
-    return nullable.repartition(1).sortWithinPartitions("_series", along).toArrow()
+def _fetch(entries: DataFrame) -> pa.Table:
+    """Fetch entries with all fields nullable, as Arrow needs them to be inside a null struct."""
+    return entries.select(F.struct("*").cast(entries.schema.toNullable()).alias("entry")).select("entry.*").toArrow()
 
 
 def _frame(spark: SparkSession, **columns: Sequence) -> DataFrame:
@@ -124,36 +180,3 @@ def _constant(spark: SparkSession, entries: pa.Table) -> Column:
     """Offer the entries to every task as one array, without writing them into the query's text."""
     packed = pa.ListArray.from_arrays([0, len(entries)], entries.to_struct_array().combine_chunks())
     return _frame(spark, entries=packed).scalar()
-
-
-def _reached(place: Column, order: Sequence[str]) -> Column:
-    """Whether a row is at or after a place. Comparing field by field is many times faster than as structs."""
-    reached = F.lit(True)
-    for index, name in reversed(list(enumerate(order))):
-        bound, value = place[f"by_{index}"], F.col(quoted(name))
-        reached = F.when(bound.eqNullSafe(value), reached).otherwise(F.coalesce(bound < value, value.isNull()))
-    return reached
-
-
-def _locate(rows: DataFrame, keys: Sequence[str], order: Sequence[str], entries: pa.Table, how: str) -> DataFrame:
-    """Add ``_index``, the entry of each row's piece. A ``left`` join keeps the series that have no entries."""
-    spark = rows.sparkSession
-    if keys:
-        numbered = _frame(spark, series=entries["_series"], _index=pa.array(range(len(entries)), pa.int32()))
-        by_series = numbered.select("series.*", "_index").coalesce(1).groupBy(*map(quoted, keys))
-        ranges = by_series.agg(F.min("_index").alias("_low"), F.max("_index").alias("_high"))
-        rows = attach(rows, ranges, keys, how, max_facts=len(entries))
-    else:
-        rows = rows.withColumns({"_low": F.lit(0), "_high": F.lit(len(entries) - 1)})
-    steps = F.lit([2**bit for bit in reversed(range(len(entries).bit_length()))])
-
-    def search(listed: Column) -> Column:
-        def advance(index: Column, step: Column) -> Column:
-            further = index + step
-            return F.when((further <= F.col("_high")) & _reached(listed[further], order), further).otherwise(index)
-
-        return F.aggregate(steps, "_low", advance)
-
-    firsts = _constant(spark, pa.Table.from_struct_array(entries["first"]))
-    index = F.when(F.col("_low").isNotNull(), F.transform(F.array("_firsts"), search)[0])
-    return rows.withColumn("_firsts", firsts).withColumn("_index", index).drop("_firsts")

@@ -19,7 +19,7 @@ from millwatch.session import checkpoint
 
 def by_value(counts: DataFrame, groups: Sequence[str]) -> Series:
     """Order each group's distinct values."""
-    return Series.of(counts, SeriesSpec(tuple(groups), ("value",)))
+    return Series.of(counts, SeriesSpec(tuple(groups), ("value",)), positions=False)
 
 
 def quantile(q: float, up_to: str, total: str) -> str:
@@ -27,7 +27,9 @@ def quantile(q: float, up_to: str, total: str) -> str:
 
     ``up_to`` is the column that counts the group's values at or below a row's, and ``total`` counts them all.
     """
-    below, above = (f"min(IF({up_to} > {side}({double(q)} * ({total} - 1)), value, NULL))" for side in ("floor", "ceil"))
+    below, above = (
+        f"min(IF({up_to} > {side}({double(q)} * ({total} - 1)), value, NULL))" for side in ("floor", "ceil")
+    )
     position = f"{double(q)} * (max({total}) - 1)"
     return f"({below} + ({above} - {below}) * ({position} - floor({position})))"
 

@@ -71,11 +71,14 @@ class Chart:
     )
 
     def __init__(self, block: Mapping[str, Any]):
-        self.value, self.center, self.sigma = block["value"], _number(block["center"]), _number(block["sigma"])
+        self.value = block["value"]
+        self.center = _number(block["center"])
+        self.sigma = _number(block["sigma"])
         self.state = block.get("state") or AT_REST
         self.slack = block["delta_sigma"] * self.sigma / 2
         self.threshold = block["h_sigma"] * self.sigma
-        self.weight, self.width = block["ewma_lambda"], block["limit_width"]
+        self.weight = block["ewma_lambda"]
+        self.width = block["limit_width"]
 
     def column(self, name: str) -> np.ndarray:
         """Return a column by name."""

@@ -51,17 +51,20 @@ def _follow_regime(values: np.ndarray, state: dict, settings: RegimeSettings) ->
         if len(gathered) < settings.baseline:
             return taken, _FRESH | {"gathered": gathered.tolist()}, False
         state = _FRESH | dict(zip(("center", "sigma"), fit(gathered)))
-    slack, threshold = settings.chart.delta_sigma * state["sigma"] / 2, settings.chart.h_sigma * state["sigma"]
+    slack = settings.chart.delta_sigma * state["sigma"] / 2
+    threshold = settings.chart.h_sigma * state["sigma"]
     while taken < len(values):
         deviation = values[taken : taken + lookahead] - state["center"]
-        cu, cl = cusum(deviation - slack, state["cu"]), cusum(-deviation - slack, state["cl"])
+        cu = cusum(deviation - slack, state["cu"])
+        cl = cusum(-deviation - slack, state["cl"])
         index = np.arange(len(deviation))
         last_quiet = np.where(np.maximum(cu, cl) > threshold, -1 - state["streak"], index)
         streak = index - np.maximum.accumulate(last_quiet)
         if streak.max() >= settings.persistence:
             return taken + int(np.argmax(streak >= settings.persistence)) + 1, state, True
         state = state | {"cu": cu[-1], "cl": cl[-1], "streak": int(streak[-1])}
-        taken, lookahead = taken + len(deviation), 2 * lookahead
+        taken = taken + len(deviation)
+        lookahead = 2 * lookahead
     return taken, state, False
 
 
@@ -70,16 +73,20 @@ def regime_segments(tracks: Tracks, row_id: str, time: str, settings: RegimeSett
     place = [*tracks.keys, BLOCK]
 
     def walk_block(block: dict[str, Any]) -> dict[str, list]:
-        state, pieces, start = block["entering"] or _FRESH, [], 0
+        state = block["entering"] or _FRESH
+        pieces = []
+        start = 0
         while start < len(block["value"]):
             taken, state, shifted = _follow_regime(block["value"][start:], state, settings)
             span = block[row_id][start].as_py(), block[time][start].as_py(), block[time][start + taken - 1].as_py()
             pieces.append((*span, taken, state["center"], state["sigma"], shifted))
-            state, start = _FRESH if shifted else state, start + taken
+            state = _FRESH if shifted else state
+            start = start + taken
         return {"leaving": [state], "pieces": [pieces]}
 
     def walk(blocks: DataFrame) -> DataFrame:
-        inputs, schema = ["value", "entering", row_id, time], f"leaving {_STATE}, pieces array<{_PIECE}>"
+        inputs = ["value", "entering", row_id, time]
+        schema = f"leaving {_STATE}, pieces array<{_PIECE}>"
         return tracks.with_blocks(blocks).map(walk_block, inputs, schema, repeat=[BLOCK, "entering"])
 
     n_ended = "size(filter(pieces, piece -> piece.shifted))"

@@ -27,7 +27,8 @@ def _running_moments(chunks: np.ndarray) -> tuple[np.ndarray, ...]:
     present = ~np.isnan(chunks)
     origin = np.nan_to_num(np.take_along_axis(chunks, present.argmax(axis=1)[:, None], axis=1))
     offsets = np.where(present, chunks - origin, 0.0)
-    count, total = present.cumsum(axis=1, dtype=float), offsets.cumsum(axis=1)
+    count = present.cumsum(axis=1, dtype=float)
+    total = offsets.cumsum(axis=1)
     mean_offset = total / np.maximum(count, 1)
     return count, (origin + mean_offset) * (count > 0), np.square(offsets).cumsum(axis=1) - total * mean_offset
 

@@ -49,7 +49,9 @@ def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
     return pa.table([pa.array([row[i] for row in rows], field.type) for i, field in enumerate(schema)], schema=schema)
 
 
-def correlations(series: Series, stored: Sequence[str], derived: Sequence[Feature], targets: Sequence[str]) -> DataFrame:
+def correlations(
+    series: Series, stored: Sequence[str], derived: Sequence[Feature], targets: Sequence[str]
+) -> DataFrame:
     """Give the Pearson correlation of each feature with each target over the rows that have both.
 
     Pairs with a constant side give no row.
@@ -64,18 +66,24 @@ def correlations(series: Series, stored: Sequence[str], derived: Sequence[Featur
         return mean, values - mean
 
     def co_moments(block: pa.Table, n_halo: int) -> pa.Table:
-        outcomes, rows = dict(_columns(block, n_halo, targets, [])), []
+        outcomes = dict(_columns(block, n_halo, targets, []))
+        rows = []
         for feature, values in _columns(block, n_halo, stored, derived):
             for target, outcome in outcomes.items():
                 paired = ~np.isnan(values + outcome)
                 if paired.any():
-                    (x, dx), (y, dy) = centred(values[paired]), centred(outcome[paired])
+                    x, dx = centred(values[paired])
+                    y, dy = centred(outcome[paired])
                     rows.append((target, feature, len(dx), x, y, dx @ dx, dy @ dy, dx @ dy))
         return _table(rows, arrow_schema)
 
     pair = "OVER (PARTITION BY target_name, feature)"
-    parts = series.map_blocks(co_moments, schema).withColumns({side: F.expr(f"{side} - min({side}) {pair}") for side in "xy"})
-    pooled = [f"sum({a}{b} + n * {a} * {b}) - sum(n * {a}) * sum(n * {b}) / sum(n) AS {a}{b}" for a, b in ("xx", "yy", "xy")]
+    parts = series.map_blocks(co_moments, schema).withColumns(
+        {side: F.expr(f"{side} - min({side}) {pair}") for side in "xy"}
+    )
+    pooled = [
+        f"sum({a}{b} + n * {a} * {b}) - sum(n * {a}) * sum(n * {b}) / sum(n) AS {a}{b}" for a, b in ("xx", "yy", "xy")
+    ]
     totals = parts.groupBy("target_name", "feature").agg(F.expr("sum(n) AS n_pairs"), *map(F.expr, pooled))
     correlation = "greatest(-1D, least(1D, xy / sqrt(xx * yy))) AS correlation"
     return totals.where("xx > 0 AND yy > 0").selectExpr("target_name", "feature", correlation, "n_pairs")
@@ -83,7 +91,8 @@ def correlations(series: Series, stored: Sequence[str], derived: Sequence[Featur
 
 def strongest(correlated: DataFrame, count: int) -> DataFrame:
     """Keep each target's most strongly correlated features, with their ``place``."""
-    place = f"row_number() OVER (PARTITION BY target_name ORDER BY {rounded('abs(correlation)')} DESC, feature) AS place"
+    strength = rounded("abs(correlation)")
+    place = f"row_number() OVER (PARTITION BY target_name ORDER BY {strength} DESC, feature) AS place"
     return correlated.selectExpr("target_name", place, "feature", "correlation", "n_pairs").where(f"place <= {count}")
 
 
@@ -107,7 +116,8 @@ def _thin(points: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
 def _merged_points(sketches: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Return the sorted points of several sketches, and how many values each stands for."""
     lists = sketches["points"].combine_chunks()
-    points, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+    points = lists.flatten().to_numpy()
+    sizes = lists.value_lengths().to_numpy()
     order = np.argsort(points)
     return points[order], np.repeat(sketches["n"].to_numpy() / sizes, sizes)[order]
 
@@ -125,7 +135,8 @@ def _profile_sketches(sketches: DataFrame, n_blocks: int, bins: int) -> DataFram
 
     def profile(group: pa.Table) -> pa.Table:
         is_ref = group["is_ref"].to_numpy()
-        reference, current = group.filter(is_ref), group.filter(~is_ref)
+        reference = group.filter(is_ref)
+        current = group.filter(~is_ref)
         sizes = [side["n"].to_numpy().sum() for side in (reference, current)]
         if min(sizes) < MIN_VALUES:
             return _table([], profile_schema)

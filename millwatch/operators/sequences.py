@@ -67,7 +67,8 @@ class Scaler:
 
 def standardise(readings: DataFrame) -> tuple[DataFrame, Scaler]:
     """Return the complete timed readings with their ``split``, scaled by the train rows alone, and that scaler."""
-    cuts, complete = Cuts.of(readings), readings.where(all_present(MEASURES))
+    cuts = Cuts.of(readings)
+    complete = readings.where(all_present(MEASURES))
     scaler = Scaler.fit(complete.where(cuts.train).distinct(), INPUTS)
     scaled = scaler.transform(cuts.label(complete))
     return scaled if scaler.n_rows else scaled.limit(0), scaler
@@ -102,9 +103,13 @@ def sequence_windows(
 
     The id is the spec's last order column. A series shorter than a window gives none.
     """
-    series, fields, row_id = windowing.order(rows, spec), rows.schema.toNullable(), spec.order[-1]
+    series = windowing.order(rows, spec)
+    fields = rows.schema.toNullable()
+    row_id = spec.order[-1]
     first_id = StructField(f"first_{row_id}", fields[row_id].dataType)
-    schema = StructType([*(fields[name] for name in at_end), first_id, *StructType.fromDDL("inputs array<array<float>>")])
+    schema = StructType(
+        [*(fields[name] for name in at_end), first_id, *StructType.fromDDL("inputs array<array<float>>")]
+    )
     names = schema.names
 
     def cut(block: pa.Table, n_halo: int) -> pa.Table:
@@ -124,7 +129,8 @@ def _spectrum_features(windows: np.ndarray, seconds_per_row: np.ndarray) -> dict
     length = windows.shape[1]
     offsets = windows - np.nanmin(windows, axis=1, keepdims=True)
     signal = np.nan_to_num(offsets - np.nanmean(offsets, axis=1, keepdims=True))
-    ramp, taper = np.arange(length) - (length - 1) / 2, np.hanning(length + 1)[:-1]
+    ramp = np.arange(length) - (length - 1) / 2
+    taper = np.hanning(length + 1)[:-1]
     signal -= np.outer(signal @ ramp / (ramp @ ramp), ramp)
     power = np.abs(np.fft.rfft(signal * taper, axis=1))[:, 1:] ** 2
     frequency = np.fft.rfftfreq(length)[1:]
@@ -155,7 +161,9 @@ def spectra(
     """
     if windowing.length < 8:
         raise ValueError("A spectrum needs windows of at least 8 rows.")
-    series, fields, time = windowing.order(rows, spec), rows.schema.toNullable(), spec.order[0]
+    series = windowing.order(rows, spec)
+    fields = rows.schema.toNullable()
+    time = spec.order[0]
     described = _spectrum_features(np.zeros((1, windowing.length)), np.ones(1))
     computed = StructType.fromDDL(", ".join(["sensor string, n_values int", *(f"{name} double" for name in described)]))
     schema = StructType([*(fields[name] for name in at_end), *computed])

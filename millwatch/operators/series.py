@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from millwatch.functions.scalars import quoted
 from millwatch.operators.joins import attach
-from millwatch.operators.pieces import CUT_LENGTH, MAX_PIECES, PIECE, START, cut_into_pieces, leave_whole
+from millwatch.operators.pieces import CUT_LENGTH, MAX_PIECES, PIECE, START, CutPlan, leave_whole
 from millwatch.session import block_rows, checkpoint, task_count
 
 # A row's position in its series, from 0.
@@ -108,28 +108,46 @@ class Series:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, spec: SeriesSpec, distinct: bool = False, halo: int = 0, sizes: Sizes | None = None
+        cls,
+        rows: DataFrame,
+        spec: SeriesSpec,
+        distinct: bool = False,
+        halo: int = 0,
+        positions: bool = True,
+        sizes: Sizes | None = None,
     ) -> Series:
         """Order rows so that each can look ``halo`` rows back. With ``distinct``, rows that tie count once.
 
         The key and order columns are read more than once, so checkpoint an input that is costly to compute.
-        A caller that has counted the series already can pass their ``sizes``.
+        Two of these passes can be saved: one by doing without ``positions``, which leaves only running
+        aggregates, and one by passing the series' ``sizes``.
         """
         n_series, total, longest = sizes or Sizes.of(rows, spec.keys)
-        size, tasks, n_pieces = block_rows(rows.sparkSession), task_count(rows.sparkSession, total), 0
+        size = block_rows(rows.sparkSession)
+        tasks = task_count(rows.sparkSession, total)
         piece_rows = max(total // min(_PIECES_PER_TASK * tasks, MAX_PIECES), size // 4, 2 * halo, 1)
+        is_worth_cutting = longest > 2 * max(piece_rows, size)
+        plan = CutPlan.sampled(rows, spec.keys, spec.order, piece_rows) if is_worth_cutting else None
         split = longest > size or not spec.keys
-        if longest > 2 * max(piece_rows, size):
-            rows, n_pieces = cut_into_pieces(rows, spec.keys, spec.order, piece_rows, halo, distinct)
+        n_pieces = len(plan.entries) if plan else 0
+        if n_pieces:
+            if distinct and plan.has_many_copies:
+                rows = rows.dropDuplicates([*spec.keys, *spec.order])
+            if positions or halo:
+                plan = plan.counted(rows, halo, distinct, tasks)
+            rows = plan.apply(rows).repartitionById(tasks, PIECE)
         elif split:
-            rows = leave_whole(rows, spec.keys)
-        rows = rows.repartitionById(tasks, PIECE) if split else rows.repartition(tasks, *spec.keys)
-        return cls(rows, spec, halo, split, n_pieces, n_series + n_pieces + total // size, tasks)._numbered(distinct)
+            rows = leave_whole(rows, spec.keys).repartitionById(tasks, PIECE)
+        else:
+            rows = rows.repartition(tasks, *spec.keys)
+        series = cls(rows, spec, halo, split, n_pieces, n_series + n_pieces + total // size, tasks)
+        return series._in_order(distinct, positions or halo > 0)
 
     @property
     def rows(self) -> DataFrame:
-        """Every row once, with ``POS``."""
-        return self.padded.where(f"{POS} >= {START}").drop(PIECE, START, CUT_LENGTH) if self.split else self.padded
+        """Every row once."""
+        own = self.padded.where(f"{POS} >= {START}") if self.n_pieces and self.halo else self.padded
+        return own.drop(PIECE, START, CUT_LENGTH)
 
     def over(self, frame: str = "") -> str:
         """The ``OVER`` clause of a window on one piece and its halo."""
@@ -176,9 +194,12 @@ class Series:
 
         The table has the columns of :attr:`rows` and ``BLOCK``. Blocks lie within pieces, so nothing is shuffled.
         """
-        size, block = block_rows(self.padded.sparkSession), "0L"
+        size = block_rows(self.padded.sparkSession)
+        block = "0L"
         if self.split:
-            first, last = (f"{START} + greatest({POS} + {reach} - {START}, 0) div {size} * {size}" for reach in (0, self.halo))
+            first, last = (
+                f"{START} + greatest({POS} + {reach} - {START}, 0) div {size} * {size}" for reach in (0, self.halo)
+            )
             block = f"explode(sequence({first}, {last}, {size}))" if self.halo else first
         rows = self.padded.withColumn(BLOCK, F.expr(block)).drop(START, CUT_LENGTH)
 
@@ -194,10 +215,9 @@ class Series:
     def _piece_keys(self) -> tuple[str, ...]:
         return (*self.spec.keys, PIECE) if self.split else self.spec.keys
 
-    def _numbered(self, distinct: bool) -> Series:
-        first = f"greatest({START} - {self.halo}, 0)" if self.split else "0L"
-        if not distinct:
-            return self.with_columns({POS: f"{first} + row_number() {self.over()} - 1"})
-        ranked = self.with_columns({POS: f"{first} + dense_rank() {self.over()} - 1"})
-        marked = ranked.with_columns({"_is_copy": f"row_number() {self.over()} > rank() {self.over()}"})
-        return replace(self, padded=marked.padded.where("NOT _is_copy").drop("_is_copy"))
+    def _in_order(self, distinct: bool, positions: bool) -> Series:
+        columns = {"_is_copy": f"row_number() {self.over()} > rank() {self.over()}" if distinct else "false"}
+        if positions:
+            first = f"greatest({START} - {self.halo}, 0)" if self.split else "0L"
+            columns[POS] = f"{first} + {'dense_rank' if distinct else 'row_number'}() {self.over()} - 1"
+        return replace(self, padded=self.with_columns(columns).padded.where("NOT _is_copy").drop("_is_copy"))

@@ -14,7 +14,9 @@ from millwatch.functions.scalars import double, quoted
 from millwatch.functions.times import floor_time, from_micros, micros
 from millwatch.operators.series import CIRCUIT, POS, Series, SeriesSpec, Sizes
 
-TRAIN, VAL, TEST = "split = 'train'", "split = 'val'", "split = 'test'"
+TRAIN = "split = 'train'"
+VAL = "split = 'val'"
+TEST = "split = 'test'"
 
 _HOUR = timedelta(hours=1)
 
@@ -45,7 +47,9 @@ def _split(in_train: Column, before_test: Column) -> Column:
 def split_each(series: Series, fractions: Fractions = Fractions()) -> Series:
     """Add ``split`` by each row's position in its own series. Halves round to even."""
     in_train, before_test = (f"{POS} < rint({series.length()} * {double(end)})" for end in fractions.ends)
-    return series.with_columns({"split": f"CASE WHEN {in_train} THEN 'train' WHEN {before_test} THEN 'val' ELSE 'test' END"})
+    return series.with_columns(
+        {"split": f"CASE WHEN {in_train} THEN 'train' WHEN {before_test} THEN 'val' ELSE 'test' END"}
+    )
 
 
 @dataclass(frozen=True)
@@ -102,7 +106,8 @@ class Cuts:
             return F.lit(True)
         before = F.lit(False)
         for name in reversed(self.order):
-            column, bound = F.col(quoted(name)), F.lit(str(cut[name]))
+            column = F.col(quoted(name))
+            bound = F.lit(str(cut[name]))
             before = (column < bound) | ((column == bound) & before)
         return before
 

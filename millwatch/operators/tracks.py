@@ -51,7 +51,8 @@ class Tracks:
         label: str = "sensor",
     ) -> Tracks:
         """Pack each measure of each series; the column ``label`` gets the measure's name."""
-        fields, place = series.rows.schema.toNullable().add(BLOCK, "long"), [*series.spec.keys, BLOCK]
+        fields = series.rows.schema.toNullable().add(BLOCK, "long")
+        place = [*series.spec.keys, BLOCK]
         schema = StructType(
             [
                 *(fields[name] for name in place),

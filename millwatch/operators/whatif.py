@@ -38,13 +38,26 @@ def recent_rows(series: Series, questions: DataFrame, length: int, spec: SeriesS
     Rows are grouped into stretches of that length, so a question meets two stretches and no other row.
     """
     rows = checkpoint(series.rows.withColumn("_stretch", F.expr(f"{POS} div {length}")))
-    anchored = asof_join(questions, spec, rows, series.spec, {"_anchor": POS})
-    anchored = checkpoint(anchored.where("_anchor IS NOT NULL"))
+    anchored = checkpoint(_with_anchors(questions, spec, rows, series.spec.order[0], length))
     stretches = f"explode(sequence(greatest(_anchor - {length - 1}, 0) div {length}, _anchor div {length}))"
     asking = anchored.withColumn("_stretch", F.expr(stretches))
     tasks = task_count(rows.sparkSession, anchored.count() * length)
     joined = salted_join(asking, rows, [*spec.keys, "_stretch"], spec.order, QUESTIONS_PER_COPY, tasks)
-    return joined.withColumn("rows_back", F.expr(f"int(_anchor - {POS})")).where(f"rows_back BETWEEN 0 AND {length - 1}")
+    return joined.withColumn("rows_back", F.expr(f"int(_anchor - {POS})")).where(
+        f"rows_back BETWEEN 0 AND {length - 1}"
+    )
+
+
+def _with_anchors(questions: DataFrame, spec: SeriesSpec, rows: DataFrame, time: str, length: int) -> DataFrame:
+    """Keep the questions that have an anchor and add its position: first the stretch is found, then the row."""
+    stretches = rows.groupBy(*spec.keys, "_stretch").agg(
+        F.min(time).alias("_from"), F.collect_list(time).alias("times")
+    )
+    by_start = SeriesSpec(spec.keys, ("_from", "_stretch"))
+    found = asof_join(questions, spec, stretches, by_start, {"_found": "struct(_stretch, times)"})
+    n_earlier = f"size(filter(_found.times, each -> each <= {quoted(spec.order[0])}))"
+    anchor = f"_found._stretch * {length} + {n_earlier} - 1 AS _anchor"
+    return found.where("_found IS NOT NULL").selectExpr(*questions.columns, anchor)
 
 
 def last_complete_rows(series: Series) -> DataFrame:
@@ -126,7 +139,8 @@ def exact_inputs(names: Iterable[str]) -> dict[str, str]:
         if feature is None:
             inputs[name] = f"coalesce({_override(name)}, {quoted(name)})"
             continue
-        new, n_new = _override(feature.column), f"least(n_held, {feature.rows})"
+        new = _override(feature.column)
+        n_new = f"least(n_held, {feature.rows})"
         n, mean, variance, low, high = (_unheld(feature, part) for part in _AGGREGATES_BEHIND["std"])
         share = f"{n_new} / ({n} + {n_new})"
         deviation = f"sqrt({n} * ({variance} + pow({new} - {mean}, 2) * {share}) / ({n} + {n_new} - 1))"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwatch.columns import KEY_SENSORS, MEASURES, PH, SENSORS
-from millwatch.functions.scalars import text
+from millwatch.functions.scalars import is_among
 from millwatch.operators import charts, limits, regimes
 from millwatch.operators.charts import ALL_CHARTS, SHEWHART, SIGNAL_OF, ChartSettings, chart_points, fitted_charts
 from millwatch.operators.episodes import signal_runs
@@ -44,7 +44,7 @@ def control_limits_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def western_electric_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag every key sensor reading that completes a Western Electric pattern. A null fills a row but is never beyond."""
+    """Flag every key sensor reading that completes a Western Electric pattern. A null counts as in control."""
     started = fitted_charts(timed_readings(spark, data_dir), KEY_SENSORS, keep=["reading_id"])
     return chart_points(started, ["value", *SHEWHART]).select(*_POINT, "value", *SHEWHART)
 
@@ -59,7 +59,8 @@ def cusum_chart(spark: SparkSession, data_dir: str, delta_sigma: float = 1.0, h_
 
 def ewma_chart(spark: SparkSession, data_dir: str, ewma_lambda: float = 0.2, limit_width: float = 3.0) -> DataFrame:
     """Run an exponentially weighted moving average chart over the values of each circuit's key sensors."""
-    settings, readings = ChartSettings(ewma_lambda=ewma_lambda, limit_width=limit_width), timed_readings(spark, data_dir)
+    settings = ChartSettings(ewma_lambda=ewma_lambda, limit_width=limit_width)
+    readings = timed_readings(spark, data_dir)
     started = fitted_charts(readings, KEY_SENSORS, keep=["reading_id"], drop_missing=True, settings=settings)
     points = chart_points(started, ["t", "value", *charts.EWMA])
     return points.select(*_POINT, "t", "value", *charts.EWMA).withColumnRenamed("ewma_signal", "signal")
@@ -67,7 +68,9 @@ def ewma_chart(spark: SparkSession, data_dir: str, ewma_lambda: float = 0.2, lim
 
 def sensor_spc_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare how often each chart method signals, for all sensors of all circuits."""
-    methods = {rule: rule for rule in RULES} | {"any_rule": "any_violation", "cusum": "cusum_signal", "ewma": "ewma_signal"}
+    methods = (
+        {rule: rule for rule in RULES} | {"any_rule": "any_violation", "cusum": "cusum_signal", "ewma": "ewma_signal"}
+    )
     return charts.signal_summary(fitted_charts(timed_readings(spark, data_dir), SENSORS, drop_missing=True), methods)
 
 
@@ -75,7 +78,9 @@ def single_series_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all three charts over the prediction service's latency, one long series with no key to divide it by."""
     timed = PREDICTIONS.read(spark, data_dir).where("latency_ms IS NOT NULL")
     whole_service = SeriesSpec((), ("prediction_time", "prediction_id"))
-    points = chart_points(fitted_charts(timed, ["latency_ms"], whole_service, ["prediction_id"]), ["t", "value", *ALL_CHARTS])
+    points = chart_points(
+        fitted_charts(timed, ["latency_ms"], whole_service, ["prediction_id"]), ["t", "value", *ALL_CHARTS]
+    )
     return points.selectExpr("prediction_id", "t", "value AS latency_ms", *ALL_CHARTS)
 
 
@@ -90,7 +95,7 @@ def chart_on_demand(spark: SparkSession, data_dir: str, out_dir: str | None = No
     A request is ``unknown`` if its measure or chart is, and has a ``short_baseline`` under 30 baseline values.
     """
     requests = CHART_REQUESTS.read(spark, data_dir)
-    is_known = f"measure_name IN ({', '.join(map(text, MEASURES))}) AND chart_type IN ({', '.join(map(text, SIGNAL_OF))})"
+    is_known = f"{is_among('measure_name', MEASURES)} AND {is_among('chart_type', SIGNAL_OF)}"
     asked_about = timed_readings(spark, data_dir).join(requests.where(is_known), "circuit_id", "left_semi")
     series = Series.of(asked_about, CIRCUIT, distinct=True)
     tracks = Tracks.of(series, MEASURES, ["reading_id", "ts"], label="measure_name")

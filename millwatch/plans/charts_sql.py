@@ -27,7 +27,8 @@ CONTROL_LIMITS_TRIMMED = query(
         UNION ALL
         SELECT track, n_rounds + 1, inside
         FROM (SELECT *, [x FOR x IN kept IF abs(x - center) <= 3 * sigma] AS inside
-              FROM (SELECT *, round(list_avg(kept), 9) AS center, round(list_stddev_samp(kept), 9) AS sigma FROM passes))
+              FROM (SELECT *, round(list_avg(kept), 9) AS center, round(list_stddev_samp(kept), 9) AS sigma
+                    FROM passes))
         WHERE sigma > 0 AND len(inside) < len(kept))""",
     """SELECT *, center - 3 * sigma AS lcl_3, center + 3 * sigma AS ucl_3
        FROM (SELECT circuit_id, sensor, n_baseline, len(kept) AS n_kept, n_rounds,
@@ -37,7 +38,9 @@ CONTROL_LIMITS_TRIMMED = query(
 )
 
 WESTERN_ELECTRIC_RULES = query(
-    _tracks(KEY_SENSORS), charted(), f"SELECT {_POINT}, value, rule_1, rule_2, rule_3, rule_4, any_violation FROM charts"
+    _tracks(
+        KEY_SENSORS
+    ), charted(), f"SELECT {_POINT}, value, rule_1, rule_2, rule_3, rule_4, any_violation FROM charts"
 )
 
 CUSUM_CHART = query(
@@ -66,7 +69,7 @@ SENSOR_SPC_SUMMARY = query(
 SINGLE_SERIES_CHARTS = query(
     PREDICTIONS,
     fitted(
-        "SELECT 0 AS service, prediction_id, prediction_time, latency_ms AS value FROM predictions WHERE value IS NOT NULL",
+        "SELECT *, 0 AS service, latency_ms AS value FROM predictions WHERE value IS NOT NULL",
         "service",
         "prediction_time, prediction_id",
     ),
@@ -145,9 +148,11 @@ REGIME_SEGMENTS = query(
                CASE WHEN t + 99 <= n_values THEN round(stddev_samp(value) OVER w, 9) END AS next_sigma
         FROM numbered WINDOW w AS (PARTITION BY track ORDER BY t ROWS BETWEEN CURRENT ROW AND 99 FOLLOWING)),
     walk(track, t, segment_no, age, center, sigma, cu, cl, streak) AS (
-        SELECT track, 0::BIGINT, 0::BIGINT, 0, NULL::DOUBLE, NULL::DOUBLE, 0::DOUBLE, 0::DOUBLE, 180 FROM ahead WHERE t = 1
+        SELECT track, 0::BIGINT, 0::BIGINT, 0, NULL::DOUBLE, NULL::DOUBLE, 0::DOUBLE, 0::DOUBLE, 180 FROM ahead
+        WHERE t = 1
         UNION ALL
-        SELECT track, t, number, n, c, s, up, down, CASE WHEN n > 100 AND greatest(up, down) > 4 * s THEN streak + 1 ELSE 0 END
+        SELECT track, t, number, n, c, s, up, down,
+               CASE WHEN n > 100 AND greatest(up, down) > 4 * s THEN streak + 1 ELSE 0 END
         FROM (SELECT *, CASE WHEN n > 100 THEN greatest(0, cu + (value - c - s / 2)) ELSE 0 END AS up,
                      CASE WHEN n > 100 THEN greatest(0, cl + (c - value - s / 2)) ELSE 0 END AS down
               FROM (SELECT a.track, a.t, a.value, cu, cl, streak, segment_no + (streak = 180)::INT AS number,

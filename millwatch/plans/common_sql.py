@@ -23,6 +23,11 @@ def each(template: str, names: Iterable, separator: str = ", ") -> str:
     return separator.join(template.replace("#", str(name)) for name in names)
 
 
+def named(columns: dict[str, str]) -> str:
+    """A select list."""
+    return ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
+
+
 def cleaned(table: str, doubles: Iterable[str]) -> str:
     """A table's distinct rows with null for non-finite numbers."""
     return f"SELECT DISTINCT * REPLACE ({each('CASE WHEN isfinite(#) THEN # END AS #', doubles)}) FROM {table}"
@@ -114,7 +119,8 @@ DEFAULT_SETTINGS = "1.0::DOUBLE AS shift, 4.0::DOUBLE AS h, 0.2::DOUBLE AS weigh
 
 def _rule(needed: int, rows: int, sigmas: int) -> str:
     over = f"OVER (PARTITION BY track ORDER BY t ROWS {rows - 1} PRECEDING)"
-    above, below = f"value > center + {sigmas} * sigma", f"value < center - {sigmas} * sigma"
+    above = f"value > center + {sigmas} * sigma"
+    below = f"value < center - {sigmas} * sigma"
     return f"(t >= {rows} AND greatest(count(*) FILTER ({above}) {over}, count(*) FILTER ({below}) {over}) >= {needed})"
 
 
@@ -174,7 +180,8 @@ drifts AS MATERIALIZED (
     SELECT *, ks_p < 0.05 OR psi > 0.25 AS drift,
            CASE WHEN psi < 0.1 THEN 'none' WHEN psi > 0.25 THEN 'significant' ELSE 'moderate' END AS band
     FROM (SELECT *, CASE WHEN x < 0.1 THEN 1 ELSE
-                    round(2 * list_sum([pow(-1, k - 1) * exp(-2 * k * k * x * x) FOR k IN range(1, 101)]), 9) END AS ks_p
+                    round(2 * list_sum([pow(-1, k - 1) * exp(-2 * k * k * x * x) FOR k IN range(1, 101)]), 9) END
+                        AS ks_p
           FROM (SELECT *, ks_stat * sqrt(n_ref::DOUBLE * n_cur / (n_ref + n_cur)) AS x,
                        coalesce((SELECT sum(contribution) FROM bins WHERE bins.g = sizes.g), 0) AS psi
                 FROM sizes JOIN gaps USING (g))))"""
@@ -208,7 +215,7 @@ gold_cells AS MATERIALIZED (
         SELECT reading_id, sensor || '_' || unnest([{each("'#'", _LONG_ROLLING)}]) AS feature, unnest(cells) AS value
         FROM (SELECT reading_id, sensor, [{", ".join(_LONG_ROLLING.values())}] AS cells FROM sensor_cells)
         UNION ALL {melted("series", "reading_id", INPUTS, "feature")}
-        UNION ALL {" UNION ALL ".join(f"SELECT reading_id, '{name}', {sql} FROM series" for name, sql in CALENDAR.items())})
+        UNION ALL {melted(f"(SELECT *, {named(CALENDAR)} FROM series)", "reading_id", CALENDAR, "feature")})
     WHERE feature IN (SELECT feature FROM nodes))"""
 
 
@@ -224,7 +231,8 @@ walk AS (
     FROM walk w JOIN nodes n ON n.tree_id = w.tree_id AND n.node = w.node AND n.feature IS NOT NULL
     LEFT JOIN {cells} c ON {same_row} AND c.feature = n.feature),
 leaves AS (
-    SELECT {keys}, run_id, tree_id, leaf_value FROM walk JOIN nodes USING (run_id, tree_id, node) WHERE feature IS NULL),
+    SELECT {keys}, run_id, tree_id, leaf_value FROM walk JOIN nodes USING (run_id, tree_id, node)
+    WHERE feature IS NULL),
 scores AS MATERIALIZED (SELECT {keys}, run_id, fsum(leaf_value) AS predicted FROM leaves GROUP BY ALL)"""
 
 
@@ -236,8 +244,3 @@ def error_metrics(actual: str = "actual", predicted: str = "predicted") -> dict[
         "mae": f"avg(abs({actual} - {predicted}))",
         "r2": f"CASE WHEN min({actual}) < max({actual}) THEN 1 - {squared} / var_pop({actual}) END",
     }
-
-
-def named(columns: dict[str, str]) -> str:
-    """A select list."""
-    return ", ".join(f"{sql} AS {name}" for name, sql in columns.items())

@@ -29,7 +29,8 @@ def _latest_result(name: str, target: str) -> str:
     {name} AS (
         SELECT reading_id, a.{target} AS lab_{name}, sampled_at AS {name}_sampled_at
         FROM series s JOIN assays a ON a.circuit_id = s.circuit_id AND sampled_at <= ts AND a.{target} IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY sampled_at DESC, reported_at DESC, assay_id DESC) = 1)"""
+        QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY sampled_at DESC, reported_at DESC,
+        assay_id DESC) = 1)"""
 
 
 LAB_FORWARD_FILL = query(
@@ -84,10 +85,12 @@ SEQUENCE_WINDOWS = query(
     _SCALER,
     f"""
     scaled AS MATERIALIZED (
-        SELECT *, row_number() OVER (PARTITION BY circuit_id, split ORDER BY i) AS k, [{each(_STANDARDISED, INPUTS)}] AS x
+        SELECT *, row_number() OVER (PARTITION BY circuit_id, split ORDER BY i) AS k,
+               [{each(_STANDARDISED, INPUTS)}] AS x
         FROM complete WHERE EXISTS (SELECT 1 FROM scaler))""",
     f"""SELECT e.reading_id, e.circuit_id, e.ts, e.split, arg_min(r.reading_id, r.k) AS first_reading_id,
                list(r.x ORDER BY r.k) AS inputs, e.{IRON}::FLOAT AS {IRON}, e.{SILICA}::FLOAT AS {SILICA}
-        FROM scaled e JOIN scaled r ON r.circuit_id = e.circuit_id AND r.split = e.split AND r.k BETWEEN e.k - 179 AND e.k
+        FROM scaled e JOIN scaled r ON r.circuit_id = e.circuit_id AND r.split = e.split AND r.k BETWEEN e.k - 179
+            AND e.k
         WHERE e.k >= 180 AND (e.k - 180) % 30 = 0 GROUP BY ALL""",
 )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwatch.columns import INPUTS, MEASURES, TARGETS
-from millwatch.functions.scalars import text
+from millwatch.functions.scalars import is_among
 from millwatch.functions.times import calendar, week_start
 from millwatch.operators import drift, screening
 from millwatch.operators.drift import REPORT_COLUMNS
@@ -33,8 +33,9 @@ def _train_and_test_counts(spark: SparkSession, data_dir: str, measures: Sequenc
 def drift_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, measures: Sequence[str] = MEASURES
 ) -> DataFrame:
-    """Test each measure for drift between the train and the test period. Writes ``drift_report`` and ``drift_summary``."""
-    compared, output = drift.compare(_train_and_test_counts(spark, data_dir, measures), _BY_MEASURE), Output(spark, out_dir)
+    """Test each measure for drift from train to test period. Writes ``drift_report`` and ``drift_summary``."""
+    compared = drift.compare(_train_and_test_counts(spark, data_dir, measures), _BY_MEASURE)
+    output = Output(spark, out_dir)
     report = output.publish("drift_report", compared.select("measure_name", *REPORT_COLUMNS))
     output.publish("drift_summary", drift.drift_summary(report))
     return report
@@ -68,13 +69,17 @@ def drift_summary_by_circuit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each circuit one drift score, the share of its measures that drifted, and tell whether a target did."""
     circuits = timed_readings(spark, data_dir).select("circuit_id").distinct()
     report = circuits.join(drift_by_circuit(spark, data_dir), "circuit_id", "left")
-    on_target = f"count_if(drift AND measure_name IN ({', '.join(map(text, TARGETS))})) > 0 AS target_drifted"
+    on_target = f"count_if(drift AND {is_among('measure_name', TARGETS)}) > 0 AS target_drifted"
     return drift.drift_summary(report, ["circuit_id"], on_target)
 
 
 def target_drift_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test each week's fresh lab labels for drift against those of all earlier weeks."""
-    fresh = fresh_flags(timed_readings(spark, data_dir)).where("is_fresh").withColumn("week_start", F.expr(week_start("ts")))
+    fresh = (
+        fresh_flags(timed_readings(spark, data_dir))
+        .where("is_fresh")
+        .withColumn("week_start", F.expr(week_start("ts")))
+    )
     compared = drift.compare_with_past(melt(fresh, ["week_start"], TARGETS, "target_name"), "week_start", "target_name")
     n_ref, n_cur, *verdict = REPORT_COLUMNS
     return compared.select("week_start", "target_name", n_ref, n_cur, "ref_mean", "cur_mean", *verdict)

@@ -6,7 +6,9 @@ from millwatch.plans.common_sql import DRIFT_COLUMNS, SERIES, SPLIT, compared, e
 
 def _train_against_test(table: str, group: str) -> str:
     values = melted(table, "circuit_id, split", MEASURES, "measure_name")
-    return compared(f"SELECT struct_pack({group}) AS g, split = 'train' AS is_ref, value FROM ({values}) WHERE split <> 'val'")
+    return compared(
+        f"SELECT struct_pack({group}) AS g, split = 'train' AS is_ref, value FROM ({values}) WHERE split <> 'val'"
+    )
 
 
 _FLEET = f"{SERIES},{SPLIT},{_train_against_test('split_rows', 'measure_name')}"
@@ -20,11 +22,13 @@ DRIFT_REPORT = query(_FLEET, f"SELECT g.measure_name, {DRIFT_COLUMNS} FROM drift
 DRIFT_SUMMARY = query(_FLEET, f"SELECT {_SUMMARY} FROM drifts")
 
 PSI_BINS = query(
-    _FLEET, "SELECT g.measure_name, bin, lower_edge, upper_edge, n_ref, n_cur, ref_share, cur_share, contribution FROM bins"
+    _FLEET,
+    "SELECT g.measure_name, bin, lower_edge, upper_edge, n_ref, n_cur, ref_share, cur_share, contribution FROM bins",
 )
 
 WASSERSTEIN_DRIFT = query(
-    _FLEET, "SELECT g.measure_name, n_ref, n_cur, distance, distance / nullif(ref_std, 0) AS scaled_distance FROM drifts"
+    _FLEET,
+    "SELECT g.measure_name, n_ref, n_cur, distance, distance / nullif(ref_std, 0) AS scaled_distance FROM drifts",
 )
 
 DRIFT_BY_CIRCUIT = query(
@@ -35,7 +39,8 @@ DRIFT_SUMMARY_BY_CIRCUIT = query(
     _CIRCUITS,
     f"""SELECT circuit_id, {_SUMMARY},
                count(*) FILTER (drift AND g.measure_name IN ({each("'#'", TARGETS)})) > 0 AS target_drifted
-        FROM (SELECT DISTINCT circuit_id FROM series) LEFT JOIN drifts ON g.circuit_id = circuit_id GROUP BY circuit_id""",
+        FROM (SELECT DISTINCT circuit_id FROM series) LEFT JOIN drifts ON g.circuit_id = circuit_id
+              GROUP BY circuit_id""",
 )
 
 TARGET_DRIFT_WEEKLY = query(

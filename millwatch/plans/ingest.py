@@ -77,7 +77,8 @@ def silver_upsert(
 
     Lines without a valid time go to ``quarantine``.
     """
-    layers, all_lines = Layers(Output(spark, out_dir)), EXPORT_LINES.read(spark, data_dir)
+    layers = Layers(Output(spark, out_dir))
+    all_lines = EXPORT_LINES.read(spark, data_dir)
     for _, (lines,) in arrival_batches(spark, data_dir, [EXPORT_LINES], n_batches):
         layers.upsert_silver(lines, headers=all_lines)
     return layers.silver.read(empty_as=exports.typed_lines(all_lines).select(*SILVER_COLUMNS).schema)

@@ -47,13 +47,15 @@ typed AS MATERIALIZED (
 _SILVER = f"""{TYPED_LINES},
 silver AS (
     SELECT circuit_id, ts, file_id, line_no, delivered_at, {_MEASURES} FROM typed WHERE ts IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY circuit_id, ts ORDER BY delivered_at DESC, file_id DESC, line_no DESC) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY circuit_id, ts ORDER BY delivered_at DESC, file_id DESC,
+    line_no DESC) = 1)"""
 
 CSV_LOAD_TYPED = query(TYPED_LINES, "SELECT * EXCLUDE (delivered_at) FROM typed")
 
 CSV_PREVIEW = query(
     TYPED_LINES,
-    f"""SELECT file_id, line_no, row_number() OVER (PARTITION BY file_id ORDER BY ts NULLS LAST, line_no) - 1 AS position,
+    f"""SELECT file_id, line_no,
+               row_number() OVER (PARTITION BY file_id ORDER BY ts NULLS LAST, line_no) - 1 AS position,
                ts, {_MEASURES}
         FROM (SELECT * FROM typed QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY line_no) <= 20)""",
 )
@@ -61,7 +63,8 @@ CSV_PREVIEW = query(
 CSV_INFER_COLUMNS = query(
     _CELLS,
     """SELECT h.file_id, h.position, h.field AS column_name, count(cell) AS n_values,
-              CASE WHEN count(cell) = 0 THEN 'empty' WHEN h.position = 0 AND count(as_time) = count(cell) THEN 'timestamp'
+              CASE WHEN count(cell) = 0 THEN 'empty' WHEN h.position = 0 AND count(as_time) = count(cell)
+                  THEN 'timestamp'
                    WHEN count(as_number) = count(cell) THEN 'double' ELSE 'string' END AS inferred_type
        FROM fields h LEFT JOIN cells c ON c.file_id = h.file_id AND c.position = h.position AND cell <> ''
        WHERE h.line_no = 0 GROUP BY h.file_id, h.position, h.field""",
@@ -74,7 +77,8 @@ CSV_COERCION_AUDIT = query(
                min(line_no) FILTER (class = 'rejected') AS first_rejected_line
         FROM (SELECT *, CASE WHEN cell IS NULL THEN 'absent' WHEN cell = '' THEN 'empty'
                              WHEN column_name = 'ts' AND as_time IS NOT NULL THEN 'parsed'
-                             WHEN column_name <> 'ts' AND as_number IS NOT NULL THEN 'parsed' ELSE 'rejected' END AS class
+                             WHEN column_name <> 'ts' AND as_number IS NOT NULL THEN 'parsed' ELSE 'rejected' END
+                                 AS class
               FROM matched)
         GROUP BY ALL""",
 )
@@ -88,5 +92,6 @@ FROM (SELECT DISTINCT * FROM export_lines) GROUP BY file_id"""
 SILVER_UPSERT = query(_SILVER, "SELECT * FROM silver")
 
 EXPORTS_TO_GOLD = query(
-    _SILVER, f"SELECT *, {rolling_columns(SENSORS, 'PARTITION BY circuit_id ORDER BY ts')}, {named(CALENDAR)} FROM silver"
+    _SILVER,
+    f"SELECT *, {rolling_columns(SENSORS, 'PARTITION BY circuit_id ORDER BY ts')}, {named(CALENDAR)} FROM silver",
 )

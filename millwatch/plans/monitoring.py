@@ -47,12 +47,15 @@ def _with_eves(days: Collection[date]) -> set[date]:
 def _on_days(time: str, days: Collection[date]) -> Column:
     """Whether a time falls on one of the days; the range in front lets a Parquet scan skip the others."""
     listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
-    return F.expr(f"{time} >= '{min(days)}' AND {time} < '{max(days) + timedelta(days=1)}' AND date({time}) IN ({listed})")
+    return F.expr(
+        f"{time} >= '{min(days)}' AND {time} < '{max(days) + timedelta(days=1)}' AND date({time}) IN ({listed})"
+    )
 
 
 def backfill_labels(output: Output, predictions: DataFrame, assays: DataFrame, label: str = "") -> None:
     """Merge one batch of predictions and assays into ``labelled_predictions``, relabelling only the affected days."""
-    known_assays, labelled = output.daily("assays", "sampled_at"), output.daily("labelled_predictions", "prediction_time")
+    known_assays = output.daily("assays", "sampled_at")
+    labelled = output.daily("labelled_predictions", "prediction_time")
     predictions = predictions.select(*_PREDICTION)
     days, _ = concurrently(
         output.spark,
@@ -76,7 +79,9 @@ def label_backfill(
 
 
 def _daily_errors(predictions: DataFrame, assays: DataFrame) -> DataFrame:
-    labelled = label_predictions(predictions.select(*_PREDICTION), assays).withColumn("day", F.to_date("prediction_time"))
+    labelled = label_predictions(predictions.select(*_PREDICTION), assays).withColumn(
+        "day", F.to_date("prediction_time")
+    )
     pairs = {target: {"predicted": PREDICTED[target], "actual": ACTUAL[target]} for target in TARGETS}
     metrics = (
         "count(*) AS n_predictions",
@@ -94,7 +99,8 @@ def inference_monitor(spark: SparkSession, data_dir: str, out_dir: str | None =
     A rerun recomputes only the days changed by predictions and assays that arrived since the last one.
     """
     metrics = Output(spark, out_dir).daily("daily_metrics", "day")
-    predictions, assays = PREDICTIONS.read(spark, data_dir), ASSAYS.read(spark, data_dir)
+    predictions = PREDICTIONS.read(spark, data_dir)
+    assays = ASSAYS.read(spark, data_dir)
     for label, arrived in arrival_batches(spark, data_dir, [PREDICTIONS, ASSAYS], 1, reached(metrics.labels())):
         if days := _days_affected(*arrived):
             changed = predictions.where(_on_days("prediction_time", days))
@@ -144,7 +150,7 @@ def monitor_alerts(
     latency_limit_ms: float = LATENCY_LIMIT_MS,
     psi_limit: float = PSI_SIGNIFICANT,
 ) -> DataFrame:
-    """Alert per day and model version when 95th percentile latency or input drift is over its limit. Writes ``alerts``."""
+    """Alert per day and model version on 95th percentile latency and on input drift. Writes ``alerts``."""
     latencies, drifts = concurrently(
         spark,
         lambda: describe(_logged(spark, data_dir, "latency_ms"), ["latency_ms"], {"p95": 0.95}, _DAY_AND_VERSION),
@@ -162,7 +168,7 @@ def monitor_alerts(
 
 
 def latency_percentiles_approx(spark: SparkSession, data_dir: str, limit_ms: float = LATENCY_LIMIT_MS) -> DataFrame:
-    """Report approximate latency percentiles and limit breaches per model version: daily and, with null day, overall."""
+    """Report approximate latency percentiles and breaches per model version: daily and, with null day, overall."""
     statistics = (
         "count(*) AS n_predictions",
         f"count_if(latency_ms > {double(limit_ms)}) AS n_over_limit",

@@ -46,8 +46,10 @@ RETRAIN_TRIGGERS = query(
     """
     runs AS (
         SELECT *, min(prediction_time) OVER (PARTITION BY track, run) AS started_at
-        FROM (SELECT *, t - row_number() OVER (PARTITION BY track ORDER BY t) AS run FROM charts WHERE cusum_signal))""",
-    """SELECT circuit_id, arg_min(prediction_id, t) AS first_prediction_id, started_at, max(prediction_time) AS ended_at,
+        FROM (SELECT *, t - row_number() OVER (PARTITION BY track ORDER BY t) AS run FROM charts
+              WHERE cusum_signal))""",
+    """SELECT circuit_id, arg_min(prediction_id, t) AS first_prediction_id, started_at,
+              max(prediction_time) AS ended_at,
               count(*) AS n_points, max(greatest(cu, cl)) AS peak,
               min(prediction_time) FILTER (prediction_time >= started_at + INTERVAL 2 HOUR) AS triggered_at
        FROM runs GROUP BY circuit_id, run, started_at""",
@@ -60,7 +62,8 @@ def served_against_train(group: str) -> str:
     trained = melted("split_rows", "split", KEY_SENSORS, "sensor")
     sides = f"""
         SELECT g, false AS is_ref, value FROM served UNION ALL
-        SELECT g, true, value FROM (SELECT DISTINCT g FROM served) JOIN ({trained}) ON g.sensor = sensor AND split = 'train'"""
+        SELECT g, true, value FROM (SELECT DISTINCT g FROM served)
+               JOIN ({trained}) ON g.sensor = sensor AND split = 'train'"""
     grouped = f"served AS MATERIALIZED (SELECT struct_pack({group}, sensor) AS g, value FROM ({served}))"
     return f"{SERIES},{SPLIT},{PREDICTIONS},{grouped},{compared(sides)}"
 

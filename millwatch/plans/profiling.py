@@ -45,7 +45,8 @@ def eda_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     Also writes ``measure_statistics``, ``interval_statistics``, ``histograms``, ``fresh_targets`` and
     ``mean_baseline``, all from one ordering of the readings.
     """
-    rows, output = checkpoint(_with_steps(timed_readings(spark, data_dir))), Output(spark, out_dir)
+    rows = checkpoint(_with_steps(timed_readings(spark, data_dir)))
+    output = Output(spark, out_dir)
     narrow = checkpoint(rows.select(*READING_KEYS, *KEY_SENSORS, *TARGETS, "interval_s", "is_fresh"))
     report, *_ = concurrently(
         spark,
@@ -105,8 +106,11 @@ def sensor_histograms(spark: SparkSession, data_dir: str, bins: int = 40) -> Dat
 def top_correlated_features(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """List the gold features most strongly correlated with each target."""
     series = Series.of(timed_readings(spark, data_dir), CIRCUIT, distinct=True, halo=HISTORY_ROWS)
-    stored, derived = [*INPUTS, *CALENDAR], list(DERIVED.values())
-    return screening.strongest(screening.correlations(series.with_columns(calendar("ts")), stored, derived, TARGETS), count)
+    stored = [*INPUTS, *CALENDAR]
+    derived = list(DERIVED.values())
+    return screening.strongest(
+        screening.correlations(series.with_columns(calendar("ts")), stored, derived, TARGETS), count
+    )
 
 
 def naive_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

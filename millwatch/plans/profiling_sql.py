@@ -25,7 +25,9 @@ def _extent(same_group: str) -> str:
     100 * avg(is_fresh::INT) AS fresh_pct"""
 
 
-EDA_REPORT = query(SERIES, f"SELECT circuit_id, {_extent('o.circuit_id = s.circuit_id')} FROM series s GROUP BY circuit_id")
+EDA_REPORT = query(
+    SERIES, f"SELECT circuit_id, {_extent('o.circuit_id = s.circuit_id')} FROM series s GROUP BY circuit_id"
+)
 
 FLEET_EXTENT = query(SERIES, f"SELECT {_extent('true')} FROM series")
 
@@ -41,7 +43,8 @@ READING_QUALITY_AUDIT = query(
 SAMPLING_INTERVALS = query(
     SERIES,
     """SELECT circuit_id, count(*) AS n_intervals, avg(interval_s) AS mean_s, stddev_samp(interval_s) AS std_s,
-              min(interval_s) AS min_s, quantile_cont(interval_s, 0.25) AS p25_s, quantile_cont(interval_s, 0.5) AS median_s,
+              min(interval_s) AS min_s, quantile_cont(interval_s, 0.25) AS p25_s,
+              quantile_cont(interval_s, 0.5) AS median_s,
               quantile_cont(interval_s, 0.75) AS p75_s, max(interval_s) AS max_s
        FROM series WHERE i > 1 GROUP BY circuit_id""",
 )
@@ -94,7 +97,8 @@ NAIVE_BASELINE = query(
     each(
         f"""SELECT '#' AS target_name, max(train_mean) AS train_mean, count(actual) AS n_test,
                    {named(error_metrics("actual", "t.train_mean"))}
-            FROM (SELECT CASE split WHEN 'test' THEN # END AS actual, avg(#) FILTER (split = 'train') OVER () AS train_mean
+            FROM (SELECT CASE split WHEN 'test' THEN # END AS actual,
+                         avg(#) FILTER (split = 'train') OVER () AS train_mean
                   FROM split_rows) t""",
         TARGETS,
         " UNION ALL ",

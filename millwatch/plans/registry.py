@@ -35,8 +35,11 @@ def model_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fresh_vs_all_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every fresh-label run with the all-rows run of its target that was newest when it started."""
-    runs, by_start = Registry.read(spark, data_dir).runs, SeriesSpec(("target_name",), ("started_at", "run_id"))
-    fresh = runs.where(f"experiment = {text(FRESH_EXPERIMENT)}").select("run_id", "target_name", "started_at", "test_rmse")
+    runs = Registry.read(spark, data_dir).runs
+    by_start = SeriesSpec(("target_name",), ("started_at", "run_id"))
+    fresh = runs.where(f"experiment = {text(FRESH_EXPERIMENT)}").select(
+        "run_id", "target_name", "started_at", "test_rmse"
+    )
     all_rows = runs.where(f"experiment = {text(ALL_ROWS_EXPERIMENT)} AND target_name IS NOT NULL")
     return asof_join(fresh, by_start, all_rows, by_start, {"earlier": "struct(run_id, test_rmse)"}).selectExpr(
         "run_id",
@@ -72,7 +75,9 @@ def aliased_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("target_name", "alias_name", "split", "run_id", *scores.columns[4:])
 
 
-def early_stopping_curve(spark: SparkSession, data_dir: str, alias: str = PRODUCTION, patience: int = PATIENCE) -> DataFrame:
+def early_stopping_curve(
+    spark: SparkSession, data_dir: str, alias: str = PRODUCTION, patience: int = PATIENCE
+) -> DataFrame:
     """Trace each model's validation error tree by tree, and mark where early stopping would cut it."""
     models = standard_targets(Registry.read(spark, data_dir).models(alias))
     rows = usable_rows(timed_readings(spark, data_dir), features_of(models.values()))

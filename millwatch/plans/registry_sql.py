@@ -28,7 +28,8 @@ MODEL_STATUS = query(
 
 FRESH_VS_ALL_RUNS = query(
     "runs AS (SELECT * REPLACE (CASE WHEN isfinite(test_rmse) THEN test_rmse END AS test_rmse) FROM model_runs)",
-    """SELECT f.run_id, f.target_name, f.test_rmse AS fresh_rmse, b.run_id AS baseline_run_id, b.test_rmse AS all_rows_rmse,
+    """SELECT f.run_id, f.target_name, f.test_rmse AS fresh_rmse, b.run_id AS baseline_run_id,
+              b.test_rmse AS all_rows_rmse,
               100 * (1 - f.test_rmse / nullif(b.test_rmse, 0)) AS improvement_pct
        FROM runs f LEFT JOIN runs b
             ON b.experiment = 'baseline' AND b.target_name = f.target_name AND b.started_at <= f.started_at

@@ -47,10 +47,14 @@ def model_report(spark: SparkSession, models: Mapping[str, Model], alias: str) -
     return small_frame(spark, rows, "target_name string, alias_name string, run_id bigint")
 
 
-def score_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None, alias: str = PRODUCTION) -> DataFrame:
+def score_readings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, alias: str = PRODUCTION
+) -> DataFrame:
     """Score every reading with each target's model. Writes ``predictions``, and ``models_used`` with null for none."""
     models = standard_targets(Registry.read(spark, data_dir).models(alias))
-    scored = score_targets(gold_rows(timed_readings(spark, data_dir), features_of(models.values())), models, READING_KEYS)
+    scored = score_targets(
+        gold_rows(timed_readings(spark, data_dir), features_of(models.values())), models, READING_KEYS
+    )
     stored = Output(spark, out_dir).publish_all(predictions=scored, models_used=model_report(spark, models, alias))
     return stored["predictions"]
 
@@ -60,7 +64,9 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where("status <> 'ok'").select("request_id", "status", "body")
 
 
-def score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None, alias: str = PRODUCTION) -> DataFrame:
+def score_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, alias: str = PRODUCTION
+) -> DataFrame:
     """Validate prediction calls and score their feature rows. Writes ``request_predictions`` and ``rejected_requests``.
 
     A rejected call gives one row whose status is ``invalid``, ``empty``, ``no_model`` or ``missing_feature``.

@@ -20,7 +20,8 @@ _KEYS = "reading_id, circuit_id, ts"
 
 def _residuals(rows: str, models: str) -> str:
     return f"""
-    jobs AS MATERIALIZED (SELECT * FROM ({melted(rows, _KEYS, TARGETS, "target_name")}) JOIN {models} USING (target_name)),
+    jobs AS MATERIALIZED (SELECT *
+                          FROM ({melted(rows, _KEYS, TARGETS, "target_name")}) JOIN {models} USING (target_name)),
     {scored("SELECT * FROM jobs")},
     residuals AS MATERIALIZED (
         SELECT {_KEYS}, target_name, run_id, predicted, value AS actual, round(value - predicted, 9) AS residual
@@ -107,7 +108,8 @@ valid AS MATERIALIZED (
     WHERE json_type(doc, '$.rows') = 'ARRAY' AND coalesce(json_type(doc, '$.target'), 'NULL') IN ('NULL', 'VARCHAR')
       AND request_id NOT IN (SELECT request_id FROM feature_rows WHERE NOT {holds_only_numbers("sent")})),
 sent_cells AS MATERIALIZED (
-    SELECT request_id, row_no, {entries("sent")} FROM feature_rows WHERE request_id IN (SELECT request_id FROM valid))"""
+    SELECT request_id, row_no, {entries("sent")} FROM feature_rows
+    WHERE request_id IN (SELECT request_id FROM valid))"""
 
 SCORE_REQUESTS = query(
     _PREDICT_CALLS,
@@ -125,7 +127,8 @@ SCORE_REQUESTS = query(
         FROM calls),
     jobs AS MATERIALIZED (
         SELECT request_id, row_no, target_name, run_id
-        FROM checked JOIN valid USING (request_id) JOIN feature_rows USING (request_id) JOIN signatures USING (target_name)
+        FROM checked JOIN valid USING (request_id) JOIN feature_rows USING (request_id)
+        JOIN signatures USING (target_name)
         WHERE status = 'ok')""",
     scored("SELECT * FROM jobs", "sent_cells", "request_id, row_no"),
     """SELECT request_id, row_no, target_name, status, run_id, predicted

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwatch.columns import AMINA, DENSITY, IRON, KEY_SENSORS, PH, SENSORS, SILICA
-from millwatch.functions.scalars import double, rounded, text
+from millwatch.functions.scalars import double, is_among, rounded, text
 from millwatch.models.registry import PRODUCTION, Registry, standard_targets
 from millwatch.models.scoring import Model, columns_of, features_of
 from millwatch.models.serving import Service, delta, with_predictions
@@ -29,7 +29,7 @@ PH_SETPOINTS = [step / 10 for step in range(80, 111)]
 DENSITY_SETPOINTS = [step / 20 for step in range(30, 41)]
 PREFERENCE = {IRON: 1, SILICA: -1}
 
-_SENSOR_OVERRIDES = f"filter(overrides, each -> each.sensor IN ({', '.join(map(text, SENSORS))}))"
+_SENSOR_OVERRIDES = f"filter(overrides, each -> {is_among('each.sensor', SENSORS)})"
 _QUESTION = ("scenario_id", "circuit_id", "as_of")
 
 
@@ -56,7 +56,9 @@ def _scenario_states(spark: SparkSession, data_dir: str, models: Mapping[str, Mo
     series = Series.of(timed_readings(spark, data_dir, measures), CIRCUIT, distinct=True)
     history = recent_rows(series, scenarios.selectExpr(*_QUESTION, f"{held} AS held"), gold.HISTORY_ROWS + 1)
     states = summarise_history(history, ["scenario_id"], measures, gold.derived_among(names), held="held")
-    questions = scenarios.selectExpr("scenario_id", "target_name", f"map_from_entries({_SENSOR_OVERRIDES}) AS overrides")
+    questions = scenarios.selectExpr(
+        "scenario_id", "target_name", f"map_from_entries({_SENSOR_OVERRIDES}) AS overrides"
+    )
     return states.join(questions, "scenario_id")
 
 
@@ -87,7 +89,12 @@ def whatif_ph_sweep(spark: SparkSession, data_dir: str, target: str = IRON) -> D
 def _both_ways(states: DataFrame, key: str, models: Mapping[str, Model], *keep: str) -> DataFrame:
     names = _gold_inputs(models)
     variants = {"baseline": columns_of(states), "naive_pred": quick_inputs(names), "exact_pred": exact_inputs(names)}
-    answers = ("naive_pred", f"{delta('naive_pred')} AS naive_delta", "exact_pred", f"{delta('exact_pred')} AS exact_delta")
+    answers = (
+        "naive_pred",
+        f"{delta('naive_pred')} AS naive_delta",
+        "exact_pred",
+        f"{delta('exact_pred')} AS exact_delta",
+    )
     return with_predictions(states, key, models, **variants).selectExpr(*keep, "baseline", *answers)
 
 
@@ -95,7 +102,9 @@ def whatif_setpoint_grid(spark: SparkSession, data_dir: str, alias: str = PRODUC
     """Find the pH and density setting with the best predicted quality for each circuit; ties go to the lower values."""
     models = standard_targets(Registry.read(spark, data_dir).models(alias))
     names = _gold_inputs(models)
-    states = _current_states(spark, data_dir, names).withColumn("target_name", F.expr(_each_of(map(text, models), "string")))
+    states = _current_states(spark, data_dir, names).withColumn(
+        "target_name", F.expr(_each_of(map(text, models), "string"))
+    )
     candidates = (
         with_predictions(states, "target_name", models, baseline=columns_of(states))
         .withColumn("best_ph", F.expr(_each_of(map(double, PH_SETPOINTS), "double")))
@@ -105,7 +114,8 @@ def whatif_setpoint_grid(spark: SparkSession, data_dir: str, alias: str = PRODUC
     scored = with_predictions(candidates, "target_name", models, best_pred=quick_inputs(names))
     scored = scored.withColumns({name: F.expr(rounded(name)) for name in ("baseline", "best_pred")})
     sign = f"map({', '.join(f'{text(target)}, {sign}' for target, sign in PREFERENCE.items())})[target_name]"
-    best = f"min_by(struct(best_ph, best_density, best_pred), struct(-{sign} * best_pred, best_ph, best_density)) AS best"
+    ranking = f"struct(-{sign} * best_pred, best_ph, best_density)"
+    best = f"min_by(struct(best_ph, best_density, best_pred), {ranking}) AS best"
     keys = ("circuit_id", "target_name", "reading_id", "baseline")
     return scored.groupBy(*keys).agg(F.expr(best)).selectExpr(*keys, "best.*", "best.best_pred - baseline AS delta")
 
@@ -122,7 +132,9 @@ def whatif_feature_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     windows = gold.STANDARD.windows
     questions = SCENARIOS.read(spark, data_dir).selectExpr(*_QUESTION, f"{_SENSOR_OVERRIDES} AS overrides")
     series = Series.of(timed_readings(spark, data_dir, SENSORS), CIRCUIT, distinct=True)
-    history = recent_rows(series, questions.where("size(overrides) > 0"), max(windows)).selectExpr("*", "inline(overrides)")
+    history = recent_rows(
+        series, questions.where("size(overrides) > 0"), max(windows)
+    ).selectExpr("*", "inline(overrides)")
     own_value = f"CASE sensor {' '.join(f'WHEN {text(name)} THEN {name}' for name in SENSORS)} END"
     features = [Feature("value", stat, rows) for rows in windows for stat in ROLLING_STATS]
     keys = ["scenario_id", "sensor", "new_value"]
@@ -131,7 +143,9 @@ def whatif_feature_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     names = [feature.name for feature in features]
     ways = {"naive": quick_inputs(names), "exact": exact_inputs(names)}
     columns = [(way, stat) for way in ways for stat in ROLLING_STATS]
-    cases = {str(rows): {f"{way}_{stat}": ways[way][f"value_{stat}_{rows}"] for way, stat in columns} for rows in windows}
+    cases = {
+        str(rows): {f"{way}_{stat}": ways[way][f"value_{stat}_{rows}"] for way, stat in columns} for rows in windows
+    }
     states = states.withColumn("overrides", F.expr("map('value', new_value)"))
     per_window = stack(states, ["scenario_id", "sensor", "reading_id"], "window_rows", cases)
     shown = [f"{way}_{stat}" for way, stat in columns]
@@ -169,7 +183,9 @@ def whatif_amina_history(spark: SparkSession, data_dir: str, factor: float = 1.1
 
     actual = columns_of(rows)
     altered = {**actual, AMINA: "more_amina", **{name: feature.name for name, feature in changed.items()}}
-    entries = [part for t, model in models.items() for part in (F.lit(t), model.predict(altered) - model.predict(actual))]
+    entries = [
+        part for t, model in models.items() for part in (F.lit(t), model.predict(altered) - model.predict(actual))
+    ]
     changes = rows.select("circuit_id", F.create_map(*entries).cast("map<string, double>").alias("changes"))
     deltas = changes.selectExpr("circuit_id", "explode(changes) AS (target_name, delta)")
     counts = ("count(*) AS n_rows", "count_if(delta > 0) AS n_raised", "count_if(delta < 0) AS n_lowered")
@@ -178,10 +194,15 @@ def whatif_amina_history(spark: SparkSession, data_dir: str, factor: float = 1.1
     return deltas.groupBy("circuit_id", "target_name").agg(*map(F.expr, counts + sizes))
 
 
-def whatif_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None, alias: str = PRODUCTION) -> DataFrame:
+def whatif_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, alias: str = PRODUCTION
+) -> DataFrame:
     """Validate what-if calls and answer them by the quick rule. Writes ``whatif_answers`` and ``rejected_whatifs``."""
     service = Service.of(Registry.read(spark, data_dir), alias)
     checked = service.check_whatif(whatif_calls(API_REQUESTS.read(spark, data_dir)))
-    stored = Output(spark, out_dir).publish_all(whatif_answers=service.whatif(checked), rejected_whatifs=rejected(checked))
-    answers, refusals = stored["whatif_answers"].drop("overrides"), stored["rejected_whatifs"].drop("body")
+    stored = Output(spark, out_dir).publish_all(
+        whatif_answers=service.whatif(checked), rejected_whatifs=rejected(checked)
+    )
+    answers = stored["whatif_answers"].drop("overrides")
+    refusals = stored["rejected_whatifs"].drop("body")
     return answers.unionByName(refusals, allowMissingColumns=True)

@@ -55,12 +55,13 @@ _FROM_GOLD = "SELECT DISTINCT q, feature, value FROM questions JOIN gold_cells U
 
 def _answered(questions: str, *variants: str, base: str = _FROM_GOLD) -> str:
     """``answers``: the questions, keyed ``q`` as in ``overridden``, with their baseline and each variant."""
+    jobs = "SELECT *, unnest(['baseline', 'naive', 'exact']) AS variant FROM questions"
     return f"""{_PARSED},
     questions AS MATERIALIZED ({questions}),
     base_cells AS MATERIALIZED ({base}),
     variant_cells AS MATERIALIZED (
         {" UNION ALL ".join(["SELECT q, 'baseline' AS variant, feature, value FROM base_cells", *variants])}),
-    {scored("SELECT *, unnest(['baseline', 'naive', 'exact']) AS variant FROM questions", "variant_cells", "q, variant")},
+    {scored(jobs, "variant_cells", "q, variant")},
     answers AS (
         SELECT * FROM questions JOIN (
             SELECT q, run_id, {each("max(predicted) FILTER (variant = '#') AS #", ("baseline", "naive", "exact"))}

@@ -6,40 +6,39 @@ from pyspark.sql import DataFrame
 
 from millwatch.columns import TARGETS
 from millwatch.functions.json_values import as_text, elements, is_absent, members, number_map, parse_object
-from millwatch.functions.scalars import text
+from millwatch.functions.scalars import all_present, text
 from millwatch.session import checkpoint, setting
 
-_TARGET = "message['target']"
 
-
-def _messages(requests: DataFrame, endpoint: str) -> DataFrame:
-    calls = requests.where(f"endpoint = {text(endpoint)}").select("request_id", "body")
-    return calls.distinct().selectExpr("*", f"{parse_object('body')} AS message")
-
-
-def _parse_once(parsed: DataFrame) -> DataFrame:
-    """Store the parsed calls. Of repeated names in an object the last one counts."""
-    with setting(parsed.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
-        return checkpoint(parsed)
+def _parse(requests: DataFrame, endpoint: str, **parts: str) -> DataFrame:
+    """Store an endpoint's distinct calls with ``parts`` of their ``message``. Of repeated names the last counts."""
+    calls = requests.where(f"endpoint = {text(endpoint)}").select("request_id", "body").distinct()
+    with setting(calls.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        messages = calls.selectExpr("*", f"{parse_object('body')} AS message")
+        return checkpoint(messages.selectExpr(*calls.columns, *(f"{sql} AS {name}" for name, sql in parts.items())))
 
 
 def predict_requests(requests: DataFrame) -> DataFrame:
     """Parse each distinct prediction call into its ``feature_rows``, its wanted ``targets`` and ``is_valid``."""
-    rows, features = elements("message['rows']"), number_map(members("item") + "['features']")
-    parsed = _messages(requests, "predict").selectExpr(
-        "*", f"transform({rows}, item -> {features}) AS feature_rows", f"{as_text(_TARGET)} AS target"
+    rows = elements("message['rows']")
+    features = number_map(members("item") + "['features']")
+    parsed = _parse(
+        requests,
+        "predict",
+        feature_rows=f"transform({rows}, item -> {features})",
+        target=as_text("message['target']"),
+        has_no_target=is_absent("message['target']"),
     )
-    valid = f"forall(feature_rows, item -> item IS NOT NULL) AND (target IS NOT NULL OR {is_absent(_TARGET)})"
+    is_valid = "forall(feature_rows, item -> item IS NOT NULL) AND (target IS NOT NULL OR has_no_target)"
     targets = f"IF(target <> '', array(target), array({', '.join(map(text, TARGETS))})) AS targets"
-    return _parse_once(parsed.selectExpr("request_id", "body", "feature_rows", targets, f"({valid}) IS TRUE AS is_valid"))
+    return parsed.selectExpr("request_id", "body", "feature_rows", targets, f"({is_valid}) IS TRUE AS is_valid")
 
 
 def whatif_calls(requests: DataFrame) -> DataFrame:
     """Parse each distinct what-if call into its ``target_name``, ``features``, ``overrides`` and ``is_valid``."""
     parts = {
-        "target_name": as_text(_TARGET),
+        "target_name": as_text("message['target']"),
         "features": number_map("message['current_features']"),
         "overrides": number_map("message['overrides']"),
     }
-    parsed = _messages(requests, "whatif").selectExpr("request_id", "body", *(f"{sql} AS {name}" for name, sql in parts.items()))
-    return _parse_once(parsed.selectExpr("*", " AND ".join(f"{name} IS NOT NULL" for name in parts) + " AS is_valid"))
+    return _parse(requests, "whatif", **parts).selectExpr("*", f"{all_present(parts)} AS is_valid")

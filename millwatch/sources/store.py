@@ -162,7 +162,8 @@ class DailyTable(Table):
 
     def read_days(self, days: Collection[date], empty_as: StructType | str | None = None) -> DataFrame:
         """Read the given days only."""
-        writes, wanted = self._current(), {str(day) for day in days}
+        writes = self._current()
+        wanted = {str(day) for day in days}
         folders = [folder for folder in self._folders(writes) if folder.rpartition("=")[2] in wanted]
         return self._scan(writes, folders, empty_as)
 

@@ -32,15 +32,20 @@ class ControlCharts(StreamJob):
     baseline_values = 100
 
     def transform(self, readings: DataFrame) -> DataFrame:
-        values = readings.where(f"{self.sensor} IS NOT NULL").select("reading_id", "circuit_id", "received_at", self.sensor)
+        values = readings.where(f"{self.sensor} IS NOT NULL").select(
+            "reading_id", "circuit_id", "received_at", self.sensor
+        )
         return without_repeats(values, READINGS)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        carried, series = self.output.table("chart_state"), Series.of(batch, _BY_ARRIVAL)
+        carried = self.output.table("chart_state")
+        series = Series.of(batch, _BY_ARRIVAL)
         circuits = checkpoint(self._with_baselines_filled(carried.read(empty_as=_CARRIED), series))
         charts = start_charts(self._past_baseline(series, circuits))
         points = chart_points(charts, ["t", "value", *ALL_CHARTS])
-        self.output.table("chart_points").append(points.select("reading_id", "circuit_id", "t", "value", *ALL_CHARTS), label)
+        self.output.table("chart_points").append(
+            points.select("reading_id", "circuit_id", "t", "value", *ALL_CHARTS), label
+        )
 
         ends = block_states(charts).groupBy("circuit_id").agg(F.expr(f"max_by(leaving, {BLOCK}) AS leaving"))
         advanced = circuits.join(ends, "circuit_id", "left")
@@ -51,7 +56,7 @@ class ControlCharts(StreamJob):
 
     def _with_baselines_filled(self, carried: DataFrame, series: Series) -> DataFrame:
         """Top each circuit's baseline up from its first new values; ``n_lacking`` is how many it needed."""
-        in_order = f"transform(array_sort(collect_list(struct({POS}, {self.sensor} AS value))), each -> each.value) AS firsts"
+        in_order = f"sort_array(collect_list(struct({POS}, {self.sensor} AS value))).value AS firsts"
         firsts = series.rows.where(f"{POS} < {self.baseline_values}").groupBy("circuit_id").agg(F.expr(in_order))
         return carried.join(firsts, "circuit_id", "full").selectExpr(
             "circuit_id",
@@ -63,7 +68,9 @@ class ControlCharts(StreamJob):
     def _past_baseline(self, series: Series, circuits: DataFrame) -> Tracks:
         """Return the new values that follow a full baseline, with their limits and the state to resume from."""
         full = with_array_moments(circuits.where(f"size(baseline) = {self.baseline_values}"), "baseline")
-        limits = full.selectExpr("circuit_id", "state", "n_lacking", *(f"{sql} AS {name}" for name, sql in FITTED.items()))
+        limits = full.selectExpr(
+            "circuit_id", "state", "n_lacking", *(f"{sql} AS {name}" for name, sql in FITTED.items())
+        )
         tracks = Tracks.of(series, [self.sensor], keep=["reading_id"])
         skipped = f"int(greatest(n_lacking - {BLOCK}, 0))"
         rest = {name: F.expr(f"slice({name}, {skipped} + 1, int(n_rows))") for name in ("value", "reading_id")}

@@ -30,11 +30,15 @@ class ExportIngest(StreamJob):
         concurrently(
             self.spark,
             lambda: self.output.table("typed_exports").append(typed.where("ts IS NOT NULL").drop("raw_text"), label),
-            lambda: self.output.table("quarantine").append(typed.where("ts IS NULL").select(*QUARANTINE_COLUMNS), label),
+            lambda: self.output.table("quarantine").append(
+                typed.where("ts IS NULL").select(*QUARANTINE_COLUMNS), label
+            ),
         )
 
     def result(self) -> DataFrame:
-        accepted = self.output.table("typed_exports").read().selectExpr("file_id", "ts", f"{count_missing(MEASURES)} AS nulls")
+        accepted = (
+            self.output.table("typed_exports").read().selectExpr("file_id", "ts", f"{count_missing(MEASURES)} AS nulls")
+        )
         lines = accepted.unionByName(self.output.table("quarantine").read().select("file_id"), allowMissingColumns=True)
         counts = (
             "count(ts) AS n_accepted",

@@ -26,13 +26,17 @@ REPEAT_MEMORY = "1 hour"
 
 def read_inbox(spark: SparkSession, source: Source, folder: str) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, with the source's declared schema."""
-    return nullify_non_finite(spark.readStream.schema(source.schema).option("recursiveFileLookup", True).parquet(folder))
+    return nullify_non_finite(
+        spark.readStream.schema(source.schema).option("recursiveFileLookup", True).parquet(folder)
+    )
 
 
 def without_repeats(stream: DataFrame, source: Source) -> DataFrame:
     """Pass each row of a stream once, also when its copies fall into different micro-batches."""
     arrived = stream.withColumn("_arrived", F.expr(f"timestamp_micros({micros(source.arrival)})"))
-    return arrived.withWatermark("_arrived", REPEAT_MEMORY).dropDuplicates([*source.identity, "_arrived"]).drop("_arrived")
+    return (
+        arrived.withWatermark("_arrived", REPEAT_MEMORY).dropDuplicates([*source.identity, "_arrived"]).drop("_arrived")
+    )
 
 
 def closing_label(state: Table) -> str:
@@ -66,7 +70,7 @@ class StreamJob(ABC):
         """Emit what the job holds back for late rows, once it is known that no more will come."""
 
     def start(self, *inboxes: str, **trigger: object) -> StreamingQuery:
-        """Start on one folder per source. ``trigger`` is passed to Spark; by default the job stops when it caught up."""
+        """Start on one folder per source. Without a Spark ``trigger``, the job stops once it has caught up."""
         plan = self.transform(*(read_inbox(self.spark, *pair) for pair in zip(self.sources, inboxes, strict=True)))
 
         def on_batch(batch: DataFrame, number: int) -> None:

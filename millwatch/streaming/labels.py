@@ -11,7 +11,7 @@ from millwatch.columns import IRON, PREDICTED, READING_KEYS, SILICA, TARGETS
 from millwatch.functions.scalars import double
 from millwatch.functions.times import interval, timestamp
 from millwatch.operators.labels import LABEL_TOLERANCE, LABEL_VALIDITY, first_reported_assays
-from millwatch.operators.series import BEFORE, POS, Running, Series, SeriesSpec
+from millwatch.operators.series import BEFORE, Running, Series, SeriesSpec
 from millwatch.session import checkpoint, concurrently
 from millwatch.sources.arrivals import DEFAULT_BATCHES
 from millwatch.sources.tables import ASSAYS, PREDICTIONS, READINGS
@@ -28,13 +28,18 @@ class FreshLabels(StreamJob):
     sources = (READINGS,)
 
     def transform(self, readings: DataFrame) -> DataFrame:
-        return without_repeats(readings.where("ts IS NOT NULL").select(*READING_KEYS, "received_at", *TARGETS), READINGS)
+        return without_repeats(
+            readings.where("ts IS NOT NULL").select(*READING_KEYS, "received_at", *TARGETS), READINGS
+        )
 
     def store(self, batch: DataFrame, label: str) -> None:
-        carried, arrived = self.output.table("last_accepted"), batch.selectExpr("*", "true AS is_new", "1L AS weight")
+        carried = self.output.table("last_accepted")
+        arrived = batch.selectExpr("*", "true AS is_new", "1L AS weight")
         rows = carried.read(empty_as=arrived.schema).unionByName(arrived)
-        series = Series.of(rows, SeriesSpec(("circuit_id",), ("is_new", "received_at", "reading_id")))
-        series = series.running(newest=Running("max", "ts", BEFORE)).with_columns({"accepted": "nvl(ts >= newest, true)"})
+        series = Series.of(rows, SeriesSpec(("circuit_id",), ("is_new", "received_at", "reading_id")), positions=False)
+        series = series.running(newest=Running("max", "ts", BEFORE)).with_columns(
+            {"accepted": "nvl(ts >= newest, true)"}
+        )
 
         changed = " OR ".join(f"abs({name} - previous.{name}) > {double(LABEL_TOLERANCE)}" for name in TARGETS)
         series = series.running(
@@ -53,7 +58,11 @@ class FreshLabels(StreamJob):
         )
         since_label = "IF(is_fresh, 0, n_accepted - nvl(at_last_label, 0))"
         last = f"struct({', '.join(batch.columns)}, false AS is_new, {since_label} AS weight)"
-        latest = judged.where("accepted").groupBy("circuit_id").agg(F.expr(f"max_by({last}, {POS}) AS last"))
+        latest = (
+            judged.where("accepted")
+            .groupBy("circuit_id")
+            .agg(F.expr(f"max_by({last}, struct(is_new, received_at, reading_id)) AS last"))
+        )
         carried.replace(latest.select("last.*"), label)
 
     def result(self) -> DataFrame:
@@ -78,11 +87,13 @@ class LabelJoin(StreamJob):
         return without_repeats(timely, PREDICTIONS).unionByName(sampled, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, label: str, is_last: bool = False) -> None:
-        waiting, deadline = self.output.table("waiting"), interval(self.deadline)
+        waiting = self.output.table("waiting")
+        deadline = interval(self.deadline)
         rows = waiting.read(empty_as=batch.schema).unionByName(batch)
         (latest,) = rows.selectExpr("max(logged_at)", "max(reported_at)").collect()
         logged, reported = (timestamp(clock or datetime.min) for clock in latest)
-        predictions, assays = rows.where("prediction_id IS NOT NULL"), rows.where("assay_id IS NOT NULL")
+        predictions = rows.where("prediction_id IS NOT NULL")
+        assays = rows.where("assay_id IS NOT NULL")
         matched = checkpoint(predictions.join(first_reported_assays(predictions, assays), "prediction_id", "left"))
 
         # An assay reported at the very same time as the newest one may still be on its way.
@@ -98,7 +109,9 @@ class LabelJoin(StreamJob):
         )
         self.output.table("labelled_predictions").append(labelled, label)
         open_predictions = matched.where(f"NOT ({is_settled}) AND prediction_time + {deadline} >= {reported}")
-        open_assays = assays.where(f"sampled_at + {interval(LABEL_VALIDITY)} + {deadline} > {logged} OR reported_at = {reported}")
+        open_assays = assays.where(
+            f"sampled_at + {interval(LABEL_VALIDITY)} + {deadline} > {logged} OR reported_at = {reported}"
+        )
         waiting.replace(open_assays.unionByName(open_predictions.drop("assay")).hint("rebalance"), label)
 
     def finish(self) -> None:

@@ -38,7 +38,8 @@ class LivePredictions(StreamJob):
         return without_repeats(readings, READINGS)
 
     def store(self, batch: DataFrame, label: str, is_last: bool = False) -> None:
-        history, arrived = self.output.table("history"), batch.where(IS_ON_TIME).withColumn("is_scored", F.lit(False))
+        history = self.output.table("history")
+        arrived = batch.where(IS_ON_TIME).withColumn("is_scored", F.lit(False))
         clock = timestamp(batch.selectExpr("max(received_at)").first()[0] or datetime.min)
         rows = history.read(empty_as=arrived.schema).unionByName(arrived)
         is_final = f"({is_last} OR is_scored OR ts + {interval(LATENESS)} < {clock})"
@@ -60,14 +61,20 @@ class LivePredictions(StreamJob):
 
     def _predict(self, final: DataFrame) -> DataFrame:
         rows = gold_rows(final, features_of(self.models.values()), where="NOT is_scored")
-        predicted = rows.withColumns({name: predict_by(text(t), self.models, columns_of(rows)) for t, name in PREDICTED.items()})
+        predicted = rows.withColumns(
+            {name: predict_by(text(t), self.models, columns_of(rows)) for t, name in PREDICTED.items()}
+        )
         runs = ", ".join(f"{text(target)}, {model.run_id}L" for target, model in self.models.items())
         notes = (f"{POS} >= {HISTORY_ROWS} AS warmed_up", f"CAST(map({runs}) AS map<string, bigint>) AS run_ids")
         return predicted.selectExpr(*READING_KEYS, *PREDICTED.values(), *notes)
 
 
 def stream_live_predictions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = DEFAULT_BATCHES, alias: str = PRODUCTION
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    n_batches: int = DEFAULT_BATCHES,
+    alias: str = PRODUCTION,
 ) -> DataFrame:
     """Replay the readings through :class:`LivePredictions`, and return a prediction for each one that was on time."""
     return LivePredictions(spark, Registry.read(spark, data_dir), out_dir, alias).replay(data_dir, n_batches)

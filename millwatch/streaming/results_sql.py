@@ -78,7 +78,8 @@ STREAM_FRESH_LABELS = query(
         SELECT * FROM readings WHERE ts IS NOT NULL
         QUALIFY ts = max(ts) OVER (PARTITION BY circuit_id ORDER BY received_at, reading_id)),
     fresh AS (
-        SELECT *, row_number() OVER w AS i FROM accepted WINDOW w AS (PARTITION BY circuit_id ORDER BY received_at, reading_id)
+        SELECT *, row_number() OVER w AS i FROM accepted
+        WINDOW w AS (PARTITION BY circuit_id ORDER BY received_at, reading_id)
         QUALIFY i = 1 OR {each("abs(# - lag(#) OVER w) > 1e-9", TARGETS, " OR ")})""",
     f"""SELECT reading_id, circuit_id, ts, {IRON}, {SILICA},
                i - lag(i, 1, 0) OVER (PARTITION BY circuit_id ORDER BY i) - 1 AS n_filled_before FROM fresh""",

@@ -33,8 +33,16 @@ def _merge_windows(
 ) -> None:
     """Add readings to the windows of ``length`` that start every ``step``. Only summaries of steps are copied."""
     keys = ["circuit_id", table.time, "sensor"]
-    values = melt(readings.withColumn("_step", F.expr(floor_time("ts", step))), ["circuit_id", "_step"], sensors, "sensor")
-    moments = ("count(*) AS n", "avg(value) AS mean", "count(*) * var_pop(value) AS squares", "min(value) AS low", "max(value) AS high")
+    values = melt(
+        readings.withColumn("_step", F.expr(floor_time("ts", step))), ["circuit_id", "_step"], sensors, "sensor"
+    )
+    moments = (
+        "count(*) AS n",
+        "avg(value) AS mean",
+        "count(*) * var_pop(value) AS squares",
+        "min(value) AS low",
+        "max(value) AS high",
+    )
     steps = checkpoint(values.groupBy("circuit_id", "_step", "sensor").agg(*map(F.expr, moments)))
     starts = f"explode(transform(sequence(0, {length // step - 1}), back -> _step - back * {interval(step)}))"
     parts = steps.withColumn(table.time, F.expr(starts)).drop("_step")
@@ -60,7 +68,9 @@ class HourlyStats(StreamJob):
     sources = (READINGS,)
 
     def transform(self, readings: DataFrame) -> DataFrame:
-        return without_repeats(readings.where("ts IS NOT NULL").select(*READING_KEYS, "received_at", *SENSORS), READINGS)
+        return without_repeats(
+            readings.where("ts IS NOT NULL").select(*READING_KEYS, "received_at", *SENSORS), READINGS
+        )
 
     def store(self, batch: DataFrame, label: str) -> None:
         hour = timedelta(hours=1)
@@ -71,7 +81,7 @@ class HourlyStats(StreamJob):
 
 
 class SlidingStats(StreamJob):
-    """Keeps the key sensors' statistics in overlapping windows in ``sliding_stats``; late readings go to ``set_aside``."""
+    """Keeps overlapping windows of the key sensors in ``sliding_stats``; late readings go to ``set_aside``."""
 
     sources = (READINGS,)
     length = timedelta(hours=3)
@@ -110,19 +120,26 @@ class InputDrift(StreamJob):
         return without_repeats(predictions.selectExpr(*columns), PREDICTIONS)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        keys, reference = ["circuit_id", "day", "sensor"], self.output.table("reference").read()
+        keys = ["circuit_id", "day", "sensor"]
+        reference = self.output.table("reference").read()
 
         def with_reference(rows: DataFrame) -> DataFrame:
             return attach(rows, reference, ["sensor"], max_facts=len(KEY_SENSORS))
 
         def add_up(rows: DataFrame) -> DataFrame:
             bins = f"array({', '.join(f'sum(cur_bins[{index}])' for index in range(PSI_BINS))}) AS cur_bins"
-            totals = rows.groupBy(*keys).agg(*map(F.expr, ("sum(n_values) AS n_values", "sum(n_outside) AS n_outside", bins)))
+            totals = rows.groupBy(*keys).agg(
+                *map(F.expr, ("sum(n_values) AS n_values", "sum(n_outside) AS n_outside", bins))
+            )
             return with_reference(totals).selectExpr(*totals.columns, f"{psi('ref_bins', 'cur_bins', 'edges')} AS psi")
 
         values = with_reference(melt(batch, keys[:2], KEY_SENSORS, "sensor"))
         counts = ("count(*) AS n_values", "count_if(bin IS NULL) AS n_outside", f"{bin_counts('1L')} AS cur_bins")
-        binned = values.withColumn("bin", F.expr(bin_of("value", "edges", PSI_BINS))).groupBy(*keys).agg(*map(F.expr, counts))
+        binned = (
+            values.withColumn("bin", F.expr(bin_of("value", "edges", PSI_BINS)))
+            .groupBy(*keys)
+            .agg(*map(F.expr, counts))
+        )
         self.output.daily("input_drift", "day").merge(checkpoint(binned), add_up, label)
 
     def result(self) -> DataFrame:
@@ -147,5 +164,5 @@ def stream_sliding_stats(
 def stream_input_drift(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Replay the predictions through :class:`InputDrift`, and return each circuit's daily drift from the train period."""
+    """Replay the predictions through :class:`InputDrift`, and return each circuit's daily drift."""
     return InputDrift(spark, out_dir).fix_reference(data_dir).replay(data_dir, n_batches)

@@ -28,7 +28,10 @@ from millwatch.columns import (
 START = datetime(2024, 3, 18)
 BUSY_CIRCUIT = 1
 
-_TIME, _ID, _TEXT, _NUMBER = pa.timestamp("us"), pa.int64(), pa.string(), pa.float64()
+_TIME = pa.timestamp("us")
+_ID = pa.int64()
+_TEXT = pa.string()
+_NUMBER = pa.float64()
 _NODE = {"feature": _TEXT, "threshold": _NUMBER, "missing_left": pa.bool_()}
 _NODE |= {"left_node": pa.int32(), "right_node": pa.int32(), "leaf_value": _NUMBER}
 
@@ -109,7 +112,9 @@ def readings(random: np.random.Generator) -> list[dict]:
             row |= {IRON: round(64 + quality, 3), SILICA: round(3 - quality / 2, 3)}
             if circuit == 3 or (circuit == BUSY_CIRCUIT and 100 <= index < 400):
                 row["starch_flow"] = None
-            delay = 30.0 if random.random() < 0.03 else random.choice([0.001, 0.5, 2.0, -0.01], p=[0.9, 0.05, 0.03, 0.02])
+            delay = (
+                30.0 if random.random() < 0.03 else random.choice([0.001, 0.5, 2.0, -0.01], p=[0.9, 0.05, 0.03, 0.02])
+            )
             times = {"ts": None if random.random() < 0.01 else at(hour), "received_at": at(hour + delay)}
             rows.append(_spoil(row, MEASURES, 0.001, random) | times | {"circuit_id": circuit})
     rows.append({"circuit_id": 7, "ts": None, "received_at": at(1)})
@@ -122,13 +127,23 @@ def _assays_and_predictions(random: np.random.Generator) -> tuple[list[dict], li
     for number in range(900):
         hour = random.integers(0, 288) / 4 + 300 if number % 2 else random.integers(0, 504)
         row = {IRON: round(64 + 3 * (hour > 340) + random.normal(0, 0.3), 2), SILICA: round(random.normal(3, 0.3), 2)}
-        times = {"sampled_at": None if number % 97 == 0 else at(hour), "reported_at": at(int(hour) + random.choice([1, 2, 7, 40]))}
-        assays.append(_spoil(row, TARGETS, 0.05, random) | times | {"assay_id": number, "circuit_id": 1 + (number % 7 == 0)})
+        times = {
+            "sampled_at": None if number % 97 == 0 else at(hour),
+            "reported_at": at(int(hour) + random.choice([1, 2, 7, 40])),
+        }
+        assays.append(
+            _spoil(row, TARGETS, 0.05, random) | times | {"assay_id": number, "circuit_id": 1 + (number % 7 == 0)}
+        )
     for number in range(1500):
-        hour, numbers = random.integers(0, 864) / 12 + 300, (*PREDICTED.values(), "latency_ms", *KEY_SENSORS)
+        hour = random.integers(0, 864) / 12 + 300
+        numbers = (*PREDICTED.values(), "latency_ms", *KEY_SENSORS)
         row = dict(zip(numbers, random.normal([64, 3, 70, 50, 51, 9.5, 1.7], [0.3, 0.3, 20, 1, 1, 0.3, 0.03]).round(3)))
         times = {"prediction_time": at(hour), "logged_at": at(hour + random.choice([0, 0, 0, 3, 6, 30]))}
-        names = {"prediction_id": number, "circuit_id": (1, 1, 1, 2, 9)[number % 5], "model_version": ("v1", "V1", None)[number % 3]}
+        names = {
+            "prediction_id": number,
+            "circuit_id": (1, 1, 1, 2, 9)[number % 5],
+            "model_version": ("v1", "V1", None)[number % 3],
+        }
         predictions.append(_spoil(row, numbers, 0.03, random) | times | names)
     return _with_repeats(assays, random), _with_repeats(predictions, random)
 
@@ -136,11 +151,16 @@ def _assays_and_predictions(random: np.random.Generator) -> tuple[list[dict], li
 def export_lines(random: np.random.Generator) -> list[tuple]:
     """Files with every kind of header, and lines that are short, overlong, blank or junk."""
     full = [",".join(CSV_HEADERS)] + [
-        ",".join([f"{at(310 + minute / 7):%Y-%m-%d %H:%M:%S}", *(f'"{x:.2f}"'.replace(".", ",") for x in random.normal(50, 5, 23))])
+        ",".join(
+            [
+                f"{at(310 + minute / 7):%Y-%m-%d %H:%M:%S}",
+                *(f'"{x:.2f}"'.replace(".", ",") for x in random.normal(50, 5, 23)),
+            ]
+        )
         for minute in range(60)
     ]
     odd = [
-        '﻿"date",Ore Pulp pH,Note,Ore Pulp pH,ore pulp density, Amina Flow,Starch Flow,Note',
+        '\ufeff"date",Ore Pulp pH,Note,Ore Pulp pH,ore pulp density, Amina Flow,Starch Flow,Note',
         '2024-03-30 22:00:00," 9,5 ","pump ""A"", stopped",1,2,3,-1.5e+3,second',
         "2024-03-30 22:00:00,+9.75,ação,1,2,3,1E999",
         '2024-03-31 02:30:00,"1.234,5",,,,,NaN,x,surplus,fields',
@@ -154,7 +174,11 @@ def export_lines(random: np.random.Generator) -> list[tuple]:
     ]
     files = {1: full, 2: odd + [odd[0]], 3: [None, full[1]], 4: [full[0]], 5: full[:3], 6: ["a,b", "1,", "2.5"]}
     delivered = {1: 330, 2: 400, 3: 331, 4: 331, 5: 320, 6: 500}
-    rows = [(file, n, 1, "export.csv", at(delivered[file]), line) for file, lines in files.items() for n, line in enumerate(lines)]
+    rows = [
+        (file, n, 1, "export.csv", at(delivered[file]), line)
+        for file, lines in files.items()
+        for n, line in enumerate(lines)
+    ]
     return _with_repeats(rows + [(7, 4, 2, "headless.csv", at(340), full[2])], random)
 
 
@@ -185,7 +209,9 @@ def _registry() -> dict[str, list]:
         3: [stump(AMINA, 50.0005, 3.1, 2.9), stump(f"{DENSITY}_lag_540", 1.7005, 0.0, 0.01)],
     }
     return {
-        "model_trees": [(run * 100 - n, run, n, nodes) for run, model in trees.items() for n, nodes in enumerate(model)],
+        "model_trees": [
+            (run * 100 - n, run, n, nodes) for run, model in trees.items() for n, nodes in enumerate(model)
+        ],
         "model_runs": [
             (1, "baseline_fresh", IRON, at(5), signature, 0.4, 0.5),
             (2, "baseline", IRON, at(5), None, None, 0.0),
@@ -208,10 +234,14 @@ def _registry() -> dict[str, list]:
 
 def _requests() -> list[tuple]:
     sent = {PH: 9.5, f"{PH}_mean_30": 9.59, f"{PH}_max_180": 9.9, AMINA: 51}
-    row, call = {"features": sent}, {"current_features": sent, "overrides": {PH: 10.5}, "target": IRON}
+    row = {"features": sent}
+    call = {"current_features": sent, "overrides": {PH: 10.5}, "target": IRON}
     predict = [
         {"rows": [row]},
-        *({"rows": [row, {"features": {"ação": 1e-3}, "other": 1}], "target": t} for t in (IRON, "", None, "recovery's", " x", 5)),
+        *(
+            {"rows": [row, {"features": {"ação": 1e-3}, "other": 1}], "target": t}
+            for t in (IRON, "", None, "recovery's", " x", 5)
+        ),
         *({"rows": rows} for rows in ([], None, {}, [1], [{}], [None], [{"features": []}], [{"features": {}}])),
         *({"rows": [row, {"features": {PH: value}}]} for value in (None, "9.5", True, [1], 10**20)),
         [{"rows": [row]}],
@@ -233,10 +263,20 @@ def odd_tables() -> dict[str, list]:
     """All tables of the small plant."""
     random = np.random.default_rng(7)
     assays, predictions = _assays_and_predictions(random)
-    changes = ([], [(PH, 10.4)], [(AMINA, 58.0), (DENSITY, 1.5), ("starch_flow", 70.0)], [("Ore_Pulp_PH", 1.0), (IRON, 1.0)])
-    targets, holds = (IRON, IRON, SILICA, "recovery's", "unknown"), (None, 1, 31, 0, 700, -4, 540)
-    kinds, measures = ("shewhart", "cusum", "ewma", "xbar"), (PH, "starch_flow", IRON, "flot_col_01_level", "ts")
-    events = [(int(n // 2), None if n % 50 == 0 else at(n // 5), (n % 17 / 4, None, np.nan)[n % 23 // 21 * (n % 2 + 1)]) for n in range(2500)]
+    changes = (
+        [],
+        [(PH, 10.4)],
+        [(AMINA, 58.0), (DENSITY, 1.5), ("starch_flow", 70.0)],
+        [("Ore_Pulp_PH", 1.0), (IRON, 1.0)],
+    )
+    targets = (IRON, IRON, SILICA, "recovery's", "unknown")
+    holds = (None, 1, 31, 0, 700, -4, 540)
+    kinds = ("shewhart", "cusum", "ewma", "xbar")
+    measures = (PH, "starch_flow", IRON, "flot_col_01_level", "ts")
+    events = [
+        (int(n // 2), None if n % 50 == 0 else at(n // 5), (n % 17 / 4, None, np.nan)[n % 23 // 21 * (n % 2 + 1)])
+        for n in range(2500)
+    ]
     return {
         "sensor_readings": readings(random),
         "export_lines": export_lines(random),
@@ -244,10 +284,23 @@ def odd_tables() -> dict[str, list]:
         "prediction_log": predictions,
         "api_requests": _requests(),
         "scenarios": [
-            (n, (1, 1, 1, 2, 3, 6, 8, 1, 2)[n % 9], at(n * 6 - 12), targets[n % 5], holds[n % 7], changes[n % 4]) for n in range(90)
+            (
+                n,
+                (1, 1, 1, 2, 3, 6, 8, 1, 2)[n % 9],
+                at(n * 6 - 12),
+                targets[n % 5],
+                holds[n % 7],
+                changes[n % 4],
+            ) for n in range(90)
         ],
         "chart_requests": [
-            (n, (1, 2, 3, 4, 8, 1, 1)[n % 7], measures[n % 5], kinds[n % 4], *((5, 2.0, 3.0, 0.05, 2.0) if n % 3 else ()))
+            (
+                n,
+                (1, 2, 3, 4, 8, 1, 1)[n % 7],
+                measures[n % 5],
+                kinds[n % 4],
+                *((5, 2.0, 3.0, 0.05, 2.0) if n % 3 else ()),
+            )
             for n in range(60)
         ],
         "events": _with_repeats(events, random),

@@ -48,7 +48,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     sortable = [field for field in actual.schema if not pa.types.is_nested(field.type)]
     order = [(field.name, "ascending") for field in sorted(sortable, key=lambda field: _is_inexact(field.type))]
-    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    actual = actual.sort_by(order)
+    expected = expected.sort_by(order)
     for field in actual.schema:
         got, wanted = actual[field.name], expected[field.name]
         if _is_inexact(field.type):

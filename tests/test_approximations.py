@@ -74,5 +74,6 @@ def test_approximate_feature_drift(spark, folder, fan_in, monkeypatch):
         assert (up_to > below).all()
         assert all(((below <= q + 0.002) & (up_to >= q - 0.002)).any() for q in np.arange(1, 10) / 10)
         before, after = (np.histogram(side, row.edges)[0] + 1 for side in (reference, current))
-        before, after = before / max(before.sum(), 1), after / max(after.sum(), 1)
+        before = before / max(before.sum(), 1)
+        after = after / max(after.sum(), 1)
         assert row.psi == pytest.approx((after - before) @ np.log(after / before))

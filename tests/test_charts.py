@@ -55,7 +55,9 @@ def test_western_electric_rules(rule, values, flagged):
 def test_scans_equal_the_recurrences(values, weight):
     expected, (cu, cl, z) = [], (0.0, 0.0, 0.0)
     for t, x in enumerate(values, start=1):
-        cu, cl, z = max(0.0, cu + x - 0.5), max(0.0, cl - x - 0.5), weight * x + (1 - weight) * z
+        cu = max(0.0, cu + x - 0.5)
+        cl = max(0.0, cl - x - 0.5)
+        z = weight * x + (1 - weight) * z
         expected.append((cu, cl, z, 3 * (weight / (2 - weight) * (1 - (1 - weight) ** (2 * t))) ** 0.5))
     whole = chart(values, ewma_lambda=weight)
     actual = np.column_stack([whole.cu, whole.cl, whole.z, whole.ucl])
@@ -109,11 +111,18 @@ def test_trimming_removes_outliers_layer_by_layer(either_way):
 def regimes_by_loop(values, baseline, persistence):
     found, start = [], 0
     while start < len(values):
-        head, end, streak, cu, cl = values[start : start + baseline], start + baseline, 0, 0, 0
+        head = values[start : start + baseline]
+        end = start + baseline
+        streak = 0
+        cu = 0
+        cl = 0
         while end < len(values) and streak < persistence:
-            deviation, sigma = values[end] - np.mean(head), np.std(head, ddof=1)
-            cu, cl = max(0, cu + deviation - sigma / 2), max(0, cl - deviation - sigma / 2)
-            end, streak = end + 1, streak + 1 if max(cu, cl) > 4 * sigma else 0
+            deviation = values[end] - np.mean(head)
+            sigma = np.std(head, ddof=1)
+            cu = max(0, cu + deviation - sigma / 2)
+            cl = max(0, cl - deviation - sigma / 2)
+            end = end + 1
+            streak = streak + 1 if max(cu, cl) > 4 * sigma else 0
         found.append((len(values[start:end]), streak == persistence))
         start = end
     return found

@@ -39,7 +39,8 @@ def test_statistics_equal_numpy_and_only_moved_columns_drift(either_way):
 
 
 def test_only_shared_numeric_columns_with_ten_values_are_compared(spark):
-    values, sparse = np.arange(20.0), [*np.arange(9.0), np.inf, *[np.nan, None] * 5]
+    values = np.arange(20.0)
+    sparse = [*np.arange(9.0), np.inf, *[np.nan, None] * 5]
     reference = table(spark, shared=values, sparse=sparse, own=values).selectExpr("*", "'1' AS note", "1 AS whole")
     current = table(spark, shared=values, sparse=values).selectExpr("*", "'1' AS note", "1 AS whole")
     assert sorted(row.measure_name for row in drift_report(reference, current).collect()) == ["shared", "whole"]
@@ -60,5 +61,8 @@ def test_both_band_limits_are_moderate(spark):
 
 def test_the_report_is_stored_with_its_summary(spark, odd_dir, tmp_path):
     report = drift_jobs.drift_report(spark, odd_dir, tmp_path, ["ore_pulp_density", "flot_col_01_level"])
-    assert dict(report.select("measure_name", "drift").collect()) == {"ore_pulp_density": True, "flot_col_01_level": False}
+    assert dict(report.select("measure_name", "drift").collect()) == {
+        "ore_pulp_density": True,
+        "flot_col_01_level": False,
+    }
     assert Output(spark, tmp_path).table("drift_summary").read().collect() == [(2, 1, 0.5)]

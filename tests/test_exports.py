@@ -26,7 +26,8 @@ def exports(tmp_path):
     folder = tmp_path / "exports"
     folder.mkdir()
     (folder / "circuit7_may.csv").write_text(
-        '﻿date,Ore Pulp pH,Shift Note\r\n2024-05-06 00:00:40,"9,5","a, b"\r\nnever,x,\r\n\r\n2024-05-06 00:00:20,9.25\r\n',
+        '\ufeffdate,Ore Pulp pH,Shift Note\r\n'
+        '2024-05-06 00:00:40,"9,5","a, b"\r\nnever,x,\r\n\r\n2024-05-06 00:00:20,9.25\r\n',
         encoding="utf-8",
     )
     (folder / "other.csv").write_text('Ore Pulp pH,date\n"10,1",2024-05-01 12:00:00\n')

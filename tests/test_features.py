@@ -104,7 +104,9 @@ def test_a_label_is_fresh_where_a_target_changes(spark):
     [(200, Fractions(), (140, 30, 30)), (1, Fractions(), (1, 0, 0)), (10, Fractions(0.25, 0.5), (2, 6, 2))],
 )
 def test_splits_cut_by_position_even_inside_equal_times(either_way, n, fractions, sizes):
-    rows = small_frame(either_way, [(at(index // 190), index) for index in range(n)] * 2, "ts timestamp_ntz, reading_id bigint")
+    rows = small_frame(
+        either_way, [(at(index // 190), index) for index in range(n)] * 2, "ts timestamp_ntz, reading_id bigint"
+    )
     labelled = sorted(Cuts.of(rows, fractions).label(rows).distinct().collect())
     assert [row.split for row in labelled] == ["train"] * sizes[0] + ["val"] * sizes[1] + ["test"] * sizes[2]
 

@@ -38,12 +38,15 @@ STOPPED_AT = {
 @pytest.fixture(scope="module")
 def after_stops(request, spark, odd_dir, tmp_path_factory):
     """Runs each job until it is stopped just before a write, again until just after it, and then to the end."""
-    write, attempts, session = Table._write, dict.fromkeys(STOPPED_AT, 0), spark.newSession()
+    write = Table._write
+    attempts = dict.fromkeys(STOPPED_AT, 0)
+    session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", 2)
     root = tmp_path_factory.mktemp("stops")
 
     def unreliable(table, *arguments):
-        name, path = Path(table.path).parent.name, Path(table.path)
+        name = Path(table.path).parent.name
+        path = Path(table.path)
         is_watched = path.parent.parent == root and STOPPED_AT[name] == path.name
         if is_watched:
             attempts[name] += 1
@@ -70,17 +73,20 @@ def test_a_stopped_job_resumes_without_losing_or_doubling(name, after_stops, odd
 
 
 def test_an_older_delivery_merged_later_replaces_nothing(spark, odd_dir, tmp_path):
-    layers, lines = Layers(Output(spark, tmp_path)), EXPORT_LINES.read(spark, odd_dir)
+    layers = Layers(Output(spark, tmp_path))
+    lines = EXPORT_LINES.read(spark, odd_dir)
     for batch in ("file_id <> 5", "file_id = 5", "file_id = 2"):
         layers.upsert_silver(lines.where(batch))
     assert_same_rows(layers.silver.read().toArrow(), run_sql(SQL["silver_upsert"], odd_dir))
-    untimed = f"SELECT DISTINCT file_id, line_no, raw_text FROM ({SQL['csv_load_typed']}) JOIN export_lines USING (file_id, line_no)"
+    typed = f"({SQL['csv_load_typed']}) JOIN export_lines USING (file_id, line_no)"
+    untimed = f"SELECT DISTINCT file_id, line_no, raw_text FROM {typed} WHERE ts IS NULL"
     quarantined = layers.quarantine.read().select("file_id", "line_no", "raw_text")
-    assert_same_rows(quarantined.toArrow(), run_sql(f"{untimed} WHERE ts IS NULL", odd_dir))
+    assert_same_rows(quarantined.toArrow(), run_sql(untimed, odd_dir))
 
 
 def test_late_readings_rewrite_only_the_days_that_they_change(small_blocks, odd_dir, tmp_path):
-    config, layers = FeatureConfig(sensors=("ore_pulp_ph",), windows=(200,), lags=(150,)), Layers(Output(small_blocks, tmp_path))
+    config = FeatureConfig(sensors=("ore_pulp_ph",), windows=(200,), lags=(150,))
+    layers = Layers(Output(small_blocks, tmp_path))
     readings = READINGS.read(small_blocks, odd_dir).where("ts IS NOT NULL")
     is_late = "circuit_id = 1 AND day(ts) IN (22, 3) AND hour(ts) = 12"
     layers.refresh_gold(readings.where(f"NOT ({is_late})"), config=config)
@@ -93,7 +99,10 @@ def test_late_readings_rewrite_only_the_days_that_they_change(small_blocks, odd_
 
 def test_a_refresh_of_the_metrics_replaces_the_days_that_changed(spark, odd_dir, tmp_path):
     tables, cut = plant.odd_tables(), plant.at(385)
-    arrived = {source.name: [row for row in tables[source.name] if row[source.arrival] < cut] for source in (PREDICTIONS, ASSAYS)}
+    arrived = {
+        source.name: [row for row in tables[source.name] if row[source.arrival] < cut]
+        for source in (PREDICTIONS, ASSAYS)
+    }
     before = set(monitoring.inference_monitor(spark, plant.write(tmp_path / "early", **arrived), tmp_path).inputFiles())
     refreshed = monitoring.inference_monitor(spark, odd_dir, tmp_path)
     assert_same_rows(refreshed.toArrow(), run_sql(SQL["inference_monitor"], odd_dir))
@@ -109,7 +118,8 @@ def test_triggers_are_stored_once_and_their_duration_is_a_setting(spark, odd_dir
 
 @pytest.mark.parametrize("job, name", [(FreshLabels, "stream_fresh_labels"), (LabelJoin, "stream_label_join")])
 def test_batches_may_overlap_and_end_inside_equal_arrival_times(small_blocks, odd_dir, tmp_path, job, name):
-    stream, inboxes = job(small_blocks, tmp_path / "out"), [str(tmp_path / source.name) for source in job.sources]
+    stream = job(small_blocks, tmp_path / "out")
+    inboxes = [str(tmp_path / source.name) for source in job.sources]
     for rule in ("struct({0}, {1}) < struct({2} AS {0}, 500L AS {1})", "{0} >= {2} - INTERVAL 5 HOURS"):
         for source, inbox in zip(job.sources, inboxes):
             batch = rule.format(source.arrival, *source.identity, f"TIMESTAMP_NTZ '{plant.at(330)}'")

@@ -45,7 +45,8 @@ def test_windows_end_at_every_stride(either_way, n, length, stride):
 
 
 def test_a_spectrum_tells_an_oscillating_loop_from_noise(either_way):
-    steps, random = np.arange(300), np.random.default_rng(0)
+    steps = np.arange(300)
+    random = np.random.default_rng(0)
     loop = 50 + 0.02 * steps + 2 * np.sin(2 * np.pi * steps / 12) + random.normal(0, 0.1, 300)
     columns = {
         "loop": [None if step % 50 == 7 else value for step, value in enumerate(loop)],
@@ -56,11 +57,15 @@ def test_a_spectrum_tells_an_oscillating_loop_from_noise(either_way):
     found = spectra(series_of(either_way, **columns), ONE_SERIES, list(columns), ["id"]).toPandas()
     loop, noise, stuck, absent = (found[found.sensor == name] for name in columns)
     assert sorted(loop.id) == [179, 209, 239, 269, 299]
-    np.testing.assert_allclose(loop[["dominant_period_rows", "dominant_period_s", "dominant_amplitude"]], [[12, 240, 2]] * 5, 0.05)
+    np.testing.assert_allclose(
+        loop[["dominant_period_rows", "dominant_period_s", "dominant_amplitude"]], [[12, 240, 2]] * 5, 0.05
+    )
     assert (loop.peak_share > 0.9).all() and (loop.mid_band_share > 0.9).all() and (loop.spectral_entropy < 0.35).all()
     assert (noise.peak_share < 0.3).all() and (noise.spectral_entropy > 0.8).all()
     np.testing.assert_allclose(noise[list(BANDS)].sum(axis=1), 1)
-    assert (stuck.dominant_amplitude == 0).all() and stuck.dominant_period_s.isna().all() and stuck.peak_share.isna().all()
+    assert (
+        stuck.dominant_amplitude == 0
+    ).all() and stuck.dominant_period_s.isna().all() and stuck.peak_share.isna().all()
     assert absent.empty
 
 

@@ -20,7 +20,12 @@ def skewed_rows(spark):
     random = np.random.default_rng(0)
     keys = ["hot"] * 900 + [None] * 300 + [f"short {n % 40}" for n in range(200)]
     rows = [
-        (key, None if n % 11 == 0 else min(int(random.integers(90)), 50), n, None if n % 3 else int(random.integers(99)))
+        (
+            key,
+            None if n % 11 == 0 else min(int(random.integers(90)), 50),
+            n,
+            None if n % 3 else int(random.integers(99)),
+        )
         for n, key in enumerate(keys)
     ]
     return small_frame(spark, rows + rows[::7], "key string, time int, id bigint, value bigint")
@@ -33,7 +38,8 @@ def plan_of(frame):
 @pytest.mark.parametrize("keys", [("key",), ()])
 @pytest.mark.parametrize("halo", [1, 100])
 def test_positions_lags_and_lengths_equal_those_of_one_window(either_way, keys, halo):
-    rows, spec = skewed_rows(either_way), SeriesSpec(keys, SPEC.order)
+    rows = skewed_rows(either_way)
+    spec = SeriesSpec(keys, SPEC.order)
     series = Series.of(rows, spec, distinct=True, halo=halo)
     actual = series.with_columns({"earlier": series.lag("id", halo), "n": series.length()}).rows
     plain = (f"row_number() {spec.over()} - 1", f"lag(id, {halo}) {spec.over()}", f"count(*) {spec.over(WHOLE)}")

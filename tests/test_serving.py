@@ -24,7 +24,9 @@ SERVICE = Service({IRON: SUM, SILICA: SUM})
 
 
 def calls(spark, endpoint, *bodies):
-    return small_frame(spark, [(n, at(0), endpoint, json.dumps(body)) for n, body in enumerate(bodies)], API_REQUESTS.schema)
+    return small_frame(
+        spark, [(n, at(0), endpoint, json.dumps(body)) for n, body in enumerate(bodies)], API_REQUESTS.schema
+    )
 
 
 def test_a_call_gets_both_targets_unless_it_names_one(spark):
@@ -56,7 +58,9 @@ def test_the_quick_rule_nudges_means_and_widens_extremes(spark):
     before |= {"x_max_180": None, "xx_mean_30": 5.0}
     row = small_frame(spark, [before.values()], ", ".join(f"{name} double" for name in before))
     after = row.selectExpr("*", "map('x', 11D) AS overrides").selectExpr(*quick_inputs(before).values()).first()
-    assert dict(zip(before, after)) == pytest.approx(before | {"x": 11, "x_mean_30": (29 * 9.4 + 11) / 30, "x_max_30": 11})
+    assert dict(zip(before, after)) == pytest.approx(
+        before | {"x": 11, "x_mean_30": (29 * 9.4 + 11) / 30, "x_max_30": 11}
+    )
 
 
 def test_a_linear_model_is_scored_without_python(spark):
@@ -69,7 +73,8 @@ def test_a_linear_model_is_scored_without_python(spark):
 
 @pytest.mark.parametrize("held", [1, 4, 99])
 def test_exact_answers_equal_features_rebuilt_from_the_changed_history(spark, held):
-    values, config = [3.0, None, 8.0, 1.0, 4.0, 4.0, 7.0, None], FeatureConfig(("x",), (), (1, 3, 20), (2, 5, 20))
+    values = [3.0, None, 8.0, 1.0, 4.0, 4.0, 7.0, None]
+    config = FeatureConfig(("x",), (), (1, 3, 20), (2, 5, 20))
     names = [feature.name for feature in config.derived()]
 
     def readings(history):
@@ -81,7 +86,9 @@ def test_exact_answers_equal_features_rebuilt_from_the_changed_history(spark, he
     summary = summarise_history(history, ["scenario_id"], ["x"], config.derived(), str(held))
     answer = summary.selectExpr("*", "map('x', 2.5D) AS overrides").selectExpr(*exact_inputs(names).values()).first()
     changed = readings((values[:-held] + [2.5] * held)[: len(values)])
-    assert tuple(answer) == pytest.approx(tuple(build_features(changed, config).where("reading_id = 7").select(names).first()))
+    assert tuple(answer) == pytest.approx(
+        tuple(build_features(changed, config).where("reading_id = 7").select(names).first())
+    )
 
 
 def test_a_model_is_found_by_alias_then_by_recency_or_not_at_all(spark, odd_dir):
@@ -99,9 +106,13 @@ def test_a_target_without_a_model_is_reported_and_a_rerun_doubles_nothing(spark,
     assert SILICA in caplog.text
 
 
-@pytest.mark.parametrize("job, table", [(scoring.score_requests, "rejected_requests"), (whatif.whatif_requests, "rejected_whatifs")])
+@pytest.mark.parametrize(
+    "job, table", [(scoring.score_requests, "rejected_requests"), (whatif.whatif_requests, "rejected_whatifs")]
+)
 def test_rejected_calls_are_kept_with_body_and_reason(spark, odd_dir, tmp_path, job, table):
-    refused = job(spark, odd_dir, tmp_path).where("status <> 'ok'").join(API_REQUESTS.read(spark, odd_dir), "request_id")
+    refused = (
+        job(spark, odd_dir, tmp_path).where("status <> 'ok'").join(API_REQUESTS.read(spark, odd_dir), "request_id")
+    )
     kept = Output(spark, tmp_path).table(table).read().collect()
     assert sorted(kept) == sorted(set(refused.select("request_id", "status", "body").collect()))
     assert {"invalid", "no_model", "missing_feature"} <= {row.status for row in kept}

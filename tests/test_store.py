@@ -9,7 +9,9 @@ from tests.plant import at
 
 
 def rows(spark, *pairs):
-    return small_frame(spark, [(key, at(24 * (key // 10)), value) for key, value in pairs], "key int, ts timestamp_ntz, value string")
+    return small_frame(
+        spark, [(key, at(24 * (key // 10)), value) for key, value in pairs], "key int, ts timestamp_ntz, value string"
+    )
 
 
 def contents(table):
@@ -65,5 +67,6 @@ def test_an_update_rewrites_only_its_own_days(spark, tmp_path):
 
 def test_output_goes_to_the_shared_folder_by_default(spark, tmp_path):
     shared = spark.sparkContext.getConf().get(CHECKPOINT_DIR)
-    first, second = Output(spark).folder, Output(spark).folder
+    first = Output(spark).folder
+    second = Output(spark).folder
     assert first != second and (shared is None or first.startswith(shared))
