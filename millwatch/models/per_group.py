@@ -22,7 +22,7 @@ from millwatch.models.scoring import score_targets
 from millwatch.models.trees import PATIENCE, Node
 from millwatch.operators.features import numbers
 from millwatch.operators.splits import TRAIN
-from millwatch.session import block_rows, checkpoint, concurrently, small_frame
+from millwatch.session import block_rows, checkpoint, concurrently, small_frame, task_count
 from millwatch.sources.tables import TREE_NODES
 
 MIN_TRAIN_ROWS = 100
@@ -145,8 +145,8 @@ def fit_per_group(
     trainable = sizes.where(f"n_train >= {MIN_TRAIN_ROWS}")
     fits_task = f"n_rows <= {_BLOCKS_PER_TASK * block_rows(spark)}"
 
-    def fit_large(key: object) -> tuple[DataFrame, DataFrame]:
-        own = rows.where(F.col(group) == key)
+    def fit_large(key: object, n_rows: int) -> tuple[DataFrame, DataFrame]:
+        own = checkpoint(rows.where(F.col(group) == key).repartition(task_count(spark, n_rows)))
         models = fit_targets(own, features, targets, settings)
         trees = [
             (key, target, number, tree) for target, model in models.items() for number, tree in enumerate(model.trees)
@@ -159,6 +159,6 @@ def fit_per_group(
     # A fit costs far more than a task's start, so tasks are kept small for the sake of balance.
     tasks = trainable.count() // _GROUPS_PER_TASK + 1
     fits = [partial(_fit_in_tasks, small, group, row_id, features, targets, settings, tasks)]
-    fits += [partial(fit_large, key) for (key,) in trainable.where(f"NOT {fits_task}").select(group).collect()]
+    fits += [partial(fit_large, key, n_rows) for key, n_rows, _ in trainable.where(f"NOT {fits_task}").collect()]
     trees, predictions = (reduce(DataFrame.unionByName, parts) for parts in zip(*concurrently(spark, *fits)))
     return GroupModels(trees, predictions)

@@ -100,7 +100,7 @@ def block_rows(spark: SparkSession) -> int:
 def task_count(spark: SparkSession, n_rows: int) -> int:
     """Return enough tasks to occupy the cluster and to keep each one's share of the rows bounded."""
     busy = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_TASK_ROWS))
-    return max(busy, math.ceil(n_rows / MAX_TASK_ROWS), 1)
+    return max(busy, math.ceil(n_rows / MAX_TASK_ROWS), 2)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

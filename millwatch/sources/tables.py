@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +41,11 @@ class Source:
         """Read every stored row, copies included."""
         return nullify_non_finite(tuned(spark).read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet"))
 
+    def with_measures(self, *names: str) -> Source:
+        """Return the same table with only the named ones of its double columns."""
+        others = [column for column in self.schema.split(", ") if not column.endswith(" double")]
+        return replace(self, schema=", ".join([*others, _doubles(*names)]))
+
 
 def _doubles(*names: str) -> str:
     return ", ".join(f"{name} double" for name in names)

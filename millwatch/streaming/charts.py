@@ -27,15 +27,14 @@ class ControlCharts(StreamJob):
     A circuit's first ``baseline_values`` only set its limits.
     """
 
-    sources = (READINGS,)
-    sensor = PH
-    baseline_values = 100
+    def __init__(self, spark: SparkSession, out_dir: str | None = None, sensor: str = PH, baseline_values: int = 100):
+        super().__init__(spark, out_dir)
+        self.sources = (READINGS.with_measures(sensor),)
+        self.sensor = sensor
+        self.baseline_values = baseline_values
 
     def transform(self, readings: DataFrame) -> DataFrame:
-        values = readings.where(f"{self.sensor} IS NOT NULL").select(
-            "reading_id", "circuit_id", "received_at", self.sensor
-        )
-        return without_repeats(values, READINGS)
+        return without_repeats(readings.where(f"{self.sensor} IS NOT NULL"), READINGS)
 
     def store(self, batch: DataFrame, label: str) -> None:
         carried = self.output.table("chart_state")

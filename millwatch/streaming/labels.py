@@ -25,12 +25,10 @@ class FreshLabels(StreamJob):
     reading is carried into the next micro-batch, weighted by the count of readings since its last label.
     """
 
-    sources = (READINGS,)
+    sources = (READINGS.with_measures(*TARGETS),)
 
     def transform(self, readings: DataFrame) -> DataFrame:
-        return without_repeats(
-            readings.where("ts IS NOT NULL").select(*READING_KEYS, "received_at", *TARGETS), READINGS
-        )
+        return without_repeats(readings.where("ts IS NOT NULL"), READINGS)
 
     def store(self, batch: DataFrame, label: str) -> None:
         carried = self.output.table("last_accepted")
@@ -76,13 +74,11 @@ class LabelJoin(StreamJob):
     Spark's own stream join would instead emit every pair of prediction and assay within that hour.
     """
 
-    sources = (PREDICTIONS, ASSAYS)
+    sources = (PREDICTIONS.with_measures(*PREDICTED.values()), ASSAYS)
     deadline = timedelta(hours=6)
 
     def transform(self, predictions: DataFrame, assays: DataFrame) -> DataFrame:
-        timely = predictions.where(f"logged_at <= prediction_time + {interval(self.deadline)}").select(
-            "prediction_id", "circuit_id", "prediction_time", "logged_at", "model_version", *PREDICTED.values()
-        )
+        timely = predictions.where(f"logged_at <= prediction_time + {interval(self.deadline)}")
         sampled = without_repeats(assays.where("sampled_at IS NOT NULL"), ASSAYS)
         return without_repeats(timely, PREDICTIONS).unionByName(sampled, allowMissingColumns=True)
 

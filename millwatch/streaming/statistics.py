@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwatch.columns import KEY_SENSORS, READING_KEYS, SENSORS
+from millwatch.columns import KEY_SENSORS, SENSORS
 from millwatch.functions.drift import bin_of, psi, psi_band
 from millwatch.functions.times import floor_time, interval
 from millwatch.operators.drift import MIN_VALUES, PSI_BINS, bin_counts, reference_profiles
@@ -65,12 +65,10 @@ def _window_statistics(table: DailyTable) -> DataFrame:
 class HourlyStats(StreamJob):
     """Keeps every sensor's statistics per circuit and clock hour in ``hourly_stats``."""
 
-    sources = (READINGS,)
+    sources = (READINGS.with_measures(*SENSORS),)
 
     def transform(self, readings: DataFrame) -> DataFrame:
-        return without_repeats(
-            readings.where("ts IS NOT NULL").select(*READING_KEYS, "received_at", *SENSORS), READINGS
-        )
+        return without_repeats(readings.where("ts IS NOT NULL"), READINGS)
 
     def store(self, batch: DataFrame, label: str) -> None:
         hour = timedelta(hours=1)
@@ -83,12 +81,12 @@ class HourlyStats(StreamJob):
 class SlidingStats(StreamJob):
     """Keeps overlapping windows of the key sensors in ``sliding_stats``; late readings go to ``set_aside``."""
 
-    sources = (READINGS,)
+    sources = (READINGS.with_measures(*KEY_SENSORS),)
     length = timedelta(hours=3)
     step = timedelta(minutes=10)
 
     def transform(self, readings: DataFrame) -> DataFrame:
-        return without_repeats(readings.select(*READING_KEYS, "received_at", *KEY_SENSORS), READINGS)
+        return without_repeats(readings, READINGS)
 
     def store(self, batch: DataFrame, label: str) -> None:
         windows = self.output.daily("sliding_stats", "window_start")
@@ -105,7 +103,7 @@ class SlidingStats(StreamJob):
 class InputDrift(StreamJob):
     """Keeps each circuit's daily population stability index of the served key sensors in ``input_drift``."""
 
-    sources = (PREDICTIONS,)
+    sources = (PREDICTIONS.with_measures(*KEY_SENSORS),)
 
     def fix_reference(self, data_dir: str) -> InputDrift:
         """Profile the train period's readings, unless an earlier run did: stored counts depend on its bins."""
