@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 NULL_DOUBLE = "CAST(NULL AS DOUBLE)"
 
@@ -10,6 +13,11 @@ NULL_DOUBLE = "CAST(NULL AS DOUBLE)"
 DECIMALS = 9
 
 
+def named(**expressions: str) -> list[Column]:
+    """Turn SQL texts into columns named by their keywords, for ``select`` and ``agg``."""
+    return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]
+
+
 def quoted(name: str) -> str:
     """Refer to a column whatever characters its name holds."""
     return "`" + name.replace("`", "``") + "`"
@@ -25,6 +33,17 @@ def double(value: float) -> str:
     return f"{float(value)!r}D"
 
 
+def lookup(entries: Mapping[str, object], value_type: str) -> str:
+    """A map literal from texts to values given as SQL; ``None`` stands for null."""
+    pairs = ", ".join(f"{text(key)}, {'NULL' if value is None else value}" for key, value in entries.items())
+    return f"CAST(map({pairs}) AS map<string, {value_type}>)"
+
+
+def texts(values: Iterable[str]) -> str:
+    """An array literal of texts."""
+    return f"CAST(array({', '.join(map(text, values))}) AS array<string>)"
+
+
 def finite(value: str) -> str:
     """The value, or null if it is NaN or infinite. Spark orders NaN above infinity."""
     return f"IF(abs({value}) < double('inf'), {value}, NULL)"

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from millwatch.functions.scalars import quoted
+from millwatch.models.scoring import LinearModel
 from millwatch.operators.features import numbers
 from millwatch.session import checkpoint
 
@@ -66,3 +67,14 @@ def fit_ridge(examples: Examples, penalty: float = 1.0) -> np.ndarray:
 
     sums = examples.total(products).reshape(width, -1)
     return np.linalg.solve(sums[:, :width] + np.diag([0.0] + [penalty] * examples.n_inputs), sums[:, width:])
+
+
+def fit_linear(
+    rows: DataFrame, inputs: Sequence[str], targets: Sequence[str], penalty: float = 1.0
+) -> dict[str, LinearModel]:
+    """Fit a ridge regression of each target on at least one complete row."""
+    solution = fit_ridge(Examples.of(rows, inputs, targets), penalty)
+    return {
+        target: LinearModel(dict(zip(inputs, weights)), intercept)
+        for target, (intercept, *weights) in zip(targets, solution.T.tolist())
+    }

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,148 +18,164 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from millwatch.functions.scalars import named
 from millwatch.models.boosting import BoostingSettings, fit_targets
 from millwatch.models.scoring import score_targets
-from millwatch.models.trees import PATIENCE, Node
+from millwatch.models.trees import PATIENCE, Node, branch
 from millwatch.operators.features import numbers
 from millwatch.operators.splits import TRAIN
-from millwatch.session import block_rows, checkpoint, concurrently, small_frame, task_count
+from millwatch.session import block_rows, checkpoint, concurrently, scratch_path, small_frame
 from millwatch.sources.tables import TREE_NODES
 
 MIN_TRAIN_ROWS = 100
 SMALL_MODEL = BoostingSettings(max_trees=61, learning_rate=0.1, trees_per_stage=10, max_depth=3, feature_share=0.1)
 
-_BLOCKS_PER_TASK = 4
+_MAX_BLOCKS_IN_TASK = 4
+# A fit costs far more than a task's start, so tasks are kept small for the sake of balance.
 _GROUPS_PER_TASK = 2
 _LEAF_PENALTY = 1.0
 
 
-@dataclass(frozen=True)
-class GroupModels:
+class GroupModels(NamedTuple):
     """The ``trees`` and ``predictions`` of all groups, by group and ``target_name``."""
 
     trees: DataFrame
     predictions: DataFrame
 
 
-def _best_split(bins: np.ndarray, residuals: np.ndarray, settings: BoostingSettings) -> tuple[int, int] | None:
-    """Return the line of ``bins`` and the last bin on the left that lower the squared error most, if any does."""
-    shape = len(bins), settings.max_bins
-    cells = (bins + (np.arange(len(bins)) * settings.max_bins)[:, None]).ravel()
-    count = np.bincount(cells, minlength=np.prod(shape)).reshape(shape).cumsum(axis=1)
-    total = np.bincount(cells, np.tile(residuals, len(bins)), np.prod(shape)).reshape(shape).cumsum(axis=1)
-    n, whole = len(residuals), residuals.sum()
-    score = total**2 / (count + _LEAF_PENALTY) + (whole - total) ** 2 / (n - count + _LEAF_PENALTY)
-    score[np.minimum(count, n - count) < settings.min_leaf_rows] = 0
-    return divmod(int(score.argmax()), settings.max_bins) if score.max() > whole**2 / (n + _LEAF_PENALTY) else None
-
-
-def _boost(
-    values: np.ndarray, features: Sequence[str], actual: np.ndarray, split: np.ndarray, settings: BoostingSettings
-) -> tuple[list[list[Node]], np.ndarray]:
-    """Fit one model on a group's feature lines. Return its trees and its predictions for all the group's rows."""
-    is_train, is_val = split == "train", split == "val"
-    ranks = np.arange(1, settings.max_bins) * is_train.sum() // settings.max_bins
-    thresholds = np.sort(values[:, is_train], axis=1)[:, ranks]
-    bins = np.array([np.searchsorted(cuts, line) for cuts, line in zip(thresholds, values)], dtype=np.uint16)
-    random = np.random.default_rng(settings.seed)
-    n_tried = max(round(settings.feature_share * len(features)), 1)
-    predicted = np.full(len(actual), actual[is_train].mean())
-
-    def grow(rows: np.ndarray, position: int, depth: int) -> list[Node]:
-        learning = rows[is_train[rows]]
-        residuals = actual[learning] - predicted[learning]
-        tried = random.permutation(len(features))[:n_tried]
-        found = _best_split(bins[tried][:, learning], residuals, settings) if depth < settings.max_depth else None
+@dataclass(frozen=True)
+class GroupTrainer:
+    """Trains a model of every target for each value of the column ``group``."""
+
+    group: str
+    row_id: str
+    features: Sequence[str]
+    targets: Sequence[str]
+    settings: BoostingSettings = SMALL_MODEL
+
+    def fit(self, rows: DataFrame) -> GroupModels:
+        """Train on stored, complete rows that have a column ``split``, skipping groups with too few train rows."""
+        sizes = rows.groupBy(self.group).agg(*named(n_rows="count(*)", n_train=f"count_if({TRAIN})"))
+        trainable = checkpoint(sizes.where(f"n_train >= {MIN_TRAIN_ROWS}"))
+        is_large = F.col("n_rows") > _MAX_BLOCKS_IN_TASK * block_rows(rows.sparkSession)
+        fitted = self._fit_within_tasks(rows, trainable.where(~is_large))
+        if trainable.where(is_large).isEmpty():
+            return fitted
+        large = self._fit_across_tasks(rows, trainable.where(is_large))
+        return GroupModels(fitted.trees.unionByName(large.trees), fitted.predictions.unionByName(large.predictions))
+
+    def _fit_within_tasks(self, rows: DataFrame, groups: DataFrame) -> GroupModels:
+        group, row_id = self.group, self.row_id
+        features, targets = self.features, self.targets
+        settings = self.settings
+        per_row = f"{row_id} array<bigint>, split array<string>, actual array<double>, predicted array<double>"
+        per_model = StructType.fromDDL(f"target_name string, trees array<{TREE_NODES}>, {per_row}")
+        schema = StructType([rows.schema[group], *per_model]).toNullable()
+        arrow_schema = to_arrow_schema(schema)
+
+        def fit(table: pa.Table) -> pa.Table:
+            table = table.sort_by(row_id)
+            split = table["split"].to_numpy()
+            booster = _SmallBooster({name: numbers(table[name]) for name in features}, split, settings)
+            shared = {group: table[group][0].as_py(), row_id: table[row_id].to_numpy(), "split": split}
+            models = []
+            for target in targets:
+                actual = numbers(table[target])
+                trees, predicted = booster.fit(actual)
+                models.append(shared | dict(target_name=target, trees=trees, actual=actual, predicted=predicted))
+            return pa.Table.from_pylist(models, arrow_schema)
+
+        own = rows.join(groups, group, "left_semi").selectExpr(group, row_id, "split", *targets, *features)
+        own = own.repartition(groups.count() // _GROUPS_PER_TASK + 1, group)
+        models = checkpoint(own.groupBy(group).applyInArrow(fit, schema))
+        return GroupModels(
+            models.selectExpr(group, "target_name", "posexplode(trees) AS (tree_no, nodes)"),
+            models.selectExpr(group, "target_name", f"inline(arrays_zip({row_id}, split, actual, predicted))"),
+        )
+
+    def _fit_across_tasks(self, rows: DataFrame, groups: DataFrame) -> GroupModels:
+        """The rows are stored by group first, so that each fit reads only its own."""
+        spark = rows.sparkSession
+        folder = scratch_path(spark, "large-groups")
+        rows.join(groups, self.group, "left_semi").write.partitionBy(self.group).parquet(f"{folder}/rows")
+        stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+        per_tree = StructType.fromDDL(f"target_name string, tree_no int, nodes {TREE_NODES}")
+        tree_schema = StructType([rows.schema[self.group], *per_tree])
+
+        def fit(number: int, key: object) -> None:
+            own = stored.where(F.col(self.group) == key)
+            models = fit_targets(own, self.features, self.targets, self.settings)
+            trees = [(key, target, *tree) for target, model in models.items() for tree in enumerate(model.trees)]
+            small_frame(spark, trees, tree_schema).coalesce(1).write.parquet(f"{folder}/trees/{number}")
+            scored = score_targets(own, models, [self.group, self.row_id, "split"])
+            scored.drop("run_id", "residual").write.parquet(f"{folder}/predictions/{number}")
+
+        keys = [key for (key,) in groups.select(self.group).collect()]
+        concurrently(spark, *(partial(fit, number, key) for number, key in enumerate(keys)))
+        return GroupModels(spark.read.parquet(f"{folder}/trees/*"), spark.read.parquet(f"{folder}/predictions/*"))
+
+
+class _SmallBooster:
+    """Histogram boosting of the rows of one small group."""
+
+    def __init__(self, columns: dict[str, np.ndarray], split: np.ndarray, settings: BoostingSettings):
+        self.features = list(columns)
+        self.settings = settings
+        self.is_train = split == "train"
+        self.is_val = split == "val"
+        self.random = np.random.default_rng(settings.seed)
+        ranks = np.arange(1, settings.max_bins) * self.is_train.sum() // settings.max_bins
+        self.thresholds = [np.sort(values[self.is_train])[ranks] for values in columns.values()]
+        self.bins = np.array(list(map(np.searchsorted, self.thresholds, columns.values())), dtype=np.uint16)
+
+    def fit(self, actual: np.ndarray) -> tuple[list[list[Node]], np.ndarray]:
+        """Return the trees up to the lowest validation error, at least one stage of them, and their predictions."""
+        settings = self.settings
+        limit = settings.tree_limit(validated=self.is_val.any())
+        mean = actual[self.is_train].mean()
+        residuals = actual - mean
+        trees = [[Node(leaf_value=mean)]]
+        n_best, best_error = 1, np.inf
+        best_residuals = residuals.copy()
+        while len(trees) < min(limit, n_best + PATIENCE):
+            trees.append(self._grow(residuals, np.arange(len(actual)), settings.max_depth))
+            error = np.square(residuals[self.is_val]).sum()
+            if error <= best_error or len(trees) <= settings.trees_per_stage + 1:
+                n_best, best_error = len(trees), error
+                best_residuals = residuals.copy()
+        return trees[:n_best], actual - best_residuals
+
+    def _grow(self, residuals: np.ndarray, rows: np.ndarray, depth: int) -> list[Node]:
+        """Grow a tree on the train rows among ``rows``, and take its predictions off all their residuals."""
+        learning = rows[self.is_train[rows]]
+        found = self._best_split(learning, residuals[learning]) if depth else None
         if found is None:
-            step = settings.learning_rate * residuals.sum() / (len(residuals) + _LEAF_PENALTY)
-            predicted[rows] += step
+            step = self.settings.learning_rate * residuals[learning].sum() / (len(learning) + _LEAF_PENALTY)
+            residuals[rows] -= step
             return [Node(leaf_value=step)]
-        feature, last_left = tried[found[0]], found[1]
-        goes_left = bins[feature, rows] <= last_left
-        left = grow(rows[goes_left], position + 1, depth + 1)
-        right = grow(rows[~goes_left], position + 1 + len(left), depth + 1)
-        test = Node(features[feature], thresholds[feature, last_left], True, position + 1, position + 1 + len(left))
-        return [test, *left, *right]
-
-    trees = [[Node(leaf_value=predicted[0])]]
-    best_size = 1
-    best_error = np.inf
-    best_predicted = predicted.copy()
-    limit = settings.max_trees if is_val.any() else min(settings.max_trees, settings.unvalidated_trees + 1)
-    while len(trees) < min(limit, best_size + PATIENCE):
-        trees.append(grow(np.arange(len(actual)), 0, 0))
-        error = np.square(actual - predicted)[is_val].sum()
-        if error < best_error or not is_val.any() or len(trees) <= settings.trees_per_stage + 1:
-            best_size = len(trees)
-            best_error = error
-            best_predicted = predicted.copy()
-    return trees[:best_size], best_predicted
-
-
-def _fit_in_tasks(
-    rows: DataFrame,
-    group: str,
-    row_id: str,
-    features: Sequence[str],
-    targets: Sequence[str],
-    settings: BoostingSettings,
-    tasks: int,
-) -> tuple[DataFrame, DataFrame]:
-    per_row = f"{row_id} array<bigint>, split array<string>, actual array<double>, predicted array<double>"
-    fitted = StructType.fromDDL(f"target_name string, trees array<{TREE_NODES}>, {per_row}")
-    schema = StructType([rows.schema[group], *fitted]).toNullable()
-    arrow_schema = to_arrow_schema(schema)
-
-    def fit(table: pa.Table) -> pa.Table:
-        table, models = table.sort_by(row_id), []
-        ids = table[row_id].to_numpy()
-        split = table["split"].to_numpy()
-        values = np.array([numbers(table[name]) for name in features])
-        for target in targets:
-            actual = numbers(table[target])
-            trees, predicted = _boost(values, features, actual, split, settings)
-            models.append(
-                dict(zip(arrow_schema.names, (table[group][0].as_py(), target, trees, ids, split, actual, predicted)))
-            )
-        return pa.Table.from_pylist(models, arrow_schema)
-
-    needed = rows.selectExpr(group, row_id, "split", *targets, *features)
-    models = checkpoint(needed.repartition(tasks, group).groupBy(group).applyInArrow(fit, schema))
-    return (
-        models.selectExpr(group, "target_name", "posexplode(trees) AS (tree_no, nodes)"),
-        models.selectExpr(group, "target_name", f"inline(arrays_zip({row_id}, split, actual, predicted))"),
-    )
-
-
-def fit_per_group(
-    rows: DataFrame,
-    group: str,
-    row_id: str,
-    features: Sequence[str],
-    targets: Sequence[str],
-    settings: BoostingSettings = SMALL_MODEL,
-) -> GroupModels:
-    """Train on stored, complete rows that have a column ``split``, skipping groups with too few train rows."""
-    spark = rows.sparkSession
-    sizes = checkpoint(rows.groupBy(group).agg(F.expr("count(*) AS n_rows"), F.expr(f"count_if({TRAIN}) AS n_train")))
-    trainable = sizes.where(f"n_train >= {MIN_TRAIN_ROWS}")
-    fits_task = f"n_rows <= {_BLOCKS_PER_TASK * block_rows(spark)}"
-
-    def fit_large(key: object, n_rows: int) -> tuple[DataFrame, DataFrame]:
-        own = checkpoint(rows.where(F.col(group) == key).repartition(task_count(spark, n_rows)))
-        models = fit_targets(own, features, targets, settings)
-        trees = [
-            (key, target, number, tree) for target, model in models.items() for number, tree in enumerate(model.trees)
-        ]
-        schema = f"{group} {dict(rows.dtypes)[group]}, target_name string, tree_no int, nodes {TREE_NODES}"
-        predictions = score_targets(own, models, [group, row_id, "split"]).drop("run_id", "residual")
-        return small_frame(spark, trees, schema), predictions
-
-    small = rows.join(trainable.where(fits_task), group, "left_semi")
-    # A fit costs far more than a task's start, so tasks are kept small for the sake of balance.
-    tasks = trainable.count() // _GROUPS_PER_TASK + 1
-    fits = [partial(_fit_in_tasks, small, group, row_id, features, targets, settings, tasks)]
-    fits += [partial(fit_large, key, n_rows) for key, n_rows, _ in trainable.where(f"NOT {fits_task}").collect()]
-    trees, predictions = (reduce(DataFrame.unionByName, parts) for parts in zip(*concurrently(spark, *fits)))
-    return GroupModels(trees, predictions)
+        feature, last_left_bin = found
+        goes_left = self.bins[feature, rows] <= last_left_bin
+        left = self._grow(residuals, rows[goes_left], depth - 1)
+        right = self._grow(residuals, rows[~goes_left], depth - 1)
+        return branch(self.features[feature], self.thresholds[feature][last_left_bin], left, right)
+
+    def _best_split(self, rows: np.ndarray, residuals: np.ndarray) -> tuple[int, int] | None:
+        """Among a sample of the features, find the feature and bin that lower the squared error most, if any does."""
+        n_bins = self.settings.max_bins
+        n_tried = max(round(self.settings.feature_share * len(self.features)), 1)
+        tried = self.random.permutation(len(self.features))[:n_tried]
+        cells = (self.bins[tried][:, rows] + n_bins * np.arange(n_tried)[:, None]).ravel()
+
+        def up_to_each_bin(weights: np.ndarray | None) -> np.ndarray:
+            return np.bincount(cells, weights, n_tried * n_bins).reshape(n_tried, n_bins).cumsum(axis=1)
+
+        def explained(total: np.ndarray, count: np.ndarray) -> np.ndarray:
+            return total**2 / (count + _LEAF_PENALTY)
+
+        n_left = up_to_each_bin(None)
+        left = up_to_each_bin(np.tile(residuals, n_tried))
+        whole, n = residuals.sum(), len(rows)
+        gain = explained(left, n_left) + explained(whole - left, n - n_left) - explained(whole, n)
+        gain[np.minimum(n_left, n - n_left) < self.settings.min_leaf_rows] = 0
+        line, last_left_bin = divmod(int(gain.argmax()), n_bins)
+        return (tried[line], last_left_bin) if gain.max() > 0 else None

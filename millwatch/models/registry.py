@@ -2,27 +2,22 @@
 
 from __future__ import annotations
 
-import hashlib
-import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from datetime import UTC, datetime
-from functools import partial
+from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from millwatch.columns import TARGETS
-from millwatch.functions.scalars import text
+from millwatch.functions.scalars import named, text, texts
 from millwatch.models.trees import TreeModel
-from millwatch.session import concurrently, small_frame
-from millwatch.sources.store import Output
+from millwatch.session import small_frame
 from millwatch.sources.tables import MODEL_ALIASES, MODEL_RUNS, MODEL_TREES
 
 PRODUCTION = "production"
 STAGING = "staging"
 FALLBACK = "fallback"
+
 ALL_ROWS_EXPERIMENT = "baseline"
 FRESH_EXPERIMENT = "baseline_fresh"
 
@@ -30,8 +25,8 @@ FRESH_EXPERIMENT = "baseline_fresh"
 MAX_LOADED_TREES = 20_000
 
 
-def _newest(*columns: str, by: str) -> list:
-    return [F.expr(f"max_by({name}, struct({by})) AS {name}") for name in columns]
+def _newest(*columns: str, by: str) -> list[Column]:
+    return named(**{name: f"max_by({name}, struct({by}))" for name in columns})
 
 
 @dataclass(frozen=True)
@@ -49,17 +44,16 @@ class Registry:
 
     def tree_counts(self) -> DataFrame:
         """Count the trees of each model."""
-        return self.trees.groupBy("run_id").agg(F.expr("count(*) AS n_trees"))
+        return self.trees.groupBy("run_id").agg(*named(n_trees="count(*)"))
 
     def current_aliases(self) -> DataFrame:
         """Return each target's and alias's latest change. Its run is null if the alias was taken away."""
-        return self.aliases.groupBy("target_name", "alias_name").agg(
-            *_newest("run_id", "set_at", by="set_at, change_id")
-        )
+        changes = self.aliases.groupBy("target_name", "alias_name")
+        return changes.agg(*_newest("run_id", "set_at", by="set_at, change_id"))
 
     def latest_runs(self, experiments: Sequence[str] = (FRESH_EXPERIMENT, ALL_ROWS_EXPERIMENT)) -> DataFrame:
         """Pick each target's newest model from the first of the experiments that has one."""
-        preference = f"array_position(array({', '.join(map(text, reversed(experiments)))}), experiment)"
+        preference = f"array_position({texts(reversed(experiments))}, experiment)"
         models = self.runs.where(f"target_name IS NOT NULL AND {preference} > 0").join(self.tree_counts(), "run_id")
         columns = _newest("run_id", "experiment", "started_at", "n_trees", by=f"{preference}, started_at, run_id")
         return models.groupBy("target_name").agg(*columns)
@@ -73,21 +67,28 @@ class Registry:
         """Report what every alias resolves to, always including each standard target's production alias."""
         required = [(target, PRODUCTION) for target in TARGETS]
         pairs = small_frame(self.runs.sparkSession, required, "target_name string, alias_name string")
-        signatures = self.runs.selectExpr("run_id", "array_size(features) AS n_features")
-        resolved = self.current_aliases().join(pairs, pairs.columns, "full")
-        resolved = resolved.join(self.tree_counts(), "run_id", "left").join(signatures, "run_id", "left")
-        counts = ("nvl(n_trees, 0) AS n_trees", "n_features", "n_trees IS NOT NULL AS available")
-        return resolved.selectExpr("target_name", "alias_name", "run_id", "set_at", *counts)
-
-    def signatures(self, alias: str = PRODUCTION) -> DataFrame:
-        """Return the ``signature`` of each target's model under an alias; empty where none was logged."""
+        return (
+            self.current_aliases()
+            .join(pairs, pairs.columns, "full")
+            .join(self.tree_counts(), "run_id", "left")
+            .join(self.runs.select("run_id", "features"), "run_id", "left")
+            .select(
+                *pairs.columns,
+                "run_id",
+                "set_at",
+                *named(n_trees="nvl(n_trees, 0)", n_features="array_size(features)", available="n_trees IS NOT NULL"),
+            )
+        )
+
+    def signatures(self, alias: str = PRODUCTION) -> dict[str, list[str]]:
+        """Return the features that each target's model under an alias was logged with; none if it wasn't."""
         models = self._under(alias).join(self.trees, "run_id", "left_semi")
         signed = models.join(self.runs.select("run_id", "features"), "run_id", "left")
-        return signed.selectExpr("target_name", "nvl(features, array()) AS signature")
+        return {row.target_name: row.features or [] for row in signed.collect()}
 
     def models(self, alias: str = PRODUCTION) -> dict[str, TreeModel]:
         """Load the model of every target that has one under an alias."""
-        return {target: model for (target,), model in self._load(self._under(alias), "target_name").items()}
+        return {target: model for (target,), model in self.load(self._under(alias), "target_name").items()}
 
     def model(self, target: str, alias: str = PRODUCTION) -> TreeModel:
         """Load a target's model by alias or, failing that, its newest one."""
@@ -98,121 +99,27 @@ class Registry:
 
     def aliased_models(self) -> dict[tuple[str, str], TreeModel]:
         """Load the model behind every pair of target and alias."""
-        return self._load(self.current_aliases(), "target_name", "alias_name")
+        return self.load(self.current_aliases(), "target_name", "alias_name")
 
     def latest_models(self) -> dict[str, TreeModel]:
         """Load the models of :meth:`latest_runs`."""
-        return {target: model for (target,), model in self._load(self.latest_runs(), "target_name").items()}
-
-    def _under(self, alias: str) -> DataFrame:
-        return self.current_aliases().where(f"alias_name = {text(alias)}")
+        return {target: model for (target,), model in self.load(self.latest_runs(), "target_name").items()}
 
-    def _load(self, chosen: DataFrame, *keys: str) -> dict[tuple, TreeModel]:
-        trees = chosen.join(self.trees, "run_id").select(*keys, "run_id", "tree_no", "tree_id", "nodes")
-        rows = trees.orderBy(*keys, "tree_no", "tree_id").limit(MAX_LOADED_TREES + 1).collect()
+    def load(self, chosen: DataFrame, *keys: str) -> dict[tuple, TreeModel]:
+        """Load the model that each row of ``chosen`` names in ``run_id``, by the values of its ``keys``."""
+        trees = chosen.join(self.trees, "run_id").orderBy(*keys, "tree_no", "tree_id")
+        rows = trees.limit(MAX_LOADED_TREES + 1).select(*keys, "run_id", "nodes").collect()
         if len(rows) > MAX_LOADED_TREES:
             raise ValueError(f"The chosen models have more than {MAX_LOADED_TREES} trees together.")
-        return {
-            (*key,): TreeModel.from_nodes((row.nodes for row in model_rows), run_id)
-            for (*key, run_id), model_rows in groupby(rows, lambda row: row[: len(keys) + 1])
-        }
+        models = {}
+        for (*key, run_id), own_rows in groupby(rows, lambda row: row[:-1]):
+            models[tuple(key)] = TreeModel.from_nodes((row.nodes for row in own_rows), run_id)
+        return models
 
-
-def standard_targets(models: Mapping[str, TreeModel]) -> dict[str, TreeModel]:
-    """Keep the models of the targets that readings measure."""
-    return {target: models[target] for target in TARGETS if target in models}
+    def _under(self, alias: str) -> DataFrame:
+        return self.current_aliases().where(f"alias_name = {text(alias)}")
 
 
-@dataclass(frozen=True)
-class Experiment:
-    """One execution of a training job. Its runs' ids follow from ``label``, so a rerun finds them again."""
-
-    name: str
-    features: Sequence[str]
-    settings: Mapping[str, object]
-    label: str = field(default_factory=lambda: uuid.uuid4().hex)
-    started_at: datetime = field(default_factory=lambda: datetime.now(UTC).replace(tzinfo=None))
-
-    def run_id(self, *subject: object) -> int:
-        """Return the id of the run for a subject, such as a target or a target and a week."""
-        digest = hashlib.sha256("/".join(map(str, (self.name, self.label, *subject))).encode()).hexdigest()
-        return int(digest[:15], 16)
-
-    def run_id_sql(self, *subject: str) -> str:
-        """SQL for :meth:`run_id` of a subject held in columns."""
-        parts = ", ".join([text(self.name), text(self.label), *(f"string({part})" for part in subject)])
-        return f"bigint(conv(left(sha2(concat_ws('/', {parts}), 256), 15), 16, 10))"
-
-
-class RunStore:
-    """A registry that training jobs write, in an output folder. It adds the table ``run_metrics``."""
-
-    def __init__(self, output: Output):
-        self.spark = output.spark
-        self.runs, self.trees, self.aliases = (output.table(s.name) for s in (MODEL_RUNS, MODEL_TREES, MODEL_ALIASES))
-        self.metrics = output.table("run_metrics")
-
-    def registry(self) -> Registry:
-        """Read the registry as it stands."""
-        tables = ((self.runs, MODEL_RUNS), (self.trees, MODEL_TREES), (self.aliases, MODEL_ALIASES))
-        return Registry(*(table.read(empty_as=source.schema) for table, source in tables))
-
-    def start_from(self, registry: Registry) -> None:
-        """Copy another registry's contents, unless that was done before."""
-        copies = ((self.runs, registry.runs), (self.trees, registry.trees), (self.aliases, registry.aliases))
-        concurrently(self.spark, *(partial(table.append, rows, "copy") for table, rows in copies))
-
-    def save_models(self, experiment: Experiment, models: Mapping[int, TreeModel]) -> None:
-        """Store the trees of an experiment's models, given by run id."""
-        rows = [(run_id, number, tree) for run_id, model in models.items() for number, tree in enumerate(model.trees)]
-        self.save_trees(experiment, small_frame(self.spark, rows, MODEL_TREES.schema.partition(", ")[2]).coalesce(1))
-
-    def save_trees(self, experiment: Experiment, trees: DataFrame) -> None:
-        """Store an experiment's trees, given as ``run_id``, ``tree_no`` and ``nodes``."""
-        numbered = trees.selectExpr("xxhash64(run_id, tree_no) AS tree_id", "run_id", "tree_no", "nodes")
-        self.trees.append(numbered, experiment.label)
-
-    def load_models(self, run_ids: Sequence[int]) -> dict[int, TreeModel]:
-        """Load those of the runs that have stored trees."""
-        chosen = small_frame(self.spark, [(run_id, run_id) for run_id in run_ids], "choice bigint, run_id bigint")
-        return {run_id: model for (run_id,), model in self.registry()._load(chosen, "choice").items()}
-
-    def log_runs(self, experiment: Experiment, scores: DataFrame, subject: Sequence[str] = ("target_name",)) -> None:
-        """Log one run per subject with its settings and signature, and its ``scores``: one row for each ``split``."""
-        scores = scores.withColumn("run_id", F.expr(experiment.run_id_sql(*subject)))
-        settings = {**experiment.settings, "n_features": len(experiment.features)}
-        entries = [f"{text(name)}, {text(str(value))}" for name, value in settings.items()]
-        entries += [f"{text(name)}, string({name})" for name in subject]
-        errors = [F.expr(f"max(IF(split = '{split}', rmse, NULL)) AS {split}_rmse") for split in ("val", "test")]
-        runs = scores.groupBy("run_id", *subject).agg(*errors)
-        runs = runs.selectExpr(
-            "run_id",
-            f"{text(experiment.name)} AS experiment",
-            "target_name",
-            f"TIMESTAMP_NTZ '{experiment.started_at}' AS started_at",
-            f"array({', '.join(map(text, experiment.features))}) AS features",
-            "val_rmse",
-            "test_rmse",
-            f"map({', '.join(entries)}) AS settings",
-        )
-        names = [name for name in scores.columns if name not in ("run_id", "split", *subject)]
-        values = scores.selectExpr("run_id", "target_name", "split", *(f"double({name}) AS {name}" for name in names))
-        self.metrics.append(
-            values.unpivot(["run_id", "target_name", "split"], names, "metric", "value"), experiment.label
-        )
-        self.runs.append(runs, experiment.label)
-
-    def set_alias(self, experiment: Experiment, alias: str, run_ids: Mapping[str, int], at: datetime) -> None:
-        """Point an alias of each target at a run. The change is dated so that it follows all earlier ones."""
-        earlier = self.registry().aliases
-        same_alias = f"alias_name = {text(alias)} AND target_name IN ({', '.join(map(text, run_ids))})"
-        ((last_id, last_at),) = earlier.selectExpr(
-            "nvl(max(change_id), 0)", f"max(IF({same_alias}, set_at, NULL))"
-        ).collect()
-        changes = [
-            (last_id + offset, target, alias, run_id, max(at, last_at or at))
-            for offset, (target, run_id) in enumerate(run_ids.items(), start=1)
-        ]
-        self.aliases.append(
-            small_frame(self.spark, changes, MODEL_ALIASES.schema).coalesce(1), f"{experiment.label}_{alias}"
-        )
+def only_for(models: Mapping[str, TreeModel], targets: Sequence[str] = TARGETS) -> dict[str, TreeModel]:
+    """Keep the models of some targets; by default, of those that readings measure."""
+    return {target: models[target] for target in targets if target in models}

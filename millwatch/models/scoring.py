@@ -64,6 +64,12 @@ def predict_by(key: str, models: Mapping[Hashable, Model], inputs: Inputs) -> Co
     return predict(F.expr(key), *(F.expr(f"double({inputs.get(name, NULL_DOUBLE)})") for name in names))
 
 
+def by_target(values: Mapping[str, Column]) -> Column:
+    """Gather one number per target into a map column."""
+    entries = [part for target, value in values.items() for part in (F.lit(target), value)]
+    return F.create_map(*entries).cast("map<string, double>")
+
+
 def score_targets(rows: DataFrame, models: Mapping[str, Model], keep: Iterable[str]) -> DataFrame:
     """Give one row per input row and target: ``target_name``, ``run_id``, ``predicted``, ``actual``, ``residual``."""
     inputs = columns_of(rows)

@@ -125,8 +125,8 @@ def _train_pass(network: Network, train: Examples, settings: SequenceSettings, n
                 for layer, gradient in zip(layers, gradients):
                     layer -= settings.learning_rate * np.clip(gradient / len(rows), -1, 1)
                     layer[1:] *= 1 - settings.learning_rate * settings.weight_decay
-                n_rows = n_rows + len(rows)
-                squares = squares + np.square(error).mean(axis=1).sum()
+                n_rows += len(rows)
+                squares += np.square(error).mean(axis=1).sum()
         return np.concatenate([[n_rows, squares], n_rows * parameters])
 
     totals = train.total(descend)

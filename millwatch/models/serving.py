@@ -7,7 +7,7 @@ from collections.abc import Hashable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.functions.scalars import rounded, text
+from millwatch.functions.scalars import lookup, named, rounded, text, texts
 from millwatch.models.registry import Registry
 from millwatch.models.scoring import Inputs, Model, features_of, predict_by
 from millwatch.operators.whatif import quick_inputs
@@ -24,6 +24,16 @@ def delta(counterfactual: str) -> str:
     return rounded(f"{counterfactual} - baseline")
 
 
+def run_ids_of(models: Mapping[str, Model]) -> str:
+    """SQL for a map from the models' names to their runs."""
+    return lookup({name: model.run_id for name, model in models.items()}, "bigint")
+
+
+def rejected(checked: DataFrame) -> DataFrame:
+    """Return the calls that can't be answered, with their body and, as ``status``, the reason."""
+    return checked.where("status <> 'ok'").select("request_id", "status", "body")
+
+
 def _sent(name: str) -> str:
     return f"features[{text(name)}]"
 
@@ -35,19 +45,14 @@ class Service:
         self.models = models
         self.features = features_of(models.values())
         signatures = {target: model.features for target, model in models.items()} | dict(signatures or {})
-        listed = [f"{text(target)}, array({', '.join(map(text, signatures[target]))})" for target in models]
-        runs = [
-            f"{text(target)}, {'NULL' if model.run_id is None else model.run_id}" for target, model in models.items()
-        ]
-        self._signatures = f"CAST(map({', '.join(listed)}) AS map<string, array<string>>)"
-        self._run_ids = f"CAST(map({', '.join(runs)}) AS map<string, bigint>)"
+        self._signatures = lookup({target: texts(signatures[target]) for target in models}, "array<string>")
+        self._run_ids = run_ids_of(models)
 
     @classmethod
     def of(cls, registry: Registry, alias: str) -> Service:
         """Load the models and their logged signatures."""
         spark = registry.runs.sparkSession
-        models, signatures = concurrently(spark, lambda: registry.models(alias), registry.signatures(alias).collect)
-        return cls(models, dict(signatures))
+        return cls(*concurrently(spark, lambda: registry.models(alias), lambda: registry.signatures(alias)))
 
     def _status(self, targets: str, names: str, is_empty: str = "false") -> str:
         signature = f"{self._signatures}[target]"
@@ -92,10 +97,10 @@ class Service:
         rows = requests.where("is_valid").selectExpr("explode(feature_rows) AS features", "targets")
         rows = rows.selectExpr("map_keys(features) AS names", "explode(targets) AS target_name")
         rows = rows.where(f"{self._signatures}[target_name] IS NOT NULL")
-        totals = rows.groupBy("target_name").agg(F.expr("count(*) AS n_rows"))
+        totals = rows.groupBy("target_name").agg(*named(n_rows="count(*)"))
         sent = rows.selectExpr("target_name", "explode(names) AS feature", "false AS expected")
         expected = totals.selectExpr("target_name", f"explode({self._signatures}[target_name]) AS feature", "true")
-        counts = (F.expr("max(expected) AS in_signature"), F.expr("count_if(NOT expected) AS n_present"))
+        counts = named(in_signature="max(expected)", n_present="count_if(NOT expected)")
         seen = sent.union(expected).groupBy("target_name", "feature").agg(*counts).join(totals, "target_name")
         return seen.selectExpr("target_name", "feature", "in_signature", "n_present", "n_rows - n_present AS n_absent")
 

@@ -10,9 +10,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from millwatch.functions.scalars import NULL_DOUBLE, quoted, rounded
+from millwatch.functions.scalars import NULL_DOUBLE, named, quoted, rounded
 from millwatch.models.scoring import Model, columns_of, features_of
 from millwatch.operators.features import numbers
 from millwatch.operators.series import BEFORE, SO_FAR, WHOLE, SeriesSpec
@@ -32,6 +31,18 @@ class Node(NamedTuple):
     leaf_value: float | None = None
 
 
+def branch(feature: str, threshold: float, left: Sequence[Node], right: Sequence[Node]) -> list[Node]:
+    """Join two trees under a test. Missing values go left."""
+
+    def moved(tree: Sequence[Node], by: int) -> list[Node]:
+        return [
+            node._replace(left_node=node.left_node + by, right_node=node.right_node + by) if node.feature else node
+            for node in tree
+        ]
+
+    return [Node(feature, threshold, True, 1, 1 + len(left)), *moved(left, 1), *moved(right, 1 + len(left))]
+
+
 def leaf_values(tree: Sequence[Node], columns: Mapping[str, np.ndarray], n_rows: int) -> np.ndarray:
     """Return the value of the leaf that each row of a batch reaches."""
     leaf = np.zeros(n_rows, dtype=np.min_scalar_type(len(tree)))
@@ -71,7 +82,7 @@ class TreeModel(Model):
 def split_counts(trees: DataFrame, top: int = TOP_FEATURES) -> DataFrame:
     """Rank each run's features by how many of its nodes test them."""
     tests = trees.selectExpr("run_id", "explode(nodes.feature) AS feature").where("feature IS NOT NULL")
-    counts = tests.groupBy("run_id", "feature").agg(F.expr("count(*) AS n_splits"))
+    counts = tests.groupBy("run_id", "feature").agg(*named(n_splits="count(*)"))
     ranked = counts.selectExpr(
         "run_id",
         "row_number() OVER (PARTITION BY run_id ORDER BY n_splits DESC, feature) AS place",
@@ -104,9 +115,7 @@ def error_curves(rows: DataFrame, models: Mapping[str, TreeModel], patience: int
                 yield pa.record_batch(labels | {"squares": squares})
 
     errors = source.mapInArrow(squared_errors, "target_name string, n_trees int, n bigint, squares double")
-    curve = errors.groupBy("target_name", "n_trees").agg(
-        F.expr(f"{rounded('sqrt(sum(squares) / sum(n))')} AS val_rmse")
-    )
+    curve = errors.groupBy("target_name", "n_trees").agg(*named(val_rmse=rounded("sqrt(sum(squares) / sum(n))")))
     over = SeriesSpec(("target_name",), ("n_trees",)).over
     steps = {
         "_improves": f"nvl(val_rmse < min(val_rmse) {over(BEFORE)}, true)",

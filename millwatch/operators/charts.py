@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-from millwatch.functions.scalars import double, finite, quoted, text
+from millwatch.functions.scalars import double, finite, named, quoted, text
 from millwatch.operators.joins import attach, stack
 from millwatch.operators.limits import Baseline, with_limits
 from millwatch.operators.recurrences import AT_REST, RULES, STATE, Chart, advance
@@ -123,12 +123,8 @@ def signal_summary(charts: Tracks, methods: Mapping[str, str]) -> DataFrame:
         return {"method": list(methods), "n_signals": [int(chart.column(flag).sum()) for flag in methods.values()]}
 
     per_block = charts.map(count, CHART_INPUTS, "method string, n_signals bigint", repeat=["n_rows"])
-    totals = (
-        "sum(n_rows) AS n_points",
-        "sum(n_signals) AS n_signals",
-        "100 * sum(n_signals) / sum(n_rows) AS signal_pct",
-    )
-    return per_block.groupBy(*charts.keys, "method").agg(*map(F.expr, totals))
+    totals = named(n_points="sum(n_rows)", n_signals="sum(n_signals)", signal_pct="100 * sum(n_signals) / sum(n_rows)")
+    return per_block.groupBy(*charts.keys, "method").agg(*totals)
 
 
 def fleet_signal_summary(points: DataFrame, groups: Sequence[str], methods: Mapping[str, str]) -> DataFrame:
@@ -136,13 +132,13 @@ def fleet_signal_summary(points: DataFrame, groups: Sequence[str], methods: Mapp
     counts = [F.expr(f"count_if({flag}) AS {flag}") for flag in methods.values()]
     per_circuit = points.groupBy(*groups, "circuit_id").agg(F.expr("count(*) AS n"), *counts)
     by_method = stack(per_circuit, [*groups, "n"], "method", {name: {"hits": flag} for name, flag in methods.items()})
-    totals = (
-        "sum(n) AS n_points",
-        "sum(hits) AS n_signals",
-        "100 * sum(hits) / sum(n) AS signal_pct",
-        "count_if(hits > 0) AS n_circuits",
+    totals = named(
+        n_points="sum(n)",
+        n_signals="sum(hits)",
+        signal_pct="100 * sum(hits) / sum(n)",
+        n_circuits="count_if(hits > 0)",
     )
-    return by_method.groupBy(*groups, "method").agg(*map(F.expr, totals))
+    return by_method.groupBy(*groups, "method").agg(*totals)
 
 
 def sweep_settings(tracks: Tracks, grid: Mapping[str, tuple[Sequence[float], Sequence[float]]]) -> DataFrame:
@@ -176,8 +172,8 @@ def sweep_settings(tracks: Tracks, grid: Mapping[str, tuple[Sequence[float], Seq
         return {"width": widths, "inside": inside, "after": after}
 
     per_block = charts.map(count, [*CHART_INPUTS, "chart_type", "in_baseline"], "width double, inside long, after long")
-    totals = ("sum(inside) AS n_baseline_signals", "sum(after) AS n_later_signals")
-    return per_block.groupBy(*charts.keys, "width").agg(*map(F.expr, totals))
+    totals = named(n_baseline_signals="sum(inside)", n_later_signals="sum(after)")
+    return per_block.groupBy(*charts.keys, "width").agg(*totals)
 
 
 def drawn_points(charts: Tracks) -> DataFrame:
@@ -228,5 +224,5 @@ def annotate(
     else:
         tracks = tracks.with_columns(center=double(limits[0]), sigma=double(limits[1]))
     points = chart_points(start_charts(tracks, settings), columns)
-    named = points.selectExpr(*place, *(f"{name} AS {quoted(f'{measure}_{name}')}" for name in columns))
-    return attach(rows, named.hint("merge"), place, "left")
+    prefixed = points.selectExpr(*place, *(f"{name} AS {quoted(f'{measure}_{name}')}" for name in columns))
+    return attach(rows, prefixed.hint("merge"), place, "left")

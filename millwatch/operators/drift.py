@@ -8,15 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.functions.drift import bin_of, has_drifted, ks_p_value, psi, psi_band, psi_term, smoothed_shares
-from millwatch.functions.scalars import quoted, rounded
+from millwatch.functions.scalars import named, quoted, rounded
 from millwatch.operators.features import numeric_columns
 from millwatch.operators.joins import attach, count_cells
 from millwatch.operators.quantiles import by_value, quantile
-from millwatch.operators.series import BEFORE, WHOLE, Running, Series
+from millwatch.operators.series import BEFORE, SO_FAR, WHOLE, Running, Series, SeriesSpec
 from millwatch.session import checkpoint
 from millwatch.sources.tables import nullify_non_finite
 
@@ -25,14 +25,18 @@ PSI_BINS = 10
 REPORT_COLUMNS = ("n_ref", "n_cur", "ks_stat", "ks_p", "psi", "drift")
 
 _ENOUGH = f"n_ref >= {MIN_VALUES} AND n_cur >= {MIN_VALUES}"
-_SIZES = ("max(n_ref) AS n_ref", "max(n_cur) AS n_cur")
+_SIZES = {"n_ref": "max(n_ref)", "n_cur": "max(n_cur)"}
+
+# The distance between the two distribution functions at a value, and just before it.
+_GAP = "abs(ref_up_to / n_ref - cur_up_to / n_cur)"
+_GAP_BEFORE = "abs((ref_up_to - on_ref) / n_ref - (cur_up_to - on_cur) / n_cur)"
 
 
 def value_counts(
     rows: DataFrame, columns: Sequence[str], groups: Sequence[str] = (), label: str = "measure_name"
 ) -> DataFrame:
     """Count each distinct ``value`` per group and column as ``on_ref`` and ``on_cur``, by the column ``is_ref``."""
-    counts = count_cells(rows, groups, columns, label, "count_if(is_ref) AS on_ref", "count_if(NOT is_ref) AS on_cur")
+    counts = count_cells(rows, groups, columns, label, on_ref="count_if(is_ref)", on_cur="count_if(NOT is_ref)")
     return checkpoint(counts.where("value IS NOT NULL"))
 
 
@@ -59,8 +63,14 @@ def _distributions(counts: DataFrame, groups: Sequence[str], **more: Running) ->
 
 
 def _edges(bins: int) -> str:
+    """SQL that aggregates the reference's distinct, evenly spaced quantiles."""
     quantiles = ", ".join(quantile(index / bins, "ref_up_to", "n_ref") for index in range(bins + 1))
-    return f"array_distinct(transform(array({quantiles}), edge -> {rounded('edge')})) AS edges"
+    return f"array_distinct(transform(array({quantiles}), edge -> {rounded('edge')}))"
+
+
+def with_bin(rows: DataFrame, bins: int = PSI_BINS) -> DataFrame:
+    """Add the ``bin`` of each ``value`` among its ``edges``."""
+    return rows.withColumn("bin", F.expr(bin_of("value", "edges", bins)))
 
 
 def bin_counts(weight: str, bins: int = PSI_BINS) -> str:
@@ -69,9 +79,8 @@ def bin_counts(weight: str, bins: int = PSI_BINS) -> str:
 
 
 def _with_verdict(compared: DataFrame) -> DataFrame:
-    scores = (f"{ks_p_value('ks_stat', 'n_ref', 'n_cur')} AS ks_p", f"{psi('ref_bins', 'cur_bins', 'edges')} AS psi")
-    verdicts = (f"{psi_band('psi')} AS band", f"{has_drifted('ks_p', 'psi')} AS drift")
-    return compared.selectExpr("*", *scores).selectExpr("*", *verdicts)
+    scores = named(ks_p=ks_p_value("ks_stat", "n_ref", "n_cur"), psi=psi("ref_bins", "cur_bins", "edges"))
+    return compared.select("*", *scores).select("*", *named(band=psi_band("psi"), drift=has_drifted("ks_p", "psi")))
 
 
 def compare(counts: DataFrame, groups: Sequence[str], bins: int = PSI_BINS) -> DataFrame:
@@ -80,15 +89,17 @@ def compare(counts: DataFrame, groups: Sequence[str], bins: int = PSI_BINS) -> D
     Besides the ``REPORT_COLUMNS``, a row has the ``band``, both means, the ``edges`` and both sides' bin counts.
     """
     ranked = _distributions(counts, groups)
-    gap = "max(abs(ref_up_to / n_ref - cur_up_to / n_cur)) AS ks_stat"
-    profiles = checkpoint(ranked.rows.where(_ENOUGH).groupBy(*groups).agg(*map(F.expr, (*_SIZES, gap, _edges(bins)))))
-    binned = attach(counts, profiles.select(*groups, "edges"), groups, max_facts=ranked.n_blocks)
-    tallies = [f"{bin_counts(f'on_{side}', bins)} AS {side}_bins" for side in ("ref", "cur")]
-    tallies += [f"sum(on_{side} * value) / sum(on_{side}) AS {side}_mean" for side in ("ref", "cur")]
-    binned = (
-        binned.withColumn("bin", F.expr(bin_of("value", "edges", bins))).groupBy(*groups).agg(*map(F.expr, tallies))
+    described = named(**_SIZES, ks_stat=f"max({_GAP})", edges=_edges(bins))
+    profiles = checkpoint(ranked.rows.where(_ENOUGH).groupBy(*groups).agg(*described))
+
+    binned = with_bin(attach(counts, profiles.select(*groups, "edges"), groups, max_facts=ranked.n_blocks), bins)
+    tallies = named(
+        ref_bins=bin_counts("on_ref", bins),
+        cur_bins=bin_counts("on_cur", bins),
+        ref_mean="sum(on_ref * value) / sum(on_ref)",
+        cur_mean="sum(on_cur * value) / sum(on_cur)",
     )
-    return _with_verdict(attach(binned, profiles, groups, max_facts=ranked.n_blocks))
+    return _with_verdict(attach(binned.groupBy(*groups).agg(*tallies), profiles, groups, max_facts=ranked.n_blocks))
 
 
 def drift_report(reference: DataFrame, current: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -96,30 +107,34 @@ def drift_report(reference: DataFrame, current: DataFrame, columns: Sequence[str
     return compare(column_counts(reference, current, columns), ["measure_name"]).select("measure_name", *REPORT_COLUMNS)
 
 
-def drift_summary(report: DataFrame, groups: Sequence[str] = (), *aggregates: str) -> DataFrame:
-    """Count the compared and the drifted measures of a report."""
-    totals = (
-        "count(drift) AS n_measures",
-        "count_if(drift) AS n_drifted",
-        "count_if(drift) / greatest(count(drift), 1) AS drift_share",
+def drift_summary(report: DataFrame, groups: Sequence[str] = (), **more: str) -> DataFrame:
+    """Count the compared and the drifted measures of a report, and compute ``more`` aggregates of it."""
+    totals = named(
+        n_measures="count(drift)",
+        n_drifted="count_if(drift)",
+        drift_share="count_if(drift) / greatest(count(drift), 1)",
+        **more,
     )
-    return report.groupBy(*groups).agg(*map(F.expr, totals + aggregates))
+    return report.groupBy(*groups).agg(*totals)
 
 
 def bins_of(compared: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Break the index of each :func:`compare` row down to one row per bin."""
-    shares = [f"{smoothed_shares(f'{side}_bins', 'edges')} AS {side}_shares" for side in ("ref", "cur")]
-    rows = compared.where("size(edges) >= 3").selectExpr("*", *shares)
-    return rows.withColumn("bin", F.expr("explode(sequence(0, size(edges) - 2))")).selectExpr(
-        *groups,
-        "bin",
-        "edges[bin] AS lower_edge",
-        "edges[bin + 1] AS upper_edge",
-        "ref_bins[bin] AS n_ref",
-        "cur_bins[bin] AS n_cur",
-        "ref_shares[bin] AS ref_share",
-        "cur_shares[bin] AS cur_share",
-        f"{psi_term('ref_shares[bin]', 'cur_shares[bin]')} AS contribution",
+    shares = named(ref_shares=smoothed_shares("ref_bins", "edges"), cur_shares=smoothed_shares("cur_bins", "edges"))
+    per_bin = named(
+        lower_edge="edges[bin]",
+        upper_edge="edges[bin + 1]",
+        n_ref="ref_bins[bin]",
+        n_cur="cur_bins[bin]",
+        ref_share="ref_shares[bin]",
+        cur_share="cur_shares[bin]",
+        contribution=psi_term("ref_shares[bin]", "cur_shares[bin]"),
+    )
+    return (
+        compared.where("size(edges) >= 3")
+        .select("*", *shares)
+        .withColumn("bin", F.expr("explode(sequence(0, size(edges) - 2))"))
+        .select(*groups, "bin", *per_bin)
     )
 
 
@@ -128,26 +143,23 @@ def wasserstein(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     ranked = _distributions(
         counts, groups, previous=Running("last", "value", BEFORE), ref_sum=Running("sum", "on_ref * value", WHOLE)
     )
-    area = "nvl(sum(abs((ref_up_to - on_ref) / n_ref - (cur_up_to - on_cur) / n_cur) * (value - previous)), 0D)"
+    area = f"nvl(sum({_GAP_BEFORE} * (value - previous)), 0D)"
     deviation = "sqrt(sum(on_ref * pow(value - ref_sum / n_ref, 2)) / max(n_ref))"
-    measures = (
-        f"{area} AS distance",
-        f"IF(count_if(on_ref > 0) > 1, try_divide({area}, {deviation}), NULL) AS scaled_distance",
-    )
-    return ranked.rows.where(_ENOUGH).groupBy(*groups).agg(*map(F.expr, _SIZES + measures))
+    scaled = f"IF(count_if(on_ref > 0) > 1, try_divide({area}, {deviation}), NULL)"
+    return ranked.rows.where(_ENOUGH).groupBy(*groups).agg(*named(**_SIZES, distance=area, scaled_distance=scaled))
 
 
-def _profiles(ranked: DataFrame, label: str, bins: int) -> DataFrame:
+def _profiles(ranked: DataFrame, label: str, n_columns: int, bins: int) -> DataFrame:
     reference = ranked.where(f"on_ref > 0 AND n_ref >= {MIN_VALUES}")
-    edges = reference.groupBy(label).agg(F.expr(_edges(bins)))
-    binned = reference.join(checkpoint(edges), label).withColumn("bin", F.expr(bin_of("value", "edges", bins)))
-    return binned.groupBy(label, "edges").agg(F.expr(f"{bin_counts('on_ref', bins)} AS ref_bins"))
+    edges = checkpoint(reference.groupBy(label).agg(*named(edges=_edges(bins))))
+    binned = with_bin(attach(reference, edges, [label], max_facts=n_columns), bins)
+    return binned.groupBy(label, "edges").agg(*named(ref_bins=bin_counts("on_ref", bins)))
 
 
 def reference_profiles(reference: DataFrame, columns: Sequence[str], label: str, bins: int = PSI_BINS) -> DataFrame:
     """Return the ``edges`` and counts ``ref_bins`` of each column's reference values, for later samples to meet."""
     counts = value_counts(reference.withColumn("is_ref", F.lit(True)), columns, label=label)
-    return _profiles(_distributions(counts, [label]).rows, label, bins)
+    return _profiles(_distributions(counts, [label]).rows, label, len(columns), bins)
 
 
 def compare_with_shared(
@@ -164,35 +176,35 @@ def compare_with_shared(
     these only looks up its rank in the reference.
     """
     keys = [*groups, label]
-    sample = checkpoint(count_cells(current, groups, columns, label, "count(*) AS on_cur").where("value IS NOT NULL"))
     both = reference.selectExpr(*columns, "true AS is_ref").union(current.selectExpr(*columns, "false"))
     ranks = _distributions(value_counts(both, columns, label=label), [label]).rows
     ranks = checkpoint(ranks.select(label, "value", "on_ref", "ref_up_to", "n_ref"))
-    profiles = checkpoint(_profiles(ranks, label, bins))
+    profiles = checkpoint(_profiles(ranks, label, len(columns), bins))
 
-    ranked = by_value(sample, keys).running(cur_up_to=Running("sum", "on_cur"), n_cur=Running("sum", "on_cur", WHOLE))
+    served = checkpoint(count_cells(current, groups, columns, label, on_cur="count(*)").where("value IS NOT NULL"))
+    ranked = by_value(served, keys).running(cur_up_to=Running("sum", "on_cur"), n_cur=Running("sum", "on_cur", WHOLE))
     located = ranked.rows.join(ranks, [label, "value"]).where(_ENOUGH)
-    located = attach(located, profiles.select(label, "edges"), [label], max_facts=len(columns))
-    at = "ref_up_to / n_ref - cur_up_to / n_cur"
-    before = "(ref_up_to - on_ref) / n_ref - (cur_up_to - on_cur) / n_cur"
-    tallies = (
-        *_SIZES,
-        f"max(greatest(abs({at}), abs({before}))) AS ks_stat",
-        f"{bin_counts('on_cur', bins)} AS cur_bins",
-    )
-    binned = located.withColumn("bin", F.expr(bin_of("value", "edges", bins))).groupBy(*keys).agg(*map(F.expr, tallies))
-    return _with_verdict(attach(binned, profiles, [label], max_facts=len(columns)))
+    binned = with_bin(attach(located, profiles.select(label, "edges"), [label], max_facts=len(columns)), bins)
+    tallies = named(**_SIZES, ks_stat=f"max(greatest({_GAP}, {_GAP_BEFORE}))", cur_bins=bin_counts("on_cur", bins))
+    return _with_verdict(attach(binned.groupBy(*keys).agg(*tallies), profiles, [label], max_facts=len(columns)))
 
 
-def compare_with_past(values: DataFrame, period: str, label: str) -> DataFrame:
-    """Test each period's values against those of all earlier periods. ``period`` is a date column.
+def compare_with_past(rows: DataFrame, columns: Sequence[str], period: str, label: str) -> DataFrame:
+    """Test each period's values of some columns against those of all earlier periods. ``period`` is a date column.
 
     A value's count joins the reference of every later period, so the work is the number of distinct values
     times the number of periods, which the calendar bounds.
     """
-    own = checkpoint(values.groupBy(period, label, "value").agg(F.expr("count(*) AS n")))
-    periods = ", ".join(f"DATE '{day}'" for (day,) in own.select(period).distinct().collect())
-    later = f"explode(filter(CAST(array({periods}) AS array<date>), other -> other >= {period})) AS _tested"
-    sides = (f"sum(IF({period} < _tested, n, 0L)) AS on_ref", f"sum(IF({period} = _tested, n, 0L)) AS on_cur")
-    counts = own.selectExpr("*", later).groupBy("_tested", label, "value").agg(*map(F.expr, sides))
-    return compare(checkpoint(counts.withColumnRenamed("_tested", period)), [period, label])
+    own = checkpoint(count_cells(rows, [period], columns, label, n="count(*)").where("value IS NOT NULL"))
+    periods = F.lit([day for (day,) in own.select(period).distinct().collect()]).cast("array<date>")
+    along = SeriesSpec((label, "value"), (period,))
+    history = own.select("*", *named(n_so_far=f"sum(n) {along.over(SO_FAR)}", until=f"lead({period}) {along.over()}"))
+
+    def is_covered(tested: Column) -> Column:
+        return (tested >= F.col(period)) & F.coalesce(tested < F.col("until"), F.lit(True))
+
+    on_cur = f"IF({period} = tested, n, 0L)"
+    counts = history.withColumn("tested", F.explode(F.filter(periods, is_covered))).select(
+        F.col("tested").alias(period), label, "value", *named(on_ref=f"n_so_far - {on_cur}", on_cur=on_cur)
+    )
+    return compare(checkpoint(counts), [period, label])

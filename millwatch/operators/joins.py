@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.functions.scalars import quoted, text
+from millwatch.functions.scalars import named, quoted, text, texts
 
 MAX_BROADCAST_ROWS = 200_000
 
@@ -38,7 +38,7 @@ def salted_join(
     A piece is copied once for every ``per_copy`` requests that want it, and each request meets one copy.
     """
     on = list(on)
-    demand = requests.groupBy(*on).agg(F.expr(f"ceil(count(*) / {per_copy}) AS _copies"))
+    demand = requests.groupBy(*on).agg(*named(_copies=f"ceil(count(*) / {per_copy})"))
     salt = F.pmod(F.xxhash64(*request_keys), F.col("_copies"))
     salted = requests.join(demand, on).withColumn("_salt", salt).drop("_copies")
     copies = data.join(demand, on).withColumn("_salt", F.expr("explode(sequence(0L, _copies - 1))")).drop("_copies")
@@ -46,11 +46,14 @@ def salted_join(
     return salted.repartition(tasks, *keys).join(copies.repartition(tasks, *keys).hint("merge"), keys).drop("_salt")
 
 
-def stack(rows: DataFrame, keep: Iterable[str], label: str, cases: Mapping[str, Mapping[str, str]]) -> DataFrame:
-    """Give one row per input row and case. A case is a name for ``label`` and SQL for each new column."""
+def stack(rows: DataFrame, keep: Iterable[str], label: str, cases: Mapping[str | int, Mapping[str, str]]) -> DataFrame:
+    """Give one row per input row and case. A case is a value for ``label`` and SQL for each new column."""
     columns = list(next(iter(cases.values())))
-    cells = ", ".join(", ".join([text(name), *(case[column] for column in columns)]) for name, case in cases.items())
-    return rows.selectExpr(*map(quoted, keep), f"stack({len(cases)}, {cells}) AS ({label}, {', '.join(columns)})")
+    cells = []
+    for name, case in cases.items():
+        cells += [text(name) if isinstance(name, str) else str(name), *(case[column] for column in columns)]
+    stacked = f"stack({len(cases)}, {', '.join(cells)}) AS ({label}, {', '.join(columns)})"
+    return rows.selectExpr(*map(quoted, keep), stacked)
 
 
 def melt(rows: DataFrame, keep: Iterable[str], columns: Sequence[str], label: str) -> DataFrame:
@@ -59,9 +62,9 @@ def melt(rows: DataFrame, keep: Iterable[str], columns: Sequence[str], label: st
     return cells.selectExpr(*map(quoted, keep), _column_name(columns, label), "value")
 
 
-def count_cells(rows: DataFrame, groups: Sequence[str], columns: Sequence[str], label: str, *counts: str) -> DataFrame:
+def count_cells(rows: DataFrame, groups: Sequence[str], columns: Sequence[str], label: str, **counts: str) -> DataFrame:
     """Aggregate ``counts`` per group, numeric column (named in ``label``) and distinct ``value``, null included."""
-    counted = _cells(rows, columns).groupBy(*groups, "_column", "value").agg(*map(F.expr, counts))
+    counted = _cells(rows, columns).groupBy(*groups, "_column", "value").agg(*named(**counts))
     return counted.selectExpr("*", _column_name(columns, label)).drop("_column")
 
 
@@ -71,4 +74,4 @@ def _cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _column_name(columns: Sequence[str], label: str) -> str:
-    return f"array({', '.join(map(text, columns))})[_column] AS {label}"
+    return f"{texts(columns)}[_column] AS {label}"

@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from millwatch.columns import ACTUAL, TARGETS
-from millwatch.functions.scalars import double, quoted
+from millwatch.functions.scalars import double, named, quoted
 from millwatch.functions.times import floor_time, interval, micros
 from millwatch.operators.asof import asof_join
 from millwatch.operators.series import POS, Running, Series, SeriesSpec
@@ -33,11 +33,8 @@ def label_predictions(predictions: DataFrame, assays: DataFrame) -> DataFrame:
     matched = asof_join(predictions, PREDICTION_ORDER, assays, ASSAY_ORDER, label)
     valid = f"_label.sampled_at > prediction_time - {interval(LABEL_VALIDITY)}"
     fields = {"assay_id": "assay_id", **ACTUAL}
-    return matched.selectExpr(
-        *predictions.columns, *(
-            f"CASE WHEN {valid} THEN _label.{field} END AS {name}" for field, name in fields.items()
-        )
-    )
+    labels = {name: f"IF({valid}, _label.{field}, NULL)" for field, name in fields.items()}
+    return matched.select(*predictions.columns, *named(**labels))
 
 
 def first_reported_assays(predictions: DataFrame, assays: DataFrame) -> DataFrame:

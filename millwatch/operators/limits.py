@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.functions.scalars import DECIMALS, rounded
+from millwatch.functions.scalars import DECIMALS, named, rounded
 from millwatch.operators.joins import attach
 from millwatch.operators.moments import SAMPLE_DEVIATION, pool_moments, with_array_moments
 from millwatch.operators.series import BEFORE, BLOCK, WHOLE
@@ -118,35 +118,37 @@ def _trim_block(block: dict[str, Any]) -> dict[str, list]:
 
 def _trim_across_blocks(values: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Trim longer baselines, one aggregation per pass. What a track keeps is always a range, ``low`` to ``high``."""
-    counts = checkpoint(values.groupBy(*keys, "value").agg(F.expr("count(*) AS n")))
-    opening = ("sum(n) AS n_baseline", "min(value) AS low", "max(value) AS high", "sum(n * value) / sum(n) AS origin")
-    unsettled = counts.groupBy(*keys).agg(*map(F.expr, opening)).withColumn("n_rounds", F.lit(0))
-    shift = "sum(n * (value - origin))"
-    squares = "sum(n * pow(value - origin, 2))"
-    deviation = f"sqrt(try_divide(greatest({squares} - pow({shift}, 2) / sum(n), 0D), sum(n) - 1))"
-    refit = (
-        "sum(n) AS n_kept",
-        "min(value) AS low",
-        "max(value) AS high",
-        f"{rounded(f'origin + {shift} / sum(n)')} AS center",
-        f"IF(min(value) = max(value), 0D, {rounded(deviation)}) AS sigma",
-    )
+    counts = checkpoint(values.groupBy(*keys, "value").agg(*named(n="count(*)")))
+    untrimmed = named(n_baseline="sum(n)", low="min(value)", high="max(value)", origin="sum(n * value) / sum(n)")
+    unsettled = counts.groupBy(*keys).agg(*untrimmed).withColumn("n_rounds", F.lit(0))
+
     lower = f"center - {TRIM_SIGMAS} * sigma"
     upper = f"center + {TRIM_SIGMAS} * sigma"
-    removes = f"sigma > 0 AND (low < {lower} OR high > {upper})"
+    has_outliers = f"(sigma > 0 AND (low < {lower} OR high > {upper}))"
+    narrowed = named(
+        n_rounds="n_rounds + 1", origin="center", low=f"greatest(low, {lower})", high=f"least(high, {upper})"
+    )
     settled, n_unsettled = None, None
     while n_unsettled != 0:
         kept = attach(counts, unsettled, keys, max_facts=n_unsettled).where("value BETWEEN low AND high")
-        fitted = kept.groupBy(*keys, "n_baseline", "n_rounds", "origin").agg(*map(F.expr, refit))
+        fitted = _refit(kept, [*keys, "n_baseline", "n_rounds"])
         fitted = checkpoint(fitted if settled is None else fitted.unionByName(settled).hint("rebalance"))
-        settled = fitted.where(f"({removes}) IS NOT TRUE")
-        unsettled = fitted.where(removes).selectExpr(
-            *keys,
-            "n_baseline",
-            "n_rounds + 1 AS n_rounds",
-            "center AS origin",
-            f"greatest(low, {lower}) AS low",
-            f"least(high, {upper}) AS high",
-        )
+        settled = fitted.where(f"{has_outliers} IS NOT TRUE")
+        unsettled = fitted.where(has_outliers).select(*keys, "n_baseline", *narrowed)
         n_unsettled = unsettled.count()
     return settled
+
+
+def _refit(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Fit limits on counted values. Sums are taken around ``origin``, the previous center, to keep them precise."""
+    shift = "sum(n * (value - origin))"
+    squares = f"greatest(sum(n * pow(value - origin, 2)) - pow({shift}, 2) / sum(n), 0D)"
+    deviation = f"IF(min(value) = max(value), 0D, sqrt(try_divide({squares}, sum(n) - 1)))"
+    fitted = named(
+        n_kept="sum(n)",
+        low="min(value)",
+        high="max(value)",
+        center=rounded(f"origin + {shift} / sum(n)"),
+        sigma=rounded(deviation),
+    )
+    return counts.groupBy(*keys, "origin").agg(*fitted)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millwatch.functions.scalars import named
+
 SAMPLE_DEVIATION = "sqrt(try_divide(squares, n - 1))"
 
 
@@ -21,16 +23,17 @@ def with_array_moments(rows: DataFrame, array: str) -> DataFrame:
     )
 
 
-def pool_moments(parts: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
-    """Merge the moments of each group's parts, and compute further ``aggregates`` of them.
+def pool_moments(parts: DataFrame, keys: Sequence[str], **more: str) -> DataFrame:
+    """Merge the moments of each group's parts, and compute ``more`` aggregates of them.
 
     Sums are taken around one of the parts' means, so a constant group keeps a deviation of exactly 0.
     """
     origin = f"min(mean) OVER (PARTITION BY {', '.join(keys)})"
     around = parts.where("n > 0").withColumn("_origin", F.expr(origin)).withColumn("_gap", F.expr("mean - _origin"))
-    merged = (
-        "sum(n) AS n",
-        "min(_origin) + sum(n * _gap) / sum(n) AS mean",
-        "sum(squares) + greatest(sum(n * _gap * _gap) - pow(sum(n * _gap), 2) / sum(n), 0D) AS squares",
+    merged = named(
+        n="sum(n)",
+        mean="min(_origin) + sum(n * _gap) / sum(n)",
+        squares="sum(squares) + greatest(sum(n * _gap * _gap) - pow(sum(n * _gap), 2) / sum(n), 0D)",
+        **more,
     )
-    return around.groupBy(*keys).agg(*map(F.expr, merged + aggregates))
+    return around.groupBy(*keys).agg(*merged)

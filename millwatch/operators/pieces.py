@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from millwatch.functions.scalars import quoted
+from millwatch.functions.scalars import named, quoted
 from millwatch.operators.joins import attach
 
 # A row's piece, numbered along the series; negative for a series that stays whole.
@@ -79,10 +79,10 @@ class CutPlan:
                 f"dense_rank() {over} AS from_end",
                 f"lead(false, 1, true) {over} AS is_first",
             )
-            marks = ("bigint(max(from_end)) AS n", f"max(IF(from_end = {halo}, place, NULL)) AS lends_from")
-            pieces = ranked.where(f"is_first OR from_end = {halo}").groupBy("_index").agg(*map(F.expr, marks))
+            marks = named(n="bigint(max(from_end))", lends_from=f"max(IF(from_end = {halo}, place, NULL))")
+            pieces = ranked.where(f"is_first OR from_end = {halo}").groupBy("_index").agg(*marks)
         else:
-            pieces = located.groupBy("_index").agg(F.expr("count(*) AS n"), F.expr("int(NULL) AS lends_from"))
+            pieces = located.groupBy("_index").agg(*named(n="count(*)", lends_from="int(NULL)"))
 
         along = "OVER (PARTITION BY _series ORDER BY _index)"
         entry = F.get(_constant(rows.sparkSession, self.entries), "_index")
@@ -133,9 +133,8 @@ class CutPlan:
         def search(firsts: Column) -> Column:
             def advance(index: Column, step: Column) -> Column:
                 further = index + step
-                return F.when(
-                    (further <= F.col("_high")) & self._has_reached(firsts[further]), further
-                ).otherwise(index)
+                is_reached = (further <= F.col("_high")) & self._has_reached(firsts[further])
+                return F.when(is_reached, further).otherwise(index)
 
             return F.aggregate(F.lit([2**bit for bit in reversed(range(n_entries.bit_length()))]), "_low", advance)
 

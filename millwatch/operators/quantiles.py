@@ -9,9 +9,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from millwatch.functions.scalars import double
+from millwatch.functions.scalars import double, named
 from millwatch.operators.joins import count_cells
 from millwatch.operators.series import WHOLE, Running, Series, SeriesSpec
 from millwatch.session import checkpoint
@@ -38,20 +37,20 @@ def describe(
     rows: DataFrame, columns: Sequence[str], quantiles: Mapping[str, float], groups: Sequence[str] = ()
 ) -> DataFrame:
     """Give the count, mean, sample deviation, extremes and named exact quantiles per group and ``measure_name``."""
-    counts = checkpoint(count_cells(rows, groups, columns, "measure_name", "count(*) AS n"))
+    counts = checkpoint(count_cells(rows, groups, columns, "measure_name", n="count(*)"))
     groups = [*groups, "measure_name"]
     weight = "IF(value IS NULL, 0L, n)"
     ranked = by_value(counts, groups).running(
         up_to=Running("sum", weight), total=Running("sum", weight, WHOLE), amount=Running("sum", "n * value", WHOLE)
     )
     squares = "IF(min(value) = max(value), 0D, sum(n * pow(value - try_divide(amount, total), 2)))"
-    statistics = (
-        "max(total) AS n_values",
-        "sum(n) - max(total) AS n_missing",
-        "try_divide(max(amount), max(total)) AS mean_value",
-        f"sqrt(try_divide({squares}, max(total) - 1)) AS std_value",
-        "min(value) AS min_value",
-        *(f"{quantile(q, 'up_to', 'total')} AS {name}" for name, q in quantiles.items()),
-        "max(value) AS max_value",
+    statistics = named(
+        n_values="max(total)",
+        n_missing="sum(n) - max(total)",
+        mean_value="try_divide(max(amount), max(total))",
+        std_value=f"sqrt(try_divide({squares}, max(total) - 1))",
+        min_value="min(value)",
+        **{name: quantile(q, "up_to", "total") for name, q in quantiles.items()},
+        max_value="max(value)",
     )
-    return ranked.rows.groupBy(*groups).agg(*map(F.expr, statistics))
+    return ranked.rows.groupBy(*groups).agg(*statistics)

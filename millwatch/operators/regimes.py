@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millwatch.functions.scalars import named
 from millwatch.operators.charts import ChartSettings
 from millwatch.operators.joins import attach
 from millwatch.operators.limits import fit
@@ -63,7 +64,7 @@ def _follow_regime(values: np.ndarray, state: dict, settings: RegimeSettings) ->
         if streak.max() >= settings.persistence:
             return taken + int(np.argmax(streak >= settings.persistence)) + 1, state, True
         state = state | {"cu": cu[-1], "cl": cl[-1], "streak": int(streak[-1])}
-        taken = taken + len(deviation)
+        taken += len(deviation)
         lookahead = 2 * lookahead
     return taken, state, False
 
@@ -81,7 +82,7 @@ def regime_segments(tracks: Tracks, row_id: str, time: str, settings: RegimeSett
             span = block[row_id][start].as_py(), block[time][start].as_py(), block[time][start + taken - 1].as_py()
             pieces.append((*span, taken, state["center"], state["sigma"], shifted))
             state = _FRESH if shifted else state
-            start = start + taken
+            start += taken
         return {"leaving": [state], "pieces": [pieces]}
 
     def walk(blocks: DataFrame) -> DataFrame:
@@ -107,16 +108,16 @@ def regime_segments(tracks: Tracks, row_id: str, time: str, settings: RegimeSett
         walked = walked.withColumn("n_before", F.lit(0))
 
     pieces = walked.selectExpr(*place, "n_before", "posexplode(pieces) AS (index, piece)")
-    merged = (
-        f"min_by(piece.first_id, {BLOCK}) AS first_id",
-        "min(piece.started_at) AS started_at",
-        "max(piece.ended_at) AS ended_at",
-        "sum(piece.n_values) AS n_values",
-        "max(piece.center) AS center",
-        "max(piece.sigma) AS sigma",
-        "max(piece.shifted) AS shifted",
+    merged = named(
+        first_id=f"min_by(piece.first_id, {BLOCK})",
+        started_at="min(piece.started_at)",
+        ended_at="max(piece.ended_at)",
+        n_values="sum(piece.n_values)",
+        center="max(piece.center)",
+        sigma="max(piece.sigma)",
+        shifted="max(piece.shifted)",
     )
-    return pieces.groupBy(*tracks.keys, F.expr("n_before + index + 1L AS segment_no")).agg(*map(F.expr, merged))
+    return pieces.groupBy(*tracks.keys, F.expr("n_before + index + 1L AS segment_no")).agg(*merged)
 
 
 def _better_guesses(walked: DataFrame, tracks: Tracks) -> DataFrame:

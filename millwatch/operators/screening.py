@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from millwatch.functions.drift import psi, psi_band
-from millwatch.functions.scalars import rounded
+from millwatch.functions.scalars import named, rounded
 from millwatch.operators.drift import MIN_VALUES, PSI_BINS
 from millwatch.operators.features import Feature, block_features, numbers
 from millwatch.operators.joins import attach
@@ -77,16 +77,20 @@ def correlations(
                     rows.append((target, feature, len(dx), x, y, dx @ dx, dy @ dy, dx @ dy))
         return _table(rows, arrow_schema)
 
+    # Each block has its own means x and y; they are measured from the least of them, so constants stay exactly 0.
     pair = "OVER (PARTITION BY target_name, feature)"
-    parts = series.map_blocks(co_moments, schema).withColumns(
-        {side: F.expr(f"{side} - min({side}) {pair}") for side in "xy"}
+    parts = series.map_blocks(co_moments, schema)
+    parts = parts.withColumns({"x": F.expr(f"x - min(x) {pair}"), "y": F.expr(f"y - min(y) {pair}")})
+
+    def pooled(a: str, b: str) -> str:
+        return f"sum({a}{b} + n * {a} * {b}) - sum(n * {a}) * sum(n * {b}) / sum(n)"
+
+    return (
+        parts.groupBy("target_name", "feature")
+        .agg(*named(n_pairs="sum(n)", xx=pooled("x", "x"), yy=pooled("y", "y"), xy=pooled("x", "y")))
+        .where("xx > 0 AND yy > 0")
+        .select("target_name", "feature", *named(correlation="greatest(-1D, least(1D, xy / sqrt(xx * yy)))"), "n_pairs")
     )
-    pooled = [
-        f"sum({a}{b} + n * {a} * {b}) - sum(n * {a}) * sum(n * {b}) / sum(n) AS {a}{b}" for a, b in ("xx", "yy", "xy")
-    ]
-    totals = parts.groupBy("target_name", "feature").agg(F.expr("sum(n) AS n_pairs"), *map(F.expr, pooled))
-    correlation = "greatest(-1D, least(1D, xy / sqrt(xx * yy))) AS correlation"
-    return totals.where("xx > 0 AND yy > 0").selectExpr("target_name", "feature", correlation, "n_pairs")
 
 
 def strongest(correlated: DataFrame, count: int) -> DataFrame:
@@ -154,18 +158,9 @@ def _profile_sketches(sketches: DataFrame, n_blocks: int, bins: int) -> DataFram
     return sketches.groupBy("feature").applyInArrow(profile, schema)
 
 
-def approximate_drift(
-    series: Series, stored: Sequence[str], derived: Sequence[Feature], bins: int = PSI_BINS
-) -> DataFrame:
-    """Screen features for drift between the rows where ``is_ref`` is true and those where it is false.
-
-    A first pass sketches both sides, for bin edges within 0.002 in rank and a Kolmogorov-Smirnov statistic
-    within 0.004. A second pass counts the bins exactly.
-    """
-    sketch_schema = to_arrow_schema(StructType.fromDDL(_SKETCH))
-    tally_ddl = "feature string, is_ref boolean, counts array<bigint>"
-    tally_schema = to_arrow_schema(StructType.fromDDL(tally_ddl))
-    series = series.with_columns({"_origin": f"xxhash64({', '.join([*series.spec.keys, POS])})"})
+def _sketch_blocks(series: Series, stored: Sequence[str], derived: Sequence[Feature]) -> DataFrame:
+    """Sketch each feature's values on each side of each block; ``origin`` is a hash that tells blocks apart."""
+    schema = to_arrow_schema(StructType.fromDDL(_SKETCH))
 
     def sketch(block: pa.Table, n_halo: int) -> pa.Table:
         origin, rows = block["_origin"][0].as_py(), []
@@ -173,26 +168,48 @@ def approximate_drift(
             size = min(len(values), BLOCK_SKETCH_POINTS)
             points = values[(2 * np.arange(size) + 1) * len(values) // (2 * size)]
             rows.append((feature, side, origin, len(values), values[0], values[-1], points))
-        return _table(rows, sketch_schema)
+        return _table(rows, schema)
 
-    profiled = _profile_sketches(series.map_blocks(sketch, _SKETCH), series.n_blocks, bins)
-    profiles = profiled.collect()
-    edges_of = {row.feature: np.array(row.edges) for row in profiles}
+    origin = f"xxhash64({', '.join([*series.spec.keys, POS])})"
+    return series.with_columns({"_origin": origin}).map_blocks(sketch, _SKETCH)
+
+
+def _count_bins(
+    series: Series, stored: Sequence[str], derived: Sequence[Feature], edges_of: dict[str, np.ndarray], bins: int
+) -> DataFrame:
+    """Count exactly how many values of each side fall into each bin, for the features that have edges."""
+    ddl = "feature string, is_ref boolean, counts array<bigint>"
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
 
-    def tally(block: pa.Table, n_halo: int) -> pa.Table:
+    def count(block: pa.Table, n_halo: int) -> pa.Table:
         rows = []
         for feature, side, values in _sides(block, n_halo, stored, derived):
             if (edges := edges_of.get(feature)) is not None:
                 below = [*np.searchsorted(values, edges[:-1]), np.searchsorted(values, edges[-1], "right")]
                 rows.append((feature, side, np.diff(below)))
-        return _table(rows, tally_schema)
-
-    totals = [
-        f"array({', '.join(f'sum(IF({side}, nvl(get(counts, {index}), 0), 0))' for index in range(bins))}) AS {name}"
-        for name, side in (("ref_bins", "is_ref"), ("cur_bins", "NOT is_ref"))
-    ]
-    tallies = series.map_blocks(tally, tally_ddl).groupBy("feature").agg(*map(F.expr, totals))
-    facts = small_frame(tallies.sparkSession, profiles, profiled.schema)
-    scored = attach(tallies, facts, ["feature"], max_facts=len(profiles))
-    scored = scored.selectExpr(*profiled.columns, f"{psi('ref_bins', 'cur_bins', 'edges')} AS psi")
-    return scored.withColumn("band", F.expr(psi_band("psi")))
+        return _table(rows, schema)
+
+    def added_up(side: str) -> str:
+        return f"array({', '.join(f'sum(IF({side}, nvl(get(counts, {index}), 0), 0))' for index in range(bins))})"
+
+    totals = named(ref_bins=added_up("is_ref"), cur_bins=added_up("NOT is_ref"))
+    return series.map_blocks(count, ddl).groupBy("feature").agg(*totals)
+
+
+def approximate_drift(
+    series: Series, stored: Sequence[str], derived: Sequence[Feature], bins: int = PSI_BINS
+) -> DataFrame:
+    """Screen features for drift between the rows where ``is_ref`` is true and those where it is false.
+
+    A first pass sketches both sides, for bin edges within 0.002 in rank and a Kolmogorov-Smirnov statistic
+    within 0.004. A second pass counts the bins exactly.
+    """
+    profiled = _profile_sketches(_sketch_blocks(series, stored, derived), series.n_blocks, bins)
+    profiles = profiled.collect()
+    counts = _count_bins(series, stored, derived, {row.feature: np.array(row.edges) for row in profiles}, bins)
+    facts = small_frame(counts.sparkSession, profiles, profiled.schema)
+    return (
+        attach(counts, facts, ["feature"], max_facts=len(profiles))
+        .select(*profiled.columns, *named(psi=psi("ref_bins", "cur_bins", "edges")))
+        .withColumn("band", F.expr(psi_band("psi")))
+    )

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millwatch.functions.scalars import quoted
+from millwatch.functions.scalars import named, quoted
 from millwatch.operators.joins import attach
 from millwatch.operators.pieces import CUT_LENGTH, MAX_PIECES, PIECE, START, CutPlan, leave_whole
 from millwatch.session import block_rows, checkpoint, task_count
@@ -66,7 +66,7 @@ class Sizes(NamedTuple):
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> Sizes:
         """Count them."""
-        lengths = rows.groupBy(*keys).agg(F.expr("count(*) AS _length"))
+        lengths = rows.groupBy(*keys).agg(*named(_length="count(*)"))
         return cls(*lengths.selectExpr("count(*)", "nvl(sum(_length), 0)", "nvl(max(_length), 0)").collect()[0])
 
 

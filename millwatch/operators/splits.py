@@ -10,7 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from millwatch.functions.scalars import double, quoted
+from millwatch.functions.scalars import double, named, quoted
 from millwatch.functions.times import floor_time, from_micros, micros
 from millwatch.operators.series import CIRCUIT, POS, Series, SeriesSpec, Sizes
 
@@ -69,7 +69,7 @@ class Cuts:
         """Find the exact cuts, counting copies once. Hourly counts locate them; only those hours are sorted."""
         time = quoted(order[0])
         places = rows.selectExpr(*map(quoted, order), f"{floor_time(time, _HOUR)} AS _hour")
-        copies = places.groupBy(places.columns).agg(F.expr("count(*) AS _copies"))
+        copies = places.groupBy(places.columns).agg(*named(_copies="count(*)"))
         hours = sorted(copies.groupBy("_hour").agg(F.count("*"), F.sum("_copies")).collect())
         starts = list(accumulate((n_distinct for _, n_distinct, _ in hours), initial=0))
         wanted, stored = [], {}

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.functions.scalars import double, quoted, text
+from millwatch.functions.scalars import double, named, quoted, text
 from millwatch.operators.asof import asof_join
 from millwatch.operators.features import Feature, add_calendar
 from millwatch.operators.gold import HISTORY_ROWS
@@ -68,7 +68,7 @@ def last_complete_rows(series: Series) -> DataFrame:
     if not series.n_pieces:
         return history
     history = checkpoint(history)
-    last_anchors = history.groupBy(*series.spec.keys).agg(F.expr("max(_anchor) AS _anchor"))
+    last_anchors = history.groupBy(*series.spec.keys).agg(*named(_anchor="max(_anchor)"))
     return attach(history, last_anchors, last_anchors.columns, "left_semi", series.n_blocks)
 
 

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from millwatch.columns import KEY_SENSORS, MEASURES, PH, SENSORS
-from millwatch.functions.scalars import is_among
+from millwatch.functions.scalars import is_among, named
 from millwatch.operators import charts, limits, regimes
 from millwatch.operators.charts import ALL_CHARTS, SHEWHART, SIGNAL_OF, ChartSettings, chart_points, fitted_charts
 from millwatch.operators.episodes import signal_runs
@@ -78,9 +77,8 @@ def single_series_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all three charts over the prediction service's latency, one long series with no key to divide it by."""
     timed = PREDICTIONS.read(spark, data_dir).where("latency_ms IS NOT NULL")
     whole_service = SeriesSpec((), ("prediction_time", "prediction_id"))
-    points = chart_points(
-        fitted_charts(timed, ["latency_ms"], whole_service, ["prediction_id"]), ["t", "value", *ALL_CHARTS]
-    )
+    started = fitted_charts(timed, ["latency_ms"], whole_service, keep=["prediction_id"])
+    points = chart_points(started, ["t", "value", *ALL_CHARTS])
     return points.selectExpr("prediction_id", "t", "value AS latency_ms", *ALL_CHARTS)
 
 
@@ -103,7 +101,7 @@ def chart_on_demand(spark: SparkSession, data_dir: str, out_dir: str | None = No
     fitted = fitted.with_blocks(checkpoint(fitted.blocks.drop("baseline")))
 
     points = Output(spark, out_dir).publish("chart_points", charts.drawn_points(charts.start_charts(fitted)))
-    counts = points.groupBy("chart_id").agg(F.expr("count(*) AS n_points"), F.expr("count_if(signal) AS n_signals"))
+    counts = points.groupBy("chart_id").agg(*named(n_points="count(*)", n_signals="count_if(signal)"))
     answers = fitted.blocks.where(f"{BLOCK} = 0").select("chart_id", "center", "sigma").join(counts, "chart_id")
     status = f"CASE WHEN NOT ({is_known}) THEN 'unknown' WHEN n_points IS NULL THEN 'short_baseline' ELSE 'ok' END"
     answered = requests.join(answers, "chart_id", "left")

@@ -14,7 +14,6 @@ from millwatch.operators import drift, screening
 from millwatch.operators.drift import REPORT_COLUMNS
 from millwatch.operators.features import CALENDAR
 from millwatch.operators.gold import DERIVED, HISTORY_ROWS, fresh_flags
-from millwatch.operators.joins import melt
 from millwatch.operators.series import CIRCUIT, Series
 from millwatch.operators.splits import TEST, TRAIN, VAL, Cuts, split_each
 from millwatch.sources.store import Output
@@ -69,8 +68,8 @@ def drift_summary_by_circuit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each circuit one drift score, the share of its measures that drifted, and tell whether a target did."""
     circuits = timed_readings(spark, data_dir).select("circuit_id").distinct()
     report = circuits.join(drift_by_circuit(spark, data_dir), "circuit_id", "left")
-    on_target = f"count_if(drift AND {is_among('measure_name', TARGETS)}) > 0 AS target_drifted"
-    return drift.drift_summary(report, ["circuit_id"], on_target)
+    on_target = f"count_if(drift AND {is_among('measure_name', TARGETS)}) > 0"
+    return drift.drift_summary(report, ["circuit_id"], target_drifted=on_target)
 
 
 def target_drift_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +79,7 @@ def target_drift_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("is_fresh")
         .withColumn("week_start", F.expr(week_start("ts")))
     )
-    compared = drift.compare_with_past(melt(fresh, ["week_start"], TARGETS, "target_name"), "week_start", "target_name")
+    compared = drift.compare_with_past(fresh, TARGETS, "week_start", "target_name")
     n_ref, n_cur, *verdict = REPORT_COLUMNS
     return compared.select("week_start", "target_name", n_ref, n_cur, "ref_mean", "cur_mean", *verdict)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millwatch.functions.scalars import named
 from millwatch.operators.features import FeatureConfig, build_features
 from millwatch.operators.layers import SILVER_COLUMNS, Layers
 from millwatch.operators.series import SeriesSpec
@@ -60,14 +61,14 @@ def bronze_append(
     layers = Layers(Output(spark, out_dir))
     for _, (lines,) in arrival_batches(spark, data_dir, [EXPORT_LINES], n_batches):
         layers.append_bronze(lines)
-    contents = (
-        "date(max(delivered_at)) AS delivery_date",
-        "count(*) AS n_lines",
-        "count_if(nvl(raw_text, '') = '') AS n_blank",
-        "nvl(sum(octet_length(raw_text)), 0) AS n_bytes",
-        "any(line_no = 0) AS has_header",
+    contents = named(
+        delivery_date="date(max(delivered_at))",
+        n_lines="count(*)",
+        n_blank="count_if(nvl(raw_text, '') = '')",
+        n_bytes="nvl(sum(octet_length(raw_text)), 0)",
+        has_header="any(line_no = 0)",
     )
-    return layers.bronze.read(empty_as=EXPORT_LINES.schema).groupBy("file_id").agg(*map(F.expr, contents))
+    return layers.bronze.read(empty_as=EXPORT_LINES.schema).groupBy("file_id").agg(*contents)
 
 
 def silver_upsert(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from millwatch.columns import ACTUAL, IRON, KEY_SENSORS, PREDICTED, TARGETS
 from millwatch.functions.drift import PSI_SIGNIFICANT
 from millwatch.functions.metrics import mae, r2, rmse
-from millwatch.functions.scalars import double, rounded
+from millwatch.functions.scalars import double, named, rounded
 from millwatch.functions.times import interval
 from millwatch.operators import drift
 from millwatch.operators.charts import fitted_charts
@@ -83,14 +83,16 @@ def _daily_errors(predictions: DataFrame, assays: DataFrame) -> DataFrame:
         "day", F.to_date("prediction_time")
     )
     pairs = {target: {"predicted": PREDICTED[target], "actual": ACTUAL[target]} for target in TARGETS}
-    metrics = (
-        "count(*) AS n_predictions",
-        "count(actual) AS n_labelled",
-        f"{rounded('avg(actual - predicted)')} AS bias",
-        *(f"{metric('actual', 'predicted')} AS {metric.__name__}" for metric in (mae, rmse, r2)),
+    metrics = named(
+        n_predictions="count(*)",
+        n_labelled="count(actual)",
+        bias=rounded("avg(actual - predicted)"),
+        mae=mae("actual", "predicted"),
+        rmse=rmse("actual", "predicted"),
+        r2=r2("actual", "predicted"),
     )
     by_target = stack(labelled, _DAY_AND_VERSION, "target_name", pairs).where("predicted IS NOT NULL")
-    return by_target.groupBy(*_DAY_AND_VERSION, "target_name").agg(*map(F.expr, metrics))
+    return by_target.groupBy(*_DAY_AND_VERSION, "target_name").agg(*metrics)
 
 
 def inference_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -156,27 +158,25 @@ def monitor_alerts(
         lambda: describe(_logged(spark, data_dir, "latency_ms"), ["latency_ms"], {"p95": 0.95}, _DAY_AND_VERSION),
         lambda: _input_drift(spark, data_dir),
     )
-    checks = latencies.selectExpr(
-        *_DAY_AND_VERSION,
-        "'latency' AS kind",
-        "'latency_ms' AS subject",
-        f"{rounded('p95')} AS observed",
-        f"{double(latency_limit_ms)} AS threshold",
-        "n_values",
-    ).union(drifts.selectExpr(*_DAY_AND_VERSION, "'drift'", "sensor", "psi", double(psi_limit), "n_cur"))
+    slowness = named(
+        kind="'latency'", subject="measure_name", observed=rounded("p95"), threshold=double(latency_limit_ms)
+    )
+    drifting = named(kind="'drift'", subject="sensor", observed="psi", threshold=double(psi_limit))
+    checks = latencies.select(*_DAY_AND_VERSION, *slowness, "n_values")
+    checks = checks.union(drifts.select(*_DAY_AND_VERSION, *drifting, "n_cur"))
     return Output(spark, out_dir).publish("alerts", checks.where("observed > threshold"))
 
 
 def latency_percentiles_approx(spark: SparkSession, data_dir: str, limit_ms: float = LATENCY_LIMIT_MS) -> DataFrame:
     """Report approximate latency percentiles and breaches per model version: daily and, with null day, overall."""
-    statistics = (
-        "count(*) AS n_predictions",
-        f"count_if(latency_ms > {double(limit_ms)}) AS n_over_limit",
-        f"{approximate_quantiles('latency_ms', (0.5, 0.95, 0.99))} AS ms",
-        "max(latency_ms) AS max_ms",
+    statistics = named(
+        n_predictions="count(*)",
+        n_over_limit=f"count_if(latency_ms > {double(limit_ms)})",
+        ms=approximate_quantiles("latency_ms", (0.5, 0.95, 0.99)),
+        max_ms="max(latency_ms)",
     )
     latencies = _logged(spark, data_dir, "latency_ms").where("latency_ms IS NOT NULL")
     levels = latencies.groupingSets([["model_version", "day"], ["model_version"]], "model_version", "day")
     percentiles = ("ms[0] AS p50_ms", "ms[1] AS p95_ms", "ms[2] AS p99_ms")
-    described = levels.agg(*map(F.expr, statistics))
+    described = levels.agg(*statistics)
     return described.selectExpr("model_version", "day", "n_predictions", "n_over_limit", *percentiles, "max_ms")

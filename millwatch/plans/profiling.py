@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwatch.columns import INPUTS, KEY_SENSORS, MEASURES, READING_KEYS, TARGETS
-from millwatch.functions.scalars import count_missing
+from millwatch.functions.scalars import count_missing, named
 from millwatch.functions.times import calendar
 from millwatch.operators import profiling, screening
 from millwatch.operators.features import CALENDAR
@@ -69,7 +69,7 @@ def reading_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each circuit's repeated, untimed, tied, late and incomplete readings."""
     flaws = (f"({IS_LATE}) IS TRUE AS is_late", f"{count_missing(MEASURES)} AS n_missing")
     rows = READINGS.read(spark, data_dir).selectExpr(*READING_KEYS, *flaws)
-    readings = rows.groupBy(rows.columns).agg(F.expr("count(*) AS n_copies"))
+    readings = rows.groupBy(rows.columns).agg(*named(n_copies="count(*)"))
     counts = {
         "n_stored": "sum(n_copies)",
         "n_readings": "count(*)",
@@ -106,11 +106,9 @@ def sensor_histograms(spark: SparkSession, data_dir: str, bins: int = 40) -> Dat
 def top_correlated_features(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """List the gold features most strongly correlated with each target."""
     series = Series.of(timed_readings(spark, data_dir), CIRCUIT, distinct=True, halo=HISTORY_ROWS)
-    stored = [*INPUTS, *CALENDAR]
-    derived = list(DERIVED.values())
-    return screening.strongest(
-        screening.correlations(series.with_columns(calendar("ts")), stored, derived, TARGETS), count
-    )
+    series = series.with_columns(calendar("ts"))
+    correlated = screening.correlations(series, [*INPUTS, *CALENDAR], list(DERIVED.values()), TARGETS)
+    return screening.strongest(correlated, count)
 
 
 def naive_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

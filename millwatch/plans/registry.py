@@ -11,7 +11,7 @@ from millwatch.columns import TARGETS
 from millwatch.functions.metrics import improvement_pct
 from millwatch.functions.scalars import text
 from millwatch.models.evaluation import against_train_mean
-from millwatch.models.registry import ALL_ROWS_EXPERIMENT, FRESH_EXPERIMENT, PRODUCTION, Registry, standard_targets
+from millwatch.models.registry import ALL_ROWS_EXPERIMENT, FRESH_EXPERIMENT, PRODUCTION, Registry, only_for
 from millwatch.models.scoring import features_of, score_targets
 from millwatch.models.trees import PATIENCE, TOP_FEATURES, error_curves, split_counts
 from millwatch.operators.asof import asof_join
@@ -79,6 +79,6 @@ def early_stopping_curve(
     spark: SparkSession, data_dir: str, alias: str = PRODUCTION, patience: int = PATIENCE
 ) -> DataFrame:
     """Trace each model's validation error tree by tree, and mark where early stopping would cut it."""
-    models = standard_targets(Registry.read(spark, data_dir).models(alias))
+    models = only_for(Registry.read(spark, data_dir).models(alias))
     rows = usable_rows(timed_readings(spark, data_dir), features_of(models.values()))
     return error_curves(rows.where(VAL), models, patience)

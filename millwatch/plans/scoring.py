@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from millwatch.columns import IRON, READING_KEYS, TARGETS
 from millwatch.functions.scalars import rounded, text
 from millwatch.functions.times import interval
-from millwatch.models.registry import FALLBACK, PRODUCTION, Registry, standard_targets
+from millwatch.models.registry import FALLBACK, PRODUCTION, Registry, only_for
 from millwatch.models.scoring import Model, columns_of, features_of, predict_by, score_targets
-from millwatch.models.serving import Service
+from millwatch.models.serving import Service, rejected, run_ids_of
 from millwatch.operators.charts import ALL_CHARTS, chart_points, fitted_charts, fleet_signal_summary
 from millwatch.operators.episodes import cusum_episodes
 from millwatch.operators.gold import fresh_rows, gold_rows
@@ -38,7 +38,7 @@ _RESIDUAL_METHODS = {
 }
 
 
-def model_report(spark: SparkSession, models: Mapping[str, Model], alias: str) -> DataFrame:
+def _models_used(spark: SparkSession, models: Mapping[str, Model], alias: str) -> DataFrame:
     """Return the run that serves each standard target, and warn of targets that have none."""
     rows = [(target, alias, models[target].run_id if target in models else None) for target in TARGETS]
     for target in TARGETS:
@@ -51,19 +51,13 @@ def score_readings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, alias: str = PRODUCTION
 ) -> DataFrame:
     """Score every reading with each target's model. Writes ``predictions``, and ``models_used`` with null for none."""
-    models = standard_targets(Registry.read(spark, data_dir).models(alias))
-    scored = score_targets(
-        gold_rows(timed_readings(spark, data_dir), features_of(models.values())), models, READING_KEYS
-    )
-    stored = Output(spark, out_dir).publish_all(predictions=scored, models_used=model_report(spark, models, alias))
+    models = only_for(Registry.read(spark, data_dir).models(alias))
+    rows = gold_rows(timed_readings(spark, data_dir), features_of(models.values()))
+    scored = score_targets(rows, models, READING_KEYS)
+    stored = Output(spark, out_dir).publish_all(predictions=scored, models_used=_models_used(spark, models, alias))
     return stored["predictions"]
 
 
-def rejected(checked: DataFrame) -> DataFrame:
-    """Return the calls that can't be answered, with their body and, as ``status``, the reason."""
-    return checked.where("status <> 'ok'").select("request_id", "status", "body")
-
-
 def score_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, alias: str = PRODUCTION
 ) -> DataFrame:
@@ -87,7 +81,7 @@ def request_signature_audit(spark: SparkSession, data_dir: str, alias: str = PRO
 
 def _test_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the fresh test rows with each target's newest model."""
-    models = standard_targets(Registry.read(spark, data_dir).latest_models())
+    models = only_for(Registry.read(spark, data_dir).latest_models())
     rows = fresh_rows(timed_readings(spark, data_dir), features_of(models.values()))
     return score_targets(rows.where(TEST), models, READING_KEYS)
 
@@ -137,11 +131,10 @@ def fallback_model_switch(spark: SparkSession, data_dir: str, target: str = IRON
     started = fitted_charts(checkpoint(scored), ["residual"], keep=kept, baseline=Baseline(min_values=0))
     persisted = f"cusum_signal_before AND previous_time >= onset.at + {interval(timedelta(hours=hours))}"
     served_by = f"IF({FALLBACK in models} AND {persisted}, {text(FALLBACK)}, {text(PRODUCTION)})"
-    run_ids = ", ".join(f"{text(alias)}, {model.run_id}L" for alias, model in models.items())
     return cusum_episodes(started, "reading_id", "ts").selectExpr(
         *READING_KEYS,
         "cusum_signal AS signal",
         f"{served_by} AS served_by",
-        f"CAST(map({run_ids}) AS map<string, bigint>)[{served_by}] AS run_id",
+        f"{run_ids_of(models)}[{served_by}] AS run_id",
         f"IF({served_by} = {text(FALLBACK)}, {FALLBACK}, {PRODUCTION}) AS predicted",
     )

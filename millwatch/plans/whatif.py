@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwatch.columns import AMINA, DENSITY, IRON, KEY_SENSORS, PH, SENSORS, SILICA
-from millwatch.functions.scalars import double, is_among, rounded, text
-from millwatch.models.registry import PRODUCTION, Registry, standard_targets
-from millwatch.models.scoring import Model, columns_of, features_of
-from millwatch.models.serving import Service, delta, with_predictions
+from millwatch.functions.scalars import double, is_among, lookup, named, rounded, text, texts
+from millwatch.models.registry import PRODUCTION, Registry, only_for
+from millwatch.models.scoring import Model, by_target, columns_of, features_of
+from millwatch.models.serving import Service, delta, rejected, with_predictions
 from millwatch.operators import gold
 from millwatch.operators.features import ROLLING_STATS, Feature, add_calendar, add_features
 from millwatch.operators.joins import stack
 from millwatch.operators.series import CIRCUIT, Series
 from millwatch.operators.whatif import exact_inputs, last_complete_rows, quick_inputs, recent_rows, summarise_history
-from millwatch.plans.scoring import rejected
 from millwatch.sources.requests import whatif_calls
 from millwatch.sources.store import Output
 from millwatch.sources.tables import API_REQUESTS, SCENARIOS, timed_readings
@@ -38,10 +37,6 @@ def _gold_inputs(models: Mapping[str, Model]) -> list[str]:
     return [name for name in features_of(models.values()) if name in gold.FEATURES]
 
 
-def _each_of(values: Iterable[str], kind: str) -> str:
-    return f"explode(CAST(array({', '.join(values)}) AS array<{kind}>))"
-
-
 def _current_states(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFrame:
     """Summarise the history of each circuit's last complete gold row."""
     history = last_complete_rows(gold.gold_series(timed_readings(spark, data_dir), names))
@@ -54,17 +49,25 @@ def _scenario_states(spark: SparkSession, data_dir: str, models: Mapping[str, Mo
     measures = tuple(gold.measures_behind(names))
     scenarios = SCENARIOS.read(spark, data_dir).where(F.col("target_name").isin(list(models)))
     series = Series.of(timed_readings(spark, data_dir, measures), CIRCUIT, distinct=True)
-    history = recent_rows(series, scenarios.selectExpr(*_QUESTION, f"{held} AS held"), gold.HISTORY_ROWS + 1)
+    history = recent_rows(series, scenarios.select(*_QUESTION, *named(held=held)), gold.HISTORY_ROWS + 1)
     states = summarise_history(history, ["scenario_id"], measures, gold.derived_among(names), held="held")
-    questions = scenarios.selectExpr(
-        "scenario_id", "target_name", f"map_from_entries({_SENSOR_OVERRIDES}) AS overrides"
+    overrides = named(overrides=f"map_from_entries({_SENSOR_OVERRIDES})")
+    return states.join(scenarios.select("scenario_id", "target_name", *overrides), "scenario_id")
+
+
+def _both_ways(states: DataFrame, key: str, models: Mapping[str, Model], *keep: str) -> DataFrame:
+    """Answer each row's ``overrides`` by the quick rule and exactly, with the model that the SQL ``key`` picks."""
+    names = _gold_inputs(models)
+    answered = with_predictions(
+        states, key, models, baseline=columns_of(states), naive=quick_inputs(names), exact=exact_inputs(names)
     )
-    return states.join(questions, "scenario_id")
+    answers = named(naive_pred="naive", naive_delta=delta("naive"), exact_pred="exact", exact_delta=delta("exact"))
+    return answered.select(*keep, "baseline", *answers)
 
 
 def current_state(spark: SparkSession, data_dir: str, target: str = IRON) -> DataFrame:
     """Give each circuit's newest complete gold row, with the measured target and the newest model's prediction."""
-    models = {name: model for name, model in Registry.read(spark, data_dir).latest_models().items() if name == target}
+    models = only_for(Registry.read(spark, data_dir).latest_models(), [target])
     shown = (PH, DENSITY, AMINA)
     states = _current_states(spark, data_dir, [*_gold_inputs(models), *shown])
     predicted = with_predictions(states, text(target), models, predicted=columns_of(states))
@@ -73,51 +76,37 @@ def current_state(spark: SparkSession, data_dir: str, target: str = IRON) -> Dat
 
 def whatif_ph_sweep(spark: SparkSession, data_dir: str, target: str = IRON) -> DataFrame:
     """From each circuit's current state, move pH by up to 0.5 either way and compare the quick and the exact answer."""
-    models = {name: model for name, model in Registry.read(spark, data_dir).latest_models().items() if name == target}
-    names = _gold_inputs(models)
+    models = only_for(Registry.read(spark, data_dir).latest_models(), [target])
     steps = (
-        _current_states(spark, data_dir, [*names, PH])
+        _current_states(spark, data_dir, [*_gold_inputs(models), PH])
         .where(F.lit(target in models))
         .withColumn("step", F.expr("explode(sequence(0, 10))"))
         .withColumn("delta_ph", F.expr("(step - 5) / 10"))
         .withColumn("new_ph", F.expr(f"{PH} + delta_ph"))
-        .withColumn("overrides", F.expr(f"map({text(PH)}, new_ph)"))
+        .withColumn("overrides", F.expr(lookup({PH: "new_ph"}, "double")))
     )
     return _both_ways(steps, text(target), models, "circuit_id", "step", "reading_id", "delta_ph", "new_ph")
 
 
-def _both_ways(states: DataFrame, key: str, models: Mapping[str, Model], *keep: str) -> DataFrame:
-    names = _gold_inputs(models)
-    variants = {"baseline": columns_of(states), "naive_pred": quick_inputs(names), "exact_pred": exact_inputs(names)}
-    answers = (
-        "naive_pred",
-        f"{delta('naive_pred')} AS naive_delta",
-        "exact_pred",
-        f"{delta('exact_pred')} AS exact_delta",
-    )
-    return with_predictions(states, key, models, **variants).selectExpr(*keep, "baseline", *answers)
-
-
 def whatif_setpoint_grid(spark: SparkSession, data_dir: str, alias: str = PRODUCTION) -> DataFrame:
     """Find the pH and density setting with the best predicted quality for each circuit; ties go to the lower values."""
-    models = standard_targets(Registry.read(spark, data_dir).models(alias))
+    models = only_for(Registry.read(spark, data_dir).models(alias))
     names = _gold_inputs(models)
-    states = _current_states(spark, data_dir, names).withColumn(
-        "target_name", F.expr(_each_of(map(text, models), "string"))
-    )
+    states = _current_states(spark, data_dir, names).withColumn("target_name", F.explode(F.expr(texts(models))))
     candidates = (
         with_predictions(states, "target_name", models, baseline=columns_of(states))
-        .withColumn("best_ph", F.expr(_each_of(map(double, PH_SETPOINTS), "double")))
-        .withColumn("best_density", F.expr(_each_of(map(double, DENSITY_SETPOINTS), "double")))
-        .withColumn("overrides", F.expr(f"map({text(PH)}, best_ph, {text(DENSITY)}, best_density)"))
+        .withColumn("ph", F.explode(F.lit(PH_SETPOINTS)))
+        .withColumn("density", F.explode(F.lit(DENSITY_SETPOINTS)))
+        .withColumn("overrides", F.expr(lookup({PH: "ph", DENSITY: "density"}, "double")))
     )
-    scored = with_predictions(candidates, "target_name", models, best_pred=quick_inputs(names))
-    scored = scored.withColumns({name: F.expr(rounded(name)) for name in ("baseline", "best_pred")})
-    sign = f"map({', '.join(f'{text(target)}, {sign}' for target, sign in PREFERENCE.items())})[target_name]"
-    ranking = f"struct(-{sign} * best_pred, best_ph, best_density)"
-    best = f"min_by(struct(best_ph, best_density, best_pred), {ranking}) AS best"
+    scored = with_predictions(candidates, "target_name", models, predicted=quick_inputs(names))
+    scored = scored.withColumns({name: F.expr(rounded(name)) for name in ("baseline", "predicted")})
+
     keys = ("circuit_id", "target_name", "reading_id", "baseline")
-    return scored.groupBy(*keys).agg(F.expr(best)).selectExpr(*keys, "best.*", "best.best_pred - baseline AS delta")
+    badness = f"-{lookup(PREFERENCE, 'int')}[target_name] * predicted"
+    best = scored.groupBy(*keys).agg(*named(best=f"min(struct({badness}, ph, density, predicted))"))
+    setting = named(best_ph="best.ph", best_density="best.density", best_pred="best.predicted")
+    return best.select(*keys, *setting, *named(delta="best.predicted - baseline"))
 
 
 def recent_window(spark: SparkSession, data_dir: str, length: int = gold.HISTORY_ROWS) -> DataFrame:
@@ -130,26 +119,24 @@ def recent_window(spark: SparkSession, data_dir: str, length: int = gold.HISTORY
 def whatif_feature_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each override changes its sensor's rolling features, by the quick rule and by exact recomputation."""
     windows = gold.STANDARD.windows
-    questions = SCENARIOS.read(spark, data_dir).selectExpr(*_QUESTION, f"{_SENSOR_OVERRIDES} AS overrides")
+    questions = SCENARIOS.read(spark, data_dir).select(*_QUESTION, *named(overrides=_SENSOR_OVERRIDES))
     series = Series.of(timed_readings(spark, data_dir, SENSORS), CIRCUIT, distinct=True)
-    history = recent_rows(
-        series, questions.where("size(overrides) > 0"), max(windows)
-    ).selectExpr("*", "inline(overrides)")
     own_value = f"CASE sensor {' '.join(f'WHEN {text(name)} THEN {name}' for name in SENSORS)} END"
+    history = (
+        recent_rows(series, questions.where("size(overrides) > 0"), max(windows))
+        .selectExpr("*", "inline(overrides)")
+        .withColumn("value", F.expr(own_value))
+    )
     features = [Feature("value", stat, rows) for rows in windows for stat in ROLLING_STATS]
-    keys = ["scenario_id", "sensor", "new_value"]
-    states = summarise_history(history.withColumn("value", F.expr(own_value)), keys, ["value"], features)
-
-    names = [feature.name for feature in features]
-    ways = {"naive": quick_inputs(names), "exact": exact_inputs(names)}
-    columns = [(way, stat) for way in ways for stat in ROLLING_STATS]
-    cases = {
-        str(rows): {f"{way}_{stat}": ways[way][f"value_{stat}_{rows}"] for way, stat in columns} for rows in windows
-    }
-    states = states.withColumn("overrides", F.expr("map('value', new_value)"))
-    per_window = stack(states, ["scenario_id", "sensor", "reading_id"], "window_rows", cases)
-    shown = [f"{way}_{stat}" for way, stat in columns]
-    return per_window.selectExpr("scenario_id", "sensor", "int(window_rows) AS window_rows", "reading_id", *shown)
+    states = summarise_history(history, ["scenario_id", "sensor", "new_value"], ["value"], features)
+    states = states.withColumn("overrides", F.expr(lookup({"value": "new_value"}, "double")))
+
+    by_window = {rows: {} for rows in windows}
+    for way, recompute in {"naive": quick_inputs, "exact": exact_inputs}.items():
+        for feature in features:
+            by_window[feature.rows][f"{way}_{feature.stat}"] = recompute([feature.name])[feature.name]
+    answers = stack(states, ["scenario_id", "sensor", "reading_id"], "window_rows", by_window)
+    return answers.select("scenario_id", "sensor", "window_rows", "reading_id", *by_window[windows[0]])
 
 
 def whatif_scenarios(spark: SparkSession, data_dir: str, alias: str = PRODUCTION) -> DataFrame:
@@ -168,30 +155,42 @@ def whatif_sustained(spark: SparkSession, data_dir: str, alias: str = PRODUCTION
     states = _scenario_states(spark, data_dir, models, held=f"greatest(nvl(hold_rows, {DEFAULT_HOLD_ROWS}), 1)")
     variants = {"baseline": columns_of(states), "counterfactual": exact_inputs(_gold_inputs(models))}
     answered = with_predictions(states, "target_name", models, **variants)
-    return answered.selectExpr("scenario_id", "reading_id", "n_held", *variants, f"{delta('counterfactual')} AS delta")
+    return answered.select("scenario_id", "reading_id", "n_held", *variants, *named(delta=delta("counterfactual")))
 
 
 def whatif_amina_history(spark: SparkSession, data_dir: str, factor: float = 1.1, alias: str = PRODUCTION) -> DataFrame:
     """Estimate per circuit what ``factor`` times the amine flow, at each single reading, would have done to quality."""
-    models = standard_targets(Registry.read(spark, data_dir).models(alias))
+    models = only_for(Registry.read(spark, data_dir).models(alias))
     names = _gold_inputs(models)
     derived = gold.derived_among(names)
-    changed = {f.name: f._replace(newest="more_amina") for f in derived if f.column == AMINA and f.stat != "lag"}
+    changed = {
+        feature.name: feature._replace(newest="more_amina")
+        for feature in derived
+        if feature.column == AMINA and feature.stat != "lag"
+    }
     series = gold.gold_series(timed_readings(spark, data_dir), [*names, AMINA])
     series = series.with_columns({"more_amina": f"{double(factor)} * {AMINA}"})
     rows = add_calendar(add_features(series, [*derived, *changed.values()], where="is_complete"))
 
     actual = columns_of(rows)
     altered = {**actual, AMINA: "more_amina", **{name: feature.name for name, feature in changed.items()}}
-    entries = [
-        part for t, model in models.items() for part in (F.lit(t), model.predict(altered) - model.predict(actual))
-    ]
-    changes = rows.select("circuit_id", F.create_map(*entries).cast("map<string, double>").alias("changes"))
-    deltas = changes.selectExpr("circuit_id", "explode(changes) AS (target_name, delta)")
-    counts = ("count(*) AS n_rows", "count_if(delta > 0) AS n_raised", "count_if(delta < 0) AS n_lowered")
-    sizes = tuple(f"{name}(delta) AS {name}_delta" for name in ("mean", "min", "max"))
-    deltas = deltas.withColumn("delta", F.expr(rounded("delta")))
-    return deltas.groupBy("circuit_id", "target_name").agg(*map(F.expr, counts + sizes))
+    changes = by_target({target: model.predict(altered) - model.predict(actual) for target, model in models.items()})
+    deltas = (
+        rows.withColumn("changes", changes)
+        .selectExpr("circuit_id", "explode_outer(changes) AS (target_name, change)")
+        .where("target_name IS NOT NULL")
+        .withColumn("delta", F.expr(rounded("change")))
+    )
+    return deltas.groupBy("circuit_id", "target_name").agg(
+        *named(
+            n_rows="count(*)",
+            n_raised="count_if(delta > 0)",
+            n_lowered="count_if(delta < 0)",
+            mean_delta="avg(delta)",
+            min_delta="min(delta)",
+            max_delta="max(delta)",
+        )
+    )
 
 
 def whatif_requests(
@@ -200,9 +199,7 @@ def whatif_requests(
     """Validate what-if calls and answer them by the quick rule. Writes ``whatif_answers`` and ``rejected_whatifs``."""
     service = Service.of(Registry.read(spark, data_dir), alias)
     checked = service.check_whatif(whatif_calls(API_REQUESTS.read(spark, data_dir)))
-    stored = Output(spark, out_dir).publish_all(
-        whatif_answers=service.whatif(checked), rejected_whatifs=rejected(checked)
-    )
+    output = Output(spark, out_dir)
+    stored = output.publish_all(whatif_answers=service.whatif(checked), rejected_whatifs=rejected(checked))
     answers = stored["whatif_answers"].drop("overrides")
-    refusals = stored["rejected_whatifs"].drop("body")
-    return answers.unionByName(refusals, allowMissingColumns=True)
+    return answers.unionByName(stored["rejected_whatifs"].drop("body"), allowMissingColumns=True)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from millwatch.columns import TARGETS
 from millwatch.functions.json_values import as_text, elements, is_absent, members, number_map, parse_object
-from millwatch.functions.scalars import all_present, text
+from millwatch.functions.scalars import all_present, text, texts
 from millwatch.session import checkpoint, setting
 
 
@@ -30,7 +30,7 @@ def predict_requests(requests: DataFrame) -> DataFrame:
         has_no_target=is_absent("message['target']"),
     )
     is_valid = "forall(feature_rows, item -> item IS NOT NULL) AND (target IS NOT NULL OR has_no_target)"
-    targets = f"IF(target <> '', array(target), array({', '.join(map(text, TARGETS))})) AS targets"
+    targets = f"IF(target <> '', array(target), {texts(TARGETS)}) AS targets"
     return parsed.selectExpr("request_id", "body", "feature_rows", targets, f"({is_valid}) IS TRUE AS is_valid")
 
 

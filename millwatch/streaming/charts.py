@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwatch.columns import PH
+from millwatch.functions.scalars import named
 from millwatch.operators.charts import ALL_CHARTS, block_states, chart_points, start_charts
 from millwatch.operators.limits import FITTED
 from millwatch.operators.moments import with_array_moments
@@ -46,7 +47,7 @@ class ControlCharts(StreamJob):
             points.select("reading_id", "circuit_id", "t", "value", *ALL_CHARTS), label
         )
 
-        ends = block_states(charts).groupBy("circuit_id").agg(F.expr(f"max_by(leaving, {BLOCK}) AS leaving"))
+        ends = block_states(charts).groupBy("circuit_id").agg(*named(leaving=f"max_by(leaving, {BLOCK})"))
         advanced = circuits.join(ends, "circuit_id", "left")
         carried.replace(advanced.selectExpr("circuit_id", "baseline", "nvl(leaving, state) AS state"), label)
 

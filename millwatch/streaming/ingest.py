@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwatch.columns import INPUTS, MEASURES
-from millwatch.functions.scalars import all_present, count_missing
+from millwatch.functions.scalars import all_present, count_missing, named
 from millwatch.operators.layers import QUARANTINE_COLUMNS
 from millwatch.session import checkpoint, concurrently
 from millwatch.sources.arrivals import DEFAULT_BATCHES
@@ -40,14 +40,14 @@ class ExportIngest(StreamJob):
             self.output.table("typed_exports").read().selectExpr("file_id", "ts", f"{count_missing(MEASURES)} AS nulls")
         )
         lines = accepted.unionByName(self.output.table("quarantine").read().select("file_id"), allowMissingColumns=True)
-        counts = (
-            "count(ts) AS n_accepted",
-            "count_if(ts IS NULL) AS n_quarantined",
-            "nvl(sum(nulls), 0) AS n_null_values",
-            "min(ts) AS first_ts",
-            "max(ts) AS last_ts",
+        counts = named(
+            n_accepted="count(ts)",
+            n_quarantined="count_if(ts IS NULL)",
+            n_null_values="nvl(sum(nulls), 0)",
+            first_ts="min(ts)",
+            last_ts="max(ts)",
         )
-        return lines.groupBy("file_id").agg(*map(F.expr, counts))
+        return lines.groupBy("file_id").agg(*counts)
 
 
 class LatestState(StreamJob):

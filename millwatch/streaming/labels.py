@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwatch.columns import IRON, PREDICTED, READING_KEYS, SILICA, TARGETS
-from millwatch.functions.scalars import double
+from millwatch.functions.scalars import double, named
 from millwatch.functions.times import interval, timestamp
 from millwatch.operators.labels import LABEL_TOLERANCE, LABEL_VALIDITY, first_reported_assays
 from millwatch.operators.series import BEFORE, Running, Series, SeriesSpec
@@ -17,6 +17,8 @@ from millwatch.sources.arrivals import DEFAULT_BATCHES
 from millwatch.sources.tables import ASSAYS, PREDICTIONS, READINGS
 from millwatch.streaming.job import StreamJob, closing_label, without_repeats
 
+_CARRIED_FIRST = SeriesSpec(("circuit_id",), ("is_new", "received_at", "reading_id"))
+
 
 class FreshLabels(StreamJob):
     """Appends a row to ``fresh_labels`` whenever a circuit's stream shows a new lab value.
@@ -32,36 +34,35 @@ class FreshLabels(StreamJob):
 
     def store(self, batch: DataFrame, label: str) -> None:
         carried = self.output.table("last_accepted")
-        arrived = batch.selectExpr("*", "true AS is_new", "1L AS weight")
-        rows = carried.read(empty_as=arrived.schema).unionByName(arrived)
-        series = Series.of(rows, SeriesSpec(("circuit_id",), ("is_new", "received_at", "reading_id")), positions=False)
-        series = series.running(newest=Running("max", "ts", BEFORE)).with_columns(
-            {"accepted": "nvl(ts >= newest, true)"}
-        )
-
-        changed = " OR ".join(f"abs({name} - previous.{name}) > {double(LABEL_TOLERANCE)}" for name in TARGETS)
-        series = series.running(
-            previous=Running("last", f"IF(accepted, struct({', '.join(TARGETS)}), NULL)", BEFORE),
-            n_accepted=Running("sum", "IF(accepted, weight, 0L)"),
-        ).with_columns({"is_fresh": f"is_new AND accepted AND (previous IS NULL OR {changed}) IS TRUE"})
-        at_label = "CASE WHEN NOT is_new THEN 0L WHEN is_fresh THEN n_accepted END"
-        judged = checkpoint(series.running(at_last_label=Running("last", at_label, BEFORE)).rows)
-
-        n_filled = "nvl(n_accepted - at_last_label - 1, 0) AS n_filled_before"
-        labels = judged.where("is_fresh").selectExpr(*READING_KEYS, *TARGETS, n_filled)
+        arrived = batch.select("*", *named(is_new="true", weight="1L"))
+        judged = checkpoint(self._judge(carried.read(empty_as=arrived.schema).unionByName(arrived)))
+        n_filled = named(n_filled_before="nvl(n_accepted - at_last_label - 1, 0)")
+        labels = judged.where("is_fresh").select(*READING_KEYS, *TARGETS, *n_filled)
         concurrently(
             self.spark,
             lambda: self.output.table("fresh_labels").append(labels, label),
             lambda: self.output.table("out_of_order").append(judged.where("NOT accepted").select(batch.columns), label),
         )
-        since_label = "IF(is_fresh, 0, n_accepted - nvl(at_last_label, 0))"
-        last = f"struct({', '.join(batch.columns)}, false AS is_new, {since_label} AS weight)"
-        latest = (
-            judged.where("accepted")
-            .groupBy("circuit_id")
-            .agg(F.expr(f"max_by({last}, struct(is_new, received_at, reading_id)) AS last"))
+
+        since_label = named(is_new="false", weight="IF(is_fresh, 0, n_accepted - nvl(at_last_label, 0))")
+        last = F.max_by(F.struct(*batch.columns, *since_label), F.struct(*_CARRIED_FIRST.order))
+        carried.replace(judged.where("accepted").groupBy("circuit_id").agg(last.alias("last")).select("last.*"), label)
+
+    @staticmethod
+    def _judge(rows: DataFrame) -> DataFrame:
+        """Add ``accepted``, ``is_fresh``, the count ``n_accepted`` so far, and that count ``at_last_label``."""
+        labels = f"IF(accepted, struct({', '.join(TARGETS)}), NULL)"
+        changed = " OR ".join(f"abs({name} - previous.{name}) > {double(LABEL_TOLERANCE)}" for name in TARGETS)
+        at_label = "CASE WHEN NOT is_new THEN 0L WHEN is_fresh THEN n_accepted END"
+        return (
+            Series.of(rows, _CARRIED_FIRST, positions=False)
+            .running(newest=Running("max", "ts", BEFORE))
+            .with_columns({"accepted": "nvl(ts >= newest, true)"})
+            .running(previous=Running("last", labels, BEFORE), n_accepted=Running("sum", "IF(accepted, weight, 0L)"))
+            .with_columns({"is_fresh": f"is_new AND accepted AND (previous IS NULL OR {changed}) IS TRUE"})
+            .running(at_last_label=Running("last", at_label, BEFORE))
+            .rows
         )
-        carried.replace(latest.select("last.*"), label)
 
     def result(self) -> DataFrame:
         return self.output.table("fresh_labels").read()

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwatch.columns import PREDICTED, READING_KEYS
-from millwatch.functions.scalars import text
+from millwatch.functions.scalars import named, text
 from millwatch.functions.times import interval, timestamp
-from millwatch.models.registry import PRODUCTION, Registry, standard_targets
+from millwatch.models.registry import PRODUCTION, Registry, only_for
 from millwatch.models.scoring import columns_of, features_of, predict_by
+from millwatch.models.serving import run_ids_of
 from millwatch.operators.gold import HISTORY_ROWS, gold_rows
 from millwatch.operators.series import POS
 from millwatch.session import concurrently
@@ -32,7 +33,7 @@ class LivePredictions(StreamJob):
 
     def __init__(self, spark: SparkSession, registry: Registry, out_dir: str | None = None, alias: str = PRODUCTION):
         super().__init__(spark, out_dir)
-        self.models = standard_targets(registry.models(alias))
+        self.models = only_for(registry.models(alias))
 
     def transform(self, readings: DataFrame) -> DataFrame:
         return without_repeats(readings, READINGS)
@@ -61,12 +62,10 @@ class LivePredictions(StreamJob):
 
     def _predict(self, final: DataFrame) -> DataFrame:
         rows = gold_rows(final, features_of(self.models.values()), where="NOT is_scored")
-        predicted = rows.withColumns(
-            {name: predict_by(text(t), self.models, columns_of(rows)) for t, name in PREDICTED.items()}
-        )
-        runs = ", ".join(f"{text(target)}, {model.run_id}L" for target, model in self.models.items())
-        notes = (f"{POS} >= {HISTORY_ROWS} AS warmed_up", f"CAST(map({runs}) AS map<string, bigint>) AS run_ids")
-        return predicted.selectExpr(*READING_KEYS, *PREDICTED.values(), *notes)
+        inputs = columns_of(rows)
+        predicted = [predict_by(text(target), self.models, inputs).alias(name) for target, name in PREDICTED.items()]
+        notes = named(warmed_up=f"{POS} >= {HISTORY_ROWS}", run_ids=run_ids_of(self.models))
+        return rows.select(*READING_KEYS, *predicted, *notes)
 
 
 def stream_live_predictions(

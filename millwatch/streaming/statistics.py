@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwatch.columns import KEY_SENSORS, SENSORS
-from millwatch.functions.drift import bin_of, psi, psi_band
+from millwatch.functions.drift import psi, psi_band
+from millwatch.functions.scalars import named
 from millwatch.functions.times import floor_time, interval
-from millwatch.operators.drift import MIN_VALUES, PSI_BINS, bin_counts, reference_profiles
+from millwatch.operators.drift import MIN_VALUES, PSI_BINS, bin_counts, reference_profiles, with_bin
 from millwatch.operators.joins import attach, melt
 from millwatch.operators.moments import SAMPLE_DEVIATION, pool_moments
 from millwatch.operators.splits import train_period
@@ -25,28 +26,20 @@ from millwatch.sources.store import DailyTable
 from millwatch.sources.tables import IS_ON_TIME, PREDICTIONS, READINGS, timed_readings
 from millwatch.streaming.job import StreamJob, without_repeats
 
-_EXTREMES = ("min(low) AS low", "max(high) AS high")
-
 
 def _merge_windows(
     table: DailyTable, readings: DataFrame, sensors: Sequence[str], length: timedelta, step: timedelta, label: str
 ) -> None:
     """Add readings to the windows of ``length`` that start every ``step``. Only summaries of steps are copied."""
     keys = ["circuit_id", table.time, "sensor"]
-    values = melt(
-        readings.withColumn("_step", F.expr(floor_time("ts", step))), ["circuit_id", "_step"], sensors, "sensor"
-    )
-    moments = (
-        "count(*) AS n",
-        "avg(value) AS mean",
-        "count(*) * var_pop(value) AS squares",
-        "min(value) AS low",
-        "max(value) AS high",
-    )
-    steps = checkpoint(values.groupBy("circuit_id", "_step", "sensor").agg(*map(F.expr, moments)))
+    stepped = readings.withColumn("_step", F.expr(floor_time("ts", step)))
+    values = melt(stepped, ["circuit_id", "_step"], sensors, "sensor")
+    moments = named(n="count(*)", mean="avg(value)", squares="count(*) * var_pop(value)")
+    extremes = named(low="min(value)", high="max(value)")
+    steps = checkpoint(values.groupBy("circuit_id", "_step", "sensor").agg(*moments, *extremes))
     starts = f"explode(transform(sequence(0, {length // step - 1}), back -> _step - back * {interval(step)}))"
     parts = steps.withColumn(table.time, F.expr(starts)).drop("_step")
-    table.merge(parts, lambda rows: pool_moments(rows, keys, *_EXTREMES), label)
+    table.merge(parts, lambda rows: pool_moments(rows, keys, low="min(low)", high="max(high)"), label)
 
 
 def _window_statistics(table: DailyTable) -> DataFrame:
@@ -118,27 +111,19 @@ class InputDrift(StreamJob):
         return without_repeats(predictions.selectExpr(*columns), PREDICTIONS)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        keys = ["circuit_id", "day", "sensor"]
-        reference = self.output.table("reference").read()
-
-        def with_reference(rows: DataFrame) -> DataFrame:
-            return attach(rows, reference, ["sensor"], max_facts=len(KEY_SENSORS))
-
-        def add_up(rows: DataFrame) -> DataFrame:
-            bins = f"array({', '.join(f'sum(cur_bins[{index}])' for index in range(PSI_BINS))}) AS cur_bins"
-            totals = rows.groupBy(*keys).agg(
-                *map(F.expr, ("sum(n_values) AS n_values", "sum(n_outside) AS n_outside", bins))
-            )
-            return with_reference(totals).selectExpr(*totals.columns, f"{psi('ref_bins', 'cur_bins', 'edges')} AS psi")
-
-        values = with_reference(melt(batch, keys[:2], KEY_SENSORS, "sensor"))
-        counts = ("count(*) AS n_values", "count_if(bin IS NULL) AS n_outside", f"{bin_counts('1L')} AS cur_bins")
-        binned = (
-            values.withColumn("bin", F.expr(bin_of("value", "edges", PSI_BINS)))
-            .groupBy(*keys)
-            .agg(*map(F.expr, counts))
-        )
-        self.output.daily("input_drift", "day").merge(checkpoint(binned), add_up, label)
+        values = self._with_reference(melt(batch, ["circuit_id", "day"], KEY_SENSORS, "sensor"))
+        counts = named(n_values="count(*)", n_outside="count_if(bin IS NULL)", cur_bins=bin_counts("1L"))
+        binned = with_bin(values).groupBy("circuit_id", "day", "sensor").agg(*counts)
+        self.output.daily("input_drift", "day").merge(checkpoint(binned), self._add_up, label)
+
+    def _with_reference(self, rows: DataFrame) -> DataFrame:
+        return attach(rows, self.output.table("reference").read(), ["sensor"], max_facts=len(KEY_SENSORS))
+
+    def _add_up(self, parts: DataFrame) -> DataFrame:
+        bins = f"array({', '.join(f'sum(cur_bins[{index}])' for index in range(PSI_BINS))})"
+        sums = named(n_values="sum(n_values)", n_outside="sum(n_outside)", cur_bins=bins)
+        totals = parts.groupBy("circuit_id", "day", "sensor").agg(*sums)
+        return self._with_reference(totals).select(*totals.columns, *named(psi=psi("ref_bins", "cur_bins", "edges")))
 
     def result(self) -> DataFrame:
         stored = self.output.daily("input_drift", "day").read().where(f"n_values >= {MIN_VALUES}")

@@ -291,7 +291,8 @@ def odd_tables() -> dict[str, list]:
                 targets[n % 5],
                 holds[n % 7],
                 changes[n % 4],
-            ) for n in range(90)
+            )
+            for n in range(90)
         ],
         "chart_requests": [
             (

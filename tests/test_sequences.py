@@ -63,9 +63,8 @@ def test_a_spectrum_tells_an_oscillating_loop_from_noise(either_way):
     assert (loop.peak_share > 0.9).all() and (loop.mid_band_share > 0.9).all() and (loop.spectral_entropy < 0.35).all()
     assert (noise.peak_share < 0.3).all() and (noise.spectral_entropy > 0.8).all()
     np.testing.assert_allclose(noise[list(BANDS)].sum(axis=1), 1)
-    assert (
-        stuck.dominant_amplitude == 0
-    ).all() and stuck.dominant_period_s.isna().all() and stuck.peak_share.isna().all()
+    assert (stuck.dominant_amplitude == 0).all()
+    assert stuck.dominant_period_s.isna().all() and stuck.peak_share.isna().all()
     assert absent.empty
 
 
