@@ -225,4 +225,4 @@ def annotate(
         tracks = tracks.with_columns(center=double(limits[0]), sigma=double(limits[1]))
     points = chart_points(start_charts(tracks, settings), columns)
     prefixed = points.selectExpr(*place, *(f"{name} AS {quoted(f'{measure}_{name}')}" for name in columns))
-    return attach(rows, prefixed.hint("merge"), place, "left")
+    return attach(rows, prefixed, place, "left")

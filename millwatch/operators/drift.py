@@ -183,7 +183,7 @@ def compare_with_shared(
 
     served = checkpoint(count_cells(current, groups, columns, label, on_cur="count(*)").where("value IS NOT NULL"))
     ranked = by_value(served, keys).running(cur_up_to=Running("sum", "on_cur"), n_cur=Running("sum", "on_cur", WHOLE))
-    located = ranked.rows.join(ranks, [label, "value"]).where(_ENOUGH)
+    located = ranked.rows.join(ranks.hint("merge"), [label, "value"]).where(_ENOUGH)
     binned = with_bin(attach(located, profiles.select(label, "edges"), [label], max_facts=len(columns)), bins)
     tallies = named(**_SIZES, ks_stat=f"max(greatest({_GAP}, {_GAP_BEFORE}))", cur_bins=bin_counts("on_cur", bins))
     return _with_verdict(attach(binned.groupBy(*keys).agg(*tallies), profiles, [label], max_facts=len(columns)))

@@ -13,8 +13,11 @@ MAX_BROADCAST_ROWS = 200_000
 
 
 def broadcast_if_small(facts: DataFrame, max_rows: int | None) -> DataFrame:
-    """Broadcast a frame of narrow rows if a counted bound on them allows it; otherwise leave its joins to shuffle."""
-    return F.broadcast(facts) if max_rows is not None and max_rows <= MAX_BROADCAST_ROWS else facts
+    """Broadcast a frame of narrow rows if a counted bound on them allows it, and otherwise join it by shuffle.
+
+    Spark's own choice isn't relied on, because it underestimates rows that hold arrays.
+    """
+    return F.broadcast(facts) if max_rows is not None and max_rows <= MAX_BROADCAST_ROWS else facts.hint("merge")
 
 
 def attach(
@@ -30,20 +33,20 @@ def attach(
     return rows.join(facts, F.expr(same_group), how).drop(*renamed.values())
 
 
-def salted_join(
-    requests: DataFrame, data: DataFrame, on: Sequence[str], request_keys: Sequence[str], per_copy: int, tasks: int
-) -> DataFrame:
-    """Join requests to the bounded pieces of data that they ask for, however popular a piece is.
+def salted_join(requests: DataFrame, data: DataFrame, on: Sequence[str], per_copy: int, per_task: int) -> DataFrame:
+    """Join stored requests to the bounded pieces of data that they ask for, however popular a piece is.
 
     A piece is copied once for every ``per_copy`` requests that want it, and each request meets one copy.
     """
-    on = list(on)
+    on, n_requests = list(on), requests.count()
+    tasks = max(requests.sparkSession.sparkContext.defaultParallelism, n_requests // per_task)
     demand = requests.groupBy(*on).agg(*named(_copies=f"ceil(count(*) / {per_copy})"))
-    salt = F.pmod(F.xxhash64(*request_keys), F.col("_copies"))
-    salted = requests.join(demand, on).withColumn("_salt", salt).drop("_copies")
-    copies = data.join(demand, on).withColumn("_salt", F.expr("explode(sequence(0L, _copies - 1))")).drop("_copies")
-    keys = [*on, "_salt"]
-    return salted.repartition(tasks, *keys).join(copies.repartition(tasks, *keys).hint("merge"), keys).drop("_salt")
+    demand = broadcast_if_small(demand, n_requests)
+    salted = requests.join(demand, on).withColumn("_salt", F.pmod(F.xxhash64(*requests.columns), "_copies"))
+    copies = data.join(demand, on).withColumn("_salt", F.expr("explode(sequence(0L, _copies - 1))"))
+    keys = [*on, "_salt", "_copies"]
+    joined = salted.repartition(tasks, *keys).join(copies.repartition(tasks, *keys).hint("merge"), keys)
+    return joined.drop("_salt", "_copies")
 
 
 def stack(rows: DataFrame, keep: Iterable[str], label: str, cases: Mapping[str | int, Mapping[str, str]]) -> DataFrame:

@@ -22,8 +22,8 @@ from millwatch.operators.joins import attach, salted_join
 from millwatch.operators.series import BLOCK, Series, SeriesSpec
 from millwatch.session import checkpoint
 
-REQUESTS_PER_COPY = 16
-BLOCKS_PER_TASK = 256
+_REQUESTS_PER_COPY = 16
+_REQUESTS_PER_TASK = 256
 
 
 @dataclass(frozen=True)
@@ -114,11 +114,9 @@ class Tracks:
         tracks = self.blocks if self.split else checkpoint(self.blocks)
         place = [*self.keys, BLOCK]
         per_block = checkpoint(requests.join(tracks.select(*place), list(self.keys)))
-        n_blocks = per_block.count()
-        tasks = max(self.tasks, n_blocks // BLOCKS_PER_TASK)
-        blocks = salted_join(per_block, tracks, place, [key], REQUESTS_PER_COPY, tasks)
+        blocks = salted_join(per_block, tracks, place, _REQUESTS_PER_COPY, _REQUESTS_PER_TASK)
         blocks = checkpoint(blocks) if self.split else blocks
-        return replace(self, blocks=blocks, keys=(key,), n_blocks=n_blocks)
+        return replace(self, blocks=blocks, keys=(key,), n_blocks=per_block.count())
 
     def map(
         self,

@@ -17,9 +17,9 @@ from millwatch.operators.features import Feature, add_calendar
 from millwatch.operators.gold import HISTORY_ROWS
 from millwatch.operators.joins import attach, salted_join
 from millwatch.operators.series import POS, WHOLE, Series, SeriesSpec
-from millwatch.session import checkpoint, task_count
+from millwatch.session import MAX_TASK_ROWS, checkpoint
 
-QUESTIONS_PER_COPY = 128
+_QUESTIONS_PER_COPY = 128
 SCENARIO_ORDER = SeriesSpec(("circuit_id",), ("as_of", "scenario_id"))
 
 # What each statistic needs to know of the rows that keep their value.
@@ -38,11 +38,10 @@ def recent_rows(series: Series, questions: DataFrame, length: int, spec: SeriesS
     Rows are grouped into stretches of that length, so a question meets two stretches and no other row.
     """
     rows = checkpoint(series.rows.withColumn("_stretch", F.expr(f"{POS} div {length}")))
-    anchored = checkpoint(_with_anchors(questions, spec, rows, series.spec.order[0], length))
+    anchored = _with_anchors(questions, spec, rows, series.spec.order[0], length)
     stretches = f"explode(sequence(greatest(_anchor - {length - 1}, 0) div {length}, _anchor div {length}))"
-    asking = anchored.withColumn("_stretch", F.expr(stretches))
-    tasks = task_count(rows.sparkSession, anchored.count() * length)
-    joined = salted_join(asking, rows, [*spec.keys, "_stretch"], spec.order, QUESTIONS_PER_COPY, tasks)
+    asking = checkpoint(anchored.withColumn("_stretch", F.expr(stretches)))
+    joined = salted_join(asking, rows, [*spec.keys, "_stretch"], _QUESTIONS_PER_COPY, MAX_TASK_ROWS // length + 1)
     return joined.withColumn("rows_back", F.expr(f"int(_anchor - {POS})")).where(
         f"rows_back BETWEEN 0 AND {length - 1}"
     )

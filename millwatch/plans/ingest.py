@@ -11,7 +11,7 @@ from millwatch.operators.layers import SILVER_COLUMNS, Layers
 from millwatch.operators.series import SeriesSpec
 from millwatch.session import checkpoint
 from millwatch.sources import exports
-from millwatch.sources.arrivals import DEFAULT_BATCHES, arrival_batches
+from millwatch.sources.arrivals import DEFAULT_BATCHES, arrival_batches, reached
 from millwatch.sources.exports import LINE_KEYS, STANDARD_COLUMNS
 from millwatch.sources.store import Output
 from millwatch.sources.tables import EXPORT_LINES
@@ -59,8 +59,8 @@ def bronze_append(
 ) -> DataFrame:
     """Append the export lines to ``bronze`` unchanged and exactly once, and report what it holds per file."""
     layers = Layers(Output(spark, out_dir))
-    for _, (lines,) in arrival_batches(spark, data_dir, [EXPORT_LINES], n_batches):
-        layers.append_bronze(lines)
+    for label, (lines,) in arrival_batches(spark, data_dir, [EXPORT_LINES], n_batches, reached(layers.bronze.labels())):
+        layers.append_bronze(lines, label)
     contents = named(
         delivery_date="date(max(delivered_at))",
         n_lines="count(*)",
@@ -80,8 +80,8 @@ def silver_upsert(
     """
     layers = Layers(Output(spark, out_dir))
     all_lines = EXPORT_LINES.read(spark, data_dir)
-    for _, (lines,) in arrival_batches(spark, data_dir, [EXPORT_LINES], n_batches):
-        layers.upsert_silver(lines, headers=all_lines)
+    for label, (lines,) in arrival_batches(spark, data_dir, [EXPORT_LINES], n_batches, reached(layers.silver.labels())):
+        layers.upsert_silver(lines, label, headers=all_lines)
     return layers.silver.read(empty_as=exports.typed_lines(all_lines).select(*SILVER_COLUMNS).schema)
 
 

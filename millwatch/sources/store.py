@@ -58,9 +58,9 @@ class Table:
         """Add rows to those already stored."""
         self._write(rows, "append", label)
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def append_new(self, rows: DataFrame, keys: Sequence[str], label: str = "") -> None:
         """Add the rows whose keys aren't stored yet."""
-        self.append(rows.join(self._stored_near(rows), list(keys), "left_anti").select(rows.columns))
+        self.append(rows.join(self._stored_near(rows), list(keys), "left_anti").select(rows.columns), label)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], label: str = "") -> None:
         """Insert rows, replacing stored rows of the same keys. Reads ``changes`` more than once."""

@@ -30,12 +30,16 @@ def nullify_non_finite(frame: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Source:
-    """An input table. Rows that agree on ``identity`` are copies; ``arrival`` says when a row came in."""
+    """An input table. Rows that agree on ``identity`` are copies; ``arrival`` says when a row came in.
+
+    Rows that share the column ``parcel``, if there is one, count as arriving together with the last of them.
+    """
 
     name: str
     schema: str
     identity: tuple[str, ...] = ()
     arrival: str | None = None
+    parcel: str | None = None
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read every stored row, copies included."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,28 +14,32 @@ from millwatch.session import checkpoint, concurrently
 from millwatch.sources.arrivals import DEFAULT_BATCHES
 from millwatch.sources.exports import typed_lines
 from millwatch.sources.tables import EXPORT_LINES, READINGS
-from millwatch.streaming.job import StreamJob, without_repeats
+from millwatch.streaming.job import StreamJob
 
 
 class ExportIngest(StreamJob):
-    """Types export files as they arrive, into ``typed_exports`` and, for lines without a time, ``quarantine``."""
+    """Types whole export files as they arrive, into ``typed_exports`` and, for lines without a time, ``quarantine``.
+
+    A file that arrives again is recognised by its id in ``ingested_files``.
+    """
 
-    sources = (EXPORT_LINES,)
+    sources = (replace(EXPORT_LINES, parcel="file_id"),)
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        return without_repeats(lines, EXPORT_LINES)
+        return lines
 
     def store(self, batch: DataFrame, label: str) -> None:
-        headers = self.output.table("headers")
-        headers.append(batch.where("line_no = 0").hint("rebalance"), label)
-        typed = checkpoint(typed_lines(batch, headers=headers.read()))
+        ingested = self.output.table("ingested_files")
+        lines = batch.join(ingested.read(empty_as="file_id bigint"), "file_id", "left_anti")
+        typed = checkpoint(typed_lines(lines))
+        accepted = typed.where("ts IS NOT NULL").drop("raw_text")
+        untimed = typed.where("ts IS NULL").select(*QUARANTINE_COLUMNS)
         concurrently(
             self.spark,
-            lambda: self.output.table("typed_exports").append(typed.where("ts IS NOT NULL").drop("raw_text"), label),
-            lambda: self.output.table("quarantine").append(
-                typed.where("ts IS NULL").select(*QUARANTINE_COLUMNS), label
-            ),
+            lambda: self.output.table("typed_exports").append(accepted, label),
+            lambda: self.output.table("quarantine").append(untimed, label),
         )
+        ingested.append(lines.select("file_id").distinct(), label)
 
     def result(self) -> DataFrame:
         accepted = (

@@ -8,13 +8,14 @@ last, all labelled with its number: if it is retried, it finds the earlier state
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millwatch.functions.times import micros
+from millwatch.functions.times import micros, timestamp
 from millwatch.session import checkpoint, concurrently, setting, small_frame, tuned
 from millwatch.sources.arrivals import DEFAULT_BATCHES, arrival_batches, reached
 from millwatch.sources.store import Output, Table
@@ -33,7 +34,8 @@ def read_inbox(spark: SparkSession, source: Source, folder: str) -> DataFrame:
 
 def without_repeats(stream: DataFrame, source: Source) -> DataFrame:
     """Pass each row of a stream once, also when its copies fall into different micro-batches."""
-    arrived = stream.withColumn("_arrived", F.expr(f"timestamp_micros({micros(source.arrival)})"))
+    # Counted from the year 1, because a watermark starts at Spark's epoch and would drop anything before it.
+    arrived = stream.withColumn("_arrived", F.timestamp_micros(F.expr(micros(source.arrival, timestamp(datetime.min)))))
     return (
         arrived.withWatermark("_arrived", REPEAT_MEMORY).dropDuplicates([*source.identity, "_arrived"]).drop("_arrived")
     )
@@ -87,7 +89,10 @@ class StreamJob(ABC):
         inboxes = [self.output.table(f"inbox/{source.name}") for source in self.sources]
 
         def catch_up() -> None:
-            self.start(*(inbox.path for inbox in inboxes)).awaitTermination()
+            # Batches are sized to the cluster's cores, and Spark never coalesces the partitions that hold state.
+            with setting(self.spark, "spark.sql.shuffle.partitions", str(self.spark.sparkContext.defaultParallelism)):
+                query = self.start(*(inbox.path for inbox in inboxes))
+            query.awaitTermination()
 
         delivered = set.intersection(*(set(inbox.labels()) for inbox in inboxes))
         if delivered:

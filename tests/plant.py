@@ -179,7 +179,9 @@ def export_lines(random: np.random.Generator) -> list[tuple]:
         for file, lines in files.items()
         for n, line in enumerate(lines)
     ]
-    return _with_repeats(rows + [(7, 4, 2, "headless.csv", at(340), full[2])], random)
+    rows.append((7, 4, 2, "headless.csv", at(340), full[2]))
+    rows += [(8, n, 3, "header_came_last.csv", at(490 - 80 * n), line) for n, line in enumerate(full[:3])]
+    return _with_repeats(rows, random)
 
 
 def stump(feature: str, threshold: float, low: float, high: float, missing_left: bool = True) -> list[dict]:

@@ -116,7 +116,7 @@ def test_asof_join_matches_pandas(either_way):
 
 def test_a_popular_piece_of_data_is_spread_over_tasks(spark):
     requests = spark.range(1000).selectExpr("id", "IF(id < 990, 0, id) AS piece")
-    joined = salted_join(requests, spark.range(995).toDF("piece"), ["piece"], ["id"], per_copy=20, tasks=8)
+    joined = salted_join(requests, spark.range(995).toDF("piece"), ["piece"], per_copy=20, per_task=100)
     rows = joined.selectExpr("id", "spark_partition_id()").collect()
     assert sorted(row.id for row in rows) == list(range(995))
     assert max(Counter(task for _, task in rows).values()) < 330
