@@ -23,6 +23,7 @@ from millwatch.models.boosting import BoostingSettings, fit_targets
 from millwatch.models.scoring import score_targets
 from millwatch.models.trees import PATIENCE, Node, branch
 from millwatch.operators.features import numbers
+from millwatch.operators.joins import broadcast_if_small
 from millwatch.operators.splits import TRAIN
 from millwatch.session import block_rows, checkpoint, concurrently, scratch_path, small_frame
 from millwatch.sources.tables import TREE_NODES
@@ -59,9 +60,10 @@ class GroupTrainer:
         trainable = checkpoint(sizes.where(f"n_train >= {MIN_TRAIN_ROWS}"))
         is_large = F.col("n_rows") > _MAX_BLOCKS_IN_TASK * block_rows(rows.sparkSession)
         fitted = self._fit_within_tasks(rows, trainable.where(~is_large))
-        if trainable.where(is_large).isEmpty():
+        large_keys = [key for (key,) in trainable.where(is_large).select(self.group).collect()]
+        if not large_keys:
             return fitted
-        large = self._fit_across_tasks(rows, trainable.where(is_large))
+        large = self._fit_across_tasks(rows, large_keys)
         return GroupModels(fitted.trees.unionByName(large.trees), fitted.predictions.unionByName(large.predictions))
 
     def _fit_within_tasks(self, rows: DataFrame, groups: DataFrame) -> GroupModels:
@@ -85,19 +87,23 @@ class GroupTrainer:
                 models.append(shared | dict(target_name=target, trees=trees, actual=actual, predicted=predicted))
             return pa.Table.from_pylist(models, arrow_schema)
 
-        own = rows.join(groups, group, "left_semi").selectExpr(group, row_id, "split", *targets, *features)
-        own = own.repartition(groups.count() // _GROUPS_PER_TASK + 1, group)
+        n_groups = groups.count()
+        own = (
+            rows.join(broadcast_if_small(groups, n_groups), group, "left_semi")
+            .selectExpr(group, row_id, "split", *targets, *features)
+            .repartition(n_groups // _GROUPS_PER_TASK + 1, group)
+        )
         models = checkpoint(own.groupBy(group).applyInArrow(fit, schema))
         return GroupModels(
             models.selectExpr(group, "target_name", "posexplode(trees) AS (tree_no, nodes)"),
             models.selectExpr(group, "target_name", f"inline(arrays_zip({row_id}, split, actual, predicted))"),
         )
 
-    def _fit_across_tasks(self, rows: DataFrame, groups: DataFrame) -> GroupModels:
+    def _fit_across_tasks(self, rows: DataFrame, keys: list) -> GroupModels:
         """The rows are stored by group first, so that each fit reads only its own."""
         spark = rows.sparkSession
         folder = scratch_path(spark, "large-groups")
-        rows.join(groups, self.group, "left_semi").write.partitionBy(self.group).parquet(f"{folder}/rows")
+        rows.where(F.col(self.group).isin(keys)).write.partitionBy(self.group).parquet(f"{folder}/rows")
         stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
         per_tree = StructType.fromDDL(f"target_name string, tree_no int, nodes {TREE_NODES}")
         tree_schema = StructType([rows.schema[self.group], *per_tree])
@@ -110,7 +116,6 @@ class GroupTrainer:
             scored = score_targets(own, models, [self.group, self.row_id, "split"])
             scored.drop("run_id", "residual").write.parquet(f"{folder}/predictions/{number}")
 
-        keys = [key for (key,) in groups.select(self.group).collect()]
         concurrently(spark, *(partial(fit, number, key) for number, key in enumerate(keys)))
         return GroupModels(spark.read.parquet(f"{folder}/trees/*"), spark.read.parquet(f"{folder}/predictions/*"))
 

@@ -136,7 +136,7 @@ def add_calendar(rows: DataFrame, time: str = "ts") -> DataFrame:
 
 
 def build_features(rows: DataFrame, config: FeatureConfig = FeatureConfig(), spec: SeriesSpec = CIRCUIT) -> DataFrame:
-    """Add all configured features to a table of series. Rows that tie in the order count once."""
+    """Add all configured features to a table of series. Statistics skip null and NaN; rows that tie count once."""
     derived = config.derived()
     rows = rows if config.include_feeds else rows.drop(*config.feeds)
     featured = add_features(Series.of(rows, spec, distinct=True, halo=reach(derived)), derived).drop(POS)

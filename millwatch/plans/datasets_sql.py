@@ -79,14 +79,18 @@ scaler AS MATERIALIZED (
 SCALER_FIT = query(_SCALER, "SELECT * FROM scaler")
 
 _STANDARDISED = """((# - (SELECT mean_value FROM scaler WHERE measure_name = '#'))
-                    / (SELECT scale FROM scaler WHERE measure_name = '#'))::FLOAT"""
+                    / (SELECT scale FROM scaler WHERE measure_name = '#'))"""
+
+SCALED_READINGS = query(
+    _SCALER, f"SELECT {_KEYS}, split, {each(f'{_STANDARDISED} AS #', INPUTS)}, {IRON}, {SILICA} FROM complete"
+)
 
 SEQUENCE_WINDOWS = query(
     _SCALER,
     f"""
     scaled AS MATERIALIZED (
         SELECT *, row_number() OVER (PARTITION BY circuit_id, split ORDER BY i) AS k,
-               [{each(_STANDARDISED, INPUTS)}] AS x
+               [{each(_STANDARDISED, INPUTS)}]::FLOAT[] AS x
         FROM complete WHERE EXISTS (SELECT 1 FROM scaler))""",
     f"""SELECT e.reading_id, e.circuit_id, e.ts, e.split, arg_min(r.reading_id, r.k) AS first_reading_id,
                list(r.x ORDER BY r.k) AS inputs, e.{IRON}::FLOAT AS {IRON}, e.{SILICA}::FLOAT AS {SILICA}

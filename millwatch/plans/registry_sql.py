@@ -74,13 +74,13 @@ EARLY_STOPPING_CURVE = query(
     curve AS MATERIALIZED (
         SELECT target_name, n_trees, round(sqrt(avg(pow(actual - predicted, 2))), 9) AS val_rmse
         FROM usable JOIN production USING (target_name) JOIN partial USING (reading_id, run_id) GROUP BY ALL),
-    judged AS MATERIALIZED (
+    with_best AS MATERIALIZED (
         SELECT c.*, arg_min(e.n_trees, (e.val_rmse, e.n_trees)) AS best
         FROM curve c JOIN curve e ON e.target_name = c.target_name AND e.n_trees <= c.n_trees GROUP BY ALL),
     stops AS (
         SELECT target_name, coalesce(min(n_trees) FILTER (n_trees - best = 30), max(n_trees)) AS stop
-        FROM judged GROUP BY ALL)""",
+        FROM with_best GROUP BY ALL)""",
     """SELECT target_name, n_trees, val_rmse, n_trees <= stop AS reached,
               n_trees = max(best) FILTER (n_trees = stop) OVER (PARTITION BY target_name) AS is_best
-       FROM judged JOIN stops USING (target_name)""",
+       FROM with_best JOIN stops USING (target_name)""",
 )

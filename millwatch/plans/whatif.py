@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from millwatch.columns import AMINA, DENSITY, IRON, KEY_SENSORS, PH, SENSORS, SILICA
 from millwatch.functions.scalars import double, is_among, lookup, named, rounded, text, texts
+from millwatch.models.counterfactuals import estimated, recomputed
 from millwatch.models.registry import PRODUCTION, Registry, only_for
-from millwatch.models.scoring import Model, by_target, columns_of, features_of
+from millwatch.models.scoring import Inputs, Model, by_target, columns_of, features_of
 from millwatch.models.serving import Service, delta, rejected, with_predictions
 from millwatch.operators import gold
-from millwatch.operators.features import ROLLING_STATS, Feature, add_calendar, add_features
+from millwatch.operators.features import ROLLING_STATS, Feature
 from millwatch.operators.joins import stack
 from millwatch.operators.series import CIRCUIT, Series
 from millwatch.operators.whatif import exact_inputs, last_complete_rows, quick_inputs, recent_rows, summarise_history
@@ -158,39 +159,55 @@ def whatif_sustained(spark: SparkSession, data_dir: str, alias: str = PRODUCTION
     return answered.select("scenario_id", "reading_id", "n_held", *variants, *named(delta=delta("counterfactual")))
 
 
+def _deltas(rows: DataFrame, models: Mapping[str, Model], **variants: Inputs) -> DataFrame:
+    """Give one row per gold row and target, with how far each variant of the inputs moves the prediction."""
+    actual = columns_of(rows)
+    changes = {
+        name: by_target({target: model.predict(altered) - model.predict(actual) for target, model in models.items()})
+        for name, altered in variants.items()
+    }
+    per_target = rows.withColumns(changes).withColumn("target_name", F.explode(F.expr(texts(models))))
+    deltas = named(**{name: rounded(f"{name}[target_name]") for name in variants})
+    return per_target.select("circuit_id", "target_name", *deltas)
+
+
 def whatif_amina_history(spark: SparkSession, data_dir: str, factor: float = 1.1, alias: str = PRODUCTION) -> DataFrame:
     """Estimate per circuit what ``factor`` times the amine flow, at each single reading, would have done to quality."""
     models = only_for(Registry.read(spark, data_dir).models(alias))
     names = _gold_inputs(models)
-    derived = gold.derived_among(names)
-    changed = {
-        feature.name: feature._replace(newest="more_amina")
-        for feature in derived
-        if feature.column == AMINA and feature.stat != "lag"
-    }
     series = gold.gold_series(timed_readings(spark, data_dir), [*names, AMINA])
-    series = series.with_columns({"more_amina": f"{double(factor)} * {AMINA}"})
-    rows = add_calendar(add_features(series, [*derived, *changed.values()], where="is_complete"))
-
-    actual = columns_of(rows)
-    altered = {**actual, AMINA: "more_amina", **{name: feature.name for name, feature in changed.items()}}
-    changes = by_target({target: model.predict(altered) - model.predict(actual) for target, model in models.items()})
-    deltas = (
-        rows.withColumn("changes", changes)
-        .selectExpr("circuit_id", "explode_outer(changes) AS (target_name, change)")
-        .where("target_name IS NOT NULL")
-        .withColumn("delta", F.expr(rounded("change")))
+    more_amine = {AMINA: f"{double(factor)} * {AMINA}"}
+    rows, altered = recomputed(series, gold.derived_among(names), more_amine, where="is_complete")
+    effects = named(
+        n_rows="count(*)",
+        n_raised="count_if(delta > 0)",
+        n_lowered="count_if(delta < 0)",
+        mean_delta="avg(delta)",
+        min_delta="min(delta)",
+        max_delta="max(delta)",
     )
-    return deltas.groupBy("circuit_id", "target_name").agg(
-        *named(
-            n_rows="count(*)",
-            n_raised="count_if(delta > 0)",
-            n_lowered="count_if(delta < 0)",
-            mean_delta="avg(delta)",
-            min_delta="min(delta)",
-            max_delta="max(delta)",
-        )
+    return _deltas(rows, models, delta=altered).groupBy("circuit_id", "target_name").agg(*effects)
+
+
+def whatif_quick_rule_error(
+    spark: SparkSession, data_dir: str, delta_ph: float = 0.5, alias: str = PRODUCTION
+) -> DataFrame:
+    """Measure per circuit how far the quick answer to a pH change strays from the exact one, over all complete rows."""
+    models = only_for(Registry.read(spark, data_dir).models(alias))
+    names = _gold_inputs(models)
+    series = gold.gold_series(timed_readings(spark, data_dir), [*names, PH])
+    new_ph = {PH: f"{PH} + {double(delta_ph)}"}
+    rows, exact = recomputed(series, gold.derived_among(names), new_ph, where="is_complete")
+    rows, quick = estimated(rows, names, new_ph)
+    agreement = named(
+        n_rows="count(*)",
+        n_differing="count_if(quick <> exact)",
+        mean_quick_delta="avg(quick)",
+        mean_exact_delta="avg(exact)",
+        mean_error="avg(abs(quick - exact))",
+        max_error="max(abs(quick - exact))",
     )
+    return _deltas(rows, models, quick=quick, exact=exact).groupBy("circuit_id", "target_name").agg(*agreement)
 
 
 def whatif_requests(

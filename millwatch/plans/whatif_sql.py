@@ -157,20 +157,30 @@ WHATIF_SUSTAINED = query(
               round(exact - baseline, 9) AS delta FROM answers""",
 )
 
+_COMPLETE_ROWS = f"""
+    SELECT * FROM (SELECT reading_id, circuit_id, i, reading_id AS q, 1 AS held, {_BOTH_TARGETS}
+                   FROM series WHERE is_complete) JOIN production USING (target_name)"""
+
 WHATIF_AMINA_HISTORY = query(
     _GOLD,
     f"overridden AS (SELECT reading_id AS q, '{AMINA}' AS sensor, 1.1::DOUBLE * {AMINA} AS new_value FROM series)",
-    _answered(
-        f"""SELECT * FROM (SELECT reading_id, circuit_id, i, reading_id AS q, 1 AS held, {_BOTH_TARGETS}
-                           FROM series WHERE is_complete) JOIN production USING (target_name)""",
-        _EXACT_CELLS,
-    ),
+    _answered(_COMPLETE_ROWS, _EXACT_CELLS),
     """SELECT circuit_id, target_name, count(*) AS n_rows, count(*) FILTER (delta > 0) AS n_raised,
               count(*) FILTER (delta < 0) AS n_lowered, avg(delta) AS mean_delta, min(delta) AS min_delta,
               max(delta) AS max_delta
        FROM (SELECT *, round(exact - baseline, 9) AS delta FROM answers) GROUP BY ALL""",
 )
 
+WHATIF_QUICK_RULE_ERROR = query(
+    _GOLD,
+    f"overridden AS (SELECT reading_id AS q, '{PH}' AS sensor, {PH} + 0.5 AS new_value FROM series)",
+    _answered(_COMPLETE_ROWS, _QUICK_CELLS, _EXACT_CELLS),
+    """SELECT circuit_id, target_name, count(*) AS n_rows, count(*) FILTER (a <> b) AS n_differing,
+              avg(a) AS mean_quick_delta, avg(b) AS mean_exact_delta, avg(abs(a - b)) AS mean_error,
+              max(abs(a - b)) AS max_error
+       FROM (SELECT *, round(naive - baseline, 9) AS a, round(exact - baseline, 9) AS b FROM answers) GROUP BY ALL""",
+)
+
 WHATIF_REQUESTS = query(
     calls_to("whatif"),
     f"""

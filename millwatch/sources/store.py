@@ -30,6 +30,7 @@ class _Write(NamedTuple):
 
     number: str
     token: str
+    layout: str
     mode: str
     label: str
 
@@ -42,6 +43,7 @@ def _writer(rows: DataFrame) -> DataFrameWriter:
 class Table:
     """A table that is appended to or rewritten as a whole."""
 
+    _LAYOUT = "flat"
     _REWRITE = "replace"
 
     def __init__(self, spark: SparkSession, path: str):
@@ -97,7 +99,7 @@ class Table:
         return [found[index].getPath().toString().split("/") for index in range(len(found))]
 
     def _writes(self) -> list[_Write]:
-        return sorted(_Write(*parts[-2].split("_", 3)) for parts in self._glob(f"*/{_MARKER}"))
+        return sorted(_Write(*parts[-2].split("_", 4)) for parts in self._glob(f"*/{_MARKER}"))
 
     def _current(self) -> list[_Write]:
         writes = self._writes()
@@ -107,7 +109,16 @@ class Table:
         return f"{self.path}/{'_'.join(write)}"
 
     def _folders(self, writes: Sequence[_Write]) -> list[str]:
-        return [self._folder(write) for write in writes]
+        """List the folders that hold the writes' current rows. A day that was written again hides its past."""
+        if all(write.layout == "flat" for write in writes):
+            return [self._folder(write) for write in writes]
+        modes = {"_".join(write): write.mode for write in writes}
+        by_day: dict[str, list[str]] = {}
+        for *_, name, day in sorted(self._glob(f"*/{_DAY}=*")):
+            if name in modes:
+                kept = by_day.get(day, []) if modes[name] == "append" else []
+                by_day[day] = [*kept, f"{self.path}/{name}/{day}"]
+        return [folder for folders in by_day.values() for folder in folders]
 
     def _scan(self, writes: Sequence[_Write], folders: list[str], empty_as: StructType | str | None) -> DataFrame:
         schema = self._schema(writes[-1]) if writes else empty_as
@@ -132,7 +143,7 @@ class Table:
         if label and any(write.label == label for write in earlier):
             return
         number = int(earlier[-1].number) + 1 if earlier else 0
-        folder = self._folder(_Write(f"{number:010d}", uuid.uuid4().hex[:8], mode, label))
+        folder = self._folder(_Write(f"{number:010d}", uuid.uuid4().hex[:8], self._LAYOUT, mode, label))
         self._save(rows, folder)
         draft = self._to_path(f"{folder}/{_MARKER}.draft")
         stream = self._files.create(draft)
@@ -150,6 +161,7 @@ class DailyTable(Table):
     A row keeps its day for good: the column belongs to its key or never changes.
     """
 
+    _LAYOUT = "daily"
     _REWRITE = "days"
 
     def __init__(self, spark: SparkSession, path: str, time: str):
@@ -174,15 +186,6 @@ class DailyTable(Table):
     def _stored_near(self, rows: DataFrame) -> DataFrame:
         return self.read_days(self.days_of(rows) if self._writes() else (), empty_as=rows.schema)
 
-    def _folders(self, writes: Sequence[_Write]) -> list[str]:
-        modes = {"_".join(write): write.mode for write in writes}
-        by_day: dict[str, list[str]] = {}
-        for *_, name, day in sorted(self._glob(f"*/{_DAY}=*")):
-            if name in modes:
-                kept = by_day.get(day, []) if modes[name] == "append" else []
-                by_day[day] = [*kept, f"{self.path}/{name}/{day}"]
-        return [folder for folders in by_day.values() for folder in folders]
-
     def _save(self, rows: DataFrame, folder: str) -> None:
         # Rebalancing gathers each day into few files, yet lets Spark split a day that is too large for one task.
         dated = rows.withColumn(_DAY, F.to_date(self.time)).hint("rebalance", _DAY)

@@ -1,4 +1,4 @@
-"""Streams of labels: new lab values seen in the readings, and assays matched with the predictions they judge."""
+"""Streams of labels: new lab values seen in the readings, and assays matched with the predictions they check."""
 
 from __future__ import annotations
 
@@ -35,21 +35,25 @@ class FreshLabels(StreamJob):
     def store(self, batch: DataFrame, label: str) -> None:
         carried = self.output.table("last_accepted")
         arrived = batch.select("*", *named(is_new="true", weight="1L"))
-        judged = checkpoint(self._judge(carried.read(empty_as=arrived.schema).unionByName(arrived)))
+        classified = checkpoint(self._classify(carried.read(empty_as=arrived.schema).unionByName(arrived)))
         n_filled = named(n_filled_before="nvl(n_accepted - at_last_label - 1, 0)")
-        labels = judged.where("is_fresh").select(*READING_KEYS, *TARGETS, *n_filled)
+        labels = classified.where("is_fresh").select(*READING_KEYS, *TARGETS, *n_filled)
         concurrently(
             self.spark,
             lambda: self.output.table("fresh_labels").append(labels, label),
-            lambda: self.output.table("out_of_order").append(judged.where("NOT accepted").select(batch.columns), label),
+            lambda: self.output.table("out_of_order").append(
+                classified.where("NOT accepted").select(batch.columns), label
+            ),
         )
 
         since_label = named(is_new="false", weight="IF(is_fresh, 0, n_accepted - nvl(at_last_label, 0))")
         last = F.max_by(F.struct(*batch.columns, *since_label), F.struct(*_CARRIED_FIRST.order))
-        carried.replace(judged.where("accepted").groupBy("circuit_id").agg(last.alias("last")).select("last.*"), label)
+        carried.replace(
+            classified.where("accepted").groupBy("circuit_id").agg(last.alias("last")).select("last.*"), label
+        )
 
     @staticmethod
-    def _judge(rows: DataFrame) -> DataFrame:
+    def _classify(rows: DataFrame) -> DataFrame:
         """Add ``accepted``, ``is_fresh``, the count ``n_accepted`` so far, and that count ``at_last_label``."""
         labels = f"IF(accepted, struct({', '.join(TARGETS)}), NULL)"
         changed = " OR ".join(f"abs({name} - previous.{name}) > {double(LABEL_TOLERANCE)}" for name in TARGETS)

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from millwatch.columns import DENSITY, IRON, PH, SILICA
+from millwatch.models.counterfactuals import exact_counterfactual, quick_counterfactual
 from millwatch.models.registry import Registry
 from millwatch.models.scoring import LinearModel, PythonModel, columns_of
 from millwatch.models.serving import Service
@@ -91,6 +92,21 @@ def test_exact_answers_equal_features_rebuilt_from_the_changed_history(spark, he
     )
 
 
+def test_every_feature_row_can_be_asked_the_quick_question(spark):
+    rows = small_frame(spark, [(9.4, 1.7), (9.8, 1.7)], f"{PH} double, {DENSITY} double")
+    answers = quick_counterfactual(rows, LinearModel({PH: 2.0, DENSITY: 0.1}), {PH: 9.8, "absent": 1.0})
+    assert answers.columns == [PH, DENSITY, "baseline", "counterfactual", "delta"]
+    assert sorted(answers.select(PH, "delta").collect()) == [(9.4, 0.8), (9.8, 0.0)]
+
+
+def test_every_reading_can_be_asked_the_exact_question(either_way):
+    rows = [(1, at(index), index, float(index)) for index in range(200)]
+    readings = small_frame(either_way, rows, "circuit_id bigint, ts timestamp_ntz, reading_id bigint, x double")
+    model = PythonModel(("x", "x_mean_4", "x_lag_1", "y_max_3"), lambda frame: frame.sum(axis=1))
+    answers = exact_counterfactual(readings, model, {"x": "x + 12"}).select("reading_id", "delta")
+    assert sorted(answers.collect()) == [(index, 12 + 12 / min(index + 1, 4)) for index in range(200)]
+
+
 def test_a_model_is_found_by_alias_then_by_recency_or_not_at_all(spark, odd_dir):
     registry = Registry.read(spark, odd_dir)
     assert (registry.model(IRON, "fallback").run_id, registry.model(SILICA, "staging").run_id) == (2, 3)

@@ -63,6 +63,7 @@ def test_an_update_rewrites_only_its_own_days(spark, tmp_path):
     table.upsert(rows(spark, (12, "d")), ["key"])
     assert len(before & set(table.read().inputFiles())) == 2
     assert table.superseded() == []
+    assert contents(Output(spark, tmp_path).table("t")) == [(1, "a"), (11, "b"), (12, "d"), (21, "c")]
 
 
 def test_output_goes_to_the_shared_folder_by_default(spark, tmp_path):
