@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from millwatch.functions.scalars import double, finite, named, quoted, text
 from millwatch.operators.joins import attach, stack
@@ -51,11 +51,10 @@ def start_charts(tracks: Tracks, settings: ChartSettings = ChartSettings()) -> T
 
     A column named like a setting overrides it where it isn't null. A ``state`` column resumes earlier charts.
     """
-    given = set(tracks.blocks.columns)
-    defaults = {name: double(value) for name, value in asdict(settings).items()} | {"state": f"CAST(NULL AS {STATE})"}
-    tracks = tracks.with_columns(
-        **{name: f"nvl({name}, {sql})" if name in given else sql for name, sql in defaults.items()}
-    )
+    columns = {name: double(value) for name, value in asdict(settings).items()} | {"state": f"CAST(NULL AS {STATE})"}
+    for name in columns.keys() & set(tracks.blocks.columns):
+        columns[name] = f"nvl({name}, {columns[name]})"
+    tracks = tracks.with_columns(**columns)
     if not tracks.split:
         return tracks
     entering = block_states(tracks).selectExpr(*tracks.keys, BLOCK, "entering AS state")
@@ -79,8 +78,11 @@ def block_states(tracks: Tracks) -> DataFrame:
         for batch in batches:
             entering, leaving = [], []
             for effect in batch.to_pylist():
-                entering.append(state if effect[BLOCK] else effect["state"] or AT_REST)
-                leaving.append(state := advance(entering[-1], effect))
+                if effect[BLOCK] == 0:
+                    state = effect["state"] or AT_REST
+                entering.append(state)
+                state = advance(state, effect)
+                leaving.append(state)
             states = [pa.array(side, state_type, from_pandas=True) for side in (entering, leaving)]
             yield pa.record_batch([*batch.select(place).columns, *states], names=names)
 
@@ -104,9 +106,8 @@ def fitted_charts(
 
 def chart_points(charts: Tracks, columns: Sequence[str], repeat: Sequence[str] = ()) -> DataFrame:
     """Return one row per charted value, with its track's keys, the kept columns and the chart ``columns``."""
-    kept, packed = charts.kept, charts.blocks.schema
-    computed = StructType.fromDDL(", ".join(f"{name} {_NUMERIC.get(name, 'boolean')}" for name in columns))
-    schema = StructType([*(StructField(name, packed[name].dataType.elementType) for name in kept), *computed])
+    kept = charts.kept
+    schema = charts.point_schema(", ".join(f"{name} {_NUMERIC.get(name, 'boolean')}" for name in columns))
 
     def points(block: dict[str, Any]) -> dict[str, Any]:
         chart = Chart(block)
@@ -181,11 +182,10 @@ def drawn_points(charts: Tracks) -> DataFrame:
 
     The CUSUM is drawn two-sided, the upper sum as ``statistic`` and the lower one negated as ``lower_statistic``.
     """
-    kept, packed = charts.kept, charts.blocks.schema
-    drawn = StructType.fromDDL(
+    kept = charts.kept
+    schema = charts.point_schema(
         "t bigint, value double, statistic double, lower_statistic double, lcl double, ucl double, signal boolean"
     )
-    schema = StructType([*(StructField(name, packed[name].dataType.elementType) for name in kept), *drawn])
 
     def draw(block: dict[str, Any]) -> dict[str, Any]:
         chart, kind = Chart(block), block["chart_type"]

@@ -11,6 +11,7 @@ from millwatch.columns import ACTUAL, TARGETS
 from millwatch.functions.scalars import double, named, quoted
 from millwatch.functions.times import floor_time, interval, micros
 from millwatch.operators.asof import asof_join
+from millwatch.operators.joins import stack
 from millwatch.operators.series import POS, Running, Series, SeriesSpec
 
 LABEL_TOLERANCE = 1e-9
@@ -44,23 +45,22 @@ def first_reported_assays(predictions: DataFrame, assays: DataFrame) -> DataFram
     prediction's own clock hour and the end of the previous one, so two running minima, one forward and one
     backward, answer it without pairing predictions with assays.
     """
-
-    def on_both_passes(rows: DataFrame, forward_time: str, backward_time: str, is_assay: bool) -> DataFrame:
-        def place(time: str, direction: int, first_on_ties: bool) -> str:
-            hour = floor_time(time, LABEL_VALIDITY)
-            return f"{direction}, {hour}, {direction} * {micros(time)}, {int(not first_on_ties)}"
-
-        places = f"{place(forward_time, 1, is_assay)}, {place(backward_time, -1, not is_assay)}"
-        return rows.selectExpr("*", f"stack(2, {places}) AS (direction, hour, place, tie)")
-
     report = f"struct(reported_at, assay_id, {', '.join(TARGETS)}) AS assay"
     telling = assays.where("sampled_at IS NOT NULL").selectExpr("circuit_id", "sampled_at", "assay_id", report)
-    asking = predictions.select("circuit_id", "prediction_time", "prediction_id")
     window_start = f"(prediction_time - {interval(LABEL_VALIDITY)})"
-    merged = on_both_passes(telling, "sampled_at", "sampled_at", is_assay=True).unionByName(
-        on_both_passes(asking, "prediction_time", window_start, is_assay=False), allowMissingColumns=True
+
+    # On equal times an assay comes before the window's end, which includes it, and after its start, which doesn't.
+    assay_places = {"forward": _place("sampled_at", 1, tie=0), "backward": _place("sampled_at", -1, tie=1)}
+    window_ends = {"forward": _place("prediction_time", 1, tie=1), "backward": _place(window_start, -1, tie=0)}
+    merged = stack(telling, ["circuit_id", "assay_id", "assay"], "direction", assay_places).unionByName(
+        stack(predictions, ["circuit_id", "prediction_id"], "direction", window_ends), allowMissingColumns=True
     )
     passes = SeriesSpec(("circuit_id", "direction", "hour"), ("place", "tie", "assay_id", "prediction_id"))
     found = Series.of(merged, passes, positions=False).running(assay=Running("min", "assay")).rows
     found = found.where("prediction_id IS NOT NULL AND assay IS NOT NULL")
-    return found.groupBy("prediction_id").agg({"assay": "min"}).toDF("prediction_id", "assay")
+    return found.groupBy("prediction_id").agg(*named(assay="min(assay)"))
+
+
+def _place(time: str, sign: int, tie: int) -> dict[str, str]:
+    """Where a time stands on a pass through its clock hour: forward for ``sign`` 1, backward for -1."""
+    return {"hour": floor_time(time, LABEL_VALIDITY), "place": f"{sign} * {micros(time)}", "tie": str(tie)}

@@ -100,6 +100,7 @@ class Chart:
 
     @cached_property
     def t(self) -> np.ndarray:
+        """Each value's number in its track, from 1."""
         return np.arange(len(self.value)) + (self.state["t"] + 1)
 
     @cached_property
@@ -120,14 +121,17 @@ class Chart:
 
     @property
     def any_violation(self) -> np.ndarray:
+        """Whether any Western Electric rule holds."""
         return np.logical_or.reduce(list(self._rules.values()))
 
     @property
     def spike_up(self) -> np.ndarray:
+        """Whether the value lies above the three-sigma limit."""
         return self.value > self.center + 3 * self.sigma
 
     @property
     def spike_down(self) -> np.ndarray:
+        """Whether the value lies below the three-sigma limit."""
         return self.value < self.center - 3 * self.sigma
 
     @cached_property
@@ -137,31 +141,38 @@ class Chart:
 
     @cached_property
     def cu(self) -> np.ndarray:
+        """The upper CUSUM."""
         return cusum(self._steps[0], self.state["cu"])
 
     @cached_property
     def cl(self) -> np.ndarray:
+        """The lower CUSUM."""
         return cusum(self._steps[1], self.state["cl"])
 
     @property
     def signal_up(self) -> np.ndarray:
+        """Whether the upper CUSUM exceeds its threshold."""
         return self.cu > self.threshold
 
     @property
     def signal_down(self) -> np.ndarray:
+        """Whether the lower CUSUM exceeds its threshold."""
         return self.cl > self.threshold
 
     @property
     def cusum_signal(self) -> np.ndarray:
+        """Whether either CUSUM does."""
         return self.signal_up | self.signal_down
 
     @property
     def cusum_signal_before(self) -> np.ndarray:
+        """Whether either did at the previous value."""
         entering = max(self.state["cu"], self.state["cl"]) > self.threshold
         return np.concatenate([[entering], self.cusum_signal])[:-1]
 
     @cached_property
     def z(self) -> np.ndarray:
+        """The exponentially weighted moving average."""
         return self.center + ewma(self.value - self.center, self.weight, _number(self.state["drift"]))
 
     @cached_property
@@ -174,12 +185,15 @@ class Chart:
 
     @property
     def lcl(self) -> np.ndarray:
+        """The moving average's lower limit."""
         return self.center - self.width * self.z_sigma
 
     @property
     def ucl(self) -> np.ndarray:
+        """The moving average's upper limit."""
         return self.center + self.width * self.z_sigma
 
     @property
     def ewma_signal(self) -> np.ndarray:
+        """Whether the moving average lies outside its limits."""
         return (self.z > self.ucl) | (self.z < self.lcl)

@@ -8,6 +8,7 @@ value and agree from there on, so few passes are needed; the result is exact onc
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
@@ -27,7 +28,7 @@ from millwatch.session import checkpoint
 # Between two values, a walk is either gathering a baseline (sigma is null) or charting against it.
 _STATE = "struct<gathered: array<double>, center: double, sigma: double, cu: double, cl: double, streak: bigint>"
 _FRESH = {"gathered": [], "center": None, "sigma": None, "cu": 0.0, "cl": 0.0, "streak": 0}
-_PIECE = (
+_PART = (
     "struct<first_id: bigint, started_at: timestamp_ntz, ended_at: timestamp_ntz, "
     "n_values: bigint, center: double, sigma: double, shifted: boolean>"
 )
@@ -65,7 +66,7 @@ def _follow_regime(values: np.ndarray, state: dict, settings: RegimeSettings) ->
             return taken + int(np.argmax(streak >= settings.persistence)) + 1, state, True
         state = state | {"cu": cu[-1], "cl": cl[-1], "streak": int(streak[-1])}
         taken += len(deviation)
-        lookahead = 2 * lookahead
+        lookahead *= 2
     return taken, state, False
 
 
@@ -75,49 +76,49 @@ def regime_segments(tracks: Tracks, row_id: str, time: str, settings: RegimeSett
 
     def walk_block(block: dict[str, Any]) -> dict[str, list]:
         state = block["entering"] or _FRESH
-        pieces = []
+        parts = []
         start = 0
         while start < len(block["value"]):
             taken, state, shifted = _follow_regime(block["value"][start:], state, settings)
             span = block[row_id][start].as_py(), block[time][start].as_py(), block[time][start + taken - 1].as_py()
-            pieces.append((*span, taken, state["center"], state["sigma"], shifted))
+            parts.append((*span, taken, state["center"], state["sigma"], shifted))
             state = _FRESH if shifted else state
             start += taken
-        return {"leaving": [state], "pieces": [pieces]}
+        return {"leaving": [state], "parts": [parts]}
 
     def walk(blocks: DataFrame) -> DataFrame:
         inputs = ["value", "entering", row_id, time]
-        schema = f"leaving {_STATE}, pieces array<{_PIECE}>"
+        schema = f"leaving {_STATE}, parts array<{_PART}>"
         return tracks.with_blocks(blocks).map(walk_block, inputs, schema, repeat=[BLOCK, "entering"])
 
-    n_ended = "size(filter(pieces, piece -> piece.shifted))"
     walked = walk(tracks.blocks.withColumn("entering", F.expr(f"CAST(NULL AS {_STATE})")))
-    if tracks.split:
-        while True:
-            walked = checkpoint(walked.withColumn("n_ended", F.expr(n_ended)))
-            wrong = checkpoint(_better_guesses(walked, tracks))
-            n_wrong = wrong.count()
-            if not n_wrong:
-                break
-            again = walk(attach(tracks.blocks, wrong, place, max_facts=n_wrong))
-            right = attach(walked.drop("n_ended"), wrong, place, "left_anti", max_facts=n_wrong)
-            walked = again.unionByName(right).hint("rebalance")
-        before = walked.selectExpr(*place, f"nvl(sum(n_ended) {tracks.over(BEFORE)}, 0) AS n_before")
-        walked = attach(walked, before, place, max_facts=tracks.n_blocks)
-    else:
-        walked = walked.withColumn("n_before", F.lit(0))
-
-    pieces = walked.selectExpr(*place, "n_before", "posexplode(pieces) AS (index, piece)")
+    walked = _settle(walked, walk, tracks) if tracks.split else walked.withColumn("n_before", F.lit(0))
+    parts = walked.selectExpr(*place, "n_before", "posexplode(parts) AS (index, part)")
     merged = named(
-        first_id=f"min_by(piece.first_id, {BLOCK})",
-        started_at="min(piece.started_at)",
-        ended_at="max(piece.ended_at)",
-        n_values="sum(piece.n_values)",
-        center="max(piece.center)",
-        sigma="max(piece.sigma)",
-        shifted="max(piece.shifted)",
+        first_id=f"min_by(part.first_id, {BLOCK})",
+        started_at="min(part.started_at)",
+        ended_at="max(part.ended_at)",
+        n_values="sum(part.n_values)",
+        center="max(part.center)",
+        sigma="max(part.sigma)",
+        shifted="max(part.shifted)",
     )
-    return pieces.groupBy(*tracks.keys, F.expr("n_before + index + 1L AS segment_no")).agg(*merged)
+    return parts.groupBy(*tracks.keys, F.expr("n_before + index + 1L AS segment_no")).agg(*merged)
+
+
+def _settle(walked: DataFrame, walk: Callable[[DataFrame], DataFrame], tracks: Tracks) -> DataFrame:
+    """Walk blocks again until each starts where the one before it ends. Add ``n_before``, the regimes ended by then."""
+    place = [*tracks.keys, BLOCK]
+    while True:
+        walked = checkpoint(walked.withColumn("n_ended", F.expr("size(filter(parts, part -> part.shifted))")))
+        wrong = checkpoint(_better_guesses(walked, tracks))
+        n_wrong = wrong.count()
+        if not n_wrong:
+            before = walked.select(*place, *named(n_before=f"nvl(sum(n_ended) {tracks.over(BEFORE)}, 0)"))
+            return attach(walked, before, place, max_facts=tracks.n_blocks)
+        again = walk(attach(tracks.blocks, wrong, place, max_facts=n_wrong))
+        right = attach(walked.drop("n_ended"), wrong, place, "left_anti", max_facts=n_wrong)
+        walked = again.unionByName(right).hint("rebalance")
 
 
 def _better_guesses(walked: DataFrame, tracks: Tracks) -> DataFrame:

@@ -97,6 +97,12 @@ class Tracks:
         """Add columns given as SQL on one block."""
         return self.with_blocks(self.blocks.withColumns({name: F.expr(sql) for name, sql in columns.items()}))
 
+    def point_schema(self, ddl: str) -> StructType:
+        """Return the schema of rows that hold one element of each kept array, and then further columns."""
+        packed = self.blocks.schema
+        kept = [StructField(name, packed[name].dataType.elementType) for name in self.kept]
+        return StructType([*kept, *StructType.fromDDL(ddl)])
+
     def with_facts(self, facts: DataFrame) -> Tracks:
         """Add columns from a frame with one row per block, dropping the blocks that it lacks.
 

@@ -27,18 +27,16 @@ REPEAT_MEMORY = "1 hour"
 
 def read_inbox(spark: SparkSession, source: Source, folder: str) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, with the source's declared schema."""
-    return nullify_non_finite(
-        spark.readStream.schema(source.schema).option("recursiveFileLookup", True).parquet(folder)
-    )
+    reader = spark.readStream.schema(source.schema).option("recursiveFileLookup", True)
+    return nullify_non_finite(reader.parquet(folder))
 
 
 def without_repeats(stream: DataFrame, source: Source) -> DataFrame:
     """Pass each row of a stream once, also when its copies fall into different micro-batches."""
     # Counted from the year 1, because a watermark starts at Spark's epoch and would drop anything before it.
-    arrived = stream.withColumn("_arrived", F.timestamp_micros(F.expr(micros(source.arrival, timestamp(datetime.min)))))
-    return (
-        arrived.withWatermark("_arrived", REPEAT_MEMORY).dropDuplicates([*source.identity, "_arrived"]).drop("_arrived")
-    )
+    clock = F.timestamp_micros(F.expr(micros(source.arrival, since=timestamp(datetime.min))))
+    watermarked = stream.withColumn("_arrived", clock).withWatermark("_arrived", REPEAT_MEMORY)
+    return watermarked.dropDuplicates([*source.identity, "_arrived"]).drop("_arrived")
 
 
 def closing_label(state: Table) -> str:

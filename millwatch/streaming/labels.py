@@ -38,19 +38,16 @@ class FreshLabels(StreamJob):
         classified = checkpoint(self._classify(carried.read(empty_as=arrived.schema).unionByName(arrived)))
         n_filled = named(n_filled_before="nvl(n_accepted - at_last_label - 1, 0)")
         labels = classified.where("is_fresh").select(*READING_KEYS, *TARGETS, *n_filled)
+        out_of_order = classified.where("NOT accepted").select(batch.columns)
         concurrently(
             self.spark,
             lambda: self.output.table("fresh_labels").append(labels, label),
-            lambda: self.output.table("out_of_order").append(
-                classified.where("NOT accepted").select(batch.columns), label
-            ),
+            lambda: self.output.table("out_of_order").append(out_of_order, label),
         )
 
         since_label = named(is_new="false", weight="IF(is_fresh, 0, n_accepted - nvl(at_last_label, 0))")
-        last = F.max_by(F.struct(*batch.columns, *since_label), F.struct(*_CARRIED_FIRST.order))
-        carried.replace(
-            classified.where("accepted").groupBy("circuit_id").agg(last.alias("last")).select("last.*"), label
-        )
+        last = F.max_by(F.struct(*batch.columns, *since_label), F.struct(*_CARRIED_FIRST.order)).alias("last")
+        carried.replace(classified.where("accepted").groupBy("circuit_id").agg(last).select("last.*"), label)
 
     @staticmethod
     def _classify(rows: DataFrame) -> DataFrame:

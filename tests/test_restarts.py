@@ -21,9 +21,9 @@ SQL = sql_by_job()
 STOPPED_AT = {
     "bronze_append": "bronze",
     "silver_upsert": "silver",
-    "gold_incremental_refresh": "gold",
+    "gold_incremental_refresh": "gold_counts",
     "label_backfill": "labelled_predictions",
-    "stream_export_ingest": "quarantine",
+    "stream_export_ingest": "ingested_files",
     "stream_latest_state": "latest_state",
     "stream_hourly_stats": "hourly_stats",
     "stream_sliding_stats": "sliding_stats",
