@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millwatch.models.linear import Examples, fit_ridge
 from millwatch.models.scoring import Model
@@ -151,7 +152,11 @@ def _validate(network: Network, val: Examples) -> np.ndarray:
 
 
 def fit_network(
-    windows: DataFrame, features: Sequence[str], targets: Sequence[str], settings: SequenceSettings = SequenceSettings()
+    windows: DataFrame,
+    row_id: str,
+    features: Sequence[str],
+    targets: Sequence[str],
+    settings: SequenceSettings = SequenceSettings(),
 ) -> tuple[Network | None, int, DataFrame]:
     """Train on pooled windows that have a column ``split``, keeping the pass with the lowest validation RMSE.
 
@@ -165,7 +170,9 @@ def fit_network(
         return None, 0, small_frame(spark, history, schema)
 
     # Mixing the windows gives every task a like sample of all circuits, without which averaging works badly.
-    train = Examples.of(windows.where(TRAIN).repartition(task_count(spark, n_train)), features, targets)
+    # Doing so by id makes the model independent of the order in which rows are stored.
+    mixed = windows.where(TRAIN).repartition(task_count(spark, n_train), row_id)
+    train = Examples.of(mixed.sortWithinPartitions(F.xxhash64(row_id)), features, targets)
     val = Examples.of(windows.where(VAL), features, targets)
     linear = fit_ridge(train, penalty=settings.weight_decay * n_train)
     hidden = np.random.default_rng(settings.seed).normal(0, len(linear) ** -0.5, len(linear) * settings.hidden_units)
