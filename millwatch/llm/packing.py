@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from millwatch.functions.scalars import named
 from millwatch.llm.batches import starts, text_slices
 from millwatch.llm.tokens import BatchTokenizer
 
@@ -126,14 +127,7 @@ def _placed(pieces: pa.RecordBatch, bins: OpenBins) -> pa.RecordBatch:
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """Give each sequence its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces for an attention mask."""
-    in_order = F.expr("sort_array(collect_list(struct(offset, doc_id, length, ids))) AS pieces")
-    return (
-        pieces.groupBy("sequence_id")
-        .agg(in_order)
-        .selectExpr(
-            "sequence_id",
-            "aggregate(pieces.ids, X'', (joined, ids) -> concat(joined, ids)) AS ids",
-            "pieces.doc_id AS doc_ids",
-            "pieces.length AS lengths",
-        )
-    )
+    in_order = named(pieces="sort_array(collect_list(struct(offset, doc_id, length, ids)))")
+    joined = "aggregate(pieces.ids, X'', (joined, ids) -> concat(joined, ids))"
+    sequences = pieces.groupBy("sequence_id").agg(*in_order)
+    return sequences.select("sequence_id", *named(ids=joined, doc_ids="pieces.doc_id", lengths="pieces.length"))
