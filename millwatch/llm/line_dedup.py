@@ -26,8 +26,8 @@ class LineChunker:
 
     Every line break gets the polynomial rolling hash of the hashes of ``window`` lines, up to the one after it.
     A break is a boundary if that is less than at the ``radius`` breaks on either side. Chunks then have more
-    than ``radius`` lines, and ``2 * radius + 1`` on average. ``digest`` is SQL for the hash of a ``chunk``; a
-    weak one costs time but can't change the result.
+    than ``radius`` lines, and ``2 * radius + 1`` on average. Blank lines don't count, and go with the line above.
+    ``digest`` is SQL for the hash of a ``chunk``; a weak one costs time but can't change the result.
     """
 
     window: int = 2
@@ -39,16 +39,17 @@ class LineChunker:
             raise ValueError("The window and the radius are at least one line.")
 
     def spans(self, lines: str) -> str:
-        """SQL for the ``start`` and exclusive ``stop`` of each chunk of an array of lines."""
+        """SQL for the ``start`` and exclusive ``stop`` of each chunk of an array of lines; one line has none."""
         terms = (f"nvl(get(hashes, i - {age}), 0) * {pow(_BASE, age, _PRIME)} % {_PRIME}" for age in range(self.window))
         is_least = [f"rolled[i] < least(rolled[i - {step}], rolled[i + {step}])" for step in range(1, self.radius + 1)]
         is_boundary = " AND ".join([f"i > {self.radius} AND i < n - {self.radius}", *is_least])
         return let(
-            "zip_with(array(0) || cuts, cuts || array(n), (a, b) -> named_struct('start', a, 'stop', b))",
-            n=f"size({lines})",
-            hashes=f"transform({lines}, line -> pmod(xxhash64(line), {_PRIME}))",
+            f"IF(n > 1, {_spans('array(0) || cuts', f'cuts || array(size({lines}))')}, {_NO_SPANS})",
+            filled=rf"filter(sequence(0, size({lines}) - 1), i -> {lines}[i] RLIKE '\\S')",
+            n="size(filled)",
+            hashes=f"transform(filled, i -> pmod(xxhash64({lines}[i]), {_PRIME}))",
             rolled=f"transform(sequence(0, n - 1), i -> ({' + '.join(terms)}) % {_PRIME})",
-            cuts=f"filter(sequence(0, n - 1), i -> {is_boundary})",
+            cuts=f"filter(filled, (line_no, i) -> {is_boundary})",
         )
 
 
@@ -79,8 +80,7 @@ def remove_repeated_lines(docs: DataFrame, chunker: LineChunker = LineChunker())
     remaining = let(
         rf"array_join(transform(filter(gaps, gap -> gap.start < gap.stop), gap -> {_text_of('gap')}), '\n')",
         lines=lines,
-        gaps="zip_with(array(0) || repeats.stop, repeats.start || array(size(lines)), "
-        "(a, b) -> named_struct('start', a, 'stop', b))",
+        gaps=_spans("array(0) || repeats.stop", "repeats.start || array(size(lines))"),
     )
     outputs = dict(
         text=f"IF(size(repeats) = 0, {row}.text, {remaining})",
@@ -91,13 +91,12 @@ def remove_repeated_lines(docs: DataFrame, chunker: LineChunker = LineChunker())
 
 
 def _suspects(docs: DataFrame, chunker: LineChunker) -> DataFrame:
-    """List, per ``doc_key``, the spans of the multi-line chunks whose digest occurs more than once."""
-    is_multi_line = r"size(filter(sequence(span.start, span.stop - 1), i -> lines[i] RLIKE '\\S')) > 1"
+    """List, per ``doc_key``, the spans of the chunks whose digest occurs more than once."""
     digest = let(chunker.digest, chunk=_text_of("span"))
     digests = let(
         f"transform(spans, span -> named_struct('span', span, 'digest', {digest}))",
         lines=r"split(nvl(text, ''), '\n')",
-        spans=f"filter({chunker.spans('lines')}, span -> {is_multi_line})",
+        spans=chunker.spans("lines"),
     )
     keyed = docs.selectExpr(f"{DOC_KEY} AS doc_key", "text")
     chunks = checkpoint(keyed.selectExpr("doc_key", f"inline({digests})"))
@@ -106,6 +105,10 @@ def _suspects(docs: DataFrame, chunker: LineChunker) -> DataFrame:
     return suspects.groupBy("doc_key").agg(*named(suspects="collect_set(span)"))
 
 
+def _spans(starts: str, stops: str) -> str:
+    return f"zip_with({starts}, {stops}, (a, b) -> named_struct('start', a, 'stop', b))"
+
+
 def _text_of(span: str) -> str:
     # Unlike this, slice() would copy all of a text's lines for each of its chunks.
     return rf"array_join(transform(sequence({span}.start, {span}.stop - 1), i -> lines[i]), '\n')"
