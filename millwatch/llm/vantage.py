@@ -54,7 +54,7 @@ class VantageTree:
         edges = np.linspace(bits.start, bits.stop, depth + 1).round().astype(int).tolist()
         masks = tuple(np.uint64((1 << high) - (1 << low)) for low, high in pairwise(edges))
         tree = cls(masks, np.zeros(1 << depth, np.uint64), np.zeros(1 << depth, np.int8))
-        points = np.random.default_rng(0).permutation(points)
+        points = points[np.random.default_rng(0).permutation(len(points))]
         nodes = np.ones(len(points), np.intp)
         for level, mask in enumerate(masks):
             first, width = 1 << level, int(np.bitwise_count(mask)) + 1
