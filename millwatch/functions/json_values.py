@@ -5,9 +5,12 @@ from __future__ import annotations
 
 def parse_object(body: str) -> str:
     """The members of a JSON text that is exactly one object, else null."""
-    # Spark stops parsing after the first value; inside brackets, anything that follows is an error.
-    values = f"try_cast(try_parse_json(concat('[', {body}, ']')) AS array<variant>)"
-    return f"transform(array({values}), found -> CASE WHEN size(found) = 1 THEN {members('found[0]')} END)[0]"
+    # Spark ignores whatever follows the first value. So the text is put in a list that ends with the text's own
+    # hash, which it can't contain: only if the parser gets that far has it read all of the text.
+    seal = f"sha2({body}, 256)"
+    values = f"""try_cast(try_parse_json(concat('[', {body}, ',"', {seal}, '"]')) AS array<variant>)"""
+    is_alone = f"size(found) = 2 AND {as_text('get(found, 1)')} = {seal}"
+    return f"transform(array({values}), found -> CASE WHEN {is_alone} THEN {members('found[0]')} END)[0]"
 
 
 def members(value: str) -> str:

@@ -258,6 +258,7 @@ def _requests() -> list[tuple]:
     bodies = [("predict", json.dumps(body)) for body in predict] + [("whatif", json.dumps(body)) for body in whatif]
     for endpoint, body in (bodies[0], bodies[len(predict)]):
         bodies += [(endpoint, broken) for broken in (None, "", body[:-9], body + " x", f"{body}, {body}", f" {body}\n")]
+        bodies += [(endpoint, body + rest) for rest in ("]", "] junk", "],[{}")]
     return [(number, at(number), *body) for number, body in enumerate(bodies)] * 2
 
 

@@ -41,6 +41,20 @@ def test_a_call_gets_both_targets_unless_it_names_one(spark):
     assert answers == [(0, IRON, 11.1), (0, SILICA, 11.1), (1, IRON, 11.1)]
 
 
+@pytest.mark.parametrize(
+    "endpoint, parse, body",
+    [
+        ("predict", predict_requests, {"rows": [{"features": FEATURES}]}),
+        ("whatif", whatif_calls, {"current_features": FEATURES, "overrides": {PH: 9.8}, "target": IRON}),
+    ],
+)
+def test_nothing_but_white_space_may_follow_the_object(spark, endpoint, parse, body):
+    endings = [" \n", "]", "] junk", "],[{}", ",", ',""]', "}"]
+    rows = [(n, at(0), endpoint, json.dumps(body) + ending) for n, ending in enumerate(endings)]
+    parsed = parse(small_frame(spark, rows, API_REQUESTS.schema))
+    assert [row.is_valid for row in parsed.orderBy("request_id").collect()] == [True] + [False] * 6
+
+
 def test_the_last_of_repeated_names_counts(spark):
     body = json.dumps({"rows": [{"features": {"first": 0.0, **FEATURES}}], "target": IRON}).replace("first", PH)
     requests = small_frame(spark, [(0, at(0), "predict", body)], API_REQUESTS.schema)
