@@ -154,7 +154,7 @@ def _spectrum_features(windows: np.ndarray, seconds_per_row: np.ndarray) -> dict
 def spectra(
     rows: DataFrame, spec: SeriesSpec, sensors: Sequence[str], at_end: Sequence[str], windowing: Windowing = Windowing()
 ) -> DataFrame:
-    """Describe each sensor's spectrum in every window that has nine in ten of its values.
+    """Describe each sensor's spectrum in every window. One with under nine in ten of its values has only ``n_values``.
 
     An oscillating control loop shows as a high ``peak_share`` and a low ``spectral_entropy``. Missing values
     count as the window's mean, and a constant window has amplitude 0 and nulls for the rest.
@@ -174,14 +174,15 @@ def spectra(
         steps = np.diff(block[time].to_numpy()[windows], axis=1) / np.timedelta64(1, "s")
         seconds_per_row = np.median(steps, axis=1)
         seconds_per_row[seconds_per_row == 0] = np.nan
+        last_rows = block.select(list(at_end)).take(windows[:, -1])
         for sensor in sensors:
             values = numbers(block[sensor])[windows]
             n_values = np.count_nonzero(~np.isnan(values), axis=1)
             kept = n_values >= MIN_SPECTRUM_COVERAGE * windowing.length
-            last_rows = block.select(list(at_end)).take(windows[kept, -1])
-            labels = [pa.repeat(sensor, len(last_rows)), pa.array(n_values[kept], pa.int32())]
-            features = map(nullable, _spectrum_features(values[kept], seconds_per_row[kept]).values())
-            tables.append(pa.table([*last_rows.columns, *labels, *features], names=names))
+            features = np.full((len(described), len(windows)), np.nan)
+            features[:, kept] = list(_spectrum_features(values[kept], seconds_per_row[kept]).values())
+            labels = [pa.repeat(sensor, len(windows)), pa.array(n_values, pa.int32())]
+            tables.append(pa.table([*last_rows.columns, *labels, *map(nullable, features)], names=names))
         return pa.concat_tables(tables)
 
     return series.map_blocks(analyse, schema)

@@ -65,7 +65,7 @@ def test_a_spectrum_tells_an_oscillating_loop_from_noise(either_way):
     np.testing.assert_allclose(noise[list(BANDS)].sum(axis=1), 1)
     assert (stuck.dominant_amplitude == 0).all()
     assert stuck.dominant_period_s.isna().all() and stuck.peak_share.isna().all()
-    assert absent.empty
+    assert absent.n_values.tolist() == [90] * 5 and absent.dominant_amplitude.isna().all()
 
 
 def test_frequency_features_do_not_depend_on_how_series_are_cut(spark, small_blocks, odd_dir):
