@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from millwatch.functions.scalars import named
 from millwatch.operators.features import FeatureConfig, build_features
-from millwatch.operators.layers import SILVER_COLUMNS, Layers
+from millwatch.operators.layers import Layers, silver_rows
 from millwatch.operators.series import SeriesSpec
 from millwatch.session import checkpoint
 from millwatch.sources import exports
-from millwatch.sources.arrivals import DEFAULT_BATCHES, arrival_batches, reached
+from millwatch.sources.arrivals import DEFAULT_BATCHES, arrival_batches
 from millwatch.sources.exports import LINE_KEYS, STANDARD_COLUMNS
 from millwatch.sources.store import Output
-from millwatch.sources.tables import EXPORT_LINES
+from millwatch.sources.tables import EXPORT_FILES, EXPORT_LINES
 
 
 def _store_typed(lines: DataFrame, out_dir: str | None) -> DataFrame:
@@ -58,8 +58,9 @@ def bronze_append(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Append the export lines to ``bronze`` unchanged and exactly once, and report what it holds per file."""
-    layers = Layers(Output(spark, out_dir))
-    for label, (lines,) in arrival_batches(spark, data_dir, [EXPORT_LINES], n_batches, reached(layers.bronze.labels())):
+    output = Output(spark, out_dir)
+    layers = Layers(output)
+    for label, (lines,) in arrival_batches(output.table("bronze_progress"), data_dir, [EXPORT_LINES], n_batches):
         layers.append_bronze(lines, label)
     contents = named(
         delivery_date="date(max(delivered_at))",
@@ -78,11 +79,11 @@ def silver_upsert(
 
     Lines without a valid time go to ``quarantine``.
     """
-    layers = Layers(Output(spark, out_dir))
-    all_lines = EXPORT_LINES.read(spark, data_dir)
-    for label, (lines,) in arrival_batches(spark, data_dir, [EXPORT_LINES], n_batches, reached(layers.silver.labels())):
-        layers.upsert_silver(lines, label, headers=all_lines)
-    return layers.silver.read(empty_as=exports.typed_lines(all_lines).select(*SILVER_COLUMNS).schema)
+    output = Output(spark, out_dir)
+    layers = Layers(output)
+    for label, (lines,) in arrival_batches(output.table("silver_progress"), data_dir, [EXPORT_FILES], n_batches):
+        layers.upsert_silver(lines, label)
+    return layers.silver.read(empty_as=silver_rows(exports.typed_lines(EXPORT_LINES.read(spark, data_dir))).schema)
 
 
 def exports_to_gold(

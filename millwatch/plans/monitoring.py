@@ -22,7 +22,7 @@ from millwatch.operators.profiling import approximate_quantiles
 from millwatch.operators.quantiles import describe
 from millwatch.operators.splits import train_period
 from millwatch.session import checkpoint, concurrently
-from millwatch.sources.arrivals import DEFAULT_BATCHES, arrival_batches, reached
+from millwatch.sources.arrivals import DEFAULT_BATCHES, arrival_batches
 from millwatch.sources.store import Output
 from millwatch.sources.tables import ASSAYS, PREDICTIONS, timed_readings
 
@@ -63,7 +63,8 @@ def backfill_labels(output: Output, predictions: DataFrame, assays: DataFrame, l
         lambda: known_assays.append(assays.where("sampled_at IS NOT NULL"), label),
     )
     stored = labelled.read_days(days, empty_as=predictions.schema).select(*_PREDICTION)
-    labelled.replace_days(label_predictions(stored.union(predictions), known_assays.read_days(_with_eves(days))), label)
+    relabelled = label_predictions(stored.union(predictions), known_assays.read_days(_with_eves(days)))
+    labelled.replace_parts(relabelled, label)
 
 
 def label_backfill(
@@ -72,7 +73,7 @@ def label_backfill(
     """Keep ``labelled_predictions`` up to date as predictions, lab results and retests arrive, and return it."""
     output = Output(spark, out_dir)
     labelled = output.daily("labelled_predictions", "prediction_time")
-    for label, batch in arrival_batches(spark, data_dir, [PREDICTIONS, ASSAYS], n_batches, reached(labelled.labels())):
+    for label, batch in arrival_batches(output.table("label_progress"), data_dir, [PREDICTIONS, ASSAYS], n_batches):
         backfill_labels(output, *batch, label)
     schema = ", ".join([PREDICTIONS.schema, "assay_id bigint", *(f"{name} double" for name in ACTUAL.values())])
     return labelled.read(empty_as=schema).select(*_PREDICTION, "assay_id", *ACTUAL.values())
@@ -100,14 +101,15 @@ def inference_monitor(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     A rerun recomputes only the days changed by predictions and assays that arrived since the last one.
     """
-    metrics = Output(spark, out_dir).daily("daily_metrics", "day")
+    output = Output(spark, out_dir)
+    metrics = output.daily("daily_metrics", "day")
     predictions = PREDICTIONS.read(spark, data_dir)
     assays = ASSAYS.read(spark, data_dir)
-    for label, arrived in arrival_batches(spark, data_dir, [PREDICTIONS, ASSAYS], 1, reached(metrics.labels())):
+    for label, arrived in arrival_batches(output.table("metrics_progress"), data_dir, [PREDICTIONS, ASSAYS], 1):
         if days := _days_affected(*arrived):
             changed = predictions.where(_on_days("prediction_time", days))
-            metrics.replace_days(_daily_errors(changed, assays.where(_on_days("sampled_at", _with_eves(days)))), label)
-    return metrics.read() if metrics.labels() else _daily_errors(predictions, assays)
+            metrics.replace_parts(_daily_errors(changed, assays.where(_on_days("sampled_at", _with_eves(days)))), label)
+    return metrics.read() if metrics.exists() else _daily_errors(predictions, assays)
 
 
 def retrain_triggers(spark: SparkSession, data_dir: str, out_dir: str | None = None, hours: float = 2.0) -> DataFrame:

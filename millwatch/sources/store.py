@@ -1,15 +1,17 @@
 """Parquet output that stays readable when a job stops, and that a rerun doesn't double.
 
-Every write goes to a new subfolder of the table and counts only once its marker file, which holds the
-schema, is in place. Nothing is changed or removed afterwards. A write may carry a label, such as a batch
-number or a run date; a second write under the same label is skipped. A table has one writer at a time.
+Every write goes to a new subfolder of the table and counts only once a new manifest names it. A manifest lists
+just the subfolders in use, and appended ones are merged as they pile up, so the ten-thousandth write costs about
+as much as the tenth. Nothing is ever changed or removed. A write may carry a label, such as a batch number or a
+run date; a second write under the same label is skipped. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
 from functools import partial
 from typing import NamedTuple
@@ -20,19 +22,25 @@ from pyspark.sql.types import StructType
 
 from millwatch.session import concurrently, scratch_path, small_frame
 
-_MARKER = "_schema.json"
-_DAY = "stored_day"
+N_BUCKETS = 64
+
+_PART = "stored_part"
+_MERGED_AT_ONCE = 16
 _WIDE_TABLE_COLUMNS = 100
 
 
-class _Write(NamedTuple):
-    """A subfolder of a table, named by these fields."""
+class _Manifest(NamedTuple):
+    """The table after a write. ``parts`` lists each part's subfolders, and how often each of those was merged."""
+
+    number: int = 0
+    label: str = ""
+    schema: dict | None = None
+    parts: dict[str, list[tuple[str, int]]] = {}
 
-    number: str
-    token: str
-    layout: str
-    mode: str
-    label: str
+    def crowded(self) -> dict[str, list[tuple[str, int]]]:
+        """Pick subfolders to merge. Only equally often merged ones are, so a row is rewritten few times."""
+        newest = {part: folders[-_MERGED_AT_ONCE:] for part, folders in self.parts.items()}
+        return {part: run for part, run in newest.items() if len(run) == _MERGED_AT_ONCE and run[0][1] == run[-1][1]}
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
@@ -43,18 +51,23 @@ def _writer(rows: DataFrame) -> DataFrameWriter:
 class Table:
     """A table that is appended to or rewritten as a whole."""
 
-    _LAYOUT = "flat"
-    _REWRITE = "replace"
-
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def labels(self) -> list[str]:
-        """List the labels of the finished writes, oldest first."""
-        return [write.label for write in self._writes() if write.label]
+    def exists(self) -> bool:
+        """Tell whether any write has finished."""
+        return self._is_committed(1)
+
+    def has(self, label: str) -> bool:
+        """Tell whether a write with this label has finished."""
+        return label == self.last_label() or self._files.exists(self._at(f"_labels/{label}"))
+
+    def last_label(self) -> str:
+        """Return the newest of all labels."""
+        return self._manifest().label
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows to those already stored."""
@@ -62,17 +75,20 @@ class Table:
 
     def append_new(self, rows: DataFrame, keys: Sequence[str], label: str = "") -> None:
         """Add the rows whose keys aren't stored yet."""
-        self.append(rows.join(self._stored_near(rows), list(keys), "left_anti").select(rows.columns), label)
+        self.append(rows.join(self.stored_near(rows), list(keys), "left_anti").select(rows.columns), label)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], label: str = "") -> None:
         """Insert rows, replacing stored rows of the same keys. Reads ``changes`` more than once."""
-        untouched = self._stored_near(changes).join(changes.select(*keys), list(keys), "left_anti")
-        self._write(changes.unionByName(untouched), self._REWRITE, label)
+        untouched = self.stored_near(changes).join(changes.select(*keys), list(keys), "left_anti")
+        self.replace_parts(changes.unionByName(untouched), label)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str = "") -> None:
         """Store what ``combine`` makes of the stored rows and the changes together."""
-        both = self._stored_near(changes).select(changes.columns).unionByName(changes)
-        self._write(combine(both), self._REWRITE, label)
+        self.replace_parts(combine(self.stored_near(changes).select(changes.columns).unionByName(changes)), label)
+
+    def replace_parts(self, rows: DataFrame, label: str = "") -> None:
+        """Put rows in the place of those stored in the same parts of the table."""
+        self._write(rows, "parts", label)
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Put rows in the place of all that are stored, and return them as read back."""
@@ -81,115 +97,130 @@ class Table:
 
     def read(self, empty_as: StructType | str | None = None) -> DataFrame:
         """Read the table. If nothing was written yet, ``empty_as`` is the schema of an empty result."""
-        writes = self._current()
-        return self._scan(writes, self._folders(writes), empty_as)
+        return self._read(lambda part: True, empty_as)
+
+    def stored_near(self, rows: DataFrame) -> DataFrame:
+        """Read the parts of the table that these rows would go to."""
+        return self.read(empty_as=rows.schema)
 
     def superseded(self) -> list[str]:
         """List the subfolders that no read uses any more, for the site's retention policy to act on."""
-        writes = self._writes()
-        used = self._folders(self._current())
-        folders = map(self._folder, writes[:-1])
-        return [folder for folder in folders if not any(path.startswith(folder) for path in used)]
-
-    def _stored_near(self, rows: DataFrame) -> DataFrame:
-        return self.read(empty_as=rows.schema)
+        manifest = self._manifest()
+        used = {folder.partition("/")[0] for folders in manifest.parts.values() for folder, _ in folders}
+        written = [name for name in self._names("[0-9]*") if int(name.partition("_")[0]) <= manifest.number]
+        return [f"{self.path}/{name}" for name in written if name not in used]
+
+    def _at(self, name: str) -> object:
+        return self._to_path(f"{self.path}/{name}")
+
+    def _names(self, pattern: str) -> list[str]:
+        found = self._files.globStatus(self._at(pattern)) or []
+        return [found[index].getPath().getName() for index in range(len(found))]
+
+    def _is_committed(self, number: int) -> bool:
+        return self._files.exists(self._at(f"_manifests/{number}.json"))
+
+    def _manifest(self) -> _Manifest:
+        """Read the newest manifest. They are numbered without gaps, so bisection finds it without a listing."""
+        beyond = 1
+        while self._is_committed(beyond):
+            beyond *= 2
+        if beyond == 1:
+            return _Manifest()
+        unused = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda number: not self._is_committed(number))
+        stream = self._files.open(self._at(f"_manifests/{unused - 1}.json"))
+        try:
+            return _Manifest(**json.loads(stream.readAllBytes()))
+        finally:
+            stream.close()
 
-    def _glob(self, pattern: str) -> list[list[str]]:
-        found = self._files.globStatus(self._to_path(f"{self.path}/{pattern}")) or []
-        return [found[index].getPath().toString().split("/") for index in range(len(found))]
-
-    def _writes(self) -> list[_Write]:
-        return sorted(_Write(*parts[-2].split("_", 4)) for parts in self._glob(f"*/{_MARKER}"))
-
-    def _current(self) -> list[_Write]:
-        writes = self._writes()
-        return writes[max((i for i, write in enumerate(writes) if write.mode == "replace"), default=0) :]
-
-    def _folder(self, write: _Write) -> str:
-        return f"{self.path}/{'_'.join(write)}"
-
-    def _folders(self, writes: Sequence[_Write]) -> list[str]:
-        """List the folders that hold the writes' current rows. A day that was written again hides its past."""
-        if all(write.layout == "flat" for write in writes):
-            return [self._folder(write) for write in writes]
-        modes = {"_".join(write): write.mode for write in writes}
-        by_day: dict[str, list[str]] = {}
-        for *_, name, day in sorted(self._glob(f"*/{_DAY}=*")):
-            if name in modes:
-                kept = by_day.get(day, []) if modes[name] == "append" else []
-                by_day[day] = [*kept, f"{self.path}/{name}/{day}"]
-        return [folder for folders in by_day.values() for folder in folders]
-
-    def _scan(self, writes: Sequence[_Write], folders: list[str], empty_as: StructType | str | None) -> DataFrame:
-        schema = self._schema(writes[-1]) if writes else empty_as
+    def _read(self, is_wanted: Callable[[str], bool], empty_as: StructType | str | None) -> DataFrame:
+        manifest = self._manifest()
+        schema = StructType.fromJson(manifest.schema) if manifest.number else empty_as
         if schema is None:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        return self.spark.read.schema(schema).parquet(*folders) if folders else small_frame(self.spark, [], schema)
+        return self._scan(schema, (folders for part, folders in manifest.parts.items() if is_wanted(part)))
 
-    def _schema(self, write: _Write) -> StructType:
-        stream = self._files.open(self._to_path(f"{self._folder(write)}/{_MARKER}"))
-        try:
-            return StructType.fromJson(json.loads(stream.readAllBytes()))
-        finally:
-            stream.close()
+    def _scan(self, schema: StructType | str, parts: Iterable[list[tuple[str, int]]]) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folders in parts for folder, _ in folders]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else small_frame(self.spark, [], schema)
 
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        _writer(rows).parquet(folder)
+    def _save(self, rows: DataFrame, folder: str) -> dict[str, str]:
+        """Write rows to a new subfolder, and return the folder of each part that they fall in."""
+        _writer(rows).parquet(f"{self.path}/{folder}")
+        return {"": folder}
 
     def _write(self, rows: DataFrame, mode: str, label: str) -> None:
         if not all(character.isalnum() or character in "-_." for character in label):
             raise ValueError(f"A label holds only letters, digits, '-', '_' and '.', unlike {label!r}")
-        earlier = self._writes()
-        if label and any(write.label == label for write in earlier):
+        if label and self.has(label):
             return
-        number = int(earlier[-1].number) + 1 if earlier else 0
-        folder = self._folder(_Write(f"{number:010d}", uuid.uuid4().hex[:8], self._LAYOUT, mode, label))
-        self._save(rows, folder)
-        draft = self._to_path(f"{folder}/{_MARKER}.draft")
+        manifest = self._manifest()
+        if label and manifest.label:
+            self._files.createNewFile(self._at(f"_labels/{manifest.label}"))
+        manifest = manifest._replace(label=label or manifest.label, parts={} if mode == "replace" else manifest.parts)
+        manifest = self._commit(manifest, rows, keep=slice(None if mode == "append" else 0))
+        while crowded := manifest.crowded():
+            merged = self._scan(rows.schema, crowded.values()).hint("rebalance")
+            n_merges = {part: folders[0][1] + 1 for part, folders in crowded.items()}
+            manifest = self._commit(manifest, merged, slice(-_MERGED_AT_ONCE), n_merges)
+
+    def _commit(
+        self, before: _Manifest, rows: DataFrame, keep: slice, n_merges: dict[str, int] | None = None
+    ) -> _Manifest:
+        """Store rows behind the subfolders that their parts ``keep``, and write the manifest that says so."""
+        number = before.number + 1
+        parts = dict(before.parts)
+        for part, folder in self._save(rows, f"{number:010d}_{uuid.uuid4().hex[:8]}").items():
+            parts[part] = [*parts.get(part, [])[keep], (folder, n_merges[part] if n_merges else 0)]
+        manifest = _Manifest(number, before.label, rows.schema.jsonValue(), parts)
+        draft = self._at(f"_manifests/{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft)
         try:
-            stream.write(rows.schema.json().encode())
+            stream.write(json.dumps(manifest._asdict()).encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._to_path(f"{folder}/{_MARKER}")):
-            raise OSError(f"Could not finish the write to {folder}")
+        if not self._files.rename(draft, self._at(f"_manifests/{number}.json")):
+            raise OSError(f"Could not finish a write to {self.path}")
+        return manifest
 
 
 class DailyTable(Table):
-    """A table partitioned by the date of one column, so that an update rewrites only the days it touches.
+    """A table in parts by the date of one column, so that an update rewrites only the parts it touches.
 
-    A row keeps its day for good: the column belongs to its key or never changes.
+    With a ``key``, each day is divided further into ``N_BUCKETS`` by that column's hash. A row keeps its part for
+    good: both columns belong to its own key or never change.
     """
 
-    _LAYOUT = "daily"
-    _REWRITE = "days"
-
-    def __init__(self, spark: SparkSession, path: str, time: str):
+    def __init__(self, spark: SparkSession, path: str, time: str, key: str | None = None):
         super().__init__(spark, path)
         self.time = time
+        self.key = key
 
-    def days_of(self, rows: DataFrame) -> set[date]:
-        """Return the dates that the rows fall on; the calendar bounds their number."""
-        return {day for (day,) in rows.selectExpr(f"date({self.time})").distinct().collect()}
+    def part_of(self, time: str, key: str | None) -> str:
+        """SQL for the name of the part that holds a time and key."""
+        bucket = f" || '_' || pmod(xxhash64({key}), {N_BUCKETS})" if self.key else ""
+        return f"nvl(string(date({time})), 'undated'){bucket}"
+
+    def read_parts(self, parts: Collection[str], empty_as: StructType | str | None = None) -> DataFrame:
+        """Read the parts of the given names only."""
+        return self._read(set(parts).__contains__, empty_as)
 
     def read_days(self, days: Collection[date], empty_as: StructType | str | None = None) -> DataFrame:
         """Read the given days only."""
-        writes = self._current()
-        wanted = {str(day) for day in days}
-        folders = [folder for folder in self._folders(writes) if folder.rpartition("=")[2] in wanted]
-        return self._scan(writes, folders, empty_as)
-
-    def replace_days(self, rows: DataFrame, label: str = "") -> None:
-        """Put rows in the place of those stored for the same days."""
-        self._write(rows, self._REWRITE, label)
+        wanted = set(map(str, days))
+        return self._read(lambda part: part.partition("_")[0] in wanted, empty_as)
 
-    def _stored_near(self, rows: DataFrame) -> DataFrame:
-        return self.read_days(self.days_of(rows) if self._writes() else (), empty_as=rows.schema)
+    def stored_near(self, rows: DataFrame) -> DataFrame:
+        # The calendar and the buckets bound what is collected.
+        found = rows.selectExpr(self.part_of(self.time, self.key)).distinct().collect() if self.exists() else []
+        return self.read_parts([part for (part,) in found], empty_as=rows.schema)
 
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        # Rebalancing gathers each day into few files, yet lets Spark split a day that is too large for one task.
-        dated = rows.withColumn(_DAY, F.to_date(self.time)).hint("rebalance", _DAY)
-        _writer(dated).partitionBy(_DAY).parquet(folder)
+    def _save(self, rows: DataFrame, folder: str) -> dict[str, str]:
+        # Rebalancing gathers each part into few files, yet lets Spark split a part that is too large for one task.
+        placed = rows.withColumn(_PART, F.expr(self.part_of(self.time, self.key))).hint("rebalance", _PART)
+        _writer(placed).partitionBy(_PART).parquet(f"{self.path}/{folder}")
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in self._names(f"{folder}/{_PART}=*")}
 
 
 class Output:
@@ -203,9 +234,9 @@ class Output:
         """Open an unpartitioned table."""
         return Table(self.spark, f"{self.folder}/{name}")
 
-    def daily(self, name: str, time: str) -> DailyTable:
-        """Open a table partitioned by the date of the column ``time``."""
-        return DailyTable(self.spark, f"{self.folder}/{name}", time)
+    def daily(self, name: str, time: str, key: str | None = None) -> DailyTable:
+        """Open a table partitioned by the date of the column ``time`` and, if given, by buckets of ``key``."""
+        return DailyTable(self.spark, f"{self.folder}/{name}", time, key)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return its rows as read back."""

@@ -67,6 +67,8 @@ EXPORT_LINES = Source(
     identity=("file_id", "line_no"),
     arrival="delivered_at",
 )
+# The same lines, taken a whole file at a time so that each comes with its header.
+EXPORT_FILES = replace(EXPORT_LINES, parcel="file_id")
 ASSAYS = Source(
     "lab_assays",
     f"assay_id bigint, circuit_id bigint, sampled_at timestamp_ntz, reported_at timestamp_ntz, {_doubles(*TARGETS)}",

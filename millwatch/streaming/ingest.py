@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,25 +11,25 @@ from millwatch.operators.layers import QUARANTINE_COLUMNS
 from millwatch.session import checkpoint, concurrently
 from millwatch.sources.arrivals import DEFAULT_BATCHES
 from millwatch.sources.exports import typed_lines
-from millwatch.sources.tables import EXPORT_LINES, READINGS
-from millwatch.streaming.job import StreamJob
+from millwatch.sources.tables import EXPORT_FILES, READINGS
+from millwatch.streaming.job import StreamJob, without_repeats
 
 
 class ExportIngest(StreamJob):
     """Types whole export files as they arrive, into ``typed_exports`` and, for lines without a time, ``quarantine``.
 
-    A file that arrives again is recognised by its id in ``ingested_files``.
+    A line that arrives again counts once. Later lines of a file are typed by its header in ``ingested_files``.
     """
 
-    sources = (replace(EXPORT_LINES, parcel="file_id"),)
+    sources = (EXPORT_FILES,)
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        return lines
+        return without_repeats(lines, EXPORT_FILES)
 
     def store(self, batch: DataFrame, label: str) -> None:
         ingested = self.output.table("ingested_files")
-        lines = batch.join(ingested.read(empty_as="file_id bigint"), "file_id", "left_anti")
-        typed = checkpoint(typed_lines(lines))
+        headers = batch.where("line_no = 0")
+        typed = checkpoint(typed_lines(batch, headers=headers.union(ingested.read(empty_as=batch.schema))))
         accepted = typed.where("ts IS NOT NULL").drop("raw_text")
         untimed = typed.where("ts IS NULL").select(*QUARANTINE_COLUMNS)
         concurrently(
@@ -39,7 +37,7 @@ class ExportIngest(StreamJob):
             lambda: self.output.table("typed_exports").append(accepted, label),
             lambda: self.output.table("quarantine").append(untimed, label),
         )
-        ingested.append(lines.select("file_id").distinct(), label)
+        ingested.append(headers, label)
 
     def result(self) -> DataFrame:
         accepted = (

@@ -3,26 +3,26 @@
 State that follows the order of a circuit's rows lives in tables, not in Spark's keyed state, which would
 pass all rows of the busiest circuit through one task. A micro-batch writes its results first and its state
 last, all labelled with its number: if it is retried, it finds the earlier state and skips what it wrote.
+
+Repeats are recognised by stored ids, not within a watermark, which would drop the rows of a file that lands late.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millwatch.functions.times import micros, timestamp
+from millwatch.functions.scalars import named, text
+from millwatch.functions.times import timestamp
 from millwatch.session import checkpoint, concurrently, setting, small_frame, tuned
-from millwatch.sources.arrivals import DEFAULT_BATCHES, arrival_batches, reached
+from millwatch.sources.arrivals import DEFAULT_BATCHES, arrival_batches
 from millwatch.sources.store import Output, Table
 from millwatch.sources.tables import Source, nullify_non_finite
 
-# Copies share their arrival time and files come in order of it, so ids need be remembered only briefly.
-REPEAT_MEMORY = "1 hour"
+_IDENTITY = ["_source", "_id", "_arrived"]
 
 
 def read_inbox(spark: SparkSession, source: Source, folder: str) -> DataFrame:
@@ -32,16 +32,14 @@ def read_inbox(spark: SparkSession, source: Source, folder: str) -> DataFrame:
 
 
 def without_repeats(stream: DataFrame, source: Source) -> DataFrame:
-    """Pass each row of a stream once, also when its copies fall into different micro-batches."""
-    # Counted from the year 1, because a watermark starts at Spark's epoch and would drop anything before it.
-    clock = F.timestamp_micros(F.expr(micros(source.arrival, since=timestamp(datetime.min))))
-    watermarked = stream.withColumn("_arrived", clock).withWatermark("_arrived", REPEAT_MEMORY)
-    return watermarked.dropDuplicates([*source.identity, "_arrived"]).drop("_arrived")
+    """Mark a stream's rows so that the job stores each once, however far apart and in whatever order copies come."""
+    identity = text(source.name), f"array({', '.join(source.identity)})", source.arrival
+    return stream.select("*", *named(**dict(zip(_IDENTITY, identity))))
 
 
 def closing_label(state: Table) -> str:
     """Return the label for emitting what is held back after the last micro-batch; the same for every attempt."""
-    return state.labels()[-1].removesuffix(".end") + ".end"
+    return state.last_label().removesuffix(".end") + ".end"
 
 
 class StreamJob(ABC):
@@ -72,34 +70,22 @@ class StreamJob(ABC):
     def start(self, *inboxes: str, **trigger: object) -> StreamingQuery:
         """Start on one folder per source. Without a Spark ``trigger``, the job stops once it has caught up."""
         plan = self.transform(*(read_inbox(self.spark, *pair) for pair in zip(self.sources, inboxes, strict=True)))
-
-        def on_batch(batch: DataFrame, number: int) -> None:
-            self.store(checkpoint(batch), f"batch-{number}")
-
-        writer = plan.writeStream.outputMode(self.output_mode).foreachBatch(on_batch)
+        writer = plan.writeStream.outputMode(self.output_mode).foreachBatch(self._take)
         writer = writer.option("checkpointLocation", f"{self.output.folder}/stream_progress")
-        # No job emits anything when only its watermark moves. A query keeps the settings that it starts with.
-        with setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
-            return writer.trigger(**(trigger or {"availableNow": True})).start()
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     def replay(self, data_dir: str, n_batches: int = DEFAULT_BATCHES, finish: bool = True) -> DataFrame:
         """Run stored tables through the job in their order of arrival, skipping what an earlier replay fed it."""
-        inboxes = [self.output.table(f"inbox/{source.name}") for source in self.sources]
-
-        def catch_up() -> None:
+        inboxes = [f"{self.output.folder}/inbox/{source.name}" for source in self.sources]
+        progress = self.output.table("replay_progress")
+        for _, batch in arrival_batches(progress, data_dir, self.sources, n_batches):
+            deliveries = (partial(rows.write.parquet, inbox, mode="append") for rows, inbox in zip(batch, inboxes))
+            concurrently(self.spark, *deliveries)
             # Batches are sized to the cluster's cores, and Spark never coalesces the partitions that hold state.
             with setting(self.spark, "spark.sql.shuffle.partitions", str(self.spark.sparkContext.defaultParallelism)):
-                query = self.start(*(inbox.path for inbox in inboxes))
+                query = self.start(*inboxes)
             query.awaitTermination()
-
-        delivered = set.intersection(*(set(inbox.labels()) for inbox in inboxes))
-        if delivered:
-            catch_up()
-        for label, batch in arrival_batches(self.spark, data_dir, self.sources, n_batches, reached(delivered)):
-            concurrently(self.spark, *(partial(inbox.append, rows, label) for inbox, rows in zip(inboxes, batch)))
-            delivered.add(label)
-            catch_up()
-        if not delivered:
+        if not progress.exists():
             self.store(self.no_rows(), "empty")
         if finish:
             self.finish()
@@ -107,4 +93,25 @@ class StreamJob(ABC):
 
     def no_rows(self) -> DataFrame:
         """Return an empty micro-batch."""
-        return self.transform(*(small_frame(self.spark, [], source.schema) for source in self.sources))
+        empty = (small_frame(self.spark, [], source.schema) for source in self.sources)
+        return self.transform(*empty).drop(*_IDENTITY)
+
+    def _take(self, batch: DataFrame, number: int) -> None:
+        """Store a micro-batch without the rows that earlier ones brought, reading only ids of like arrival times."""
+        label, batch = f"batch-{number}", checkpoint(batch)
+        if _IDENTITY[0] not in batch.columns:
+            self.store(batch, label)
+            return
+        seen = self.output.daily("seen_ids", "_arrived")
+        new = batch.distinct()
+        spans = batch.groupBy(*named(day="date(_arrived)")).agg(*named(first="min(_arrived)", last="max(_arrived)"))
+        if seen.exists() and (found := spans.collect()):
+            days, firsts, lasts = zip(*found)
+            is_near = f"_arrived BETWEEN {timestamp(min(firsts))} AND {timestamp(max(lasts))}"
+            new = new.join(seen.read_days(days).where(f"{is_near} AND batch < {number}"), _IDENTITY, "left_anti")
+        new = checkpoint(new)
+        concurrently(
+            self.spark,
+            lambda: seen.append(new.selectExpr(*_IDENTITY, f"{number}L AS batch"), label),
+            lambda: self.store(new.drop(*_IDENTITY), label),
+        )

@@ -73,6 +73,7 @@ class LabelJoin(StreamJob):
     """Appends each prediction to ``labelled_predictions`` with the first reported assay of the hour before it.
 
     Both must arrive within ``deadline`` of the prediction, in either order; until then they wait in a table.
+    A prediction whose wait ends without one, or whose file lands after that, goes to ``unlabelled_predictions``.
     Spark's own stream join would instead emit every pair of prediction and assay within that hour.
     """
 
@@ -96,7 +97,9 @@ class LabelJoin(StreamJob):
 
         # An assay reported at the very same time as the newest one may still be on its way.
         is_settled = "assay IS NOT NULL" if is_last else f"(assay.reported_at < {reported}) IS TRUE"
-        labelled = matched.where(f"{is_settled} AND assay.reported_at <= prediction_time + {deadline}").selectExpr(
+        is_labelled = f"({is_settled} AND assay.reported_at <= prediction_time + {deadline})"
+        is_open = f"(NOT ({is_settled}) AND prediction_time + {deadline} >= {reported})"
+        labelled = matched.where(is_labelled).selectExpr(
             "prediction_id",
             "assay.assay_id",
             "circuit_id",
@@ -105,8 +108,14 @@ class LabelJoin(StreamJob):
             f"assay.{IRON} - {PREDICTED[IRON]} AS iron_error",
             f"assay.{SILICA} - {PREDICTED[SILICA]} AS silica_error",
         )
-        self.output.table("labelled_predictions").append(labelled, label)
-        open_predictions = matched.where(f"NOT ({is_settled}) AND prediction_time + {deadline} >= {reported}")
+        expired = matched.where(f"NOT {is_labelled} AND NOT {is_open}")
+        expired = expired.select("prediction_id", "circuit_id", "prediction_time", "model_version")
+        concurrently(
+            self.spark,
+            lambda: self.output.table("labelled_predictions").append(labelled, label),
+            lambda: self.output.table("unlabelled_predictions").append(expired, label),
+        )
+        open_predictions = matched.where(is_open)
         open_assays = assays.where(
             f"sampled_at + {interval(LABEL_VALIDITY)} + {deadline} > {logged} OR reported_at = {reported}"
         )

@@ -1,6 +1,6 @@
 """Streams that keep statistics per time window.
 
-A micro-batch is reduced to mergeable summaries, which are merged into the stored days that they fall on.
+A micro-batch is reduced to mergeable summaries, which are merged into the stored parts that they fall in.
 Rows therefore count however late they are, and no window is kept in memory to wait for them.
 """
 
@@ -65,7 +65,7 @@ class HourlyStats(StreamJob):
 
     def store(self, batch: DataFrame, label: str) -> None:
         hour = timedelta(hours=1)
-        _merge_windows(self.output.daily("hourly_stats", "hour_start"), batch, SENSORS, hour, hour, label)
+        _merge_windows(self.output.daily("hourly_stats", "hour_start", "circuit_id"), batch, SENSORS, hour, hour, label)
 
     def result(self) -> DataFrame:
         return _window_statistics(self.output.daily("hourly_stats", "hour_start"))
@@ -82,7 +82,7 @@ class SlidingStats(StreamJob):
         return without_repeats(readings, READINGS)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        windows = self.output.daily("sliding_stats", "window_start")
+        windows = self.output.daily("sliding_stats", "window_start", "circuit_id")
         concurrently(
             self.spark,
             lambda: self.output.table("set_aside").append(batch.where(f"NOT {IS_ON_TIME}").hint("rebalance"), label),
@@ -101,7 +101,7 @@ class InputDrift(StreamJob):
     def fix_reference(self, data_dir: str) -> InputDrift:
         """Profile the train period's readings, unless an earlier run did: stored counts depend on its bins."""
         stored = self.output.table("reference")
-        if not stored.labels():
+        if not stored.exists():
             trained = train_period(timed_readings(self.spark, data_dir, KEY_SENSORS))
             stored.replace(reference_profiles(trained, KEY_SENSORS, "sensor"), "train")
         return self

@@ -12,6 +12,7 @@ from millwatch.plans import monitoring
 from millwatch.sources.store import Output, Table
 from millwatch.sources.tables import ASSAYS, EXPORT_LINES, PREDICTIONS, READINGS
 from millwatch.streaming.labels import FreshLabels, LabelJoin
+from millwatch.streaming.statistics import HourlyStats
 from tests import plant
 from tests.support import assert_same_rows, run_sql, sql_by_job
 
@@ -72,6 +73,48 @@ def test_a_stopped_job_resumes_without_losing_or_doubling(name, after_stops, odd
     assert_same_rows(after_stops[name].result(), run_sql(SQL[name], odd_dir))
 
 
+# The jobs whose result doesn't depend on the order of arrival.
+ORDERLESS = (
+    *("bronze_append", "silver_upsert", "gold_incremental_refresh", "label_backfill", "inference_monitor"),
+    *("stream_export_ingest", "stream_latest_state", "stream_hourly_stats"),
+)
+
+
+@pytest.fixture(scope="module")
+def after_growth(request, spark, odd_dir, tmp_path_factory):
+    """Runs each job on tables that lack rows at their last arrival time and long before it, and then on all rows."""
+    root = tmp_path_factory.mktemp("growth")
+    tables = plant.odd_tables()
+    tables["export_lines"] = [line for line in tables["export_lines"] if line[:2] != (6, 2) and line[1] < 40]
+    for source in (READINGS, PREDICTIONS, ASSAYS):
+        rows, (row_id,) = tables[source.name], source.identity
+        tables[source.name] = [row for row in rows if row[source.arrival].day % 2 == 0 or row[row_id] % 4]
+    early = plant.write(root / "early", **tables)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+
+    def run(name):
+        jobs()[name](session, early, root / name, **({} if name == "inference_monitor" else {"n_batches": 1}))
+        return jobs()[name](session, odd_dir, root / name).toArrow()
+
+    names = [item.callspec.params["name"] for item in request.session.items if "after_growth" in item.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+
+
+@pytest.mark.parametrize("name", ORDERLESS)
+def test_a_rerun_takes_rows_added_at_and_before_the_last_arrival(name, after_growth, odd_dir):
+    assert_same_rows(after_growth[name].result(), run_sql(SQL[name], odd_dir))
+
+
+def test_files_may_land_in_any_order_and_repeat_each_other(spark, odd_dir, tmp_path):
+    stream, inbox = HourlyStats(spark, tmp_path / "out"), str(tmp_path / "inbox")
+    for drop in ("pmod(reading_id, 3) = 0", "pmod(reading_id, 3) < 2", "pmod(reading_id, 3) = 2"):
+        READINGS.read(spark, odd_dir).where(drop).write.mode("append").parquet(inbox)
+        stream.start(inbox).awaitTermination()
+    assert_same_rows(stream.result().toArrow(), run_sql(SQL["stream_hourly_stats"], odd_dir))
+
+
 def test_an_older_delivery_merged_later_replaces_nothing(spark, odd_dir, tmp_path):
     layers = Layers(Output(spark, tmp_path))
     lines = EXPORT_LINES.read(spark, odd_dir)
@@ -84,7 +127,7 @@ def test_an_older_delivery_merged_later_replaces_nothing(spark, odd_dir, tmp_pat
     assert_same_rows(quarantined.toArrow(), run_sql(untimed, odd_dir))
 
 
-def test_late_readings_rewrite_only_the_days_that_they_change(small_blocks, odd_dir, tmp_path):
+def test_late_readings_rewrite_only_their_circuits_days_that_they_change(small_blocks, odd_dir, tmp_path):
     config = FeatureConfig(sensors=("ore_pulp_ph",), windows=(200,), lags=(150,))
     layers = Layers(Output(small_blocks, tmp_path))
     readings = READINGS.read(small_blocks, odd_dir).where("ts IS NOT NULL")
@@ -94,7 +137,8 @@ def test_late_readings_rewrite_only_the_days_that_they_change(small_blocks, odd_
     for _ in range(2):
         layers.refresh_gold(readings.where(is_late), config=config)
     assert_same_rows(layers.gold.read().drop("settled_at").toArrow(), build_features(readings, config).toArrow())
-    assert len(before) == 21 and len(before - set(layers.gold.read().inputFiles())) == 6
+    replaced = before - set(layers.gold.read().inputFiles())
+    assert len(replaced) == 6 and small_blocks.read.parquet(*replaced).where("circuit_id != 1").isEmpty()
 
 
 def test_a_refresh_of_the_metrics_replaces_the_days_that_changed(spark, odd_dir, tmp_path):

@@ -1,9 +1,14 @@
 """Written tables stay readable through a stop, and reruns double nothing."""
 
+import json
+from pathlib import Path
+from types import SimpleNamespace
+
 import pytest
 from pyspark.errors import PySparkException
 
-from millwatch.session import CHECKPOINT_DIR, small_frame
+from millwatch.session import shared_folder, small_frame
+from millwatch.sources import store
 from millwatch.sources.store import Output
 from tests.plant import at
 
@@ -28,7 +33,7 @@ def test_a_label_is_written_once(spark, table):
     for label, key in (("a", 1), ("b_1", 2), ("a", 3), ("", 4)):
         table.append(rows(spark, (key, "x")), label)
     assert contents(table) == [(1, "x"), (2, "x"), (4, "x")]
-    assert table.labels() == ["a", "b_1"]
+    assert table.has("a") and not table.has("c") and table.last_label() == "b_1"
 
 
 def test_upserts_replace_rows_and_appending_new_ones_does_not(spark, table):
@@ -46,7 +51,9 @@ def test_a_failed_write_leaves_no_trace_and_can_be_repeated(spark, table):
     assert contents(table) == [(1, "old")]
     table.replace(rows(spark, (2, "new")), "second")
     assert contents(table) == [(2, "new")]
-    assert len(table.superseded()) == 1
+    written = {str(folder) for folder in Path(table.path).glob("[0-9]*")}
+    (in_use,) = written - set(table.superseded())
+    assert len(written) > 1 and all(Path(in_use).name in path for path in table.read().inputFiles())
 
 
 def test_an_emptied_table_keeps_its_schema_and_an_unwritten_one_is_an_error(spark, table):
@@ -66,8 +73,40 @@ def test_an_update_rewrites_only_its_own_days(spark, tmp_path):
     assert contents(Output(spark, tmp_path).table("t")) == [(1, "a"), (11, "b"), (12, "d"), (21, "c")]
 
 
-def test_output_goes_to_the_shared_folder_by_default(spark, tmp_path):
-    shared = spark.sparkContext.getConf().get(CHECKPOINT_DIR)
-    first = Output(spark).folder
-    second = Output(spark).folder
-    assert first != second and (shared is None or first.startswith(shared))
+def test_appends_are_merged_so_that_a_table_stays_a_few_folders(spark, table, monkeypatch):
+    monkeypatch.setattr(store, "_MERGED_AT_ONCE", 3)
+    n_folders = []
+    for key in range(10):
+        table.append(rows(spark, (key, "x")), f"batch-{key}")
+        n_folders.append(len({path.rpartition("/")[0] for path in table.read().inputFiles()}))
+    table.append(rows(spark, (0, "again")), "batch-0")
+    assert n_folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert contents(table) == [(key, "x") for key in range(10)]
+
+
+def test_a_write_after_ten_thousand_lists_no_more_than_one_after_ten(spark, tmp_path, monkeypatch):
+    table, listed, names = Output(spark, tmp_path).daily("t", "ts"), [], store.Table._names
+    table.append(rows(spark, (1, "first")))
+    monkeypatch.setattr(store.Table, "_names", lambda *arguments: listed.extend(found := names(*arguments)) or found)
+    for n_writes in (10, 10_000):
+        manifest = table._manifest()
+        for number in range(manifest.number + 1, n_writes + 1):
+            (tmp_path / "t" / f"{number:010d}_past").mkdir()
+            (tmp_path / f"t/_manifests/{number}.json").write_text(json.dumps(manifest._asdict() | {"number": number}))
+        listed.clear()
+        table.upsert(rows(spark, (1, str(n_writes))), ["key"])
+        assert len(listed) == 1 and table._manifest().number == n_writes + 1 and contents(table) == [(1, str(n_writes))]
+
+
+def test_output_goes_to_the_shared_folder_by_default(spark):
+    first, second = Output(spark).folder, Output(spark).folder
+    assert first != second and second.startswith(shared_folder(spark))
+
+
+def test_a_cluster_uses_its_own_shared_folder_and_never_a_local_one():
+    chosen = []
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    cluster = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs://lake/shared/"})
+    assert Output(cluster).folder.startswith("hdfs://lake/shared/output-") and chosen == ["hdfs://lake/shared"]
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        Output(SimpleNamespace(sparkContext=context, conf={}))
