@@ -9,7 +9,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from millwatch.columns import TARGETS
-from millwatch.functions.scalars import named, text, texts
+from millwatch.functions.scalars import is_among, named, text, texts
 from millwatch.models.trees import TreeModel
 from millwatch.session import small_frame
 from millwatch.sources.tables import MODEL_ALIASES, MODEL_RUNS, MODEL_TREES
@@ -20,6 +20,7 @@ FALLBACK = "fallback"
 
 ALL_ROWS_EXPERIMENT = "baseline"
 FRESH_EXPERIMENT = "baseline_fresh"
+_PREFERRED = (FRESH_EXPERIMENT, ALL_ROWS_EXPERIMENT)
 
 # Models are sent to every task, so the trees loaded at one time are bounded.
 MAX_LOADED_TREES = 20_000
@@ -51,7 +52,7 @@ class Registry:
         changes = self.aliases.groupBy("target_name", "alias_name")
         return changes.agg(*_newest("run_id", "set_at", by="set_at, change_id"))
 
-    def latest_runs(self, experiments: Sequence[str] = (FRESH_EXPERIMENT, ALL_ROWS_EXPERIMENT)) -> DataFrame:
+    def latest_runs(self, experiments: Sequence[str] = _PREFERRED) -> DataFrame:
         """Pick each target's newest model from the first of the experiments that has one."""
         preference = f"array_position({texts(reversed(experiments))}, experiment)"
         models = self.runs.where(f"target_name IS NOT NULL AND {preference} > 0").join(self.tree_counts(), "run_id")
@@ -97,13 +98,17 @@ class Registry:
             raise LookupError(f"No model for target {target!r}: alias {alias!r} names none, and no run has trees.")
         return model
 
-    def aliased_models(self) -> dict[tuple[str, str], TreeModel]:
-        """Load the model behind every pair of target and alias."""
-        return self.load(self.current_aliases(), "target_name", "alias_name")
+    def aliased_models(
+        self, targets: Sequence[str] = TARGETS, aliases: Sequence[str] | None = None
+    ) -> dict[tuple[str, str], TreeModel]:
+        """Load the model behind each pair of one of the targets and one of the aliases, by default any."""
+        chosen = self.current_aliases().where(is_among("target_name", targets))
+        chosen = chosen.where(is_among("alias_name", aliases)) if aliases else chosen
+        return self.load(chosen, "target_name", "alias_name")
 
-    def latest_models(self) -> dict[str, TreeModel]:
+    def latest_models(self, experiments: Sequence[str] = _PREFERRED) -> dict[str, TreeModel]:
         """Load the models of :meth:`latest_runs`."""
-        return {target: model for (target,), model in self.load(self.latest_runs(), "target_name").items()}
+        return {target: model for (target,), model in self.load(self.latest_runs(experiments), "target_name").items()}
 
     def load(self, chosen: DataFrame, *keys: str) -> dict[tuple, TreeModel]:
         """Load the model that each row of ``chosen`` names in ``run_id``, by the values of its ``keys``."""

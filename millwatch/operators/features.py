@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, NumericType, StructField, StructType
 
 from millwatch.columns import FEEDS, SENSORS
 from millwatch.functions.scalars import quoted
@@ -23,7 +23,6 @@ ROLLING_STATS = ("mean", "std", "min", "max")
 CALENDAR = tuple(calendar("ts"))
 
 _FEATURE_NAME = re.compile(r"(.*)_(mean|std|min|max|lag)_(0*[1-9][0-9]*)", re.DOTALL)
-_NUMERIC_TYPES = ("double", "float", "bigint", "int", "smallint", "tinyint")
 
 
 class Feature(NamedTuple):
@@ -146,4 +145,9 @@ def build_features(rows: DataFrame, config: FeatureConfig = FeatureConfig(), spe
 def numeric_columns(rows: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
     """List the columns that can be charted or fed to a model, in table order."""
     exclude = set(exclude)
-    return [name for name, kind in rows.dtypes if kind in _NUMERIC_TYPES and name not in exclude]
+    return [each.name for each in rows.schema if isinstance(each.dataType, NumericType) and each.name not in exclude]
+
+
+def measured_columns(rows: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
+    """List the numeric columns that aren't ids."""
+    return [name for name in numeric_columns(rows, exclude) if not name.endswith("_id")]

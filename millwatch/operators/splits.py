@@ -17,6 +17,7 @@ from millwatch.operators.series import CIRCUIT, POS, Series, SeriesSpec, Sizes
 TRAIN = "split = 'train'"
 VAL = "split = 'val'"
 TEST = "split = 'test'"
+HELD_OUT_SHARE = 0.15
 
 _HOUR = timedelta(hours=1)
 
@@ -117,6 +118,12 @@ def train_period(rows: DataFrame) -> DataFrame:
     return rows.where(Cuts.of(rows).train).distinct()
 
 
+def hold_out_newest(rows: DataFrame) -> DataFrame:
+    """Make the newest of a model's stored rows its validation rows in ``split``, and the others its train rows."""
+    cuts = Cuts.of(rows, Fractions(train=1 - HELD_OUT_SHARE, val=HELD_OUT_SHARE / 2))
+    return rows.withColumn("split", _split(cuts.train, F.lit(True)))
+
+
 def split_approximately(
     rows: DataFrame, fractions: Fractions = Fractions(), time: str = "ts", accuracy: int = 10_000
 ) -> DataFrame:

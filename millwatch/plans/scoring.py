@@ -119,8 +119,8 @@ def fallback_model_switch(spark: SparkSession, data_dir: str, target: str = IRON
 
     Only earlier rows decide who serves a reading, and the chart always follows the production model.
     """
-    aliased = Registry.read(spark, data_dir).aliased_models()
-    models = {alias: aliased[target, alias] for alias in (PRODUCTION, FALLBACK) if (target, alias) in aliased}
+    aliased = Registry.read(spark, data_dir).aliased_models([target], [PRODUCTION, FALLBACK])
+    models = {alias: model for (_, alias), model in aliased.items()}
     readings = timed_readings(spark, data_dir).where(F.lit(PRODUCTION in models))
     rows = gold_rows(readings, features_of(models.values()))
     answers = {alias: predict_by(text(alias), models, columns_of(rows)) for alias in (PRODUCTION, FALLBACK)}
