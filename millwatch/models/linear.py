@@ -15,9 +15,13 @@ from millwatch.operators.features import numbers
 from millwatch.session import checkpoint
 
 
+def _packed(columns: Sequence[pa.Array | pa.ChunkedArray]) -> dict[str, list[bytes]]:
+    return {"matrix": [np.column_stack(list(map(numbers, columns))).tobytes()]}
+
+
 @dataclass(frozen=True)
 class Examples:
-    """Complete rows packed as one matrix per Arrow batch, inputs first, so that a pass over them converts nothing."""
+    """Complete rows packed as matrices of bounded size, inputs first, so that a pass over them converts nothing."""
 
     matrices: DataFrame
     n_inputs: int
@@ -28,14 +32,25 @@ class Examples:
         """Pack and store the rows."""
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield pa.record_batch(
-                    {"matrix": [np.column_stack([numbers(each) for each in batch.columns]).tobytes()]}
-                )
+            return (pa.record_batch(_packed(batch.columns)) for batch in batches)
 
         packed = rows.selectExpr(*map(quoted, [*inputs, *targets])).mapInArrow(pack, "matrix binary")
         return cls(checkpoint(packed), len(inputs), len(targets))
 
+    @classmethod
+    def shuffled(
+        cls, rows: DataFrame, inputs: Sequence[str], targets: Sequence[str], row_id: str, n_shards: int
+    ) -> Examples:
+        """Pack the rows as one matrix per shard. Their ids alone decide their shard and their order within it."""
+
+        def pack(shard: pa.Table) -> pa.Table:
+            return pa.table(_packed(shard.sort_by("_lot").columns[2:]))
+
+        lot = f"xxhash64({quoted(row_id)})"
+        columns = map(quoted, [*inputs, *targets])
+        dealt = rows.selectExpr(f"pmod({lot}, {n_shards}) AS _shard", f"{lot} AS _lot", *columns)
+        return cls(checkpoint(dealt.groupBy("_shard").applyInArrow(pack, "matrix binary")), len(inputs), len(targets))
+
     def total(self, contribution: Callable[[Iterator[list[np.ndarray]]], np.ndarray]) -> np.ndarray:
         """Add up the vector that each task makes of its pairs of an input and a target matrix."""
         n_inputs = self.n_inputs

@@ -2,25 +2,27 @@
 
 The window is pooled over several spans that end at its last row, which keeps what happened when at a
 resolution that coarsens with age. A small network maps the pooled values to the targets. It starts as their
-ridge regression; in each pass every task runs gradient descent over its own rows, and Spark averages the
-results (Zinkevich et al. 2010). Windows are never materialised, so memory doesn't grow with their length.
+ridge regression; in each pass, gradient descent runs over every shard of the rows, and Spark averages the
+results (Zinkevich et al. 2010). Shards have a fixed size and are dealt by id, so the model doesn't depend on
+the cluster. Windows are never materialised, so memory doesn't grow with their length.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import starmap
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from millwatch.models.linear import Examples, fit_ridge
 from millwatch.models.scoring import Model
 from millwatch.operators.features import Feature, add_features
 from millwatch.operators.series import POS, Series, SeriesSpec
 from millwatch.operators.splits import TRAIN, VAL
-from millwatch.session import small_frame, task_count
+from millwatch.session import small_frame
 from millwatch.sources.tables import nullify_non_finite
 
 
@@ -34,6 +36,7 @@ class SequenceSettings:
     weight_decay: float = 0.01
     learning_rate: float = 0.02
     batch_rows: int = 128
+    shard_rows: int = 8192
     max_passes: int = 30
     patience: int = 6
     seed: int = 0
@@ -112,25 +115,22 @@ class _Head(Model):
 def _train_pass(network: Network, train: Examples, settings: SequenceSettings, number: int) -> tuple[Network, float]:
     """Return the network after one pass over the train windows, and the pass's mean squared error."""
 
-    def descend(matrices: Iterator[list[np.ndarray]]) -> np.ndarray:
+    def descend(inputs: np.ndarray, actual: np.ndarray) -> np.ndarray:
         parameters = network.parameters.copy()
-        n_rows = 0
         squares = 0.0
         layers = network.layers(parameters)
         random = np.random.default_rng([settings.seed, number])
-        for inputs, actual in matrices:
-            for rows in np.array_split(random.permutation(len(inputs)), max(len(inputs) // settings.batch_rows, 1)):
-                predicted, units, padded = network.forward(inputs[rows], parameters)
-                error = predicted - actual[rows]
-                gradients = padded.T @ error, padded.T @ (error @ layers[2].T * (1 - units**2)), units.T @ error
-                for layer, gradient in zip(layers, gradients):
-                    layer -= settings.learning_rate * np.clip(gradient / len(rows), -1, 1)
-                    layer[1:] *= 1 - settings.learning_rate * settings.weight_decay
-                n_rows += len(rows)
-                squares += np.square(error).mean(axis=1).sum()
-        return np.concatenate([[n_rows, squares], n_rows * parameters])
-
-    totals = train.total(descend)
+        for rows in np.array_split(random.permutation(len(inputs)), max(len(inputs) // settings.batch_rows, 1)):
+            predicted, units, padded = network.forward(inputs[rows], parameters)
+            error = predicted - actual[rows]
+            gradients = padded.T @ error, padded.T @ (error @ layers[2].T * (1 - units**2)), units.T @ error
+            for layer, gradient in zip(layers, gradients):
+                layer -= settings.learning_rate * np.clip(gradient / len(rows), -1, 1)
+                layer[1:] *= 1 - settings.learning_rate * settings.weight_decay
+            squares += np.square(error).mean(axis=1).sum()
+        return np.concatenate([[len(inputs), squares], len(inputs) * parameters])
+
+    totals = train.total(lambda shards: sum(starmap(descend, shards), np.zeros(2 + len(network.parameters))))
     return replace(network, parameters=totals[2:] / totals[0]), float(totals[1] / totals[0])
 
 
@@ -169,10 +169,8 @@ def fit_network(
     if not n_train:
         return None, 0, small_frame(spark, history, schema)
 
-    # Mixing the windows gives every task a like sample of all circuits, without which averaging works badly.
-    # Doing so by id makes the model independent of the order in which rows are stored.
-    mixed = windows.where(TRAIN).repartition(task_count(spark, n_train), row_id)
-    train = Examples.of(mixed.sortWithinPartitions(F.xxhash64(row_id)), features, targets)
+    # Mixing the windows gives every shard a like sample of all circuits, without which averaging works badly.
+    train = Examples.shuffled(windows.where(TRAIN), features, targets, row_id, math.ceil(n_train / settings.shard_rows))
     val = Examples.of(windows.where(VAL), features, targets)
     linear = fit_ridge(train, penalty=settings.weight_decay * n_train)
     hidden = np.random.default_rng(settings.seed).normal(0, len(linear) ** -0.5, len(linear) * settings.hidden_units)
