@@ -8,15 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.functions.drift import bin_of, has_drifted, ks_p_value, psi, psi_band, psi_term, smoothed_shares
 from millwatch.functions.scalars import named, quoted, rounded
-from millwatch.operators.features import numeric_columns
+from millwatch.operators.features import measured_columns, numeric_columns
 from millwatch.operators.joins import attach, count_cells
 from millwatch.operators.quantiles import by_value, quantile
-from millwatch.operators.series import BEFORE, SO_FAR, WHOLE, Running, Series, SeriesSpec
+from millwatch.operators.series import BEFORE, WHOLE, Running, Series
 from millwatch.session import checkpoint
 from millwatch.sources.tables import nullify_non_finite
 
@@ -40,10 +40,15 @@ def value_counts(
     return checkpoint(counts.where("value IS NOT NULL"))
 
 
+def shared_columns(reference: DataFrame, current: DataFrame, columns: Sequence[str] | None = None) -> list[str]:
+    """List those of the columns that are numeric in both tables; by default, all such columns but the ids."""
+    shared = set(numeric_columns(reference)) & set(numeric_columns(current))
+    return [name for name in (measured_columns(reference) if columns is None else columns) if name in shared]
+
+
 def column_counts(reference: DataFrame, current: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Return the :func:`value_counts` of two tables by ``measure_name``; by default, of all shared numeric columns."""
-    shared = set(reference.columns) & set(current.columns)
-    names = [name for name in (numeric_columns(reference) if columns is None else columns) if name in shared]
+    """Return the :func:`value_counts` of two tables' :func:`shared_columns`, by ``measure_name``."""
+    names = shared_columns(reference, current, columns)
     if not names:
         raise ValueError("The two tables share no column to compare.")
     doubles = [f"double({quoted(name)}) AS {quoted(name)}" for name in names]
@@ -78,7 +83,8 @@ def bin_counts(weight: str, bins: int = PSI_BINS) -> str:
     return f"array({', '.join(f'sum(IF(bin = {index}, {weight}, 0L))' for index in range(bins))})"
 
 
-def _with_verdict(compared: DataFrame) -> DataFrame:
+def with_verdict(compared: DataFrame) -> DataFrame:
+    """Add ``ks_p``, ``psi``, ``band`` and ``drift`` to rows with both sides' sizes, bin counts and ``ks_stat``."""
     scores = named(ks_p=ks_p_value("ks_stat", "n_ref", "n_cur"), psi=psi("ref_bins", "cur_bins", "edges"))
     return compared.select("*", *scores).select("*", *named(band=psi_band("psi"), drift=has_drifted("ks_p", "psi")))
 
@@ -99,7 +105,7 @@ def compare(counts: DataFrame, groups: Sequence[str], bins: int = PSI_BINS) -> D
         ref_mean="sum(on_ref * value) / sum(on_ref)",
         cur_mean="sum(on_cur * value) / sum(on_cur)",
     )
-    return _with_verdict(attach(binned.groupBy(*groups).agg(*tallies), profiles, groups, max_facts=ranked.n_blocks))
+    return with_verdict(attach(binned.groupBy(*groups).agg(*tallies), profiles, groups, max_facts=ranked.n_blocks))
 
 
 def drift_report(reference: DataFrame, current: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -186,25 +192,4 @@ def compare_with_shared(
     located = ranked.rows.join(ranks.hint("merge"), [label, "value"]).where(_ENOUGH)
     binned = with_bin(attach(located, profiles.select(label, "edges"), [label], max_facts=len(columns)), bins)
     tallies = named(**_SIZES, ks_stat=f"max(greatest({_GAP}, {_GAP_BEFORE}))", cur_bins=bin_counts("on_cur", bins))
-    return _with_verdict(attach(binned.groupBy(*keys).agg(*tallies), profiles, [label], max_facts=len(columns)))
-
-
-def compare_with_past(rows: DataFrame, columns: Sequence[str], period: str, label: str) -> DataFrame:
-    """Test each period's values of some columns against those of all earlier periods. ``period`` is a date column.
-
-    A value's count joins the reference of every later period, so the work is the number of distinct values
-    times the number of periods, which the calendar bounds.
-    """
-    own = checkpoint(count_cells(rows, [period], columns, label, n="count(*)").where("value IS NOT NULL"))
-    periods = F.lit([day for (day,) in own.select(period).distinct().collect()]).cast("array<date>")
-    along = SeriesSpec((label, "value"), (period,))
-    history = own.select("*", *named(n_so_far=f"sum(n) {along.over(SO_FAR)}", until=f"lead({period}) {along.over()}"))
-
-    def is_covered(tested: Column) -> Column:
-        return (tested >= F.col(period)) & F.coalesce(tested < F.col("until"), F.lit(True))
-
-    on_cur = f"IF({period} = tested, n, 0L)"
-    counts = history.withColumn("tested", F.explode(F.filter(periods, is_covered))).select(
-        F.col("tested").alias(period), label, "value", *named(on_ref=f"n_so_far - {on_cur}", on_cur=on_cur)
-    )
-    return compare(checkpoint(counts), [period, label])
+    return with_verdict(attach(binned.groupBy(*keys).agg(*tallies), profiles, [label], max_facts=len(columns)))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +15,19 @@ from millwatch.operators import drift, screening
 from millwatch.operators.drift import REPORT_COLUMNS
 from millwatch.operators.features import CALENDAR
 from millwatch.operators.gold import DERIVED, HISTORY_ROWS, fresh_flags
+from millwatch.operators.past_drift import compare_with_past
 from millwatch.operators.series import CIRCUIT, Series
 from millwatch.operators.splits import TEST, TRAIN, VAL, Cuts, split_each
+from millwatch.session import checkpoint, concurrently, small_frame
+from millwatch.sources.exports import LINE_KEYS, STANDARD_COLUMNS, typed_lines
 from millwatch.sources.store import Output
-from millwatch.sources.tables import timed_readings
+from millwatch.sources.tables import EXPORT_LINES, PREDICTIONS, READINGS, timed_readings
 
 _BY_MEASURE = ["measure_name"]
+_COLUMN_DRIFT = (
+    "current_table string, column_name string, n_ref bigint, n_cur bigint, "
+    "ks_stat double, ks_p double, psi double, drift boolean"
+)
 
 
 def _train_and_test_counts(spark: SparkSession, data_dir: str, measures: Sequence[str] = MEASURES) -> DataFrame:
@@ -45,6 +53,40 @@ def drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.drift_summary(drift.compare(_train_and_test_counts(spark, data_dir), _BY_MEASURE))
 
 
+def compare_tables(
+    reference: DataFrame, tables: Mapping[str, DataFrame], output: Output, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Test any named tables for drift against a reference, over the numeric columns that each shares with it.
+
+    Ids are left out, unless ``columns`` names what to compare. Writes ``column_drift``, which is returned, and
+    ``table_drift`` with the share of each table's columns that drifted.
+    """
+    spark = reference.sparkSession
+
+    def compare(name: str) -> DataFrame:
+        return drift.drift_report(reference, tables[name], columns).select(F.lit(name), "*")
+
+    comparable = [name for name, table in tables.items() if drift.shared_columns(reference, table, columns)]
+    reports = concurrently(spark, *(partial(compare, name) for name in comparable))
+    report = output.publish("column_drift", reduce(DataFrame.union, reports, small_frame(spark, [], _COLUMN_DRIFT)))
+    by_table = small_frame(spark, zip(tables), "current_table string").join(report, "current_table", "left")
+    summary = drift.drift_summary(by_table, ["current_table"])
+    output.publish("table_drift", summary.withColumnRenamed("n_measures", "n_columns"))
+    return report
+
+
+def drift_between_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Test the typed exports and the prediction log for drift against the historian's readings."""
+    tables = {
+        "exports": typed_lines(EXPORT_LINES.read(spark, data_dir)).select(*LINE_KEYS, "circuit_id", *STANDARD_COLUMNS),
+        "prediction_log": PREDICTIONS.read(spark, data_dir).distinct(),
+    }
+    reference = checkpoint(READINGS.read(spark, data_dir).distinct())
+    return compare_tables(reference, tables, Output(spark, out_dir), columns)
+
+
 def psi_bins(spark: SparkSession, data_dir: str, bins: int = drift.PSI_BINS) -> DataFrame:
     """Show bin by bin where each measure's distribution moved between the train and the test period."""
     return drift.bins_of(drift.compare(_train_and_test_counts(spark, data_dir), _BY_MEASURE, bins), _BY_MEASURE)
@@ -79,7 +121,7 @@ def target_drift_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("is_fresh")
         .withColumn("week_start", F.expr(week_start("ts")))
     )
-    compared = drift.compare_with_past(fresh, TARGETS, "week_start", "target_name")
+    compared = compare_with_past(fresh, TARGETS, "week_start", "target_name")
     n_ref, n_cur, *verdict = REPORT_COLUMNS
     return compared.select("week_start", "target_name", n_ref, n_cur, "ref_mean", "cur_mean", *verdict)
 

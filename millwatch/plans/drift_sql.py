@@ -1,7 +1,19 @@
 """The drift jobs in DuckDB SQL."""
 
-from millwatch.columns import MEASURES, TARGETS
-from millwatch.plans.common_sql import DRIFT_COLUMNS, SERIES, SPLIT, compared, each, melted, query, split_of
+from millwatch.columns import KEY_SENSORS, MEASURES, TARGETS
+from millwatch.plans.common_sql import (
+    DRIFT_COLUMNS,
+    PREDICTIONS,
+    READINGS,
+    SERIES,
+    SPLIT,
+    compared,
+    each,
+    melted,
+    query,
+    split_of,
+)
+from millwatch.plans.ingest_sql import TYPED_LINES
 
 
 def _train_against_test(table: str, group: str) -> str:
@@ -21,6 +33,24 @@ DRIFT_REPORT = query(_FLEET, f"SELECT g.measure_name, {DRIFT_COLUMNS} FROM drift
 
 DRIFT_SUMMARY = query(_FLEET, f"SELECT {_SUMMARY} FROM drifts")
 
+
+def _against_readings(name: str, table: str, columns: tuple[str, ...]) -> str:
+    sides = (melted(rows, f"{rows == 'readings'} AS is_ref", columns, "column_name") for rows in ("readings", table))
+    group = f"struct_pack(current_table := '{name}', column_name)"
+    return f"SELECT {group} AS g, is_ref, value FROM ({' UNION ALL '.join(sides)})"
+
+
+DRIFT_BETWEEN_TABLES = query(
+    READINGS,
+    PREDICTIONS,
+    TYPED_LINES,
+    compared(
+        f"""{_against_readings("exports", "typed", MEASURES)}
+            UNION ALL {_against_readings("prediction_log", "predictions", KEY_SENSORS)}"""
+    ),
+    f"SELECT g.current_table, g.column_name, {DRIFT_COLUMNS} FROM drifts",
+)
+
 PSI_BINS = query(
     _FLEET,
     "SELECT g.measure_name, bin, lower_edge, upper_edge, n_ref, n_cur, ref_share, cur_share, contribution FROM bins",

@@ -6,7 +6,7 @@ from millwatch.plans.common_sql import CALENDAR, each, named, query, rolling_col
 _MEASURES = each("#", MEASURES)
 
 # A line is cut at every comma; a piece continues the previous field if an odd number of quotes precedes it.
-_CELLS = r"""
+CELLS = r"""
 lines AS MATERIALIZED (SELECT DISTINCT * FROM export_lines WHERE raw_text <> '' AND line_no >= 0),
 pieces AS (
     SELECT *, coalesce(sum(length(piece) - length(replace(piece, '"', ''))) OVER (
@@ -32,7 +32,7 @@ cells AS MATERIALIZED (
 
 _STANDARD = ", ".join(f"{{'header': '{header}', 'column_name': '{name}'}}" for header, name in CSV_HEADERS.items())
 
-TYPED_LINES = f"""{_CELLS},
+TYPED_LINES = f"""{CELLS},
 matched AS MATERIALIZED (
     SELECT l.file_id, l.line_no, circuit_id, delivered_at, column_name, cell, as_time, as_number
     FROM (SELECT *, unnest([{_STANDARD}], recursive := true) FROM lines WHERE line_no > 0) l
@@ -44,7 +44,7 @@ typed AS MATERIALIZED (
            {each("max(as_number) FILTER (column_name = '#') AS #", MEASURES)}
     FROM matched GROUP BY ALL)"""
 
-_SILVER = f"""{TYPED_LINES},
+SILVER = f"""{TYPED_LINES},
 silver AS (
     SELECT circuit_id, ts, file_id, line_no, delivered_at, {_MEASURES} FROM typed WHERE ts IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY circuit_id, ts ORDER BY delivered_at DESC, file_id DESC,
@@ -61,7 +61,7 @@ CSV_PREVIEW = query(
 )
 
 CSV_INFER_COLUMNS = query(
-    _CELLS,
+    CELLS,
     """SELECT h.file_id, h.position, h.field AS column_name, count(cell) AS n_values,
               CASE WHEN count(cell) = 0 THEN 'empty' WHEN h.position = 0 AND count(as_time) = count(cell)
                   THEN 'timestamp'
@@ -89,9 +89,9 @@ SELECT file_id, max(delivered_at)::DATE AS delivery_date, count(*) AS n_lines,
        bool_or(line_no = 0) AS has_header
 FROM (SELECT DISTINCT * FROM export_lines) GROUP BY file_id"""
 
-SILVER_UPSERT = query(_SILVER, "SELECT * FROM silver")
+SILVER_UPSERT = query(SILVER, "SELECT * FROM silver")
 
 EXPORTS_TO_GOLD = query(
-    _SILVER,
+    SILVER,
     f"SELECT *, {rolling_columns(SENSORS, 'PARTITION BY circuit_id ORDER BY ts')}, {named(CALENDAR)} FROM silver",
 )

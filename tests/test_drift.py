@@ -1,10 +1,13 @@
 """Drift tests on two arbitrary tables, against numpy."""
 
+from datetime import date
+
 import numpy as np
 import pytest
 
 from millwatch.functions.drift import kolmogorov_tail, psi_band
 from millwatch.operators.drift import drift_report, drift_summary
+from millwatch.operators.past_drift import compare_with_past
 from millwatch.plans import drift as drift_jobs
 from millwatch.session import small_frame
 from millwatch.sources.store import Output
@@ -48,6 +51,26 @@ def test_only_shared_numeric_columns_with_ten_values_are_compared(spark):
         drift_report(reference, current, ["own"])
 
 
+def test_each_period_is_compared_with_all_before_it(either_way):
+    random = np.random.default_rng(1)
+    weeks = [random.normal(shift, 1, n).round(1) for shift, n in ((0, 60), (0, 5), (1, 90), (-9, 40))]
+    rows = [(date(2024, 1, 1 + 7 * number), value) for number, values in enumerate(weeks) for value in values]
+    compared = compare_with_past(small_frame(either_way, rows, "week date, x double"), ["x"], "week", "name")
+    found = {row.week.day // 7: (row.ks_stat, row.psi, row.ref_mean) for row in compared.collect()}
+    assert sorted(found) == [2, 3]
+    for number, statistics in found.items():
+        past = np.concatenate(weeks[:number])
+        assert statistics == pytest.approx((*ks_and_psi(past, weeks[number]), past.mean()))
+
+
+def test_tables_are_summed_up_even_if_they_share_only_ids(spark, tmp_path):
+    values, output = np.arange(20.0), Output(spark, tmp_path)
+    tables = {"moved": table(spark, x=values + 50, row_id=values), "unrelated": table(spark, row_id=values, X=values)}
+    report = drift_jobs.compare_tables(table(spark, row_id=values, x=values), tables, output)
+    assert report.select("current_table", "column_name", "ks_stat").collect() == [("moved", "x", 1.0)]
+    assert sorted(output.table("table_drift").read().collect()) == [("moved", 1, 1, 1.0), ("unrelated", 0, 0, 0.0)]
+
+
 def test_kolmogorov_tail_matches_published_critical_values(spark):
     tails = {0.0: 1.0, 0.03: 1.0, 0.82757: 0.5, 1.22385: 0.1, 1.35810: 0.05, 1.62762: 0.01, 30.0: 0.0}
     found = table(spark, x=list(tails)).selectExpr("x", kolmogorov_tail("x"))
