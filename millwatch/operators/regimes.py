@@ -2,19 +2,23 @@
 
 Where a regime ends decides what the next one is fitted on, so no summary of a block can be composed ahead
 of time. Instead all blocks are walked at once from a guessed state, and a block is walked again whenever
-its predecessor turns out to leave another one. Walks from different starts soon end a regime at the same
-value and agree from there on, so few passes are needed; the result is exact once no guess changes.
+its predecessor turns out to leave another one. Walks from different starts usually end a regime at the same
+value and agree from there on. Where they don't, as on a steadily drifting sensor, the rest of the track is
+streamed through once, in order and one block at a time. Either way the result is exact and the work linear.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import count
 from typing import Any
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from millwatch.functions.scalars import named
 from millwatch.operators.charts import ChartSettings
@@ -33,6 +37,8 @@ _PART = (
     "n_values: bigint, center: double, sigma: double, shifted: boolean>"
 )
 _FIRST_LOOKAHEAD = 512
+# Limits take one pass to reach all blocks of a regime, and the sums another. Later passes must halve what is wrong.
+_PASSES_ON_TRUST = 2
 
 
 @dataclass(frozen=True)
@@ -70,21 +76,32 @@ def _follow_regime(values: np.ndarray, state: dict, settings: RegimeSettings) ->
     return taken, state, False
 
 
+def _walk_block(values: np.ndarray, entering: dict | None, settings: RegimeSettings) -> Iterator[tuple]:
+    """Yield each regime's first and last index in a block, its state there, and whether it ended."""
+    state, start = entering or _FRESH, 0
+    while start < len(values):
+        taken, state, shifted = _follow_regime(values[start:], state, settings)
+        yield start, start + taken - 1, state, shifted
+        state, start = _FRESH, start + taken
+
+
+def _leaving(steps: list[tuple], entering: dict | None) -> dict:
+    *_, state, shifted = steps[-1] if steps else (entering, entering is None)
+    return _FRESH if shifted else state
+
+
 def regime_segments(tracks: Tracks, row_id: str, time: str, settings: RegimeSettings = RegimeSettings()) -> DataFrame:
     """Cut tracks without nulls into regimes, one row each. Both columns must be kept arrays."""
     place = [*tracks.keys, BLOCK]
 
     def walk_block(block: dict[str, Any]) -> dict[str, list]:
-        state = block["entering"] or _FRESH
-        parts = []
-        start = 0
-        while start < len(block["value"]):
-            taken, state, shifted = _follow_regime(block["value"][start:], state, settings)
-            span = block[row_id][start].as_py(), block[time][start].as_py(), block[time][start + taken - 1].as_py()
-            parts.append((*span, taken, state["center"], state["sigma"], shifted))
-            state = _FRESH if shifted else state
-            start += taken
-        return {"leaving": [state], "parts": [parts]}
+        ids, times = block[row_id], block[time]
+        steps = list(_walk_block(block["value"], block["entering"], settings))
+        parts = [
+            (ids[a].as_py(), times[a].as_py(), times[b].as_py(), b - a + 1, state["center"], state["sigma"], shifted)
+            for a, b, state, shifted in steps
+        ]
+        return {"leaving": [_leaving(steps, block["entering"])], "parts": [parts]}
 
     def walk(blocks: DataFrame) -> DataFrame:
         inputs = ["value", "entering", row_id, time]
@@ -92,7 +109,7 @@ def regime_segments(tracks: Tracks, row_id: str, time: str, settings: RegimeSett
         return tracks.with_blocks(blocks).map(walk_block, inputs, schema, repeat=[BLOCK, "entering"])
 
     walked = walk(tracks.blocks.withColumn("entering", F.expr(f"CAST(NULL AS {_STATE})")))
-    walked = _settle(walked, walk, tracks) if tracks.split else walked.withColumn("n_before", F.lit(0))
+    walked = _settle(walked, walk, tracks, settings) if tracks.split else walked.withColumn("n_before", F.lit(0))
     parts = walked.selectExpr(*place, "n_before", "posexplode(parts) AS (index, part)")
     merged = named(
         first_id=f"min_by(part.first_id, {BLOCK})",
@@ -106,19 +123,50 @@ def regime_segments(tracks: Tracks, row_id: str, time: str, settings: RegimeSett
     return parts.groupBy(*tracks.keys, F.expr("n_before + index + 1L AS segment_no")).agg(*merged)
 
 
-def _settle(walked: DataFrame, walk: Callable[[DataFrame], DataFrame], tracks: Tracks) -> DataFrame:
+def _settle(
+    walked: DataFrame, walk: Callable[[DataFrame], DataFrame], tracks: Tracks, settings: RegimeSettings
+) -> DataFrame:
     """Walk blocks again until each starts where the one before it ends. Add ``n_before``, the regimes ended by then."""
     place = [*tracks.keys, BLOCK]
-    while True:
+    n_wrong, is_exact = 0, False
+    for n_passes in count():
         walked = checkpoint(walked.withColumn("n_ended", F.expr("size(filter(parts, part -> part.shifted))")))
+        if is_exact:
+            break
         wrong = checkpoint(_better_guesses(walked, tracks))
-        n_wrong = wrong.count()
+        n_were_wrong, n_wrong = n_wrong, wrong.count()
         if not n_wrong:
-            before = walked.select(*place, *named(n_before=f"nvl(sum(n_ended) {tracks.over(BEFORE)}, 0)"))
-            return attach(walked, before, place, max_facts=tracks.n_blocks)
+            break
+        if is_exact := n_passes >= _PASSES_ON_TRUST and 2 * n_wrong > n_were_wrong:
+            wrong, n_wrong = checkpoint(_true_states(walked, tracks, settings)), tracks.n_blocks
         again = walk(attach(tracks.blocks, wrong, place, max_facts=n_wrong))
         right = attach(walked.drop("n_ended"), wrong, place, "left_anti", max_facts=n_wrong)
         walked = again.unionByName(right).hint("rebalance")
+    before = walked.select(*place, *named(n_before=f"nvl(sum(n_ended) {tracks.over(BEFORE)}, 0)"))
+    return attach(walked, before, place, max_facts=tracks.n_blocks)
+
+
+def _true_states(walked: DataFrame, tracks: Tracks, settings: RegimeSettings) -> DataFrame:
+    """Return the state ``entering`` each block from a track's first unsettled one on, by following them in order."""
+    place = [*tracks.keys, BLOCK]
+    marked = walked.select(*place, "entering", *named(prior=f"lag(leaving) {tracks.over()}"))
+    first_wrong = f"min(IF(prior <=> entering, NULL, {BLOCK})) {tracks.over()} AS first"
+    rest = marked.selectExpr("*", first_wrong).where("first IS NOT NULL")
+    rest = rest.selectExpr(*place, f"IF({BLOCK} = first, prior, NULL) AS entering")
+    schema = rest.schema.toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state = _FRESH
+        for batch in batches:
+            blocks = batch.drop_columns("value").to_pylist()
+            for block, values in zip(blocks, batch["value"]):
+                block["entering"] = state = block["entering"] or state
+                state = _leaving(list(_walk_block(values.values.to_numpy(), state, settings)), state)
+            yield pa.RecordBatch.from_pylist(blocks, arrow_schema)
+
+    values = attach(tracks.blocks.select(*place, "value"), rest, place, max_facts=tracks.n_blocks)
+    return values.repartition(*tracks.keys).sortWithinPartitions(*place).mapInArrow(follow, schema)
 
 
 def _better_guesses(walked: DataFrame, tracks: Tracks) -> DataFrame:
