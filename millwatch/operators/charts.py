@@ -203,6 +203,27 @@ def drawn_points(charts: Tracks) -> DataFrame:
     return charts.map(draw, [*CHART_INPUTS, "chart_type", *kept], schema)
 
 
+def against_limits(
+    rows: DataFrame,
+    measures: Sequence[str],
+    limits: DataFrame,
+    spec: SeriesSpec = CIRCUIT,
+    settings: ChartSettings = ChartSettings(),
+) -> DataFrame:
+    """Run all charts over a stored table's non-null values, against known limits and without fitting anything.
+
+    ``limits`` is a stored table of ``center`` and ``sigma`` per series and ``sensor``. Without them, a value has nulls.
+    """
+    series = Series.of(rows.selectExpr(*map(quoted, [*spec.keys, *spec.order, *measures])), spec, distinct=True)
+    tracks = Tracks.of(series, measures, spec.order, drop_missing=True)
+    known = limits.select(*tracks.keys, "center", "sigma")
+    tracks = tracks.with_blocks(attach(tracks.blocks, known, tracks.keys, "left", limits.count()))
+    columns = list(dict.fromkeys([*SHEWHART, *ALL_CHARTS]))
+    points = chart_points(start_charts(tracks, settings), ["value", *columns], repeat=["center", "sigma"])
+    charted = (f"IF(center + sigma IS NULL, NULL, {name}) AS {name}" for name in columns)
+    return points.selectExpr(*map(quoted, [*spec.keys, *spec.order]), "sensor", "value", "center", "sigma", *charted)
+
+
 def annotate(
     rows: DataFrame,
     measure: str,

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.columns import KEY_SENSORS, MEASURES, PH, SENSORS
-from millwatch.functions.scalars import is_among, named
+from millwatch.functions.scalars import is_among, named, text
 from millwatch.operators import charts, limits, regimes
 from millwatch.operators.charts import ALL_CHARTS, SHEWHART, SIGNAL_OF, ChartSettings, chart_points, fitted_charts
 from millwatch.operators.episodes import signal_runs
+from millwatch.operators.layers import silver_rows
 from millwatch.operators.limits import Baseline, with_limits
 from millwatch.operators.recurrences import RULES
 from millwatch.operators.series import BLOCK, CIRCUIT, Series, SeriesSpec
 from millwatch.operators.tracks import Tracks
-from millwatch.session import checkpoint
+from millwatch.session import checkpoint, concurrently
+from millwatch.sources import exports
 from millwatch.sources.store import Output
-from millwatch.sources.tables import CHART_REQUESTS, PREDICTIONS, timed_readings
+from millwatch.sources.tables import CHART_REQUESTS, EXPORT_LINES, PREDICTIONS, timed_readings
 
 # What operators can choose for each chart: its sensitivities and its widths.
 OPERATOR_SETTINGS = {
@@ -108,6 +112,71 @@ def chart_on_demand(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return answered.selectExpr("chart_id", f"{status} AS status", "n_points", "center", "sigma", "n_signals")
 
 
+def known_limit_charts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: ChartSettings = ChartSettings()
+) -> DataFrame:
+    """Chart the delivered exports against limits known from the historian, which are written to ``control_limits``."""
+    known, delivered = concurrently(
+        spark,
+        lambda: Output(spark, out_dir).publish("control_limits", control_limits(spark, data_dir)),
+        lambda: checkpoint(silver_rows(exports.typed_lines(EXPORT_LINES.read(spark, data_dir)))),
+    )
+    return charts.against_limits(delivered, SENSORS, known, SeriesSpec(CIRCUIT.keys, ("ts",)), settings)
+
+
+def _chart_any_columns(lines: DataFrame, output: Output, baseline_pct: int, settings: ChartSettings) -> DataFrame:
+    keys = ["file_id", "position"]
+    numeric = checkpoint(exports.infer_columns(lines).where("inferred_type = 'double'").select(*keys, "column_name"))
+    series = Series.of(checkpoint(exports.column_values(lines, numeric)), SeriesSpec(tuple(keys), ("line_no",)))
+    baseline = replace(REQUESTED_BASELINE, percent=str(int(baseline_pct)), min_values=0)
+    fitted = with_limits(Tracks.of(series, ["value"], ["line_no"], label="_of"), baseline)
+    blocks = checkpoint(fitted.blocks.drop("baseline"))
+
+    is_ok = f"n_baseline >= {REQUESTED_BASELINE.min_values}"
+    kinds = f"array({', '.join(f'struct({text(kind)} AS chart_type)' for kind in SIGNAL_OF)})"
+    each_chart = fitted.with_blocks(blocks.where(is_ok)).for_each(kinds, ["chart_type"], len(SIGNAL_OF))
+    points = output.publish_all(
+        column_chart_points=charts.drawn_points(charts.start_charts(each_chart, settings)).drop("_of"),
+        unchartable_files=lines.select("file_id", "file_name").distinct().join(numeric, "file_id", "left_anti"),
+    )["column_chart_points"]
+
+    signals = named(**{f"n_{kind}": f"count_if(signal AND chart_type = {text(kind)})" for kind in SIGNAL_OF})
+    described = named(
+        n_points="n_total",
+        status=f"IF({is_ok}, 'ok', 'short_baseline')",
+        center=f"IF({is_ok}, center, NULL)",
+        sigma=f"IF({is_ok}, sigma, NULL)",
+    )
+    firsts = blocks.where(f"{BLOCK} = 0").select(*keys, *described)
+    return numeric.join(firsts, keys).join(points.groupBy(keys).agg(*signals), keys, "left")
+
+
+def csv_column_charts(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    baseline_pct: int = 20,
+    settings: ChartSettings = ChartSettings(),
+) -> DataFrame:
+    """Run all three charts down every numeric column of every export, whatever its layout, and count the signals.
+
+    Writes ``column_chart_points``, and lists the files without a numeric column in ``unchartable_files``.
+    """
+    return _chart_any_columns(EXPORT_LINES.read(spark, data_dir), Output(spark, out_dir), baseline_pct, settings)
+
+
+def csv_chart_files(
+    spark: SparkSession,
+    csv_path: str,
+    out_dir: str | None = None,
+    baseline_pct: int = 20,
+    settings: ChartSettings = ChartSettings(),
+) -> DataFrame:
+    """Do what :func:`csv_column_charts` does, for the CSV files at a path."""
+    lines = checkpoint(exports.read_csv_lines(spark, csv_path))
+    return _chart_any_columns(lines, Output(spark, out_dir), baseline_pct, settings)
+
+
 def operator_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn runs of signals on all sensors into alerts: ``sudden`` beyond three sigma, ``slow`` by the CUSUM."""
     started = fitted_charts(timed_readings(spark, data_dir), SENSORS, keep=["reading_id", "ts"], drop_missing=True)

@@ -2,6 +2,7 @@
 
 from millwatch.columns import KEY_SENSORS, MEASURES, PH, SENSORS
 from millwatch.plans.common_sql import ALL_CHARTS, PREDICTIONS, SERIES, charted, each, fitted, melted, query
+from millwatch.plans.ingest_sql import CELLS, CSV_INFER_COLUMNS, SILVER
 
 
 def _tracks(sensors: tuple[str, ...], where: str = "true") -> str:
@@ -38,9 +39,9 @@ CONTROL_LIMITS_TRIMMED = query(
 )
 
 WESTERN_ELECTRIC_RULES = query(
-    _tracks(
-        KEY_SENSORS
-    ), charted(), f"SELECT {_POINT}, value, rule_1, rule_2, rule_3, rule_4, any_violation FROM charts"
+    _tracks(KEY_SENSORS),
+    charted(),
+    f"SELECT {_POINT}, value, rule_1, rule_2, rule_3, rule_4, any_violation FROM charts",
 )
 
 CUSUM_CHART = query(
@@ -125,6 +126,43 @@ CHART_ON_DEMAND = query(
        FROM requests LEFT JOIN answers USING (chart_id)""",
 )
 
+KNOWN_LIMIT_CHARTS = query(
+    SILVER,
+    f"""
+    known AS MATERIALIZED ({CONTROL_LIMITS}),
+    delivered AS MATERIALIZED (
+        SELECT *, dense_rank() OVER (ORDER BY circuit_id, sensor) AS track,
+               row_number() OVER (PARTITION BY circuit_id, sensor ORDER BY ts) AS t
+        FROM ({melted("silver", "circuit_id, ts", SENSORS, "sensor")}) WHERE value IS NOT NULL),
+    limits AS (SELECT track, center, sigma FROM delivered JOIN known USING (circuit_id, sensor) WHERE t = 1)""",
+    charted(rows="delivered"),
+    """SELECT d.circuit_id, d.ts, d.sensor, d.value, center, sigma, rule_1, rule_2, rule_3, rule_4, any_violation,
+              cu, cl, cusum_signal, z, ewma_signal
+       FROM delivered d LEFT JOIN charts USING (track, t)""",
+)
+
+CSV_COLUMN_CHARTS = query(
+    CELLS,
+    f"\nnumeric AS MATERIALIZED (SELECT * FROM ({CSV_INFER_COLUMNS}) WHERE inferred_type = 'double')",
+    fitted(
+        """SELECT file_id, position, column_name, line_no, as_number AS value
+           FROM numeric JOIN lines USING (file_id) LEFT JOIN cells USING (file_id, line_no, position)
+           WHERE line_no > 0""",
+        "file_id, position",
+        "line_no",
+        baseline="t <= greatest(30, n_rows // 5)",
+    ),
+    charted(),
+    """
+    answers AS (
+        SELECT track, center, sigma, count(*) FILTER (any_violation) AS n_shewhart,
+               count(*) FILTER (cusum_signal) AS n_cusum, count(*) FILTER (ewma_signal) AS n_ewma
+        FROM charts WHERE n_baseline >= 30 GROUP BY ALL)""",
+    """SELECT file_id, position, column_name, n_rows AS n_points,
+              CASE WHEN center IS NULL THEN 'short_baseline' ELSE 'ok' END AS status, answers.* EXCLUDE (track)
+       FROM numbered LEFT JOIN answers USING (track) WHERE t = 1""",
+)
+
 OPERATOR_ALERTS = query(
     _ALL_VALUES,
     charted(),

@@ -5,14 +5,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from millwatch.operators import charts
-from millwatch.operators.charts import ChartSettings, annotate
+from millwatch.operators import charts, regimes
+from millwatch.operators.charts import ChartSettings, against_limits, annotate
 from millwatch.operators.limits import Baseline, limits_table, trimmed_limits, with_limits
 from millwatch.operators.recurrences import AT_REST, Chart, advance
 from millwatch.operators.regimes import RegimeSettings, regime_segments
 from millwatch.operators.series import Series, SeriesSpec
 from millwatch.operators.tracks import Tracks
-from millwatch.plans.charts import chart_on_demand
+from millwatch.plans.charts import chart_on_demand, csv_chart_files
 from millwatch.session import small_frame
 from millwatch.sources.store import Output
 from tests.plant import at
@@ -141,6 +141,43 @@ def test_regimes_equal_a_plain_walk_even_when_they_span_many_blocks(either_way):
         assert [(row.n_values, row.shifted) for row in segments if row.name == name] == expected
 
 
+def test_a_drifting_sensor_takes_few_passes_however_many_blocks_it_has(tiny_blocks, monkeypatch):
+    guesses, guess = [], regimes._better_guesses
+    monkeypatch.setattr(regimes, "_better_guesses", lambda *arguments: guesses.append(1) or guess(*arguments))
+    ramp = (np.random.default_rng(4).normal(0, 1, 2000) + np.arange(2000) / 5).tolist()
+    segments = sorted(regime_segments(tracks(tiny_blocks, ramp=ramp), "id", "ts", RegimeSettings(17, 6)).collect())
+    assert [(row.n_values, row.shifted) for row in segments] == regimes_by_loop(ramp, 17, 6)
+    assert len(guesses) <= 3
+
+
+def test_known_limits_are_used_as_given_and_values_without_any_get_nulls(spark):
+    values = [("a", 1, 12.0), ("a", 2, None), ("a", 3, 17.0), ("b", 1, 5.0)]
+    rows = small_frame(spark, values, "k string, i int, x double")
+    known = small_frame(spark, [("a", "x", 10.0, 2.0)], "k string, sensor string, center double, sigma double")
+    charted = against_limits(rows, ["x"], known, SeriesSpec(("k",), ("i",)), ChartSettings(h_sigma=3, ewma_lambda=0.5))
+    assert sorted(charted.select("k", "i", "rule_1", "cu", "cusum_signal", "z").collect()) == [
+        ("a", 1, False, 1.0, False, 11.0),
+        ("a", 3, True, 7.0, True, 14.0),
+        ("b", 1, None, None, None, None),
+    ]
+
+
+def test_every_numeric_column_of_any_csv_file_is_charted(spark, tmp_path):
+    levels = [*["9", "11"] * 20, "", "99"]
+    (tmp_path / "tank.csv").write_text("\n".join(["note,level,level", *(f"x,{level},5" for level in levels)]))
+    (tmp_path / "short.csv").write_text("n\n1\n2")
+    (tmp_path / "words.csv").write_text("word\nhello")
+    found = csv_chart_files(spark, f"{tmp_path}/*.csv", tmp_path / "out").drop("file_id", "sigma")
+    assert sorted(found.collect()) == [
+        (0, "n", 2, "short_baseline", None, None, None, None),
+        (1, "level", 42, "ok", 10.0, 1, 1, 0),
+        (2, "level", 42, "ok", 5.0, 0, 0, 0),
+    ]
+    output = Output(spark, tmp_path / "out")
+    assert output.table("column_chart_points").read().count() == 2 * 3 * 42
+    assert [row.file_name for row in output.table("unchartable_files").read().collect()] == ["words.csv"]
+
+
 def test_requested_charts_are_stored_with_their_limits(spark, odd_dir, tmp_path):
     answers = chart_on_demand(spark, odd_dir, tmp_path).where("status = 'ok'").toPandas().set_index("chart_id")
     points = Output(spark, tmp_path).table("chart_points").read().toArrow().to_pandas()
