@@ -6,6 +6,8 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
+from pyspark.sql import functions as F
+
 from millwatch.catalog import jobs
 from millwatch.session import get_session
 from millwatch.sources.store import Table
@@ -27,6 +29,7 @@ def build_parser() -> argparse.ArgumentParser:
                 flag = "--" + option.name.replace("_", "-")
                 command.add_argument(flag, type=kind, default=option.default, help="default: %(default)s")
         command.add_argument("--save-as", metavar="TABLE", help="store the result there instead of showing its top")
+        command.add_argument("--decimals", type=int, metavar="N", help="round the numbers that are shown")
         command.set_defaults(job=job)
     return parser
 
@@ -36,12 +39,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     job = arguments.pop("job")
     save_as = arguments.pop("save_as")
+    decimals = arguments.pop("decimals")
     spark = get_session()
     result = job(spark, **arguments)
     if save_as:
         Table(spark, save_as).replace(result)
     else:
-        result.show()
+        inexact = [name for name, kind in result.dtypes if kind in ("double", "float") and decimals is not None]
+        result.withColumns({name: F.round(name, decimals) for name in inexact}).show()
 
 
 if __name__ == "__main__":

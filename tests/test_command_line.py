@@ -18,6 +18,6 @@ def test_options_reach_the_job_and_the_result_can_be_stored(spark, odd_dir, tmp_
     assert share == pytest.approx(0.5, abs=0.001)
 
 
-def test_a_result_is_shown_by_default(spark, odd_dir, capsys):
-    main(["model_status", odd_dir])
-    assert "production" in capsys.readouterr().out
+def test_a_result_is_shown_by_default_and_can_be_rounded(spark, odd_dir, capsys):
+    main(["feature_importance", odd_dir, "--decimals", "3"])
+    assert " 0.091|" in capsys.readouterr().out
