@@ -4,22 +4,22 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import functions as F
 
-from millwatch.catalog import jobs
+from millwatch.catalog import Job, jobs
 from millwatch.session import get_session
 from millwatch.sources.store import Table
 
 _OPTION_TYPES = {"int": int, "float": float, "str": str, "str | None": str}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """Return a parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="millwatch", description="Process-quality analytics for flotation circuits.")
+def build_parser(available: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """Return a parser with one subcommand per job, by default per job on the plant's data."""
+    parser = argparse.ArgumentParser(prog="millwatch", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (available or jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         _, location, *options = inspect.signature(job).parameters.values()
@@ -34,9 +34,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, available: Mapping[str, Job] | None = None) -> None:
     """Run one job."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(available).parse_args(argv))
     job = arguments.pop("job")
     save_as = arguments.pop("save_as")
     decimals = arguments.pop("decimals")

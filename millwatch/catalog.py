@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,10 +15,12 @@ from millwatch import plans, streaming
 Job = Callable[..., DataFrame]
 
 
-def jobs(inputs: tuple[str, ...] = ("data_dir", "csv_path")) -> dict[str, Job]:
-    """Return the batch and streaming jobs that read one of the given kinds of input."""
+def jobs(
+    inputs: tuple[str, ...] = ("data_dir", "csv_path"), packages: Iterable[ModuleType] = (plans, streaming)
+) -> dict[str, Job]:
+    """Return the packages' jobs that read one of the given kinds of input."""
     found = {}
-    for package in (plans, streaming):
+    for package in packages:
         for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(import_module(listed.name), inspect.isfunction):
                 first_two = list(inspect.signature(function).parameters)[:2]
