@@ -12,7 +12,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from millwatch.functions.scalars import named
@@ -90,15 +89,16 @@ def pack_documents(
     by_word = BatchTokenizer(definition).works_by_word()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bins = OpenBins(capacity, max_open, first_id=TaskContext.get().partitionId() << 32)
-        tokenizer = None
-        for batch in batches:
+        tokenizer = bins = None
+        for batch in filter(len, batches):
             tokenizer = tokenizer or BatchTokenizer(definition)
+            bins = bins or OpenBins(capacity, max_open, first_id=batch["part"][0].as_py() << 32)
             for first, texts in text_slices(batch["text"], _LOOK_AHEAD_BYTES):
                 encoded = tokenizer.encode_by_word(texts) if by_word else tokenizer.encode(texts)
                 yield _placed(_pieces(batch["doc_id"].slice(first), encoded, capacity, end_id), bins)
 
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text").mapInArrow(pack, PIECES)
+    columns = named(doc_id="bigint(doc_id)", text="string(text)", part="spark_partition_id()")
+    return docs.select(*columns).mapInArrow(pack, PIECES)
 
 
 def _pieces(doc_ids: pa.Array, encoded: pa.ListArray, capacity: int, end_id: int) -> pa.RecordBatch:

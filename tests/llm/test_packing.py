@@ -58,7 +58,7 @@ def test_pieces_hold_each_documents_ids_and_fill_sequences_without_gaps(spark, n
     assert BatchTokenizer(tokenizer.to_str()).works_by_word() == by_word
     exactly_full = [(1000 + n, " ".join(["a"] * n)) for n in (126, 127, 128, 255)]
     rows = [(n, prose(n, n % 70)) for n in range(300)] + exactly_full + ODD_ROWS
-    packed = pack_documents(frame(spark, rows), tokenizer_path(name), capacity).cache()
+    packed = pack_documents(frame(spark, rows), tokenizer_path(name), capacity).coalesce(1).cache()
     pieces = packed.collect()
 
     expected = []
