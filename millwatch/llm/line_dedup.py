@@ -75,7 +75,9 @@ def remove_repeated_lines(docs: DataFrame, chunker: LineChunker = LineChunker())
     firsts = chunks.groupBy(*named(digest=chunker.digest), "chunk").agg(*named(first="min(struct(doc_key, span))"))
     originals = firsts.groupBy("first.doc_key").agg(*named(originals="collect_list(first.span)"))
 
-    repeats = f"sort_array(array_except(nvl(suspects, {_NO_SPANS}), nvl(originals, {_NO_SPANS}))) AS repeats"
+    # On whole spans rather than numbers, array_except would take quadratic time.
+    ends = (f"sort_array(array_except(suspects.{end}, nvl(originals.{end}, array())))" for end in ("start", "stop"))
+    repeats = f"nvl({_spans(*ends)}, {_NO_SPANS}) AS repeats"
     decided = marked.join(originals, "doc_key", "left").selectExpr("sealed", repeats)
     remaining = let(
         rf"array_join(transform(filter(gaps, gap -> gap.start < gap.stop), gap -> {_text_of('gap')}), '\n')",
