@@ -48,14 +48,19 @@ def segment_hosts(hosts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Give each distinct ``host`` its ``host_words``, by a stored vocabulary of each ``word`` and its ``count``."""
     (total,) = vocabulary.selectExpr("nvl(sum(count), 1)").first()
     unknown_cost = math.log(total)
-    names = checkpoint(hosts.select("host").distinct().selectExpr("host", f"{_NAMES} AS names"))
-    tails = names.selectExpr("host", "explode(array_distinct(names)) AS name").selectExpr(
-        "host", f"explode(transform(sequence(1, length(name)), at -> substr(name, at, {MAX_WORD_LETTERS}))) AS tail"
+    distinct = hosts.select("host").distinct()
+    names = checkpoint(distinct.select("host", *named(number="monotonically_increasing_id()", names=_NAMES)))
+    steps = dict(
+        name="array_distinct(names)",
+        tail=f"transform(sequence(1, length(name)), at -> substr(name, at, {MAX_WORD_LETTERS}))",
+        word="transform(sequence(1, length(tail)), n -> left(tail, n))",
     )
-    parts = tails.selectExpr("host", "explode(transform(sequence(1, length(tail)), n -> left(tail, n))) AS word")
+    parts = names
+    for column, values in steps.items():
+        parts = parts.selectExpr("number", f"explode({values}) AS {column}")
     costs = vocabulary.selectExpr("word", f"{double(unknown_cost)} - ln(count) AS cost")
-    known = look_up(parts, costs, "word", spread_by="host", how="inner")
-    known = known.groupBy("host").agg(*named(known="collect_set(struct(word, cost))"))
+    known = look_up(parts, costs, "word", spread_by="number", how="inner")
+    known = known.groupBy("number").agg(*named(known="collect_set(struct(word, cost))"))
 
     @F.arrow_udf("array<string>")
     def split(all_names: pa.Array, all_known: pa.Array) -> pa.Array:
@@ -65,4 +70,4 @@ def segment_hosts(hosts: DataFrame, vocabulary: DataFrame) -> DataFrame:
             words.append([word for name in own_names.as_py() for word in viterbi_split(name, own_costs, unknown_cost)])
         return pa.array(words, pa.list_(pa.string()))
 
-    return names.join(known, "host", "left").select("host", split("names", "known").alias("host_words"))
+    return names.join(known, "number", "left").select("host", split("names", "known").alias("host_words"))
