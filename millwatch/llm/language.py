@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.functions.scalars import named
+from millwatch.functions.scalars import lookup, named
 from millwatch.llm.batches import starts
 from millwatch.llm.frames import unpacked
 
@@ -27,7 +27,8 @@ UNDETERMINED = "und"
 SEGMENT_BYTES = 512
 
 _EXCERPT_CHARS = 200
-_MAX_EXCERPTS = 1000
+_MIN_EXCERPTS = 30
+_LOTS = 1 << 62
 _SEGMENTS_AT_ONCE = 8192
 # A lead of so many bits, about one phrase, makes a language e times as likely.
 _BITS_PER_NAT = 16
@@ -136,20 +137,22 @@ class LanguageModel:
         """Learn from ``text`` and ``lang``, on a bounded sample that doesn't depend on the order of rows.
 
         A language's reference has at most ``reference_bytes``, made of excerpts of 200 characters from anywhere in
-        up to 1,000 of its texts. Rows without a label or a letter are skipped, and repeated excerpts count once.
+        texts drawn by their hash. Rows without a label or a letter are skipped, and repeated texts count once.
         More than ``max_languages`` labels are an error, which bounds the model.
         """
-        usable = labelled.selectExpr("string(lang) AS lang", "text", "xxhash64(text) AS lot")
+        usable = labelled.selectExpr("string(lang) AS lang", "text", f"pmod(xxhash64(text), {_LOTS}) AS lot")
         usable = usable.where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
-        start = f"1 + pmod(lot, greatest(length(text) - {_EXCERPT_CHARS}, 0) + 1)"
-        excerpts = usable.selectExpr("lang", "lot", f"substr(text, int({start}), {_EXCERPT_CHARS}) AS excerpt")
-        # Spark applies a limit on the rank within each task first, so a dominant language is never gathered whole.
-        ranked = excerpts.selectExpr("*", "dense_rank() OVER (PARTITION BY lang ORDER BY lot) AS place")
-        drawn = ranked.where(f"place <= {_MAX_EXCERPTS}").groupBy("lang")
-        joined = "array_join(sort_array(collect_set(struct(lot, excerpt))).excerpt, ' ')"
-        references = sorted(drawn.agg(*named(reference=joined)).take(max_languages + 1))
-        if len(references) > max_languages:
+        n_texts = dict(usable.groupBy("lang").agg(F.approx_count_distinct("lot")).take(max_languages + 1))
+        if len(n_texts) > max_languages:
             raise ValueError(f"The labels name more than {max_languages} languages.")
+
+        # Twice as many as would fill a reference, since some texts are short.
+        n_drawn = 2 * math.ceil(reference_bytes / _EXCERPT_CHARS) + _MIN_EXCERPTS
+        limits = lookup({lang: _LOTS * n_drawn // max(n, n_drawn) for lang, n in n_texts.items()}, "bigint")
+        start = f"int(1 + lot % (greatest(length(text) - {_EXCERPT_CHARS}, 0) + 1))"
+        excerpts = f"sort_array(collect_set(struct(lot, substr(text, {start}, {_EXCERPT_CHARS}) AS excerpt))).excerpt"
+        drawn = usable.where(f"lot < try_element_at({limits}, lang)").groupBy("lang")
+        references = sorted(drawn.agg(*named(reference=f"array_join({excerpts}, ' ')")).collect())
         return cls({lang: CrossParser.of(letters_of(text)[:reference_bytes]) for lang, text in references})
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
