@@ -1,8 +1,8 @@
-"""What the text operators share inside tasks: cutting Arrow batches down to size, and numbering their words."""
+"""What the text operators share inside tasks: bringing batches to a bounded size, and numbering their words."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +32,20 @@ def starts(lengths: np.ndarray) -> np.ndarray:
     return np.cumulative_sum(lengths, dtype=np.int64, include_initial=True)
 
 
+def gathered(arrays: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """Join successive arrays along their last axis until that is ``size`` long."""
+    pending, n_pending = [], 0
+    for array in arrays:
+        if array.size:
+            pending.append(array)
+            n_pending += array.shape[-1]
+        if n_pending >= size:
+            yield np.concatenate(pending, axis=-1)
+            pending, n_pending = [], 0
+    if pending:
+        yield np.concatenate(pending, axis=-1)
+
+
 class Numbered(NamedTuple):
     """Lists of strings in which each string is replaced by its place, or code, in ``distinct``."""
 

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from millwatch.functions.scalars import named
+from millwatch.llm.batches import gathered
 from millwatch.llm.frames import look_up
 from millwatch.session import checkpoint
 
+LINKS_PER_TASK = 1 << 19
+
 
 def spanning_stars(links: np.ndarray) -> np.ndarray:
     """Replace two rows of link ends by one link from each node to the least node of its component."""
@@ -25,26 +32,36 @@ def spanning_stars(links: np.ndarray) -> np.ndarray:
     return np.stack([nodes[is_leaf], nodes[roots[is_leaf]]])
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def as_stars(links: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Reduce a stream of links to stars ``a``, ``b``, a bounded number of them at a time."""
+    return (pa.record_batch(list(spanning_stars(some)), ["a", "b"]) for some in gathered(links, LINKS_PER_TASK))
+
+
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Give every ``node`` that is linked to another by ``a``, ``b`` a ``component``, which is one of its nodes.
 
-    Each round merges every node into the neighbour that draws the lowest lot (Łącki et al. 2018). That shrinks
-    the graph by a constant share whatever its shape, so that even a long chain takes a logarithmic number of
-    rounds. Every round is checkpointed.
+    In each pass, tasks reduce their own links to stars, and every node then merges into the neighbour with the
+    lowest lot (Łącki et al. 2018). Lots are in turn the nodes themselves, which collapses a star at once, and
+    random, which shrinks any graph by a constant share. Every pass is checkpointed.
     """
-    edges = checkpoint(links.where("a != b").selectExpr("stack(2, a, b, b, a) AS (node, other)"))
-    merges = []
-    while n_edges := edges.count():
-        own, neighbour = (f"xxhash64({end}, {len(merges)})" for end in ("node", "other"))
+
+    def reduced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return as_stars(np.stack([ends.to_numpy() for ends in batch.columns]) for batch in batches)
+
+    links, merges = checkpoint(links.where("a != b").select("a", "b")), []
+    while n_edges := 2 * links.count():
+        stars = links.coalesce(math.ceil(n_edges / 2 / links_per_task)).mapInArrow(reduced, "a bigint, b bigint")
+        edges = checkpoint(stars.selectExpr("stack(2, a, b, b, a) AS (node, other)"))
+        own, neighbour = (f"xxhash64({end}, {len(merges)})" if len(merges) % 2 else end for end in ("node", "other"))
         lowest = f"min_by(IF({own} < {neighbour}, node, other), least({own}, {neighbour}))"
         merged = checkpoint(edges.groupBy("node").agg(*named(component=lowest)))
         merges.append((merged, n_edges))
         for _ in ("node", "other"):
             edges = look_up(edges, merged, "node", "other", "inner", n_edges)
             edges = edges.selectExpr("other AS node", "component AS other")
-        edges = checkpoint(edges.where("node != other").distinct())
+        links = checkpoint(edges.where("node < other").distinct().toDF("a", "b"))
 
-    found, n_found = merges.pop() if merges else (edges.toDF("node", "component"), 0)
+    found, n_found = merges.pop() if merges else (links.toDF("node", "component"), 0)
     for merged, n_edges in reversed(merges):
         followed = look_up(merged, found.toDF("component", "later"), "component", "node", n_facts=n_found)
         found, n_found = checkpoint(followed.selectExpr("node", "nvl(later, component) AS component")), n_edges

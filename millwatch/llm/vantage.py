@@ -14,7 +14,7 @@ and searches it for every fingerprint that reaches the shard with slack to spare
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -24,8 +24,8 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from millwatch.llm.batches import starts
-from millwatch.llm.components import spanning_stars
+from millwatch.llm.batches import gathered, starts
+from millwatch.llm.components import as_stars
 
 BITS = 64
 SHARD_SIZE = 2_000_000
@@ -35,7 +35,6 @@ _MIN_SHARD_SIZE = 1024
 _MAX_SHARD_DEPTH = 14
 _SAMPLES_PER_SHARD = 64
 _MAX_FRONTIER = 1 << 15
-_MAX_PENDING_LINKS = 1 << 20
 # In place of a slack, this marks the fingerprints that a shard holds, and sorts them before its queries.
 _MEMBER = -1
 
@@ -162,8 +161,7 @@ class _Search:
 
     def link(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Search the shards of one task, whose parcels come sorted, and pass on only links that connect anything."""
-        for links in _gathered(self._matches(batches), _MAX_PENDING_LINKS):
-            yield pa.record_batch(list(spanning_stars(links.view(np.int64))), ["a", "b"])
+        return as_stars(links.view(np.int64) for links in self._matches(batches))
 
     def _matches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         parcels = (
@@ -177,7 +175,7 @@ class _Search:
             if slack == _MEMBER:
                 held_part, shard = part, Shard(np.concatenate(list(arrays)), self.shard_bits)
             elif part == held_part:
-                for queries in _gathered(arrays, _MAX_FRONTIER):
+                for queries in gathered(arrays, _MAX_FRONTIER):
                     yield from shard.matches(queries, np.full(len(queries), slack, np.int8), self.max_distance)
 
 
@@ -207,17 +205,3 @@ def _parcels(points: np.ndarray, parts: np.ndarray, slack: np.ndarray) -> pa.Rec
     firsts = np.flatnonzero(np.diff(parts, prepend=-1) | np.diff(slack, prepend=0))
     lists = pa.ListArray.from_arrays(np.append(firsts, len(order)).astype(np.int32), points[order].view(np.int64))
     return pa.record_batch(dict(part=parts[firsts], slack=slack[firsts], points=lists))
-
-
-def _gathered(arrays: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
-    """Join successive arrays along their last axis until that is ``size`` long."""
-    pending, n_pending = [], 0
-    for array in arrays:
-        if array.size:
-            pending.append(array)
-            n_pending += array.shape[-1]
-        if n_pending >= size:
-            yield np.concatenate(pending, axis=-1)
-            pending, n_pending = [], 0
-    if pending:
-        yield np.concatenate(pending, axis=-1)
