@@ -143,10 +143,7 @@ class _Search:
         return cls(top, np.maximum(load // 2, 1), range(top_bits, BITS), max_distance)
 
     def deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Send each fingerprint to its shard as a member, and as a query to those that it overlaps.
-
-        A link needs finding from one end only, so no query goes to a shard before its own.
-        """
+        """Send each fingerprint to its shard as a member, and as a query to those that it overlaps."""
         first_part = starts(self.parts)
         for batch in batches:
             points = batch["fingerprint"].to_numpy().view(np.uint64)
@@ -154,7 +151,7 @@ class _Search:
             part = first_part[home] + batch["salt"].to_numpy() % self.parts[home]
             yield _parcels(points, part, np.full(len(points), _MEMBER, np.int8))
             for who, shards, slack in self.top.reach(points, np.full(len(points), self.max_distance, np.int8)):
-                n_copies = self.parts[shards] * (shards >= home[who])
+                n_copies = self.parts[shards] * _asks(home[who], shards)
                 copy = np.repeat(np.arange(len(who)), n_copies)
                 part = first_part[shards[copy]] + np.arange(len(copy)) - starts(n_copies)[copy]
                 yield _parcels(points[who[copy]], part, slack[copy])
@@ -198,6 +195,12 @@ def _depth(n_leaves: float) -> int:
     return math.ceil(math.log2(max(n_leaves, 1)))
 
 
+def _asks(home: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """A link needs finding from one end only. A coin picks which of two shards asks, so all get a like load."""
+    coin = np.bitwise_count((home + other) * 0x9E3779B1) % 2 == 0
+    return (home == other) | ((home < other) == coin)
+
+
 def _parcels(points: np.ndarray, parts: np.ndarray, slack: np.ndarray) -> pa.RecordBatch:
     """Pack the points of one part and slack into one row, so that a copy costs little over its eight bytes."""
     order = np.lexsort((slack, parts))
