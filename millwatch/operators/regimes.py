@@ -86,7 +86,9 @@ def _walk_block(values: np.ndarray, entering: dict | None, settings: RegimeSetti
 
 
 def _leaving(steps: list[tuple], entering: dict | None) -> dict:
-    *_, state, shifted = steps[-1] if steps else (entering, entering is None)
+    if not steps:
+        return entering or _FRESH
+    *_, state, shifted = steps[-1]
     return _FRESH if shifted else state
 
 

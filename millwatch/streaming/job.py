@@ -98,9 +98,9 @@ class StreamJob(ABC):
 
     def _take(self, batch: DataFrame, number: int) -> None:
         """Store a micro-batch without the rows that earlier ones brought, reading only ids of like arrival times."""
-        label, batch = f"batch-{number}", checkpoint(batch)
+        label = f"batch-{number}"
         if _IDENTITY[0] not in batch.columns:
-            self.store(batch, label)
+            self.store(checkpoint(batch), label)
             return
         seen = self.output.daily("seen_ids", "_arrived")
         new = batch.distinct()
