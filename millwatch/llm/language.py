@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.functions.scalars import lookup, named
-from millwatch.llm.batches import starts
+from millwatch.llm.batches import starts, text_slices
 from millwatch.llm.frames import unpacked
 
 UNDETERMINED = "und"
@@ -29,6 +29,7 @@ SEGMENT_BYTES = 512
 _EXCERPT_CHARS = 200
 _MIN_EXCERPTS = 30
 _LOTS = 1 << 62
+_SLICE_BYTES = 12 << 20
 _SEGMENTS_AT_ONCE = 8192
 # A lead of so many bits, about one phrase, makes a language e times as likely.
 _BITS_PER_NAT = 16
@@ -159,7 +160,7 @@ class LanguageModel:
         """Return, for each text and language, the number of phrases times the bits that one takes."""
         padded, n_segments = bytearray(), []
         for text in texts:
-            letters = letters_of(text.as_py() or "")
+            letters = letters_of(text.as_py())
             n_segments.append(math.ceil(len(letters) / SEGMENT_BYTES))
             padded += letters.ljust(n_segments[-1] * SEGMENT_BYTES, _PADDING)
         segments = np.frombuffer(padded, np.uint8).reshape(-1, SEGMENT_BYTES)
@@ -185,10 +186,12 @@ class LanguageModel:
             langs, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
             if self.parsers and len(texts):
                 has_letter = np.asarray(pc.match_substring_regex(texts, r"\pL").fill_null(False))
-                bits = self.code_lengths(texts)[has_letter]
+                bits = np.vstack([self.code_lengths(part) for _, part in text_slices(texts, _SLICE_BYTES)])[has_letter]
                 langs[has_letter] = np.array(list(self.parsers), object)[bits.argmin(axis=1)]
                 scores[has_letter] = 1 / np.exp((bits.min(axis=1, keepdims=True) - bits) / _BITS_PER_NAT).sum(axis=1)
             return pa.StructArray.from_arrays([pa.array(langs, pa.string()), scores], ["lang", "score"])
 
-        judged = docs.select(*named(row="struct(*)"), likeliest(F.expr("string(text)")).alias("found"))
+        # Spark would otherwise copy the function into any filter on its result, and parse every text twice.
+        found = likeliest.asNondeterministic()(F.expr("string(text)"))
+        judged = docs.select(*named(row="struct(*)"), found.alias("found"))
         return judged.select(*unpacked("row", docs.columns, lang_pred="found.lang", score="found.score"))

@@ -59,6 +59,11 @@ def test_a_tie_goes_to_the_first_label(spark):
     assert model.identify(frame(spark, [(1, "same")])).select("lang_pred", "score").collect() == [("xx", 0.5)]
 
 
+def test_filtering_on_the_result_parses_each_text_once(spark):
+    accepted = LanguageModel({"xx": CrossParser.of(b" x ")}).identify(frame(spark, [(1, "x")])).where("score > 0.5")
+    assert accepted._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_without_labels_every_text_is_undetermined_and_no_rows_give_no_rows(spark):
     model = LanguageModel.fit(frame(spark, [], LABELLED))
     assert model.identify(frame(spark, [(1, "text")])).select("lang_pred", "score").collect() == [("und", 0.0)]
