@@ -19,8 +19,9 @@ from millwatch.functions.scalars import double, lookup, named, quoted
 from millwatch.llm.frames import WORDS, look_up, unpacked
 from millwatch.session import checkpoint
 
-# A leaf's order is divided into 2 ** 12 ranges, and only the one in which its budget runs out is sorted.
-_RANGE = "shiftright(draw, 64 - 12)"
+# A leaf's order is divided into 128 ranges, and so is the range in which its budget runs out. Only the part of that
+# in which it runs out is sorted. These are the low bits of a draw that each step ignores.
+_IGNORED_BITS = (57, 50, 0)
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
@@ -146,14 +147,12 @@ def _cutoffs(sizes: DataFrame, budgets: DataFrame, n_leaves: int, recipe: Recipe
     epochs = budgets.selectExpr("leaf", "budget DIV available AS full_epochs", "budget % available AS wanted")
     drawn = look_up(sizes, epochs.where("wanted > 0"), "leaf", "identity", "inner", n_leaves)
     drawn = drawn.selectExpr("leaf", "n_tokens", "wanted", f"{recipe.draw('full_epochs')} AS draw")
-
-    def where_it_ends(rows: DataFrame, step: str) -> DataFrame:
-        """Find the step of each leaf's order in which the ``wanted`` tokens run out, and how many it has to give."""
-        steps = rows.groupBy("leaf", "wanted", *named(step=step)).agg(*named(n="sum(n_tokens)"))
-        left = f"wanted - nvl(sum(n) OVER (PARTITION BY leaf ORDER BY step {_BEFORE}), 0) AS wanted"
-        return steps.selectExpr("leaf", "step", "n", left).where("wanted BETWEEN 1 AND n").drop("n")
-
-    ranges = where_it_ends(drawn, _RANGE)
-    in_range = look_up(drawn.drop("wanted"), ranges, "leaf", "draw", "inner", n_leaves).where(f"{_RANGE} = step")
-    cutoffs = where_it_ends(in_range.drop("step"), "draw").selectExpr("leaf", "step AS cutoff")
-    return epochs.drop("wanted").join(cutoffs, "leaf", "left")
+    for n_bits in _IGNORED_BITS:
+        part = f"shiftright(draw, {n_bits})"
+        parts = drawn.groupBy("leaf", "wanted", *named(part=part)).agg(*named(n="sum(n_tokens)"))
+        left = f"wanted - nvl(sum(n) OVER (PARTITION BY leaf ORDER BY part {_BEFORE}), 0) AS wanted"
+        last = parts.selectExpr("leaf", "part AS cutoff", "n", left).where("wanted BETWEEN 1 AND n").drop("n")
+        if n_bits:
+            drawn = look_up(drawn.drop("wanted"), last, "leaf", "draw", "inner", n_leaves)
+            drawn = checkpoint(drawn.where(f"{part} = cutoff").drop("cutoff"))
+    return epochs.drop("wanted").join(last.drop("wanted"), "leaf", "left")
