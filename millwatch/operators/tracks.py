@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructField, StructType
 
+from millwatch.functions.scalars import quoted
 from millwatch.operators.features import numbers
-from millwatch.operators.joins import attach, salted_join
+from millwatch.operators.joins import MAX_BROADCAST_ROWS, attach, salted_join
 from millwatch.operators.series import BLOCK, Series, SeriesSpec
-from millwatch.session import checkpoint
+from millwatch.session import checkpoint, checkpoint_by
 
 _REQUESTS_PER_COPY = 16
 _REQUESTS_PER_TASK = 256
+# A block's keys and position as one struct, in which null keys compare equal.
+_PLACE = "_place"
 
 
 @dataclass(frozen=True)
@@ -32,6 +35,7 @@ class Tracks:
 
     ``keys`` name a track. ``kept`` are further arrays, such as ids and times, that run alongside ``value``.
     ``n_blocks`` is an upper bound on the number of rows, and ``split`` tells whether a track may have several.
+    ``stored_by`` names the columns that the blocks have been partitioned by, if any.
     """
 
     blocks: DataFrame
@@ -40,6 +44,7 @@ class Tracks:
     n_blocks: int
     tasks: int
     split: bool
+    stored_by: tuple[str, ...] = ()
 
     @classmethod
     def of(
@@ -107,8 +112,16 @@ class Tracks:
         """Add columns from a frame with one row per block, dropping the blocks that it lacks.
 
         Facts are worked out without the arrays, so that a window over a long track moves only its summaries.
+        Where they are too many to broadcast, the blocks are partitioned once, and all later facts go to them.
         """
-        return self.with_blocks(attach(self.blocks, checkpoint(facts), [*self.keys, BLOCK], max_facts=self.n_blocks))
+        place, facts = (*self.keys, BLOCK), checkpoint(facts)
+        if self.n_blocks <= MAX_BROADCAST_ROWS:
+            return self.with_blocks(attach(self.blocks, facts, place, max_facts=self.n_blocks))
+        key, blocks = F.struct(*map(quoted, place)), self.blocks
+        if self.stored_by != place:
+            blocks = checkpoint_by(blocks.withColumn(_PLACE, key), _PLACE, self.tasks)
+        keyed = facts.withColumn(_PLACE, key).drop(*place)
+        return replace(self, blocks=blocks.join(keyed.hint("merge"), _PLACE), stored_by=place)
 
     def for_each(self, variants: str, keys: Sequence[str], count: int) -> Tracks:
         """Copy every track for each of ``count`` variants, given as SQL for an array of structs."""

@@ -94,6 +94,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def checkpoint_by(frame: DataFrame, key: str, n_partitions: int) -> DataFrame:
+    """Checkpoint a frame hashed and sorted by a column, so that later joins on it move only their other side."""
+    arranged = frame.repartition(n_partitions, key).sortWithinPartitions(key)
+    # The checkpoint of an adaptive plan forgets its partitioning. A frame is planned once, so this is enough.
+    with setting(frame.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        arranged._jdf.queryExecution().executedPlan()
+    return checkpoint(arranged)
+
+
 def block_rows(spark: SparkSession) -> int:
     """Return the most rows of one series that a task holds in memory at a time."""
     return int(spark.conf.get(BLOCK_ROWS, str(DEFAULT_BLOCK_ROWS)))

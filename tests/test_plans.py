@@ -1,8 +1,18 @@
 """The plans move no more data than they must."""
 
 import re
+from dataclasses import replace
 
+import numpy as np
+import pytest
+
+from millwatch.operators.charts import ALL_CHARTS, chart_points, start_charts, sweep_settings
+from millwatch.operators.joins import MAX_BROADCAST_ROWS
+from millwatch.operators.limits import with_limits
+from millwatch.operators.series import Series, SeriesSpec
+from millwatch.operators.tracks import Tracks
 from millwatch.plans import charts, ingest
+from millwatch.session import small_frame
 
 
 def operators_of(result) -> list[str]:
@@ -19,3 +29,34 @@ def test_a_preview_cuts_each_file_short_before_its_lines_are_shuffled(spark, odd
 
 def test_short_series_are_charted_with_one_shuffle(spark, odd_dir):
     assert sum(line.startswith("Exchange") for line in operators_of(charts.cusum_chart(spark, odd_dir))) == 1
+
+
+@pytest.fixture(scope="module")
+def few_blocks(tiny_blocks) -> Tracks:
+    """Two tracks of several blocks each, one of them with a null key."""
+    values = np.random.default_rng(0).normal(0, 1, 600).round(2).tolist()
+    rows = [("a" if index % 2 else None, index, value + index // 400) for index, value in enumerate(values)]
+    table = small_frame(tiny_blocks, rows, "name string, id bigint, x double")
+    return Tracks.of(Series.of(table, SeriesSpec(("name",), ("id",))), ["x"], ["id"])
+
+
+@pytest.fixture(scope="module")
+def many_blocks(few_blocks) -> Tracks:
+    """The same tracks, planned as if their facts were too many to broadcast."""
+    return replace(few_blocks, n_blocks=MAX_BROADCAST_ROWS + 1)
+
+
+def test_facts_that_are_too_many_to_broadcast_go_to_the_stored_blocks(few_blocks, many_blocks):
+    broadcast, joined = (chart_points(start_charts(with_limits(own)), ALL_CHARTS) for own in (few_blocks, many_blocks))
+    plan = operators_of(joined)
+    blocks = next(at for at, line in enumerate(plan) if line.startswith("Scan ExistingRDD") and "value#" in line)
+    assert sum(line.startswith("SortMergeJoin") for line in plan[:blocks]) == 3
+    assert not any("Exchange" in line or line.startswith("Sort ") for line in plan[:blocks])
+    assert joined.orderBy("id").collect() == broadcast.orderBy("id").collect()
+    assert joined.count() == 600
+
+
+def test_stored_blocks_are_partitioned_anew_when_their_keys_change(few_blocks, many_blocks):
+    grid = {"cusum": ([0.5, 1.0], [4.0]), "ewma": ([0.2], [2.0, 3.0])}
+    broadcast, joined = (sweep_settings(with_limits(own), grid).collect() for own in (few_blocks, many_blocks))
+    assert len(joined) == 8 and set(joined) == set(broadcast)
