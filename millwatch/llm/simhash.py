@@ -51,7 +51,10 @@ def find_near_duplicates(
     links like any other, and names a component only if that has no other id. Other columns are ignored, and no
     rows give no rows.
     """
-    grouped = _grouped(docs, shingle_words, max_distance, shard_size)
+    rows = checkpoint(_fingerprinted(docs, shingle_words))
+    placed = checkpoint(_placed(rows, max_distance, shard_size))
+    resolved = look_up(placed.drop("first_key"), _firsts(placed), "component", spread_by="fingerprint")
+    grouped = look_up(rows, resolved.drop("component"), "fingerprint", spread_by="doc_key")
     return grouped.selectExpr("doc_key.doc_id", "fingerprint", "first_key.doc_id AS component_id")
 
 
@@ -62,12 +65,12 @@ def drop_near_duplicates(
 
     The hash of the text breaks a tie between ids.
     """
-    grouped = _grouped(docs, shingle_words, max_distance, shard_size)
-    return only_chosen(docs, checkpoint(grouped.where("doc_key = first_key").select("doc_key")))
+    placed = _placed(_fingerprinted(docs, shingle_words), max_distance, shard_size)
+    return only_chosen(docs, _firsts(placed).selectExpr("first_key AS doc_key"))
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, shard_size: int) -> DataFrame:
-    """Give each row its ``doc_key``, its ``fingerprint`` and the ``first_key`` of its component."""
+def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """Give each row its ``doc_key`` and its ``fingerprint``."""
     if shingle_words < 1:
         raise ValueError("A shingle holds at least one word.")
 
@@ -75,13 +78,16 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, shard_size:
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(text.as_py() or b"", shingle_words) for text in texts], pa.int64())
 
-    as_bytes = F.expr("binary(string(text))")
-    rows = checkpoint(docs.select(*named(doc_key=DOC_KEY), fingerprints(as_bytes).alias("fingerprint")))
+    return docs.select(*named(doc_key=DOC_KEY), fingerprints(F.expr("binary(string(text))")).alias("fingerprint"))
+
+
+def _placed(rows: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
+    """Give each distinct ``fingerprint`` the ``first_key`` among its rows, and its ``component``."""
     distinct = checkpoint(rows.groupBy("fingerprint").agg(*named(first_key="min(doc_key)")))
     linked = connected_components(hamming_links(distinct.select("fingerprint"), max_distance, shard_size))
-
     placed = distinct.join(linked.toDF("fingerprint", "component"), "fingerprint", "left")
-    placed = checkpoint(placed.withColumn("component", F.expr("nvl(component, fingerprint)")))
-    firsts = placed.groupBy("component").agg(*named(first_key="min(first_key)"))
-    resolved = look_up(placed.drop("first_key"), firsts, "component", spread_by="fingerprint")
-    return look_up(rows, resolved.drop("component"), "fingerprint", spread_by="doc_key")
+    return placed.withColumn("component", F.expr("nvl(component, fingerprint)"))
+
+
+def _firsts(placed: DataFrame) -> DataFrame:
+    return placed.groupBy("component").agg(*named(first_key="min(first_key)"))

@@ -108,5 +108,15 @@ def test_documents_get_the_fingerprints_and_components_of_a_plain_loop(spark):
     assert in_any_order(row[:1] for row in kept.collect()) == in_any_order(zip(least.values()))
 
 
-def test_no_rows_give_no_rows(spark):
-    assert find_near_duplicates(frame(spark, [])).collect() == []
+def test_one_row_stays_of_a_group_that_holds_most_rows(spark):
+    copied = prose(7, 2000)
+    copies = [(doc_id, copied + " ka" * (n % 3)) for n, doc_id in enumerate([None, 5, 5, *range(6, 200)])]
+    others = [(300, prose(8, 60)), (300, prose(9, 60)), (None, prose(10, 60))]
+    kept = drop_near_duplicates(frame(spark, copies + others)).select("doc_id", "text").collect()
+    assert in_any_order(row for row in kept if row.doc_id != 5) == in_any_order(others)
+    assert len(kept) == len(others) + 1
+
+
+@pytest.mark.parametrize("operator", [find_near_duplicates, drop_near_duplicates])
+def test_no_rows_give_no_rows(spark, operator):
+    assert operator(frame(spark, [])).collect() == []
