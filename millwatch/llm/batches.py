@@ -15,7 +15,7 @@ MAX_SLICE_ROWS = 1 << 14
 def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[tuple[int, pa.Array]]:
     """Yield successive runs of whole texts, each with its first row. Only a single text may exceed ``max_bytes``.
 
-    Null texts come out empty.
+    Null texts come out empty. What the work on one run has freed is released before the next.
     """
     texts = texts.fill_null("") if texts.null_count else texts
     before = starts(pc.binary_length(texts).to_numpy())
@@ -25,6 +25,12 @@ def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[tuple[int, pa.Array
         n_rows = min(max(fitting, 1), MAX_SLICE_ROWS)
         yield first, texts.slice(first, n_rows)
         first += n_rows
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand Arrow's freed buffers back to the system. Its allocator would keep them, even in an idle worker."""
+    pa.default_memory_pool().release_unused()
 
 
 def starts(lengths: np.ndarray) -> np.ndarray:

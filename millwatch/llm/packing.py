@@ -93,9 +93,9 @@ def pack_documents(
         for batch in filter(len, batches):
             tokenizer = tokenizer or BatchTokenizer(definition)
             bins = bins or OpenBins(capacity, max_open, first_id=batch["part"][0].as_py() << 32)
+            encode = tokenizer.encode_by_word if by_word else tokenizer.encode
             for first, texts in text_slices(batch["text"], _LOOK_AHEAD_BYTES):
-                encoded = tokenizer.encode_by_word(texts) if by_word else tokenizer.encode(texts)
-                yield _placed(_pieces(batch["doc_id"].slice(first), encoded, capacity, end_id), bins)
+                yield _placed(_pieces(batch["doc_id"].slice(first), encode(texts), capacity, end_id), bins)
 
     columns = named(doc_id="bigint(doc_id)", text="string(text)", part="spark_partition_id()")
     return docs.select(*columns).mapInArrow(pack, PIECES)

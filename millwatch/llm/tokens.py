@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from millwatch.llm.batches import Numbered, starts
+from millwatch.llm.batches import Numbered, release_memory, starts
 
 # The letters of Latin-1, on whose class and case all versions of Unicode agree, and the marks that may follow them.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
@@ -45,13 +45,19 @@ class BatchTokenizer:
     def encode_by_word(self, texts: pa.Array) -> pa.ListArray:
         """Return the same as :meth:`encode` about ten times as fast, provided that :meth:`works_by_word`."""
         words = Numbered.of(pc.ascii_split_whitespace(texts))
-        stem, marks, other = pc.extract_regex(words.distinct.cast(pa.string()), _STEM_AND_REST).flatten()
+        by_word = self._words(words.distinct.cast(pa.string()))
+        release_memory()
+        encoded = _joined(by_word.take(words.codes), words.lengths)
+        release_memory()
+        return encoded
+
+    def _words(self, words: pa.Array) -> pa.ListArray:
+        stem, marks, other = pc.extract_regex(words, _STEM_AND_REST).flatten()
         stems = pc.utf8_lower(stem).dictionary_encode()
         rests = pc.binary_join_element_wise(marks, other, "").dictionary_encode()
         parts = pa.concat_arrays([_id_lists(stems.dictionary, self._stems), self.encode(rests.dictionary)])
         pairs = np.column_stack([stems.indices.to_numpy(), rests.indices.to_numpy() + len(stems.dictionary)])
-        by_word = _joined(parts.take(pairs.ravel()), np.full(len(pairs), 2))
-        return _joined(by_word.take(words.codes), words.lengths)
+        return _joined(parts.take(pairs.ravel()), np.full(len(pairs), 2))
 
     def _spell(self, letter: str) -> str:
         """Return a letter as the merge model sees it."""
