@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Hashable, Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,11 +11,12 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from millwatch.functions.scalars import NULL_DOUBLE, double, quoted, rounded
-from millwatch.operators.features import nullable, numbers
+from millwatch.operators.features import Feature, block_features, nullable, numbers, require_history
 from millwatch.operators.joins import stack
+from millwatch.operators.series import Series
 
 Inputs = Mapping[str, str]
 
@@ -51,8 +52,7 @@ def predict_by(key: str, models: Mapping[Hashable, Model], inputs: Inputs) -> Co
 
     @F.arrow_udf(DoubleType())
     def predict(keys: pa.Array, *fields: pa.Array) -> pa.Array:
-        columns = {name: numbers(field) for name, field in zip(names, fields)}
-        columns = {name: np.where(np.isinf(values), np.nan, values) for name, values in columns.items()}
+        columns = {name: _finite(numbers(field)) for name, field in zip(names, fields)}
         encoded = keys.dictionary_encode(null_encoding="encode")
         predicted = np.full(len(keys), np.nan)
         for code, choice in enumerate(encoded.dictionary.to_pylist()):
@@ -64,6 +64,37 @@ def predict_by(key: str, models: Mapping[Hashable, Model], inputs: Inputs) -> Co
     return predict(F.expr(key), *(F.expr(f"double({inputs.get(name, NULL_DOUBLE)})") for name in names))
 
 
+def predict_along(
+    series: Series, derived: Sequence[Feature], models: Mapping[str, Model], keep: Sequence[str]
+) -> DataFrame:
+    """Give each row its ``keep`` columns, and each model's prediction in a column named by the model's key.
+
+    The models run in the pass that computes the ``derived`` features, so those never leave Python. Other features
+    are the series' columns of the same name, or else missing.
+    """
+    require_history(series, derived)
+    names = features_of(models.values())
+    given = series.rows.schema.toNullable()
+    schema = StructType([*(given[name] for name in keep), *(StructField(name, DoubleType()) for name in models)])
+
+    def predict(block: pa.Table, n_halo: int) -> pa.Table:
+        known = {name: numbers(block[name]) for name in block.column_names if name in names}
+        known.update(block_features(block, derived))
+        missing = np.full(len(block), np.nan)
+        columns = {name: _finite(known.pop(name, missing)[n_halo:]) for name in names}
+        own = block.select(keep).slice(n_halo)
+        for key, model in models.items():
+            predicted = model.evaluate({name: columns[name] for name in model.features}, len(own))
+            own = own.append_column(key, nullable(np.asarray(predicted, dtype=float)))
+        return own
+
+    return series.map_blocks(predict, schema)
+
+
+def _finite(values: np.ndarray) -> np.ndarray:
+    return np.where(np.isinf(values), np.nan, values)
+
+
 def by_target(values: Mapping[str, Column]) -> Column:
     """Gather one number per target into a map column."""
     entries = [part for target, value in values.items() for part in (F.lit(target), value)]
@@ -72,17 +103,33 @@ def by_target(values: Mapping[str, Column]) -> Column:
 
 def score_targets(rows: DataFrame, models: Mapping[str, Model], keep: Iterable[str]) -> DataFrame:
     """Give one row per input row and target: ``target_name``, ``run_id``, ``predicted``, ``actual``, ``residual``."""
-    inputs = columns_of(rows)
-    predicted = rows.withColumns({f"_predicted_{i}": model.predict(inputs) for i, model in enumerate(models.values())})
+    predictions = {name: model.predict(columns_of(rows)) for name, model in _by_column(models).items()}
+    return _scores(rows.withColumns(predictions), models, keep)
+
+
+def score_series(
+    series: Series, derived: Sequence[Feature], models: Mapping[str, Model], keep: Sequence[str]
+) -> DataFrame:
+    """Return the :func:`score_targets` of a series' rows with the ``derived`` features, in one pass over its blocks."""
+    actuals = [target for target in models if target in series.rows.columns and target not in keep]
+    return _scores(predict_along(series, derived, _by_column(models), [*keep, *actuals]), models, keep)
+
+
+def _by_column(models: Mapping[str, Model]) -> dict[str, Model]:
+    return {f"_predicted_{i}": model for i, model in enumerate(models.values())}
+
+
+def _scores(predicted: DataFrame, models: Mapping[str, Model], keep: Iterable[str]) -> DataFrame:
+    inputs = columns_of(predicted)
 
     def case(run_id: int | None = None, prediction: str = NULL_DOUBLE, actual: str = NULL_DOUBLE) -> dict[str, str]:
         return {"run_id": f"bigint({'NULL' if run_id is None else run_id})", "predicted": prediction, "actual": actual}
 
     cases = {
-        target: case(model.run_id, f"_predicted_{i}", f"double({inputs.get(target, NULL_DOUBLE)})")
-        for i, (target, model) in enumerate(models.items())
+        target: case(model.run_id, column, f"double({inputs.get(target, NULL_DOUBLE)})")
+        for (target, model), column in zip(models.items(), _by_column(models))
     }
-    scored = stack(predicted if cases else rows.limit(0), keep, "target_name", cases or {"": case()})
+    scored = stack(predicted if cases else predicted.limit(0), keep, "target_name", cases or {"": case()})
     return scored.withColumn("residual", F.expr(rounded("actual - predicted")))
 
 

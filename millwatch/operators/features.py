@@ -105,13 +105,18 @@ def block_features(block: pa.Table, features: Iterable[Feature]) -> Iterator[tup
             yield feature.name, shifted(values, rows) if feature.stat == "lag" else getattr(window, feature.stat)()
 
 
+def require_history(series: Series, features: Sequence[Feature]) -> None:
+    """Refuse a series whose blocks don't see as far back as the features look."""
+    if reach(features) > series.halo:
+        raise ValueError(f"The features look {reach(features)} rows back, beyond the halo of {series.halo}.")
+
+
 def add_features(series: Series, features: Sequence[Feature], where: str = "true") -> DataFrame:
     """Add the features to the rows that meet ``where``; all rows count as history.
 
     Lags alone are plain window functions. Rolling statistics take one Arrow pass over each block.
     """
-    if reach(features) > series.halo:
-        raise ValueError(f"The features look {reach(features)} rows back, beyond the halo of {series.halo}.")
+    require_history(series, features)
     if all(feature.stat == "lag" for feature in features):
         lags = {feature.name: series.lag(f"double({quoted(feature.column)})", feature.rows) for feature in features}
         return series.with_columns(lags).rows.where(where)

@@ -10,17 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwatch.columns import IRON, READING_KEYS, TARGETS
-from millwatch.functions.scalars import rounded, text
-from millwatch.functions.times import interval
+from millwatch.functions.scalars import NULL_DOUBLE, rounded, text
+from millwatch.functions.times import calendar, interval
 from millwatch.models.registry import FALLBACK, PRODUCTION, Registry, only_for
-from millwatch.models.scoring import Model, columns_of, features_of, predict_by, score_targets
+from millwatch.models.scoring import Model, features_of, predict_along, score_series, score_targets
 from millwatch.models.serving import Service, rejected, run_ids_of
 from millwatch.operators.charts import ALL_CHARTS, chart_points, fitted_charts, fleet_signal_summary
 from millwatch.operators.episodes import cusum_episodes
-from millwatch.operators.gold import fresh_rows, gold_rows
+from millwatch.operators.features import Feature
+from millwatch.operators.gold import derived_among, fresh_rows, gold_series
 from millwatch.operators.limits import Baseline
 from millwatch.operators.recurrences import RULES
-from millwatch.operators.series import CIRCUIT, SeriesSpec
+from millwatch.operators.series import CIRCUIT, Series, SeriesSpec
 from millwatch.operators.splits import TEST
 from millwatch.session import checkpoint, small_frame
 from millwatch.sources.requests import predict_requests
@@ -47,13 +48,18 @@ def _models_used(spark: SparkSession, models: Mapping[str, Model], alias: str) -
     return small_frame(spark, rows, "target_name string, alias_name string, run_id bigint")
 
 
+def _inputs_for(readings: DataFrame, models: Mapping[str, Model]) -> tuple[Series, list[Feature]]:
+    """Return the ordered readings with their calendar, and the features that the models need derived from them."""
+    features = features_of(models.values())
+    return gold_series(readings, features).with_columns(calendar("ts")), derived_among(features)
+
+
 def score_readings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, alias: str = PRODUCTION
 ) -> DataFrame:
     """Score every reading with each target's model. Writes ``predictions``, and ``models_used`` with null for none."""
     models = only_for(Registry.read(spark, data_dir).models(alias))
-    rows = gold_rows(timed_readings(spark, data_dir), features_of(models.values()))
-    scored = score_targets(rows, models, READING_KEYS)
+    scored = score_series(*_inputs_for(timed_readings(spark, data_dir), models), models, READING_KEYS)
     stored = Output(spark, out_dir).publish_all(predictions=scored, models_used=_models_used(spark, models, alias))
     return stored["predictions"]
 
@@ -122,12 +128,12 @@ def fallback_model_switch(spark: SparkSession, data_dir: str, target: str = IRON
     aliased = Registry.read(spark, data_dir).aliased_models([target], [PRODUCTION, FALLBACK])
     models = {alias: model for (_, alias), model in aliased.items()}
     readings = timed_readings(spark, data_dir).where(F.lit(PRODUCTION in models))
-    rows = gold_rows(readings, features_of(models.values()))
-    answers = {alias: predict_by(text(alias), models, columns_of(rows)) for alias in (PRODUCTION, FALLBACK)}
+    rows = predict_along(*_inputs_for(readings, models), models, [*READING_KEYS, target])
+    answers = [alias if alias in models else f"{NULL_DOUBLE} AS {alias}" for alias in (PRODUCTION, FALLBACK)]
     residual = rounded(f"{target} - {PRODUCTION}")
-    scored = rows.withColumns(answers).selectExpr(*READING_KEYS, *answers, f"{residual} AS residual")
+    scored = rows.selectExpr(*READING_KEYS, *answers, f"{residual} AS residual")
 
-    kept = ["reading_id", "ts", *answers]
+    kept = ["reading_id", "ts", PRODUCTION, FALLBACK]
     started = fitted_charts(checkpoint(scored), ["residual"], keep=kept, baseline=Baseline(min_values=0))
     persisted = f"cusum_signal_before AND previous_time >= onset.at + {interval(timedelta(hours=hours))}"
     served_by = f"IF({FALLBACK in models} AND {persisted}, {text(FALLBACK)}, {text(PRODUCTION)})"
