@@ -11,8 +11,8 @@ from millwatch.operators.charts import SHEWHART, annotate
 from millwatch.operators.features import numeric_columns
 from millwatch.operators.series import SeriesSpec
 from millwatch.plans.ingest import csv_load_files
-from millwatch.session import small_frame
-from millwatch.sources.exports import load_any_csv, load_csv, read_csv_lines
+from millwatch.session import setting, small_frame
+from millwatch.sources.exports import load_any_csv, load_csv, read_csv_lines, typed_lines
 from millwatch.sources.store import Output
 
 
@@ -91,3 +91,15 @@ def test_a_file_of_unknown_layout_can_be_charted(spark, tmp_path):
     (measure,) = numeric_columns(rows, exclude=["line_no"])
     charted = annotate(rows, measure, SHEWHART, SeriesSpec((), ("when", "line_no")))
     assert [row.line_no for row in charted.collect() if row[f"{measure}_rule_1"]] == [42]
+
+
+def test_a_long_file_is_parsed_by_several_tasks_even_if_headers_are_not_broadcast(tiny_blocks):
+    rows = [(1, 0, "Ore Pulp pH"), *((1, line_no, str(line_no)) for line_no in range(1, 801)), (2, 1, "no header")]
+    lines = small_frame(tiny_blocks, rows, "file_id bigint, line_no bigint, raw_text string")
+    with (
+        setting(tiny_blocks, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(tiny_blocks, "spark.sql.adaptive.enabled", "false"),
+    ):
+        typed = typed_lines(lines).selectExpr("file_id", "line_no", PH, "spark_partition_id() AS task").collect()
+    assert sorted(row[:3] for row in typed) == [*((1, n, n) for n in range(1, 801)), (2, 1, None)]
+    assert len({row.task for row in typed if row.file_id == 1}) > 1
