@@ -1,7 +1,9 @@
 """Removing runs of lines that the corpus holds more than once, in Spark SQL alone.
 
 Texts are cut into chunks of lines where their content says so, not at fixed counts, so a passage is cut alike
-wherever it stands. Hashes find the chunks that may be repeats; only those are moved and compared byte by byte.
+wherever it stands, except near its ends. Those, and passages too short to hold a chunk, are found through every
+pair of neighbouring lines. Hashes find the chunks and pairs that may be repeats; only those are moved and compared
+byte by byte.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from millwatch.session import checkpoint
 # The modulus and base of the rolling hash, small enough that no product overflows.
 _PRIME = (1 << 31) - 1
 _BASE = 48_271
+# A packed span is its start times this, plus its length. On structs, set operations would take quadratic time.
+_PACKING = 1 << 32
 _NO_SPANS = "CAST(array() AS array<struct<start: int, stop: int>>)"
 
 
@@ -27,7 +31,7 @@ class LineChunker:
     Every line break gets the polynomial rolling hash of the hashes of ``window`` lines, up to the one after it.
     A break is a boundary if that is less than at the ``radius`` breaks on either side. Chunks then have more
     than ``radius`` lines, and ``2 * radius + 1`` on average. Blank lines don't count, and go with the line above.
-    ``digest`` is SQL for the hash of a ``chunk``; a weak one costs time but can't change the result.
+    ``digest`` is SQL for the hash of a ``chunk`` or pair of lines; a weak one costs time but can't change the result.
     """
 
     window: int = 2
@@ -45,7 +49,7 @@ class LineChunker:
         is_boundary = " AND ".join([f"i > {self.radius} AND i < n - {self.radius}", *is_least])
         return let(
             f"IF(n > 1, {_spans('array(0) || cuts', f'cuts || array(size({lines}))')}, {_NO_SPANS})",
-            filled=rf"filter(sequence(0, size({lines}) - 1), i -> {lines}[i] RLIKE '\\S')",
+            filled=_filled(lines),
             n="size(filled)",
             hashes=f"transform(filled, i -> pmod(xxhash64({lines}[i]), {_PRIME}))",
             rolled=f"transform(sequence(0, n - 1), i -> ({' + '.join(terms)}) % {_PRIME})",
@@ -54,12 +58,12 @@ class LineChunker:
 
 
 def remove_repeated_lines(docs: DataFrame, chunker: LineChunker = LineChunker()) -> DataFrame:
-    """Remove every chunk of at least two non-blank lines whose very bytes occur earlier in the corpus.
+    """Remove every passage of at least two non-blank lines whose very bytes occur earlier in the corpus.
 
     Earlier means a smaller ``doc_id``, null counting as the greatest, or higher up in the same text. All rows
-    and columns stay. ``text`` loses the repeats and may end up empty; ``removed_lines`` lists their ``start``
-    and exclusive ``stop``, counted from 0, and ``n_removed_lines`` sums them. Input columns of these two names
-    are replaced.
+    and columns stay. ``text`` loses the repeats and may end up empty; ``removed_lines`` lists the ``start``
+    and exclusive ``stop`` of each unbroken stretch that went, counted from 0, and ``n_removed_lines`` sums them.
+    Input columns of these two names are replaced. Blank lines around a passage go only with a repeated chunk.
 
     Null, empty and one-line texts stay as they are. Rows that agree in id and text are one document and get the
     same result; the hash of the text orders those that share only the id. No rows give no rows.
@@ -70,17 +74,16 @@ def remove_repeated_lines(docs: DataFrame, chunker: LineChunker = LineChunker())
     lines = rf"split({row}.text, '\n')"
     marked = sealed.join(checkpoint(_suspects(docs, chunker)), "doc_key", "left")
 
-    spelled_out = f"transform(suspects, span -> named_struct('span', span, 'chunk', {_text_of('span')}))"
+    spelled_out = f"transform(suspects, span -> named_struct('span', span, 'chunk', {_text_of(_numbers('span'))}))"
     chunks = marked.where("suspects IS NOT NULL").selectExpr("doc_key", f"inline({let(spelled_out, lines=lines)})")
     firsts = chunks.groupBy(*named(digest=chunker.digest), "chunk").agg(*named(first="min(struct(doc_key, span))"))
     originals = firsts.groupBy("first.doc_key").agg(*named(originals="collect_list(first.span)"))
 
-    # On whole spans rather than numbers, array_except would take quadratic time.
-    ends = (f"sort_array(array_except(suspects.{end}, nvl(originals.{end}, array())))" for end in ("start", "stop"))
-    repeats = f"nvl({_spans(*ends)}, {_NO_SPANS}) AS repeats"
+    repeats = f"nvl({_merged('array_except(suspects, nvl(originals, array()))')}, {_NO_SPANS}) AS repeats"
     decided = marked.join(originals, "doc_key", "left").selectExpr("sealed", repeats)
+    gap_text = _text_of("sequence(gap.start, gap.stop - 1)")
     remaining = let(
-        rf"array_join(transform(filter(gaps, gap -> gap.start < gap.stop), gap -> {_text_of('gap')}), '\n')",
+        rf"array_join(transform(filter(gaps, gap -> gap.start < gap.stop), gap -> {gap_text}), '\n')",
         lines=lines,
         gaps=_spans("array(0) || repeats.stop", "repeats.start || array(size(lines))"),
     )
@@ -93,12 +96,12 @@ def remove_repeated_lines(docs: DataFrame, chunker: LineChunker = LineChunker())
 
 
 def _suspects(docs: DataFrame, chunker: LineChunker) -> DataFrame:
-    """List, per ``doc_key``, the spans of the chunks whose digest occurs more than once."""
-    digest = let(chunker.digest, chunk=_text_of("span"))
+    """List, per ``doc_key``, the packed spans of the chunks and pairs whose digest occurs more than once."""
+    digest = let(chunker.digest, chunk=_text_of(_numbers("span")))
     digests = let(
         f"transform(spans, span -> named_struct('span', span, 'digest', {digest}))",
         lines=r"split(nvl(text, ''), '\n')",
-        spans=chunker.spans("lines"),
+        spans=f"array_union({_packed(chunker.spans('lines'))}, {_packed(_pairs('lines'))})",
     )
     keyed = docs.selectExpr(f"{DOC_KEY} AS doc_key", "text")
     chunks = checkpoint(keyed.selectExpr("doc_key", f"inline({digests})"))
@@ -107,10 +110,38 @@ def _suspects(docs: DataFrame, chunker: LineChunker) -> DataFrame:
     return suspects.groupBy("doc_key").agg(*named(suspects="collect_set(span)"))
 
 
+def _filled(lines: str) -> str:
+    return rf"filter(sequence(0, size({lines}) - 1), i -> {lines}[i] RLIKE '\\S')"
+
+
+def _pairs(lines: str) -> str:
+    """SQL for the span from each non-blank line through the next. A repeated passage is covered by repeated pairs."""
+    pair = "named_struct('start', filled[i], 'stop', line_no + 1)"
+    return let(f"transform(slice(filled, 2, size(filled)), (line_no, i) -> {pair})", filled=_filled(lines))
+
+
+def _packed(spans: str) -> str:
+    return f"transform({spans}, span -> span.start * {_PACKING} + (span.stop - span.start))"
+
+
+def _numbers(packed: str) -> str:
+    """SQL for the numbers of the lines in a packed span."""
+    return f"sequence(int({packed} DIV {_PACKING}), int({packed} DIV {_PACKING} + {packed} % {_PACKING}) - 1)"
+
+
+def _merged(packed: str) -> str:
+    """SQL for the unbroken stretches of lines that an array of packed spans covers, in order."""
+    return let(
+        _spans("sort_array(array_except(covered, below))", "sort_array(array_except(below, covered))"),
+        covered=f"flatten(transform({packed}, span -> {_numbers('span')}))",
+        below="transform(covered, line_no -> line_no + 1)",
+    )
+
+
 def _spans(starts: str, stops: str) -> str:
     return f"zip_with({starts}, {stops}, (a, b) -> named_struct('start', a, 'stop', b))"
 
 
-def _text_of(span: str) -> str:
+def _text_of(numbers: str) -> str:
     # Unlike this, slice() would copy all of a text's lines for each of its chunks.
-    return rf"array_join(transform(sequence({span}.start, {span}.stop - 1), i -> lines[i]), '\n')"
+    return rf"array_join(transform({numbers}, i -> lines[i]), '\n')"

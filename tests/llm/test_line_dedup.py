@@ -1,5 +1,7 @@
 """Repeated runs of lines go wherever they stand, and nothing else does."""
 
+from itertools import groupby, product
+
 import pytest
 import xxhash
 
@@ -20,6 +22,9 @@ ROWS = [
     (27, "two\nlines"),
     (27, "two\nlines"),
     (28, "two\nlines "),
+    (29, "before\nupper\n\nlower\n\nafter"),
+    (30, "\nupper\n\nlower\nother"),
+    (31, "upper\n \nlower"),
     *ODD_ROWS,
 ]
 
@@ -39,16 +44,24 @@ def plain_chunks(text_lines, window, radius):
 
 
 def plain_dedup(rows, window, radius):
-    seen, results = set(), {}
+    seen, seen_passages, results = set(), set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
-        text_lines, kept, removed = (text or "").split("\n"), [], []
+        text_lines, gone = (text or "").split("\n"), set()
         for start, stop in plain_chunks(text_lines, window, radius):
             chunk = tuple(text_lines[start:stop])
             if chunk in seen and sum(bool(line.strip()) for line in chunk) > 1:
-                removed.append((start, stop))
-            else:
-                kept += chunk
+                gone.update(range(start, stop))
             seen.add(chunk)
+        filled = [at for at, line in enumerate(text_lines) if line.strip()]
+        for number, start in enumerate(filled):
+            for last in filled[number + 1 : number + 8]:
+                passage = tuple(text_lines[start : last + 1])
+                if passage in seen_passages:
+                    gone.update(range(start, last + 1))
+                seen_passages.add(passage)
+        kept = [line for at, line in enumerate(text_lines) if at not in gone]
+        stretches = [list(run) for is_gone, run in groupby(range(len(text_lines)), gone.__contains__) if is_gone]
+        removed = [(run[0], run[-1] + 1) for run in stretches]
         n_removed = sum(stop - start for start, stop in removed)
         results[doc_id, text] = (doc_id, text and "\n".join(kept), removed, n_removed)
     return [results[row] for row in rows]
@@ -64,10 +77,21 @@ def test_the_result_equals_a_plain_loop_however_weak_the_digest(spark, chunker):
     assert {(row["a.b"], row.lines) for row in found} == {("extra", "extra")}
 
     n_removed = {row.doc_id: row.n_removed_lines for row in found}
-    assert all(n_removed[shifted] >= len(PASSAGE) / 2 for shifted in range(2, 9))
+    assert all(n_removed[shifted] == len(PASSAGE) for shifted in range(2, 9))
     assert n_removed[22] == 8 and not any(n_removed[clean] for clean in (1, 21, 24, 26, 27, 28, 905))
 
 
+def test_a_short_passage_goes_whole_wherever_it_stands(spark):
+    rows, expected = [], {}
+    for n, (length, above, below) in enumerate(product(range(2, 9), range(4), (0, 3))):
+        passage, own = lines(1000 + n, length), lines(2000 + n, above + below)
+        original = "\n".join(lines(3000 + n, 2) + passage + lines(4000 + n, 2))
+        rows += [(n, original), (100 + n, "\n".join(own[:above] + passage + own[above:]))]
+        expected |= {n: (original, []), 100 + n: ("\n".join(own), [(above, above + length)])}
+    found = remove_repeated_lines(frame(spark, rows)).collect()
+    assert {row.doc_id: (row.text, row.removed_lines) for row in found} == expected
+
+
 def test_the_texts_are_shuffled_once(spark):
     result = remove_repeated_lines(frame(spark, ROWS[:8]))
     result.collect()
