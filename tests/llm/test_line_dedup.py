@@ -92,6 +92,14 @@ def test_a_short_passage_goes_whole_wherever_it_stands(spark):
     assert {row.doc_id: (row.text, row.removed_lines) for row in found} == expected
 
 
+def test_a_run_of_identical_lines_keeps_only_its_first(spark):
+    lengths = (3, 6, 181, 50_000)
+    rows = [(n, "\n".join([f"above {n}", *[f"again {n}"] * n, f"below {n}"])) for n in lengths]
+    found = remove_repeated_lines(frame(spark, rows)).collect()
+    expected = {n: (f"above {n}\nagain {n}\nbelow {n}", [(2, n + 1)]) for n in lengths}
+    assert {row.doc_id: (row.text, row.removed_lines) for row in found} == expected
+
+
 def test_the_texts_are_shuffled_once(spark):
     result = remove_repeated_lines(frame(spark, ROWS[:8]))
     result.collect()
