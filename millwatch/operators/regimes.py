@@ -3,8 +3,9 @@
 Where a regime ends decides what the next one is fitted on, so no summary of a block can be composed ahead
 of time. Instead all blocks are walked at once from a guessed state, and a block is walked again whenever
 its predecessor turns out to leave another one. Walks from different starts usually end a regime at the same
-value and agree from there on. Where they don't, as on a steadily drifting sensor, the rest of the track is
-streamed through once, in order and one block at a time. Either way the result is exact and the work linear.
+value and agree from there on. Where they don't, as on a steadily drifting sensor, each run of unsettled blocks
+is streamed through in order, separate runs side by side. Runs that then don't fit together are joined and followed
+again, at most half as many each time. Either way the result is exact.
 """
 
 from __future__ import annotations
@@ -149,13 +150,35 @@ def _settle(
 
 
 def _true_states(walked: DataFrame, tracks: Tracks, settings: RegimeSettings) -> DataFrame:
-    """Return the state ``entering`` each block from a track's first unsettled one on, by following them in order."""
+    """Return the true state ``entering`` the blocks that need another walk, by following runs until all fit."""
     place = [*tracks.keys, BLOCK]
-    marked = walked.select(*place, "entering", *named(prior=f"lag(leaving) {tracks.over()}"))
-    first_wrong = f"min(IF(prior <=> entering, NULL, {BLOCK})) {tracks.over()} AS first"
-    rest = marked.selectExpr("*", first_wrong).where("first IS NOT NULL")
-    rest = rest.selectExpr(*place, f"IF({BLOCK} = first, prior, NULL) AS entering")
-    schema = rest.schema.toNullable()
+    states = walked.selectExpr(*place, "entering", "leaving", f"{BLOCK} AS run", "false AS is_changed")
+    while True:
+        runs = checkpoint(_unsettled_runs(states, tracks))
+        settled, unsettled = runs.where("run IS NULL").drop("prior"), runs.where("run IS NOT NULL")
+        if unsettled.isEmpty():
+            return settled.where("is_changed").select(*place, "entering")
+        states = _follow_runs(unsettled, tracks, settings).unionByName(settled)
+
+
+def _unsettled_runs(states: DataFrame, tracks: Tracks) -> DataFrame:
+    """Regroup runs of blocks, each named by its first block, and add ``prior``, the state left by the block before.
+
+    A run is wrong if it wasn't entered from that state. Neighbouring wrong runs become one, together with the right
+    ones after them, which a correction may reach. So each round at least halves the runs. Blocks ahead of a track's
+    first wrong run are final, and their ``run`` is null.
+    """
+    marked = states.withColumn("prior", F.expr(f"lag(leaving) {tracks.over()}"))
+    is_wrong = f"IF({BLOCK} = run, NOT (prior <=> entering), NULL)"
+    follows_wrong = f"nvl(last({is_wrong}) IGNORE NULLS {tracks.over(BEFORE)}, false)"
+    marked = marked.withColumn("_opens", F.expr(f"{is_wrong} AND NOT {follows_wrong}"))
+    return marked.withColumn("run", F.expr(f"max(IF(_opens, {BLOCK}, NULL)) {tracks.over()}")).drop("_opens")
+
+
+def _follow_runs(runs: DataFrame, tracks: Tracks, settings: RegimeSettings) -> DataFrame:
+    """Follow all runs side by side, each from the state before it. Only blocks entered differently are walked."""
+    place = [*tracks.keys, BLOCK]
+    schema = runs.drop("prior").schema.toNullable()
     arrow_schema = to_arrow_schema(schema)
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,12 +186,16 @@ def _true_states(walked: DataFrame, tracks: Tracks, settings: RegimeSettings) ->
         for batch in batches:
             blocks = batch.drop_columns("value").to_pylist()
             for block, values in zip(blocks, batch["value"]):
-                block["entering"] = state = block["entering"] or state
-                state = _leaving(list(_walk_block(values.values.to_numpy(), state, settings)), state)
+                if block[BLOCK] == block["run"]:
+                    state = block["prior"]
+                if state != block["entering"]:
+                    steps = list(_walk_block(values.values.to_numpy(), state, settings))
+                    block.update(entering=state, leaving=_leaving(steps, state), is_changed=True)
+                state = block["leaving"]
             yield pa.RecordBatch.from_pylist(blocks, arrow_schema)
 
-    values = attach(tracks.blocks.select(*place, "value"), rest, place, max_facts=tracks.n_blocks)
-    return values.repartition(*tracks.keys).sortWithinPartitions(*place).mapInArrow(follow, schema)
+    values = attach(tracks.blocks.select(*place, "value"), runs, place, max_facts=tracks.n_blocks)
+    return values.repartition(tracks.tasks, *tracks.keys, "run").sortWithinPartitions(*place).mapInArrow(follow, schema)
 
 
 def _better_guesses(walked: DataFrame, tracks: Tracks) -> DataFrame:

@@ -1,5 +1,7 @@
 """Control charts on hand-made series, and against plain loops."""
 
+from itertools import pairwise
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -150,6 +152,27 @@ def test_a_drifting_sensor_takes_few_passes_however_many_blocks_it_has(tiny_bloc
     assert len(guesses) <= 3
 
 
+@pytest.mark.parametrize("step", [1000, 0], ids=["steps_between", "flat_between"])
+def test_separate_drifts_of_one_track_are_followed_in_separate_tasks(tiny_blocks, monkeypatch, step):
+    frames = type(tiny_blocks.range(0))
+    followed, map_in_arrow = [], frames.mapInArrow
+
+    def watched(blocks, work, schema):
+        if work.__name__ == "follow":
+            followed.append(blocks)
+        return map_in_arrow(blocks, work, schema)
+
+    monkeypatch.setattr(frames, "mapInArrow", watched)
+    rises = np.tile([*[0.2] * 400, *[0] * 200, step, *[0] * 199], 6)
+    noise = np.where(rises, np.random.default_rng(5).normal(0, 1, len(rises)), np.resize([1, -1], len(rises)))
+    values = (rises.cumsum() + noise).tolist()
+    segments = sorted(regime_segments(tracks(tiny_blocks, drifts=values), "id", "ts", RegimeSettings(17, 6)).collect())
+    assert [(row.n_values, row.shifted) for row in segments] == regimes_by_loop(values, 17, 6)
+    assert followed[0].selectExpr("spark_partition_id()").distinct().count() > 1
+    n_runs = [blocks.select("run").distinct().count() for blocks in followed]
+    assert n_runs[0] >= 6 and len(n_runs) > 1 and all(2 * later <= earlier for earlier, later in pairwise(n_runs))
+
+
 def test_known_limits_are_used_as_given_and_values_without_any_get_nulls(spark):
     values = [("a", 1, 12.0), ("a", 2, None), ("a", 3, 17.0), ("b", 1, 5.0)]
     rows = small_frame(spark, values, "k string, i int, x double")
