@@ -2,67 +2,91 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import RDD
+from pyspark.sql import DataFrame, Row
 
 from millwatch.functions.scalars import quoted
 from millwatch.models.scoring import LinearModel
 from millwatch.operators.features import numbers
 from millwatch.session import checkpoint
 
+_SHARDS_PER_TASK = 12
 
-def _packed(columns: Sequence[pa.Array | pa.ChunkedArray]) -> dict[str, list[bytes]]:
-    return {"matrix": [np.column_stack(list(map(numbers, columns))).tobytes()]}
+
+def _matrix(columns: Sequence[pa.Array]) -> np.ndarray:
+    return np.column_stack(list(map(numbers, columns)))
 
 
 @dataclass(frozen=True)
 class Examples:
     """Complete rows packed as matrices of bounded size, inputs first, so that a pass over them converts nothing."""
 
-    matrices: DataFrame
+    matrices: RDD[np.ndarray]
     n_inputs: int
     n_targets: int
 
     @classmethod
     def of(cls, rows: DataFrame, inputs: Sequence[str], targets: Sequence[str]) -> Examples:
         """Pack and store the rows."""
+        width = len(inputs) + len(targets)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (pa.record_batch(_packed(batch.columns)) for batch in batches)
+            return (pa.record_batch({"matrix": [_matrix(batch.columns).tobytes()]}) for batch in batches)
 
-        packed = rows.selectExpr(*map(quoted, [*inputs, *targets])).mapInArrow(pack, "matrix binary")
-        return cls(checkpoint(packed), len(inputs), len(targets))
+        packed = checkpoint(rows.selectExpr(*map(quoted, [*inputs, *targets])).mapInArrow(pack, "matrix binary"))
+        return cls(packed.rdd.map(lambda row: np.frombuffer(row.matrix).reshape(-1, width)), len(inputs), len(targets))
 
     @classmethod
     def shuffled(
         cls, rows: DataFrame, inputs: Sequence[str], targets: Sequence[str], row_id: str, n_shards: int
     ) -> Examples:
-        """Pack the rows as one matrix per shard. Their ids alone decide their shard and their order within it."""
-
-        def pack(shard: pa.Table) -> pa.Table:
-            return pa.table(_packed(shard.sort_by("_lot").columns[2:]))
-
-        lot = f"xxhash64({quoted(row_id)})"
-        columns = map(quoted, [*inputs, *targets])
-        dealt = rows.selectExpr(f"pmod({lot}, {n_shards}) AS _shard", f"{lot} AS _lot", *columns)
-        return cls(checkpoint(dealt.groupBy("_shard").applyInArrow(pack, "matrix binary")), len(inputs), len(targets))
+        """Pack the rows as one matrix per shard. Their ids alone decide their shard and their order within it.
+
+        Shards that don't fit in memory are read again from the shuffle that dealt them, their only copy on disk.
+        """
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        n_tasks = max(min(cores, n_shards), math.ceil(n_shards / _SHARDS_PER_TASK))
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                lots, matrix = batch[0].to_numpy(), _matrix(batch.columns[1:])
+                homes = (lots % n_shards % n_tasks).astype(np.int32)
+                order = np.argsort(homes, kind="stable")
+                tasks, starts = np.unique(homes[order], return_index=True)
+                shares = np.split(order, starts[1:])
+                cells = ([values[share].tobytes() for share in shares] for values in (lots, matrix))
+                yield pa.record_batch([tasks, *cells], names=["task", "lots", "matrix"])
+
+        def gather(shares: Iterable[Row]) -> Iterator[np.ndarray]:
+            lots, cells = bytearray(), bytearray()
+            for share in shares:
+                lots += share.lots
+                cells += share.matrix
+            lots = np.frombuffer(lots, np.int64)
+            order = np.argsort(lots)
+            shards = lots[order] % n_shards
+            for shard in np.unique(shards):
+                yield np.frombuffer(cells).reshape(len(lots), -1)[order[shards == shard]]
+
+        drawn = rows.selectExpr(f"xxhash64({quoted(row_id)}) AS _lot", *map(quoted, [*inputs, *targets]))
+        dealt = drawn.mapInArrow(deal, "task int, lots binary, matrix binary").repartitionById(n_tasks, "task")
+        return cls(dealt.rdd.mapPartitions(gather).cache(), len(inputs), len(targets))
 
     def total(self, contribution: Callable[[Iterator[list[np.ndarray]]], np.ndarray]) -> np.ndarray:
         """Add up the vector that each task makes of its pairs of an input and a target matrix."""
         n_inputs = self.n_inputs
-        width = self.n_inputs + self.n_targets
-
-        def contribute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            cells = (np.frombuffer(matrix.as_py()) for batch in batches for matrix in batch["matrix"])
-            vector = contribution(np.hsplit(each.reshape(-1, width), [n_inputs]) for each in cells)
-            yield pa.record_batch({"index": np.arange(len(vector)), "value": vector})
+        parts = self.matrices.mapPartitions(lambda own: [contribution(np.hsplit(each, [n_inputs]) for each in own)])
+        return parts.treeReduce(np.add)
 
-        parts = self.matrices.mapInArrow(contribute, "index bigint, value double")
-        return parts.groupBy("index").sum("value").toArrow().sort_by("index")[1].to_numpy()
+    def release(self) -> None:
+        """Let Spark drop the rows and the shuffles behind them. A later pass would compute them again."""
+        self.matrices.unpersist().cleanShuffleDependencies(blocking=True)
 
 
 def fit_ridge(examples: Examples, penalty: float = 1.0) -> np.ndarray:

@@ -17,6 +17,7 @@ from itertools import starmap
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from millwatch.functions.scalars import named, quoted
 from millwatch.models.linear import Examples, fit_ridge
 from millwatch.models.scoring import Model
 from millwatch.operators.features import Feature, add_features
@@ -58,6 +59,13 @@ def pooled_windows(rows: DataFrame, spec: SeriesSpec, inputs: Sequence[str], set
     )
 
 
+def count_windows(rows: DataFrame, spec: SeriesSpec, settings: SequenceSettings) -> dict[str, int]:
+    """Count the :func:`pooled_windows` of each ``split``, a key of the series, without pooling any."""
+    places = rows.select(*map(quoted, [*spec.keys, *spec.order])).distinct()
+    per_series = places.groupBy(*map(quoted, spec.keys)).agg(*named(n=f"greatest(count(*) - {settings.length - 1}, 0)"))
+    return dict(per_series.groupBy("split").sum("n").collect())
+
+
 @dataclass(frozen=True, eq=False)
 class Network:
     """A linear map plus one hidden layer, from ``features`` to ``targets``, with all parameters in one vector."""
@@ -152,26 +160,32 @@ def _validate(network: Network, val: Examples) -> np.ndarray:
 
 
 def fit_network(
-    windows: DataFrame,
-    row_id: str,
-    features: Sequence[str],
+    rows: DataFrame,
+    spec: SeriesSpec,
+    inputs: Sequence[str],
     targets: Sequence[str],
     settings: SequenceSettings = SequenceSettings(),
 ) -> tuple[Network | None, int, DataFrame]:
-    """Train on pooled windows that have a column ``split``, keeping the pass with the lowest validation RMSE.
+    """Train on the windows of series that have ``split`` as a key, keeping the pass with the lowest validation RMSE.
 
     Returns the network (none without train windows), the number of that pass, and each pass's metrics.
-    Without validation windows the train loss decides.
+    Without validation windows the train loss decides. The spec's last order column is a row's id.
     """
-    spark, history = windows.sparkSession, []
+    spark, history = rows.sparkSession, []
     schema = "pass_no int, train_loss double, target_name string, val_rmse double, val_mae double, val_r2 double"
-    ((n_train, n_val),) = windows.selectExpr(f"count_if({TRAIN})", f"count_if({VAL})").collect()
+    counts = count_windows(rows, spec, settings)
+    n_train, n_val = counts.get("train"), counts.get("val")
     if not n_train:
         return None, 0, small_frame(spark, history, schema)
 
+    def windows(split: str) -> DataFrame:
+        return pooled_windows(rows.where(split), spec, inputs, settings)
+
+    features = [feature.name for feature in settings.pooled(inputs)]
+    n_shards = math.ceil(n_train / settings.shard_rows)
     # Mixing the windows gives every shard a like sample of all circuits, without which averaging works badly.
-    train = Examples.shuffled(windows.where(TRAIN), features, targets, row_id, math.ceil(n_train / settings.shard_rows))
-    val = Examples.of(windows.where(VAL), features, targets)
+    train = Examples.shuffled(windows(TRAIN), features, targets, spec.order[-1], n_shards)
+    val = Examples.of(windows(VAL), features, targets) if n_val else None
     linear = fit_ridge(train, penalty=settings.weight_decay * n_train)
     hidden = np.random.default_rng(settings.seed).normal(0, len(linear) ** -0.5, len(linear) * settings.hidden_units)
     parameters = np.concatenate([linear.ravel(), hidden, np.zeros(settings.hidden_units * len(targets))])
@@ -186,4 +200,5 @@ def fit_network(
             best, best_pass, best_error = network, number, error
         elif number - best_pass >= settings.patience:
             break
+    train.release()
     return best, best_pass, nullify_non_finite(small_frame(spark, history, schema))

@@ -100,9 +100,9 @@ def chart_on_demand(spark: SparkSession, data_dir: str, out_dir: str | None = No
     is_known = f"{is_among('measure_name', MEASURES)} AND {is_among('chart_type', SIGNAL_OF)}"
     asked_about = timed_readings(spark, data_dir).join(requests.where(is_known), "circuit_id", "left_semi")
     series = Series.of(asked_about, CIRCUIT, distinct=True)
-    tracks = Tracks.of(series, MEASURES, ["reading_id", "ts"], label="measure_name")
-    fitted = with_limits(tracks.for_requests(requests.where(is_known), "chart_id"), REQUESTED_BASELINE)
-    fitted = fitted.with_blocks(checkpoint(fitted.blocks.drop("baseline")))
+    kept = ["reading_id", "ts"]
+    tracks = Tracks.for_requests(series, MEASURES, kept, requests.where(is_known), "chart_id", "measure_name")
+    fitted = with_limits(tracks, REQUESTED_BASELINE)
 
     points = Output(spark, out_dir).publish("chart_points", charts.drawn_points(charts.start_charts(fitted)))
     counts = points.groupBy("chart_id").agg(*named(n_points="count(*)", n_signals="count_if(signal)"))

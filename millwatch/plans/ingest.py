@@ -95,4 +95,4 @@ def exports_to_gold(
     layers.append_bronze(EXPORT_LINES.read(spark, data_dir))
     layers.upsert_silver(layers.bronze.read())
     features = build_features(layers.silver.read(), config, SeriesSpec(("circuit_id",), ("ts",)))
-    return output.daily("export_gold", "ts").replace(features)
+    return output.daily("export_gold", "ts", gather=False).replace(features)
