@@ -10,7 +10,7 @@ from millwatch.columns import PH
 from millwatch.models.boosting import BoostingSettings
 from millwatch.models.linear import Examples
 from millwatch.models.sequence import SequenceSettings
-from millwatch.operators import joins, tracks
+from millwatch.operators import features, gold, joins, tracks
 from millwatch.plans import charts, charts_sql, datasets, ingest, training
 from millwatch.session import task_count
 from millwatch.sources import store
@@ -136,3 +136,21 @@ def test_stored_gold_features_are_written_without_a_shuffle(spark, tmp_path, wid
 def test_training_on_all_rows_stores_features_only_as_bins(spark, odd_dir, checkpoints):
     predictions = training.train_boosted_all_rows(spark, odd_dir, settings=BoostingSettings(max_trees=3))
     assert 0 < sum(size for _, size in checkpoints) < 400 * predictions.select("reading_id").distinct().count()
+
+
+@pytest.fixture
+def feature_cells(spark, monkeypatch):
+    """Counts the values of derived features that are handed from Python to Spark."""
+    count, nullable = spark.sparkContext.accumulator(0), features.nullable
+
+    def counted(values):
+        count.add(len(values))
+        return nullable(values)
+
+    monkeypatch.setattr(features, "nullable", counted)
+    return count
+
+
+def test_retraining_builds_wide_rows_only_for_binning_and_for_testing(spark, odd_dir, feature_cells):
+    report, _ = training.retrain_and_register(spark, odd_dir, settings=BoostingSettings(max_trees=3)).collect()
+    assert 0 < feature_cells.value <= 2 * (report.n_train + report.n_val + 2 * report.n_test) * len(gold.DERIVED)
