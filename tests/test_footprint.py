@@ -154,3 +154,9 @@ def feature_cells(spark, monkeypatch):
 def test_retraining_builds_wide_rows_only_for_binning_and_for_testing(spark, odd_dir, feature_cells):
     report, _ = training.retrain_and_register(spark, odd_dir, settings=BoostingSettings(max_trees=3)).collect()
     assert 0 < feature_cells.value <= 2 * (report.n_train + report.n_val + 2 * report.n_test) * len(gold.DERIVED)
+
+
+def test_training_on_all_rows_builds_wide_rows_only_for_binning(spark, odd_dir, feature_cells):
+    predictions = training.train_boosted_all_rows(spark, odd_dir, settings=BoostingSettings(max_trees=3))
+    n_seen = predictions.where("split <> 'test'").select("reading_id").distinct().count()
+    assert 0 < feature_cells.value <= 2 * n_seen * len(gold.DERIVED)
