@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pytest
 
-from millwatch.columns import PH
+from millwatch.columns import PH, TARGETS
 from millwatch.models.boosting import BoostingSettings
 from millwatch.models.linear import Examples
 from millwatch.models.sequence import SequenceSettings
@@ -160,3 +160,13 @@ def test_training_on_all_rows_builds_wide_rows_only_for_binning(spark, odd_dir,
     predictions = training.train_boosted_all_rows(spark, odd_dir, settings=BoostingSettings(max_trees=3))
     n_seen = predictions.where("split <> 'test'").select("reading_id").distinct().count()
     assert 0 < feature_cells.value <= 2 * n_seen * len(gold.DERIVED)
+
+
+def test_rows_chosen_from_a_feature_table_are_not_stored_uncompressed(spark, tmp_path, checkpoints):
+    labels = (f"double(id % 7) AS {target}" for target in TARGETS)
+    table = spark.range(400).selectExpr("id AS reading_id", "double(id % 7) AS flow", *labels)
+    splits = spark.range(0, 400, 2).selectExpr("id AS reading_id", "IF(id < 300, 'train', 'test') AS split")
+    output = Output(spark, tmp_path)
+    predictions = training.train_from_table(table, splits, "flows", output, BoostingSettings(max_trees=2))
+    assert predictions.count() == 2 * output.table("training_rows").read().count() == 400
+    assert not any("flow" in columns for columns, _ in checkpoints)
