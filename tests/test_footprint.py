@@ -170,3 +170,9 @@ def test_rows_chosen_from_a_feature_table_are_not_stored_uncompressed(spark, tmp
     predictions = training.train_from_table(table, splits, "flows", output, BoostingSettings(max_trees=2))
     assert predictions.count() == 2 * output.table("training_rows").read().count() == 400
     assert not any("flow" in columns for columns, _ in checkpoints)
+
+
+def test_stored_bins_take_less_than_a_byte_each(spark, odd_dir, checkpoints):
+    predictions = training.train_per_circuit(spark, odd_dir, settings=BoostingSettings(max_trees=3))
+    (size,) = (size for columns, size in checkpoints if "bins" in columns)
+    assert 0 < size < 0.75 * len(gold.FEATURES) * predictions.select("reading_id").distinct().count()
