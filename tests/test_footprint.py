@@ -1,5 +1,6 @@
 """Jobs keep no more on disk than their results need. All readings and requests here are made up for the tests."""
 
+from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -176,3 +177,13 @@ def test_stored_bins_take_less_than_a_byte_each(spark, odd_dir, checkpoints):
     predictions = training.train_per_circuit(spark, odd_dir, settings=BoostingSettings(max_trees=3))
     (size,) = (size for columns, size in checkpoints if "bins" in columns)
     assert 0 < size < 0.75 * len(gold.FEATURES) * predictions.select("reading_id").distinct().count()
+
+
+def test_folds_are_split_without_moving_or_storing_their_rows(either_way, checkpoints):
+    ts = "timestamp_ntz'2024-01-01' + make_interval(0, 0, int(id DIV 20)) AS ts"
+    rows = either_way.range(60).selectExpr("-id AS reading_id", ts).selectExpr("*", "date(ts) AS own_week")
+    folds = training._in_each_fold(rows, {date(2024, 1, 8): 20, date(2024, 1, 15): 40})
+    assert not checkpoints and "Exchange" not in plan_of(folds)
+    held_out = sorted((row.week_start.day, -row.reading_id) for row in folds.where("split = 'val'").collect())
+    assert held_out == [*((8, n) for n in range(3)), *((15, n) for n in range(20, 26))]
+    assert dict(folds.groupBy("split").count().collect()) == {"train": 17 + 34, "val": 3 + 6, "test": 20 + 20}
