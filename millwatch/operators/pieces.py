@@ -48,7 +48,8 @@ class CutPlan:
     def sampled(cls, rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], piece_rows: int) -> CutPlan:
         """Propose pieces of about ``piece_rows`` for the series that are well over that length."""
         places = rows.selectExpr(f"struct({_listed(keys)}) AS _series", f"{_place(order)} AS first")
-        sample = places.sample(min(SAMPLES_PER_PIECE / piece_rows, 1.0), seed=0).groupBy("_series", "first").count()
+        share = min(SAMPLES_PER_PIECE / piece_rows, 1.0)
+        sample = places.sample(fraction=share, seed=0).groupBy("_series", "first").count()
         in_order = ", ".join(f"first.by_{index} NULLS LAST" for index in range(len(order)))
         ranked = sample.selectExpr(
             "_series",

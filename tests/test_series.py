@@ -9,6 +9,7 @@ import pytest
 
 from millwatch.operators.asof import asof_join
 from millwatch.operators.joins import MAX_BROADCAST_ROWS, attach, salted_join
+from millwatch.operators.pieces import CutPlan
 from millwatch.operators.series import BEFORE, POS, SO_FAR, WHOLE, Running, Series, SeriesSpec
 from millwatch.session import small_frame
 
@@ -126,3 +127,8 @@ def test_a_popular_piece_of_data_is_spread_over_tasks(spark):
 def test_facts_are_broadcast_only_under_a_counted_bound(spark, bound, hinted):
     joined = attach(spark.range(9), spark.range(3), ["id"], max_facts=bound)
     assert ("broadcast" in joined._jdf.queryExecution().analyzed().toString()) == hinted
+
+
+def test_the_same_rows_are_cut_in_the_same_places(spark):
+    first, second = (CutPlan.sampled(spark.range(5000), (), ("id",), 500).entries for _ in range(2))
+    assert len(first) > 1 and first.equals(second)
