@@ -101,7 +101,7 @@ class Tracks:
         A block is stored once for a whole batch of requests. Each request's own copy exists only in memory.
         """
         keys, place = list(series.spec.keys), [*series.spec.keys, BLOCK]
-        packed = checkpoint(_pack_columns(series, measures, keep))
+        packed = checkpoint(_pack_columns(series, measures, keep), release=True)
         turn = f"(row_number() {SeriesSpec(series.spec.keys, (key,)).over()} - 1) DIV {_REQUESTS_PER_COPY}"
         request = F.struct(*(quoted(name) for name in requests.columns if name not in keys))
         batches = requests.withColumn("_turn", F.expr(turn)).groupBy(*keys, "_turn")
@@ -110,10 +110,10 @@ class Tracks:
 
         copies = salted_join(wanted, packed, place, _COPIES_PER_TASK, _COPIES_PER_TASK)
         if n_blocks <= MAX_BROADCAST_ROWS:
-            copies = checkpoint(copies)
+            copies = checkpoint(copies, release=True)
         else:
             n_tasks = max(series.tasks, n_copies // _COPIES_PER_TASK)
-            copies = checkpoint_by(copies.withColumn(_PLACE, F.struct(*place, "_turn")), _PLACE, n_tasks)
+            copies = checkpoint_by(copies.withColumn(_PLACE, F.struct(*place, "_turn")), _PLACE, n_tasks, release=True)
         tracks = copies.select("*", F.inline("_tracks")).drop("_tracks", "_turn")
         own = F.filter("_requests", lambda each: each[label] == F.col("_measure"))
         blocks = tracks.select("*", F.inline(own)).drop("_requests", "_measure")

@@ -104,7 +104,10 @@ def chart_on_demand(spark: SparkSession, data_dir: str, out_dir: str | None = No
     tracks = Tracks.for_requests(series, MEASURES, kept, requests.where(is_known), "chart_id", "measure_name")
     fitted = with_limits(tracks, REQUESTED_BASELINE)
 
-    points = Output(spark, out_dir).publish("chart_points", charts.drawn_points(charts.start_charts(fitted)))
+    # The charts of a block follow one another and repeat its readings; a Shewhart chart's statistic is the value.
+    recurring = [*kept, "t", "value", "statistic", "lower_statistic"]
+    drawn = charts.drawn_points(charts.start_charts(fitted))
+    points = Output(spark, out_dir).publish("chart_points", drawn, recurring)
     counts = points.groupBy("chart_id").agg(*named(n_points="count(*)", n_signals="count_if(signal)"))
     answers = fitted.blocks.where(f"{BLOCK} = 0").select("chart_id", "center", "sigma").join(counts, "chart_id")
     status = f"CASE WHEN NOT ({is_known}) THEN 'unknown' WHEN n_points IS NULL THEN 'short_baseline' ELSE 'ok' END"

@@ -89,19 +89,29 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared folder, where it outlives any executor."""
+def release_shuffles(frame: DataFrame) -> None:
+    """Have Spark drop the shuffles of a frame that has run and won't run again, without awaiting garbage collection."""
+    # Spark cleans only the lineage that it has traced, and describing it traces all of it.
+    frame.rdd.toDebugString()
+    frame.rdd.cleanShuffleDependencies(blocking=True)
+
+
+def checkpoint(frame: DataFrame, release: bool = False) -> DataFrame:
+    """Compute a frame once into the shared folder, where it outlives any executor. ``release`` drops its shuffles."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    if release:
+        release_shuffles(frame)
+    return stored
 
 
-def checkpoint_by(frame: DataFrame, key: str, n_partitions: int) -> DataFrame:
+def checkpoint_by(frame: DataFrame, key: str, n_partitions: int, release: bool = False) -> DataFrame:
     """Checkpoint a frame hashed and sorted by a column, so that later joins on it move only their other side."""
     arranged = frame.repartition(n_partitions, key).sortWithinPartitions(key)
     # The checkpoint of an adaptive plan forgets its partitioning. A frame is planned once, so this is enough.
     with setting(frame.sparkSession, "spark.sql.adaptive.enabled", "false"):
         arranged._jdf.queryExecution().executedPlan()
-    return checkpoint(arranged)
+    return checkpoint(arranged, release)
 
 
 def block_rows(spark: SparkSession) -> int:

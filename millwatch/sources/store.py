@@ -27,6 +27,7 @@ N_BUCKETS = 64
 _PART = "stored_part"
 _MERGED_AT_ONCE = 16
 _WIDE_TABLE_COLUMNS = 100
+_LONG_PAGE_ROWS = 1 << 19
 
 
 class _Manifest(NamedTuple):
@@ -53,12 +54,23 @@ def _writer(rows: DataFrame) -> DataFrameWriter:
     return writer.option("parquet.enable.dictionary", len(rows.columns) < _WIDE_TABLE_COLUMNS)
 
 
+def _long_plain_pages(columns: Sequence[str]) -> dict[str, str | int]:
+    """Give the options under which compression finds a run of values again; steps and dictionary codes disguise it."""
+    pages = {"parquet.page.row.count.limit": _LONG_PAGE_ROWS, "parquet.page.size": 8 * _LONG_PAGE_ROWS}
+    plain = {f"parquet.enable.dictionary#{name}": False for name in columns}
+    return pages | plain | {"parquet.writer.version": "v1"} if columns else {}
+
+
 class Table:
-    """A table that is appended to or rewritten as a whole."""
+    """A table that is appended to or rewritten as a whole.
+
+    ``recurring`` names columns in which long runs of values come again and again. It changes only the files' size.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, recurring: Sequence[str] = ()):
         self.spark = spark
         self.path = path
+        self.recurring = recurring
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -152,7 +164,7 @@ class Table:
 
     def _save(self, rows: DataFrame, folder: str) -> dict[str, str]:
         """Write rows to a new subfolder, and return the folder of each part that they fall in."""
-        _writer(rows).parquet(f"{self.path}/{folder}")
+        _writer(rows).options(**_long_plain_pages(self.recurring)).parquet(f"{self.path}/{folder}")
         return {"": folder}
 
     def _write(self, rows: DataFrame, mode: str, label: str) -> None:
@@ -237,17 +249,17 @@ class Output:
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else scratch_path(spark, "output")
 
-    def table(self, name: str) -> Table:
+    def table(self, name: str, recurring: Sequence[str] = ()) -> Table:
         """Open an unpartitioned table."""
-        return Table(self.spark, f"{self.folder}/{name}")
+        return Table(self.spark, f"{self.folder}/{name}", recurring)
 
     def daily(self, name: str, time: str, key: str | None = None) -> DailyTable:
         """Open a table partitioned by the date of the column ``time`` and, if given, by buckets of ``key``."""
         return DailyTable(self.spark, f"{self.folder}/{name}", time, key)
 
-    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame, recurring: Sequence[str] = ()) -> DataFrame:
         """Replace a table and return its rows as read back."""
-        return self.table(name).replace(rows)
+        return self.table(name, recurring).replace(rows)
 
     def publish_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Publish several independent tables at the same time."""

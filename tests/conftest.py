@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -57,3 +59,19 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return plant.write(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def shuffle_bytes(spark: SparkSession) -> Callable[[], int]:
+    """Measures the shuffle files that the test has made and that are still on disk."""
+    folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for file in (file for folder in folders for file in Path(folder).rglob("shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[file] = file.stat().st_size
+        return found
+
+    earlier = sizes()
+    return lambda: sum(size for file, size in sizes().items() if file not in earlier)

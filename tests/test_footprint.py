@@ -62,6 +62,34 @@ def test_requests_beyond_a_broadcast_are_answered_alike(small_blocks, odd_dir, m
     assert_same_rows(answers, run_sql(charts_sql.CHART_ON_DEMAND, odd_dir))
 
 
+def noisy_series(folder, n_requests):
+    random = np.random.default_rng(0)
+    template = plant.odd_tables()["sensor_readings"][0] | {"circuit_id": plant.BUSY_CIRCUIT}
+    drawn = zip(random.integers(1 << 40, size=9001).tolist(), random.normal(size=9001).tolist())
+    readings = [template | {"reading_id": key, "ts": plant.at(n), PH: value} for n, (key, value) in enumerate(drawn)]
+    requests = [(n, plant.BUSY_CIRCUIT, PH, "shewhart", 10 + n, None, None, None, None) for n in range(n_requests)]
+    return plant.write(folder, sensor_readings=readings, chart_requests=requests)
+
+
+def test_further_charts_of_a_series_take_little_room_for_its_readings(spark, tmp_path):
+    def written_for(n_requests):
+        out_dir = tmp_path / f"charts_{n_requests}"
+        charts.chart_on_demand(spark, noisy_series(tmp_path / str(n_requests), n_requests), out_dir)
+        points = Output(spark, out_dir).table("chart_points").read()
+        copies = points.groupBy("reading_id", "ts", "t", "value", "statistic").count()
+        assert [row["count"] for row in copies.collect()] == [n_requests] * 9001
+        return size_of(out_dir)
+
+    assert written_for(30) < 1.5 * written_for(1)
+
+
+def test_shuffled_readings_are_gone_before_chart_points_are_written(spark, tmp_path, monkeypatch, shuffle_bytes):
+    left, writer = [], store._writer
+    monkeypatch.setattr(store, "_writer", lambda rows: left.append(shuffle_bytes()) or writer(rows))
+    assert charts.chart_on_demand(spark, noisy_series(tmp_path, 1)).first().n_points == 9001
+    assert len(left) == 1 and left[0] < 9001
+
+
 def test_evenly_rising_ids_take_next_to_no_room(spark, tmp_path):
     stored = Output(spark, tmp_path).publish("ids", spark.range(100_000, numPartitions=1))
     assert stored.distinct().count() == 100_000 and size_of(tmp_path) < 10_000
