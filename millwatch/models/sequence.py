@@ -5,27 +5,36 @@ resolution that coarsens with age. A small network maps the pooled values to the
 ridge regression; in each pass, gradient descent runs over every shard of the rows, and Spark averages the
 results (Zinkevich et al. 2010). Shards have a fixed size and are dealt by id, so the model doesn't depend on
 the cluster. Windows are never materialised, so memory doesn't grow with their length.
+
+Pooled values take many times the room of their readings. Where they are too many for one task, stretches of readings
+are therefore dealt at random into decks, and in each pass a task pools its deck's windows and deals them into shards.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import starmap
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from millwatch.functions.scalars import named, quoted
 from millwatch.models.linear import Examples, fit_ridge
-from millwatch.models.scoring import Model
-from millwatch.operators.features import Feature, add_features
+from millwatch.models.scoring import Model, score_series
+from millwatch.operators.features import Feature, add_features, numbers
+from millwatch.operators.rolling import trailing_means
 from millwatch.operators.series import POS, Series, SeriesSpec
 from millwatch.operators.splits import TRAIN, VAL
-from millwatch.session import small_frame
+from millwatch.session import checkpoint, small_frame
 from millwatch.sources.tables import nullify_non_finite
 
+_STRETCH_WINDOWS = 512
+_SHARDS_PER_DECK = 20
+
 
 @dataclass(frozen=True)
 class SequenceSettings:
@@ -51,12 +60,94 @@ class SequenceSettings:
         return [Feature(name, "mean", span) for span in self.spans for name in inputs]
 
 
+def _in_order(rows: DataFrame, spec: SeriesSpec, settings: SequenceSettings) -> Series:
+    return Series.of(rows, spec, distinct=True, halo=settings.length - 1)
+
+
 def pooled_windows(rows: DataFrame, spec: SeriesSpec, inputs: Sequence[str], settings: SequenceSettings) -> DataFrame:
     """Return the last row of every full window, with the window's pooled inputs."""
-    last = settings.length - 1
-    return add_features(
-        Series.of(rows, spec, distinct=True, halo=last), settings.pooled(inputs), where=f"{POS} >= {last}"
-    )
+    series = _in_order(rows, spec, settings)
+    return add_features(series, settings.pooled(inputs), where=f"{POS} >= {series.halo}")
+
+
+def score_windows(
+    rows: DataFrame,
+    spec: SeriesSpec,
+    inputs: Sequence[str],
+    settings: SequenceSettings,
+    models: Mapping[str, Model],
+    keep: Sequence[str],
+) -> DataFrame:
+    """Score the :func:`pooled_windows` for each target, in the pass that pools them."""
+    series = _in_order(rows, spec, settings)
+    scored = score_series(series, settings.pooled(inputs), models, [*keep, POS])
+    return scored.where(f"{POS} >= {series.halo}").drop(POS)
+
+
+@dataclass(frozen=True)
+class Stretches:
+    """Runs of consecutive windows, stored as the complete rows that they cover and pooled whenever they are read."""
+
+    spec: SeriesSpec
+    inputs: Sequence[str]
+    targets: Sequence[str]
+    settings: SequenceSettings
+
+    def stored(self, rows: DataFrame) -> Examples:
+        """Return all windows, one matrix per stretch."""
+        stretches = checkpoint(self._packed(rows).select("cells"), release=True)
+        return Examples(stretches.rdd.map(self._pooled), self._n_features, len(self.targets))
+
+    def shuffled(self, rows: DataFrame, n_shards: int) -> Examples:
+        """Return all windows, one matrix per shard. A stretch's place decides its deck, and a window's id its shard."""
+        n_decks = math.ceil(n_shards / _SHARDS_PER_DECK)
+        per_deck = math.ceil(n_shards / n_decks)
+
+        def deal(deck: Iterable[Row]) -> Iterable[np.ndarray]:
+            deck = list(deck)
+            lots = np.frombuffer(b"".join(stretch.lots for stretch in deck), np.int64)
+            places = np.argsort(np.lexsort([lots, lots % per_deck]))
+            matrix = np.empty((len(lots), self._n_features + len(self.targets)))
+            for windows in map(self._pooled, deck):
+                matrix[places[: len(windows)]], places = windows, places[len(windows) :]
+            return filter(len, np.split(matrix, np.bincount(lots % per_deck).cumsum()))
+
+        decks = self._packed(rows).repartitionById(n_decks, F.expr(f"int(pmod(place, {n_decks}))"))
+        return Examples(decks.rdd.mapPartitions(deal), self._n_features, len(self.targets))
+
+    @property
+    def _n_features(self) -> int:
+        return len(self.inputs) * len(self.settings.spans)
+
+    def _packed(self, rows: DataFrame) -> DataFrame:
+        """Give each stretch's hashed ``place``, its windows' hashed ids as ``lots``, and its rows as ``cells``."""
+        last = self.settings.length - 1
+
+        def pack(block: pa.Table, n_halo: int) -> pa.Table:
+            positions, places, lots = (block[name].to_numpy() for name in (POS, "_place", "_lot"))
+            values = np.array([numbers(block[name]) for name in (*self.inputs, *self.targets)])
+            ends = np.arange(max(n_halo, last), len(block))
+            runs = list(filter(len, np.split(ends, np.flatnonzero(positions[ends] % _STRETCH_WINDOWS == 0))))
+            cells = (values[:, run[0] - last : run[-1] + 1].tobytes() for run in runs)
+            return pa.table(
+                {
+                    "place": pa.array([places[run[0]] for run in runs], pa.int64()),
+                    "lots": pa.array([lots[run].tobytes() for run in runs], pa.binary()),
+                    "cells": pa.array([pa.compress(own, "zstd", asbytes=True) for own in cells], pa.binary()),
+                }
+            )
+
+        place = ", ".join([*map(quoted, self.spec.keys), f"{POS} DIV {_STRETCH_WINDOWS}"])
+        hashes = {"_place": f"xxhash64({place})", "_lot": f"xxhash64({quoted(self.spec.order[-1])})"}
+        series = _in_order(rows, self.spec, self.settings).with_columns(hashes)
+        return series.map_blocks(pack, "place bigint, lots binary, cells binary")
+
+    def _pooled(self, stretch: Row) -> np.ndarray:
+        with pa.input_stream(pa.py_buffer(stretch.cells), compression="zstd") as stream:
+            values = np.frombuffer(stream.read()).reshape(len(self.inputs) + len(self.targets), -1).T
+        inputs, actual = np.hsplit(values, [len(self.inputs)])
+        last = self.settings.length - 1
+        return np.hstack([*trailing_means(np.ascontiguousarray(inputs), self.settings.spans, last), actual[last:]])
 
 
 def count_windows(rows: DataFrame, spec: SeriesSpec, settings: SequenceSettings) -> dict[str, int]:
@@ -178,14 +269,17 @@ def fit_network(
     if not n_train:
         return None, 0, small_frame(spark, history, schema)
 
-    def windows(split: str) -> DataFrame:
-        return pooled_windows(rows.where(split), spec, inputs, settings)
-
+    stretches = Stretches(spec, inputs, targets, settings)
     features = [feature.name for feature in settings.pooled(inputs)]
     n_shards = math.ceil(n_train / settings.shard_rows)
     # Mixing the windows gives every shard a like sample of all circuits, without which averaging works badly.
-    train = Examples.shuffled(windows(TRAIN), features, targets, spec.order[-1], n_shards)
-    val = Examples.of(windows(VAL), features, targets) if n_val else None
+    if n_shards > _SHARDS_PER_DECK:
+        train = stretches.shuffled(rows.where(TRAIN), n_shards)
+    else:
+        # These are the shards that a single deck would give, but spread over the cluster.
+        windows = pooled_windows(rows.where(TRAIN), spec, inputs, settings)
+        train = Examples.shuffled(windows, features, targets, spec.order[-1], n_shards)
+    val = stretches.stored(rows.where(VAL)) if n_val else None
     linear = fit_ridge(train, penalty=settings.weight_decay * n_train)
     hidden = np.random.default_rng(settings.seed).normal(0, len(linear) ** -0.5, len(linear) * settings.hidden_units)
     parameters = np.concatenate([linear.ravel(), hidden, np.zeros(settings.hidden_units * len(targets))])

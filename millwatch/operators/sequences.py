@@ -15,7 +15,7 @@ from millwatch.functions.scalars import all_present, double, quoted
 from millwatch.operators.features import nullable, numbers
 from millwatch.operators.series import CIRCUIT, POS, Series, SeriesSpec
 from millwatch.operators.splits import Cuts
-from millwatch.session import small_frame
+from millwatch.session import release_shuffles, small_frame
 
 CIRCUIT_AND_SPLIT = SeriesSpec(("circuit_id", "split"), CIRCUIT.order)
 MIN_SCALE = 1e-9
@@ -39,7 +39,9 @@ class Scaler:
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Scaler:
         """Fit on complete rows. Without rows the scaler knows no columns."""
         statistics = [f"array(avg({name}), stddev_pop({name}))" for name in map(quoted, columns)]
-        ((n_rows, *found),) = rows.selectExpr("count(*)", *statistics).collect()
+        summary = rows.selectExpr("count(*)", *statistics)
+        ((n_rows, *found),) = summary.collect()
+        release_shuffles(summary)
         fitted = dict(zip(columns, found)) if n_rows else {}
         scales = {name: deviation if deviation >= MIN_SCALE else 1.0 for name, (_, deviation) in fitted.items()}
         return cls({name: mean for name, (mean, _) in fitted.items()}, scales, n_rows)
